@@ -1,0 +1,130 @@
+"""A seeded generator of subscriber batches, for demonstrations and load tests.
+
+Every draw is a hash of the seed, a tag and the row's ``id``. So a batch of any size is produced in
+parallel, and is the same however it is partitioned and however often a task is retried.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluiceway.functions.numbers import sigmoid
+from sluiceway.presets.churn import (
+    CHURN,
+    CONTRACT_TERMS,
+    INTERNET_SERVICES,
+    PAYMENT_METHODS,
+    YES_NO,
+)
+from sluiceway.settings import SEED
+
+# The population: each column's values with their shares in percent, and the numeric limits.
+SHARES = {
+    "senior_citizen": ((1, 0), (16, 84)),
+    "contract": (CONTRACT_TERMS, (55, 21, 24)),
+    "internet_service": (INTERNET_SERVICES, (34, 44, 22)),
+    "payment_method": (PAYMENT_METHODS, (34, 23, 22, 21)),
+    "tech_support": (YES_NO, (29, 71)),
+    "paperless_billing": (YES_NO, (59, 41)),
+}
+LONGEST_TENURE = 72
+MONTHLY_CENTS = (1_800, 12_000)
+# Totals are off by up to this much, which is a standard deviation of 12.00.
+TOTAL_NOISE_CENTS = 2_078
+# A full shift raises the lowest price by 8 and moves 8% from two-year to monthly contracts.
+FULL_SHIFT = 8
+
+# The true model: log odds of churn per unit of each term.
+CHURN_INTERCEPT = -1.2
+CHURN_EFFECTS = {
+    "tenure": -0.035,
+    "monthly_charges": 0.012,
+    "contract = 'Month-to-month'": 1.1,
+    "contract = 'Two year'": -1.3,
+    "internet_service = 'Fiber optic'": 0.55,
+    "payment_method = 'Electronic check'": 0.45,
+    "tech_support = 'Yes'": -0.6,
+    "senior_citizen": 0.35,
+}
+
+# One row in so many is delivered twice, and one in so many has its contract in capitals.
+REPEAT_EVERY = 100
+CAPITALS_EVERY = 50
+
+
+def generate(spark: SparkSession, customers: int, seed: int = SEED, shift: float = 0) -> DataFrame:
+    """A raw text batch of so many customers, with the defects that Silver is meant to repair."""
+    if customers < REPEAT_EVERY:
+        raise ValueError(f"A generated batch needs {REPEAT_EVERY} customers or more")
+    return raw_batch(spark.range(customers), seed, shift)
+
+
+def raw_batch(ids: DataFrame, seed: int = SEED, shift: float = 0) -> DataFrame:
+    """A raw text batch with one customer for each whole number in the column ``id``."""
+    labelled = with_outcome(subscribers(ids, seed, shift), seed)
+    return with_defects(labelled, seed).select(*CHURN.raw_columns)
+
+
+def subscribers(ids: DataFrame, seed: int = SEED, shift: float = 0) -> DataFrame:
+    """Clean, typed subscribers. ``shift``, from 0 to 1, moves prices and the mix of contracts."""
+    if not 0 <= shift <= 1:
+        raise ValueError(f"shift is {shift}; expected a value from 0 to 1")
+    moved = FULL_SHIFT * shift
+
+    def between(tag: str, low: int, high: int) -> Column:
+        return low + _draw(seed, tag) % (high - low + 1)
+
+    def choose(name: str, tag: str, extra_share: float = 0) -> Column:
+        return _weighted(between(tag, 0, 99) - extra_share, *SHARES[name]).alias(name)
+
+    drawn = ids.select(
+        "id",
+        F.concat(F.lit("C"), F.col("id") + 100_000).alias("customer_id"),
+        choose("senior_citizen", "senior"),
+        between("tenure", 0, LONGEST_TENURE).cast("int").alias("tenure"),
+        choose("contract", "contract", moved),
+        choose("internet_service", "internet"),
+        choose("payment_method", "payment"),
+        choose("tech_support", "support"),
+        choose("paperless_billing", "paperless"),
+        between("monthly", MONTHLY_CENTS[0] + int(100 * moved), MONTHLY_CENTS[1]).alias("cents"),
+        between("noise", -TOTAL_NOISE_CENTS, TOTAL_NOISE_CENTS).alias("noise"),
+    )
+    return drawn.selectExpr(
+        "* EXCEPT (cents, noise)",
+        "cents / 100 AS monthly_charges",
+        "greatest(cents * tenure + noise, 0) / 100 AS total_charges",
+    )
+
+
+def with_outcome(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``churn``, drawn with the probability that the true model gives the subscriber."""
+    effects = [F.expr(term).cast("double") * weight for term, weight in CHURN_EFFECTS.items()]
+    churned = _draw(seed, "churn") / 2**32 < sigmoid(sum(effects, F.lit(CHURN_INTERCEPT)))
+    return rows.withColumn("churn", F.when(churned, "Yes").otherwise("No"))
+
+
+def with_defects(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Turn subscribers into text with blank totals at tenure 0, repeats and stray capitals."""
+    text = {name: F.col(name).cast("string") for name in CHURN.raw_columns}
+    capitals = (F.col("copy") == 1) & (_draw(seed, "upper") % CAPITALS_EVERY == 0)
+    text["contract"] = F.when(capitals, F.upper("contract")).otherwise(text["contract"])
+    text["total_charges"] = F.when(F.col("tenure") == 0, " ").otherwise(text["total_charges"])
+    copies = F.when((F.col("id") + 1) % REPEAT_EVERY == 0, F.lit([1, 2])).otherwise(F.lit([1]))
+    return rows.withColumn("copy", F.explode(copies)).withColumns(text).drop("copy")
+
+
+def _draw(seed: int, tag: str) -> Column:
+    """A whole number from 0 to 2^32 - 1 that any SQL engine can reproduce."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:{tag}:"), F.col("id")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def _weighted(percent: Column, values: Sequence, shares: Sequence[int]) -> Column:
+    """The value into whose share of 100 the number falls."""
+    passed = sum((percent >= end).cast("int") for end in accumulate(shares[:-1]))
+    return F.get(F.lit(list(values)), passed)
