@@ -1,0 +1,23 @@
+"""Seeded demonstration data, with one subscriber for each key of the ``customer`` table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sluiceway.settings import SEED
+from sluiceway.sources import synthetic
+from sluiceway.sources.snapshot import Snapshot
+
+
+def synthetic_training_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """A raw labelled batch as an export would deliver it, with repeats, blanks and capitals."""
+    return synthetic.raw_batch(_ids(spark, folder))
+
+
+def synthetic_shifted_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean subscribers from a later population, with higher prices and shorter contracts."""
+    return synthetic.subscribers(_ids(spark, folder), seed=SEED + 1, shift=0.5).drop("id")
+
+
+def _ids(spark: SparkSession, folder: str) -> DataFrame:
+    return Snapshot(spark, folder).table("customer").selectExpr("c_custkey AS id")
