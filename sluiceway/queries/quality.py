@@ -21,8 +21,10 @@ def silver_validate(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake()
     refine.store_silver(lake, snapshot.table("bronze_customers"))
-    carried = ["agent_note", "job_run_id", "ingest_ts", "source_file"]
-    return lake.silver.read().select(BATCH, *CHURN.cleaned_columns, *carried)
+    silver = lake.silver.read()
+    note = "agent_note" if "agent_note" in silver.columns else "string(NULL) AS agent_note"
+    lineage = ["job_run_id", "ingest_ts", "source_file"]
+    return silver.selectExpr(BATCH, *CHURN.cleaned_columns, note, *lineage)
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:

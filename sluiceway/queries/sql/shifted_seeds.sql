@@ -1,0 +1,2 @@
+-- The generator's settings for a half-shifted population, on every customer key.
+SELECT c_custkey AS id, 43 AS seed, 4 AS moved FROM customer

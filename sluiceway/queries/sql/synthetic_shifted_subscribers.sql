@@ -1,0 +1,2 @@
+-- uses: shifted_seeds AS to_generate, synthetic_subscribers
+SELECT * EXCLUDE (id, churn_draw, capitals_draw) FROM synthetic_subscribers

@@ -1,0 +1,34 @@
+-- One generated subscriber for each id, seed and shift in to_generate.
+WITH drawn AS (
+    SELECT *,
+        list_transform(
+            ['senior', 'tenure', 'contract', 'internet', 'payment', 'support', 'paperless',
+                'monthly', 'noise', 'churn', 'upper'],
+            lambda tag: ('0x' || md5(concat_ws(':', seed, tag, id))[:8])::BIGINT
+        ) AS draws,
+        draws[2] % 73 AS tenure,
+        1800 + 100 * moved + draws[8] % (10201 - 100 * moved) AS cents
+    FROM to_generate
+)
+SELECT id, draws[10] AS churn_draw, draws[11] AS capitals_draw,
+    'C' || (100000 + id) AS customer_id,
+    (draws[1] % 100 < 16)::INTEGER AS senior_citizen,
+    tenure::INTEGER AS tenure,
+    CASE
+        WHEN draws[3] % 100 < 55 + moved THEN 'Month-to-month'
+        WHEN draws[3] % 100 < 76 + moved THEN 'One year'
+        ELSE 'Two year'
+    END AS contract,
+    CASE WHEN draws[4] % 100 < 34 THEN 'DSL' WHEN draws[4] % 100 < 78 THEN 'Fiber optic' ELSE 'No'
+    END AS internet_service,
+    CASE
+        WHEN draws[5] % 100 < 34 THEN 'Electronic check'
+        WHEN draws[5] % 100 < 57 THEN 'Mailed check'
+        WHEN draws[5] % 100 < 79 THEN 'Bank transfer'
+        ELSE 'Credit card'
+    END AS payment_method,
+    if(draws[6] % 100 < 29, 'Yes', 'No') AS tech_support,
+    if(draws[7] % 100 < 59, 'Yes', 'No') AS paperless_billing,
+    cents / 100 AS monthly_charges,
+    greatest(cents * tenure + draws[9] % 4157 - 2078, 0) / 100 AS total_charges
+FROM drawn

@@ -1,0 +1,17 @@
+-- uses: training_seeds AS to_generate, synthetic_subscribers
+WITH copies AS (
+    SELECT *, unnest(if(id % 100 = 99, [1, 2], [1])) AS copy_no,
+        -1.2 - 0.035 * tenure + 0.012 * monthly_charges + 0.35 * senior_citizen
+            + CASE contract WHEN 'Month-to-month' THEN 1.1 WHEN 'Two year' THEN -1.3 ELSE 0 END
+            + if(internet_service = 'Fiber optic', 0.55, 0)
+            + if(payment_method = 'Electronic check', 0.45, 0)
+            + if(tech_support = 'Yes', -0.6, 0) AS log_odds
+    FROM synthetic_subscribers
+)
+SELECT customer_id, senior_citizen::VARCHAR AS senior_citizen, tenure::VARCHAR AS tenure,
+    if(copy_no = 1 AND capitals_draw % 50 = 0, upper(contract), contract) AS contract,
+    internet_service, payment_method, tech_support, paperless_billing,
+    monthly_charges::VARCHAR AS monthly_charges,
+    if(copies.tenure = 0, ' ', total_charges::VARCHAR) AS total_charges,
+    if(churn_draw / 4294967296 < 1 / (1 + exp(-log_odds)), 'Yes', 'No') AS churn
+FROM copies

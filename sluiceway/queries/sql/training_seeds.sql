@@ -1,0 +1,2 @@
+-- The generator's settings for a training batch, on every customer key.
+SELECT c_custkey AS id, 42 AS seed, 0 AS moved FROM customer

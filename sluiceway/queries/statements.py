@@ -1,4 +1,8 @@
-"""The DuckDB statements that say, in plain SQL, what the queries return."""
+"""The DuckDB statements that say, in plain SQL, what the queries return.
+
+A statement lists the others that it builds on in a line such as ``-- uses: a, b AS c``. Each
+becomes a common table expression, under its own name or the one given.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,9 @@ FOLDER = files(__package__) / "sql"
 
 
 def statement(name: str) -> str:
-    """The statement ``sql/<name>.sql``, with the ones that it lists after ``-- uses:`` as CTEs."""
-    steps = ",\n".join(f"{used} AS MATERIALIZED (\n{_text(used)})" for used in _used_by(name))
-    return f"WITH {steps}\nSELECT * FROM (\n{_text(name)})" if steps else _text(name)
+    """The complete text of the statement ``sql/<name>.sql``."""
+    steps = [f"{alias} AS MATERIALIZED (\n{_text(used)})" for alias, used in _uses(name).items()]
+    return "WITH " + ",\n".join(steps) + f"\nFROM (\n{_text(name)})" if steps else _text(name)
 
 
 def has_statement(name: str) -> bool:
@@ -23,8 +27,11 @@ def _text(name: str) -> str:
     return (FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _used_by(name: str) -> list[str]:
-    """Everything that a statement builds on, each after what it builds on in turn."""
-    listed = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
-    direct = listed[1].split(", ") if listed else []
-    return list(dict.fromkeys(step for used in direct for step in (*_used_by(used), used)))
+def _uses(name: str) -> dict[str, str]:
+    """Everything that a statement builds on, by alias, each after what it builds on in turn."""
+    steps = {}
+    for line in re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE):
+        for entry in line.split(", "):
+            used, _, alias = entry.partition(" AS ")
+            steps |= _uses(used) | {alias or used: used}
+    return steps
