@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluiceway.functions.numbers import finite, is_decimal_text, whole
+from sluiceway.functions.numbers import is_decimal_text, is_finite, is_int
 from sluiceway.functions.text import canonical_category, is_blank
 
 BATCH = "batch_id"
@@ -118,10 +118,13 @@ class Number(Field):
         return ("numeric", "range", self.blank.rule) if self.blank else ("numeric", "range")
 
     def clean(self, raw: Column, is_text: bool) -> Column:
-        number = (whole if self.whole else finite)(raw.try_cast("double"))
+        number = raw.try_cast("double")
+        fits = is_int(number) if self.whole else is_finite(number)
+        # Adding zero turns a negative zero into the ordinary one.
+        value = number.try_cast("int") if self.whole else number + 0.0
         if not is_text:
-            return number
-        readable = F.when(is_decimal_text(raw), number)
+            return F.when(fits, value)
+        readable = F.when(fits & is_decimal_text(raw), value)
         return readable.when(is_blank(raw), 0) if self.blank else readable
 
     def broken_rule(self, raw: Column, cleaned: Mapping[str, Column]) -> Column:

@@ -22,14 +22,14 @@ def is_decimal_text(text: Column) -> Column:
     return text.rlike(DECIMAL_TEXT)
 
 
-def finite(number: Column) -> Column:
-    """The number if it is finite, else null. Negative zero becomes zero."""
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number + 0.0)
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither infinite nor NaN."""
+    return number.between(-sys.float_info.max, sys.float_info.max)
 
 
-def whole(number: Column) -> Column:
-    """The number as an int if it is whole and fits, else null."""
-    return F.when(number == F.rint(number), number.try_cast("int"))
+def is_int(number: Column) -> Column:
+    """Whether a double is whole and fits an int."""
+    return number.between(-(2.0**31), 2.0**31 - 1) & (number == F.rint(number))
 
 
 def sigmoid(log_odds: Column) -> Column:

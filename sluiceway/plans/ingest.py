@@ -46,7 +46,8 @@ def store_bronze(
     """The first half of :func:`ingest`. Returns the report and the files that were stored.
 
     The ledger is compared with the listing, so files that were seen before are never opened. A run
-    is refused if it has no new file with data, or if the headers of its new files differ.
+    is refused if it has no new file with data, or if the headers of its new files differ. A file
+    that is offered to several of the runs goes to the first that is accepted.
     """
     new_files = defaultdict(list)
     unseen = unseen_files(_offered(lake, runs, landed), lake.ledger.read())
@@ -54,9 +55,10 @@ def store_bronze(
         new_files[file.batch_id].append(file)
 
     declared = lake.contract.raw_columns
-    report, taken, columns = Report(), [], {}
+    report, taken, claimed, columns = Report(), [], set(), {}
     for run in runs:
-        batch_id, files = run.batch_id, new_files[run.batch_id]
+        batch_id = run.batch_id
+        files = [f for f in new_files[batch_id] if (f.input_role, f.source_file) not in claimed]
         headers = sorted({file.header for file in files})
         if not files:
             report.reject(batch_id, "no_new_files", f"no unseen {run.input_role} file has data")
@@ -65,6 +67,7 @@ def store_bronze(
             report.reject(batch_id, "header_mismatch", reason)
         else:
             taken += files
+            claimed |= {(file.input_role, file.source_file) for file in files}
             columns[batch_id] = {*csv_files.column_names(headers[0], declared, renames), *LINEAGE}
             report.succeed(
                 batch_id,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,18 +25,25 @@ NO_ROWS = "the batch has no rows"
 def build_silver(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool = False) -> Report:
     """Validate stored Bronze batches with :func:`store_silver`."""
     report = _expecting(batch_ids, SILVER_REJECTED)
-    complete = []
+    complete, columns = [], {}
     for write in lake.bronze.latest(report.batch_ids):
-        if missing := missing_columns(stored_columns(write), lake.contract):
+        present = stored_columns(write)
+        if missing := missing_columns(present, lake.contract):
             report.reject(write.batch_id, SILVER_REJECTED, f"missing columns: {', '.join(missing)}")
         else:
             complete.append(write)
+            columns[write.batch_id] = {*present, lake.contract.target.label}
     if complete:
-        report += store_silver(lake, lake.bronze.scan(complete), allow_unlabelled)
+        report += store_silver(lake, lake.bronze.scan(complete), allow_unlabelled, columns)
     return report
 
 
-def store_silver(lake: Lake, raw: DataFrame, allow_unlabelled: bool = False) -> Report:
+def store_silver(
+    lake: Lake,
+    raw: DataFrame,
+    allow_unlabelled: bool = False,
+    own_columns: Mapping[str, Collection[str]] | None = None,
+) -> Report:
     """Clean, check and deduplicate each batch of ``raw``, and store those that pass.
 
     One invalid row or one conflicting key rejects its whole batch. A null label is invalid unless
@@ -50,7 +57,8 @@ def store_silver(lake: Lake, raw: DataFrame, allow_unlabelled: bool = False) ->
                 report.succeed(verdict.batch_id, "validated", silver_rows=verdict.sound_keys)
             else:
                 report.reject(verdict.batch_id, SILVER_REJECTED, _broken_gates(verdict, contract))
-        lake.silver.write(entities.sound_rows(merged, contract), report.succeeded, shuffled=True)
+        rows = entities.sound_rows(merged, contract)
+        lake.silver.write(rows, report.succeeded, shuffled=True, own_columns=own_columns)
     return report
 
 

@@ -138,6 +138,11 @@ def read_files(
     return stack(scans).join(F.broadcast(stamps), LOCATION).drop(LOCATION)
 
 
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows as headered CSV files in a new folder."""
+    rows.write.options(**LOSSLESS_CSV.options).csv(folder)
+
+
 def csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> BatchTable:
     """A table whose batches are folders of headered CSV files. Empty text reads back as null."""
     return BatchTable(spark, path, text_schema([BATCH, *columns]), file_format=LOSSLESS_CSV)

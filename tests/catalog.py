@@ -1,0 +1,18 @@
+"""Every ready-made query, by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+
+from sluiceway import queries
+
+QUERIES = {
+    name: function
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    for name, function in vars(importlib.import_module(module.name)).items()
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "folder"]
+}
