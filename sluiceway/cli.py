@@ -23,6 +23,7 @@ from sluiceway.plans.score import score_batches
 from sluiceway.plans.train import train_batches
 from sluiceway.plans.upkeep import backfill_labels
 from sluiceway.presets.churn import CHURN, TELCO_HEADERS, main_model
+from sluiceway.queries.catalog import QUERIES
 from sluiceway.runtime import build_session, collect_summary
 from sluiceway.settings import (
     DECISION_THRESHOLD,
@@ -69,6 +70,11 @@ APPROVAL = MODEL | {
     "--confirm": {"required": True, "help": "must be PROMOTE"},
     "--version": {"default": "", "help": "must be the staging version, if given"},
 }
+QUERY = {
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": ", ".join(QUERIES)},
+    "--snapshot": {"required": True, "help": "a folder of Parquet tables"},
+    "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
+}
 GENERATOR = {
     "--output": {"required": True, "help": "a new folder for the CSV files"},
     "--customers": {"type": int, "default": 10_000},
@@ -154,6 +160,15 @@ def _backfill(options: Namespace) -> None:
         print(json.dumps(row.asDict()))
 
 
+def _query(options: Namespace) -> None:
+    """Run a ready-made job or report on a snapshot."""
+    result = QUERIES[options.name](build_session(), options.snapshot)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 COMMANDS = {
     "generate": (_generate, GENERATOR),
     "retrain": (_retrain, LAKE | NEW_RUN | MODEL | FLOORS),
@@ -166,6 +181,7 @@ COMMANDS = {
     "score": (_score, LAKE | STORED_RUN | SCORING),
     "monitor": (_monitor, LAKE | STORED_RUN | LIMITS),
     "backfill": (_backfill, LAKE | {"--outcomes": {"required": True, "help": "a Parquet feed"}}),
+    "query": (_query, QUERY),
 }
 
 

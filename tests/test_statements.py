@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from sluiceway.queries.catalog import QUERIES
 from sluiceway.queries.statements import has_statement, statement
-from tests.catalog import QUERIES
 from tests.comparing import assert_same_rows, run_statement
 
 ROW_BY_ROW_OR_ALL_PAIRS = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
