@@ -205,6 +205,8 @@ class Contract:
         undeclared = {self.target.key, self.target.source} - set(self.raw_columns)
         if undeclared:
             raise ValueError(f"The target uses undeclared fields: {sorted(undeclared)}")
+        if not isinstance(self.label_field, Category):
+            raise ValueError(f"The label field {self.target.source} must be a Category")
 
     @property
     def key(self) -> str:

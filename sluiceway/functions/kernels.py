@@ -7,6 +7,7 @@ A tree is given by its splits: node ``n`` leads to ``2n`` when ``columns[feature
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -79,10 +80,29 @@ def leaf_histograms(
     return sums
 
 
+def pack_blocks(
+    prepare: Callable[..., tuple[np.ndarray, ...]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of rows into one row that holds its prepared arrays as bytes."""
+    for batch in batches:
+        arrays = prepare(*[column.to_numpy() for column in batch.columns])
+        yield pa.record_batch({"arrays": [[_to_bytes(array) for array in arrays]]})
+
+
 def sum_blocks(
-    contribution: Callable[[pa.RecordBatch], np.ndarray], blocks: Iterable[pa.RecordBatch]
+    contribution: Callable[..., np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the contributions of a task's blocks and emit the entries that are not zero."""
-    total = np.ravel(sum((contribution(block) for block in blocks), 0.0))
+    """Add up the contributions of a task's packed blocks and emit the entries that are not zero."""
+    total = np.zeros(1)
+    for batch in batches:
+        for block in batch["arrays"]:
+            arrays = [np.load(io.BytesIO(stored)) for stored in block.as_py()]
+            total = total + contribution(*arrays).ravel()
     filled = np.flatnonzero(total)
     yield pa.record_batch({"entry": filled, "amount": total[filled]})
+
+
+def _to_bytes(array: np.ndarray) -> bytes:
+    stored = io.BytesIO()
+    np.save(stored, array)
+    return stored.getvalue()

@@ -6,7 +6,7 @@ up to an average of full Newton steps, so they can be taken together. And sets o
 starts one set, deepens those under way and finishes the oldest from up-to-date gradients.
 
 As in stochastic gradient boosting (Friedman, 2002), each tree sees its own random half of the rows,
-which makes the trees of a set differ.
+which makes the trees of a set differ. The same rows and seed give the same model in any layout.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +27,14 @@ from sluiceway.functions.kernels import (
     loss_derivatives,
 )
 from sluiceway.model import Model, TreeNode
-from sluiceway.operators.summing import sum_over_rows, task_count
-from sluiceway.runtime import cached
+from sluiceway.operators.summing import packed, sum_over_blocks
 from sluiceway.settings import SEED
 
 # Each feature is cut at its quantiles into at most this many bins.
 BINS = 32
+EDGE_PROBES = 8191
+# Derivatives are taken as multiples of this, which add up exactly and so in any order.
+QUANTUM = 2.0**-20
 # Curvature added to every leaf, which shrinks the leaves that few rows reach.
 LEAF_PENALTY = 10.0
 
@@ -64,20 +65,22 @@ class BoostedTrees:
     def fit(
         self, rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]
     ) -> Model | None:
-        """Fit the labelled rows, which ``keys`` identify; ``None`` unless they hold both classes."""
+        """Fit the labelled rows, which ``keys`` identify; ``None`` if they lack a class."""
         draw = F.xxhash64(*keys, F.lit(self.seed)).alias("_draw")
         values = [F.col(name).cast("double") for name in features]
         labelled = rows.dropna(subset=[label]).select(draw, label, *values)
-        levels = F.lit([step / BINS for step in range(1, BINS)])
-        sketches = [F.percentile_approx(name, levels, 1000) for name in features]
-        [(count, rate, *quantiles)] = labelled.agg(F.count("*"), F.avg(label), *sketches).collect()
+        [(count, rate, *quantiles)] = _outline(labelled, features, label).collect()
         if not count or rate in (0, 1):
             return None
 
         cuts = [np.unique(each) for each in quantiles]
         intercept = math.log(rate / (1 - rate))
-        blocks = _binned_blocks(labelled, cuts).repartition(task_count(rows, count))
-        with cached(blocks):
+
+        def to_bins(draws: np.ndarray, labels: np.ndarray, *columns: np.ndarray) -> tuple:
+            bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, columns)], np.uint8)
+            return draws, labels.astype(np.uint8), bins
+
+        with packed(labelled, count, to_bins) as blocks:
             forest = self._grow(blocks, intercept, len(features))
         return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
 
@@ -129,17 +132,20 @@ def _loss_saved(sums: np.ndarray) -> np.ndarray:
     return sums[..., 0] ** 2 / (sums[..., 1] + LEAF_PENALTY)
 
 
-def _binned_blocks(labelled: DataFrame, cuts: Sequence[np.ndarray]) -> DataFrame:
-    """Pack each block of rows into one row: a byte per feature, the label and the draw."""
-
-    def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            draws, labels, *values = [column.to_numpy() for column in block.columns]
-            bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], np.uint8)
-            arrays = {"draws": draws, "labels": labels.astype(np.uint8), "bins": bins}
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+def _outline(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One row: the number of rows, the label rate and the bin edges of each feature.
 
-    return labelled.mapInArrow(pack, "draws binary, labels binary, bins binary")
+    The edges are quantiles of the rows with the lowest draw in each of a fixed number of slots.
+    Unlike those of a sketch, they do not depend on how the rows are partitioned.
+    """
+    slots = labelled.groupBy(F.pmod("_draw", F.lit(EDGE_PROBES))).agg(
+        F.count("*").alias("_rows"),
+        F.sum(label).alias("_positives"),
+        *[F.min_by(name, "_draw").alias(name) for name in features],
+    )
+    levels = F.lit([step / BINS for step in range(1, BINS)])
+    edges = [F.percentile(name, levels) for name in features]
+    return slots.agg(F.sum("_rows"), F.expr("sum(_positives) / sum(_rows)"), *edges)
 
 
 def _histograms(
@@ -150,30 +156,21 @@ def _histograms(
     feature_count: int,
 ) -> list[np.ndarray]:
     """One pass: for each growing tree, slope and curvature summed by leaf, feature and bin."""
-    outlines = [(each.number % 64, each.splits) for each in growing]
+    trees = [(each.number % 64, each.splits) for each in growing]
     leaf_ends = np.cumsum([len(each.splits) + 1 for each in growing])
     shape = (int(leaf_ends[-1]), feature_count, BINS, 2)
 
-    def of_block(draws: np.ndarray, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        derivatives = loss_derivatives(intercept + leaf_sum(forest, bins), labels)
+    def contribution(draws: np.ndarray, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        exact = loss_derivatives(intercept + leaf_sum(forest, bins), labels)
+        derivatives = [np.rint(each / QUANTUM) * QUANTUM for each in exact]
         parts = []
-        for bit, splits in outlines:
+        for bit, splits in trees:
             half = np.flatnonzero((draws >> bit) & 1)
             weights = [each.take(half) for each in derivatives]
             parts.append(leaf_histograms(splits, bins.take(half, axis=1), weights, BINS))
         return np.concatenate(parts)
 
-    def contribution(packed: pa.RecordBatch) -> np.ndarray:
-        return sum(
-            of_block(
-                np.frombuffer(draws.as_buffer(), np.int64),
-                np.frombuffer(labels.as_buffer(), np.uint8),
-                np.frombuffer(bins.as_buffer(), np.uint8).reshape(feature_count, -1),
-            )
-            for draws, labels, bins in zip(*packed.columns)
-        )
-
-    return np.split(sum_over_rows(blocks, contribution, shape), leaf_ends[:-1])
+    return np.split(sum_over_blocks(blocks, contribution, shape), leaf_ends[:-1])
 
 
 def _nodes(

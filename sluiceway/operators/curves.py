@@ -58,7 +58,8 @@ def coarse_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFram
     with_cuts = labelled.join(F.broadcast(sketches), list(by), "left")
     placed = count_cuts_below(with_cuts, "score", "cuts", SKETCH_STEPS + 1, "step")
     on_cut = F.expr("get(cuts, step - 1) <=> score AS on_cut")
-    points = placed.groupBy(*by, "step", on_cut).agg(F.min("score").alias("score"), *_class_counts())
+    lowest = F.min("score").alias("score")
+    points = placed.groupBy(*by, "step", on_cut).agg(lowest, *_class_counts())
     group = Window.partitionBy(*by)
     from_top = group.orderBy(F.desc("score"))
     totals = {

@@ -51,7 +51,7 @@ def decision_quality(rows: DataFrame, by: Sequence[str], target: Target) -> Data
 def threshold_sweep(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame:
     """What each threshold from 1% to 99% would flag among a group's labelled rows.
 
-    A row is counted once, under the highest threshold that it reaches; the rest is a running sum.
+    Rows are counted under the highest threshold that they reach; only those counts are expanded.
     """
     score = F.col(target.probability)
     nearest = F.rint(score * 100).cast("int")

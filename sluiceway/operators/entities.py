@@ -72,6 +72,7 @@ def verdicts(merged: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)
             *[F.sum(f"{rule}_rows").alias(f"{rule}_rows") for rule in contract.rules],
             F.count_if("conflicting").alias("conflicting_keys"),
             F.expr("count_if(copies > 0 AND NOT conflicting) AS sound_keys"),
+            F.expr("sum(row_count - if(conflicting, 0, copies)) AS unsound_rows"),
         )
         .withColumn("passed", F.expr("invalid_rows = 0 AND conflicting_keys = 0"))
     )
@@ -112,7 +113,7 @@ def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
     keys = [BATCH, contract.key]
     conflicts = _conflicting_keys(merge_copies(raw, contract), contract)
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(cleaned(name)).cast("string").alias("cell"))
+        F.expr(f"struct('{name}' AS column_name, string(`{cleaned(name)}`) AS cell)")
         for name in contract.business_columns
     ]
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, LINEAGE, Contract
@@ -56,7 +56,7 @@ def preview_features(raw: DataFrame, contract: Contract) -> DataFrame:
 
 
 def label_rates(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """Per group: rows, labelled rows, positives and their rate. No ``by`` gives the overall rate."""
+    """Per group: rows, labelled rows, positives and their rate. ``by`` may be empty."""
     return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.count(label).alias("labelled_rows"),

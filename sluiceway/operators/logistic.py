@@ -13,15 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluiceway.functions.kernels import newton_terms
 from sluiceway.model import Model
 from sluiceway.operators.profiles import profile
-from sluiceway.operators.summing import sum_over_rows
-from sluiceway.runtime import cached, collect_summary, local_frame
+from sluiceway.operators.summing import packed, sum_over_blocks
+from sluiceway.runtime import collect_summary, local_frame
 
 # Each step squares the error, so after a step this small about 1e-10 remains.
 FINAL_STEP = 1e-5
@@ -68,17 +67,19 @@ class Logistic:
         self, rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
     ) -> dict[tuple, GroupFit]:
         """Fit each group whose labelled rows hold both classes."""
-        with cached(rows.dropna(subset=[label]).select(*by, label, *features)) as labelled:
-            statistics = defaultdict(dict)
-            for row in collect_summary(profile(labelled, [label, *features], by)):
-                statistics[row[: len(by)]][row.feature] = row
-            searches = {
-                group: _Search(self, columns[label], [columns[name] for name in features])
-                for group, columns in statistics.items()
-                if columns[label].training_stddev > 0
-            }
+        labelled = rows.dropna(subset=[label])
+        statistics = defaultdict(dict)
+        for row in collect_summary(profile(labelled, [label, *features], by)):
+            statistics[row[: len(by)]][row.feature] = row
+        searches = {
+            group: _Search(self, columns[label], [columns[name] for name in features])
+            for group, columns in statistics.items()
+            if columns[label].training_stddev > 0
+        }
+        if searches:
             numbered = _number_groups(labelled, by, list(searches))
-            _solve(numbered.select("_group", label, *features), list(searches.values()), self)
+            inputs = numbered.select("_group", label, *features)
+            _solve(inputs, list(searches.values()), self.max_iterations)
         return {group: search.result(features) for group, search in searches.items()}
 
 
@@ -142,34 +143,36 @@ def _number_groups(rows: DataFrame, by: Sequence[str], groups: Sequence[tuple])
     return rows.join(numbers, [rows[name].eqNullSafe(numbers[name]) for name in by])
 
 
-def _solve(numbered: DataFrame, searches: Sequence[_Search], settings: Logistic) -> None:
-    for _ in range(settings.max_iterations):
-        unfinished = {number: each for number, each in enumerate(searches) if not each.done}
-        if not unfinished:
-            return
-        for search, terms in zip(unfinished.values(), _summed_terms(numbered, unfinished)):
-            search.advance(terms)
-
-
-def _summed_terms(numbered: DataFrame, searches: dict[int, _Search]) -> np.ndarray:
-    """One pass: the loss, gradient and Hessian of each search at its current coefficients."""
-    states = {
-        number: (slot, each.centre, each.scale, each.coefficients)
-        for slot, (number, each) in enumerate(searches.items())
-    }
-    size = len(numbered.columns) - 1
-    shape = (len(states), 1 + size + size * size)
-
-    def contribution(block: pa.RecordBatch) -> np.ndarray:
-        matrix = np.column_stack([column.to_numpy() for column in block.columns])
-        matrix = matrix[np.argsort(matrix[:, 0], kind="stable")]
-        numbers, starts = np.unique(matrix[:, 0], return_index=True)
+def _solve(numbered: DataFrame, searches: Sequence[_Search], max_passes: int) -> None:
+    """Advance every search until it is done. The rows hold group number, label and features."""
+    centres = np.array([each.centre for each in searches])
+    scales = np.array([each.scale for each in searches])
+
+    def to_design(groups: np.ndarray, labels: np.ndarray, *columns: np.ndarray) -> tuple:
+        scaled = (np.column_stack(columns) - centres[groups]) / scales[groups]
+        order = np.argsort(groups, kind="stable")
+        return groups[order], labels[order], np.insert(scaled[order], 0, 1.0, axis=1)
+
+    with packed(numbered, sum(each.row_count for each in searches), to_design) as blocks:
+        for _ in range(max_passes):
+            moving = {at: each.coefficients for at, each in enumerate(searches) if not each.done}
+            if not moving:
+                break
+            for group, terms in zip(moving, _summed_terms(blocks, moving)):
+                searches[group].advance(terms)
+
+
+def _summed_terms(blocks: DataFrame, coefficients: dict[int, np.ndarray]) -> np.ndarray:
+    """One pass: the loss, gradient and Hessian of each given group at its coefficients."""
+    slots = {group: slot for slot, group in enumerate(coefficients)}
+    size = len(next(iter(coefficients.values())))
+    shape = (len(slots), 1 + size + size * size)
+
+    def contribution(groups: np.ndarray, labels: np.ndarray, design: np.ndarray) -> np.ndarray:
         terms = np.zeros(shape)
-        for number, group in zip(numbers, np.split(matrix, starts[1:])):
-            if number in states:
-                slot, centre, scale, coefficients = states[number]
-                design = np.column_stack([np.ones(len(group)), (group[:, 2:] - centre) / scale])
-                terms[slot] = newton_terms(design, group[:, 1], coefficients)
+        for group in slots.keys() & set(np.unique(groups)):
+            own = slice(*np.searchsorted(groups, [group, group + 1]))
+            terms[slots[group]] = newton_terms(design[own], labels[own], coefficients[group])
         return terms
 
-    return sum_over_rows(numbered, contribution, shape)
+    return sum_over_blocks(blocks, contribution, shape)

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 32_768
 PROBES_PER_RANGE = 8
@@ -37,7 +41,7 @@ def balanced_ranges(rows: DataFrame, by: Sequence[str], order: Column) -> Ranges
     heavy ties nor values crowded into a narrow interval unbalance the ranges.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(spark.conf.get(name) or 0) for name in PARTITION_SETTINGS)
     slots = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * PROBES_PER_RANGE
     probes = (
         rows.select(order.alias("value"), F.xxhash64(*by, order).alias("draw"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+MAX_FILTER_VALUES = 1000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,6 +33,15 @@ def first_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Before a join on ``column``, let the scan of ``stored`` skip what ``wanted`` lacks.
+
+    With too many values for a filter, ``stored`` is left whole and the join does the work.
+    """
+    values = [row[0] for row in wanted.select(column).distinct().take(MAX_FILTER_VALUES + 1)]
+    return stored.where(F.col(column).isin(values)) if len(values) <= MAX_FILTER_VALUES else stored
+
+
 def salted_lookup(
     many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def backtest(
     target: Target,
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
-    """Per batch of labelled rows: how often the named models disagree, and each one's AUC and F1."""
+    """Per batch of labelled rows: how often the models disagree, and each one's AUC and F1."""
     scores = [probability(model).alias(name) for name, model in models.items()]
     scored = materialize(rows.dropna(subset=[target.label]).select(BATCH, target.label, *scores))
     votes = sum(decision(F.col(name), threshold) for name in models)

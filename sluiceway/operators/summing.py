@@ -1,29 +1,43 @@
-"""The step that both learners repeat: sum a small array over all rows."""
+"""What both learners do: pack the training rows once, then sum a small array over them often."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.kernels import sum_blocks
+from sluiceway.functions.kernels import pack_blocks, sum_blocks
+from sluiceway.runtime import cached
 
 # Most entries of a summed array; at 8 bytes each, 128 MB.
 MAX_ENTRIES = 1 << 24
 # A task is worth starting for this many rows, and holds at most the larger number.
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 4_000_000
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 2_000_000
 
 
-def sum_over_rows(
-    rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+def packed(
+    rows: DataFrame, row_count: int, prepare: Callable[..., tuple[np.ndarray, ...]]
+) -> AbstractContextManager[DataFrame]:
+    """Cache the rows as evenly spread blocks of arrays, so that no pass converts them again.
+
+    ``prepare`` is given the columns of one Arrow batch and returns the arrays to keep.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
+    blocks = rows.mapInArrow(partial(pack_blocks, prepare), "arrays array<binary>")
+    return cached(blocks.repartition(tasks))
+
+
+def sum_over_blocks(
+    blocks: DataFrame, contribution: Callable[..., np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Sum an array of a fixed ``shape`` that each block of rows contributes to.
+    """Sum an array of a fixed ``shape``, to which the arrays of every packed block contribute.
 
     Every task adds up its own blocks and Spark merges the tasks entry by entry, so what comes back
     depends on the size of the model and not on the size of the data.
@@ -31,14 +45,8 @@ def sum_over_rows(
     size = math.prod(shape)
     if size > MAX_ENTRIES:
         raise ValueError(f"Cannot sum {size:,} entries at once; fit fewer or smaller models")
-    partials = rows.mapInArrow(partial(sum_blocks, contribution), "entry bigint, amount double")
-    merged = partials.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
+    partials = blocks.mapInArrow(partial(sum_blocks, contribution), "entry bigint, amount double")
+    merged = partials.groupBy("entry").agg(F.expr("sum(amount) AS amount")).toArrow()
     total = np.zeros(size)
     total[merged["entry"].to_numpy()] = merged["amount"].to_numpy()
     return total.reshape(shape)
-
-
-def task_count(rows: DataFrame, row_count: int) -> int:
-    """How many partitions suit ``row_count`` rows that will be passed over many times."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))

@@ -97,14 +97,12 @@ def violations(raw: DataFrame, contract: Contract, keep: Sequence[str]) -> DataF
 
 def unknown_values(raw: DataFrame, contract: Contract) -> DataFrame:
     """Each distinct value outside its field's list, with the rows and batches that hold it."""
-    findings = []
-    for field in contract.fields:
-        value = F.col(field.name)
-        if (unknown := field.is_unknown(value)) is not None:
-            findings += [F.lit(field.name), F.when(unknown, value)]
-    stacked = F.stack(F.lit(len(findings) // 2), *findings).alias("column_name", "raw_value")
+    tests = {field.name: field.is_unknown(F.col(field.name)) for field in contract.fields}
+    strays = {name: F.when(test, F.col(name)) for name, test in tests.items() if test is not None}
     return (
-        raw.select(BATCH, stacked)
+        raw.where(F.coalesce(*strays.values()).isNotNull())
+        .withColumns(strays)
+        .unpivot([BATCH], list(strays), "column_name", "raw_value")
         .where("raw_value IS NOT NULL")
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("row_count"), F.count_distinct(BATCH).alias("batch_count"))

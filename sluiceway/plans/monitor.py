@@ -23,11 +23,10 @@ def monitor_batches(
 ) -> Report:
     """:func:`monitor` the stored predictions of the named batches against their current Gold."""
     batch_ids = [check_batch_id(batch_id) for batch_id in batch_ids]
-    report = Report()
-    for batch_id in batch_ids:
-        report.reject(batch_id, "no_predictions", "the batch has no stored predictions")
-    if batch_ids:
-        report += monitor(lake, lake.predictions.read(batch_ids), lake.gold.read(batch_ids), limits)
+    if not batch_ids:
+        return Report()
+    report = monitor(lake, lake.predictions.read(batch_ids), lake.gold.read(batch_ids), limits)
+    report.reject_missing(batch_ids, "no_predictions", "the batch has no stored predictions")
     return report
 
 

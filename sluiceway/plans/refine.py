@@ -15,7 +15,7 @@ from sluiceway.operators.validation import missing_columns
 from sluiceway.plans.report import Report
 from sluiceway.runtime import cached, collect_summary, materialize
 from sluiceway.settings import check_batch_id
-from sluiceway.sources.batches import stored_columns
+from sluiceway.sources.batches import regrouped, stored_columns
 from sluiceway.sources.lake import Lake
 
 SILVER_REJECTED, GOLD_REJECTED = "silver_rejected", "gold_rejected"
@@ -24,9 +24,9 @@ NO_ROWS = "the batch has no rows"
 
 def build_silver(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool = False) -> Report:
     """Validate stored Bronze batches with :func:`store_silver`."""
-    report = _expecting(batch_ids, SILVER_REJECTED)
-    complete, columns = [], {}
-    for write in lake.bronze.latest(report.batch_ids):
+    batch_ids = [check_batch_id(batch_id) for batch_id in batch_ids]
+    report, complete, columns = Report(), [], {}
+    for write in lake.bronze.latest(batch_ids):
         present = stored_columns(write)
         if missing := missing_columns(present, lake.contract):
             report.reject(write.batch_id, SILVER_REJECTED, f"missing columns: {', '.join(missing)}")
@@ -35,6 +35,7 @@ def build_silver(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool =
             columns[write.batch_id] = {*present, lake.contract.target.label}
     if complete:
         report += store_silver(lake, lake.bronze.scan(complete), allow_unlabelled, columns)
+    report.reject_missing(batch_ids, SILVER_REJECTED, NO_ROWS)
     return report
 
 
@@ -50,15 +51,17 @@ def store_silver(
     ``allow_unlabelled`` is set. The input is read and shuffled by key once, for verdicts and rows.
     """
     contract = lake.contract.with_optional_label() if allow_unlabelled else lake.contract
-    report = Report()
+    report, accepted = Report(), {}
     with cached(entities.merge_copies(raw, contract)) as merged:
         for verdict in collect_summary(_explained_verdicts(merged, contract)):
+            batch_id = check_batch_id(verdict.batch_id)
             if verdict.passed:
-                report.succeed(verdict.batch_id, "validated", silver_rows=verdict.sound_keys)
+                accepted[batch_id] = verdict.sound_keys
+                report.succeed(batch_id, "validated", silver_rows=verdict.sound_keys)
             else:
-                report.reject(verdict.batch_id, SILVER_REJECTED, _broken_gates(verdict, contract))
-        rows = entities.sound_rows(merged, contract)
-        lake.silver.write(rows, report.succeeded, shuffled=True, own_columns=own_columns)
+                report.reject(batch_id, SILVER_REJECTED, _broken_gates(verdict, contract))
+        rows = regrouped(entities.sound_rows(merged, contract), accepted)
+        lake.silver.write(rows, accepted, own_columns)
     return report
 
 
@@ -66,24 +69,30 @@ def salvage_silver(lake: Lake, raw: DataFrame) -> Report:
     """Store the sound entities of every batch as Silver, and its other rows raw in quarantine."""
     contract, report = lake.contract, Report()
     with cached(entities.merge_copies(raw, contract)) as merged:
-        for verdict in collect_summary(entities.verdicts(merged, contract)):
-            report.succeed(verdict.batch_id, "salvaged", silver_rows=verdict.sound_keys)
-        unsound = entities.unsound_rows(raw, merged, contract)
-        lake.quarantine.write(unsound, report.succeeded, shuffled=True)
-        lake.silver.write(entities.sound_rows(merged, contract), report.succeeded, shuffled=True)
+        verdicts = collect_summary(entities.verdicts(merged, contract))
+        kept = {verdict.batch_id: verdict.sound_keys for verdict in verdicts}
+        aside = {verdict.batch_id: verdict.unsound_rows for verdict in verdicts}
+        dirty = raw.where(F.col(BATCH).isin([batch_id for batch_id in aside if aside[batch_id]]))
+        faults = entities.unsound_rows(dirty, merged, contract)
+        lake.quarantine.write(regrouped(faults, aside), aside)
+        lake.silver.write(regrouped(entities.sound_rows(merged, contract), kept), kept)
+    for batch_id, count in kept.items():
+        report.succeed(batch_id, "salvaged", silver_rows=count, quarantined_rows=aside[batch_id])
     return report
 
 
 def build_gold(lake: Lake, batch_ids: Iterable[str]) -> Report:
     """Derive and store the features of stored Silver batches. A null feature rejects its batch."""
-    contract, report = lake.contract, _expecting(batch_ids, GOLD_REJECTED)
-    gold = derive_features(lake.silver.read(report.batch_ids), contract)
+    batch_ids = [check_batch_id(batch_id) for batch_id in batch_ids]
+    contract, report = lake.contract, Report()
+    gold = derive_features(lake.silver.read(batch_ids), contract)
     for verdict in collect_summary(feature_nulls(gold, contract)):
         if verdict.passed:
             report.succeed(verdict.batch_id, "featured", gold_rows=verdict.row_count)
         else:
             report.reject(verdict.batch_id, GOLD_REJECTED, _null_features(verdict, contract))
     lake.gold.write(gold, report.succeeded)
+    report.reject_missing(batch_ids, GOLD_REJECTED, NO_ROWS)
     return report
 
 
@@ -133,14 +142,6 @@ def featured(silver: DataFrame, contract: Contract) -> DataFrame:
     return gold
 
 
-def _expecting(batch_ids: Iterable[str], status: str) -> Report:
-    """A report in which every batch counts as empty until its rows are found."""
-    report = Report()
-    for batch_id in batch_ids:
-        report.reject(check_batch_id(batch_id), status, NO_ROWS)
-    return report
-
-
 def _explained_verdicts(merged: DataFrame, contract: Contract) -> DataFrame:
     samples = entities.conflict_samples(merged, contract.key)
     return entities.verdicts(merged, contract).join(samples, BATCH, "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,10 +16,13 @@ from sluiceway.model import Model
 from sluiceway.operators import release
 from sluiceway.operators.boosting import BoostedTrees
 from sluiceway.operators.logistic import Logistic
+from sluiceway.operators.profiles import VERSION
 from sluiceway.runtime import collect_summary
 from sluiceway.settings import CANDIDATE, DECISION_THRESHOLD, SEED, STAGING, ReleaseFloors
 from sluiceway.sources.registry import Registry
 
+log = logging.getLogger(__name__)
+
 
 class Learner(Protocol):
     """Anything that can compete in a training run."""
@@ -38,12 +43,18 @@ CANDIDATES: tuple[Learner, ...] = (Logistic(), BoostedTrees())
 
 @dataclass(frozen=True)
 class Artifacts:
-    """What a training run leaves besides its measures: the winner and its training profile."""
+    """What a training run leaves besides its measures: the winner and what it learnt from."""
 
     model: Model
+    examples: Sequence[Row]
     profile: Sequence[Row]
     job_run_id: str
 
+    def version_columns(self) -> dict[str, Any]:
+        """The model as the registry stores it, with its example inputs as JSON."""
+        example = json.dumps([row.asDict() for row in self.examples])
+        return self.model.to_record() | {"input_example": example}
+
 
 def log_runs(
     registry: Registry,
@@ -100,7 +111,7 @@ def register_runs(
                 "failed_gates": [gate for gate in release.GATES if not run[gate]],
             }
             records.append(record)
-            versions.append(record | (kept.model.to_record() if kept else {}))
+            versions.append(record | (kept.version_columns() if kept else {}))
             profiles += [record | row.asDict() for row in (kept.profile if kept else ())]
             aliases = (CANDIDATE, STAGING) if run.gate_passed else (CANDIDATE,)
             moves += [(run.model_name, alias, run.model_version) for alias in aliases]
@@ -109,6 +120,9 @@ def register_runs(
         registry.profiles.append_records(profiles)
         registry.metrics.append_records(records)
         registry.move_aliases(moves)
+    for record in records:
+        if failed := ", ".join(record["failed_gates"]):
+            log.warning("%s %s is not staged: %s", *[record[name] for name in VERSION], failed)
     return records
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import Any
@@ -12,6 +13,8 @@ from sluiceway.errors import DataRejected, GateFailed
 from sluiceway.runtime import local_frame
 from sluiceway.settings import Run
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Outcome:
@@ -23,6 +26,9 @@ class Outcome:
     error: type[Exception] | None = None
     facts: dict[str, Any] = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        return f"{self.batch_id} {self.status}" + (f": {self.reason}" if self.reason else "")
+
     def as_record(self) -> dict[str, Any]:
         """The outcome as one flat dictionary."""
         return dict(batch_id=self.batch_id, status=self.status, reason=self.reason, **self.facts)
@@ -52,11 +58,16 @@ class Report:
 
     def reject(self, batch_id: str, status: str, reason: str) -> None:
         """Record that a stage refused a run's input and wrote nothing for it."""
-        self._record(Outcome(batch_id, status, reason, DataRejected))
+        self._fail(Outcome(batch_id, status, reason, DataRejected))
+
+    def reject_missing(self, batch_ids: Iterable[str], status: str, reason: str) -> None:
+        """Reject those of the expected batches that have no outcome yet."""
+        for batch_id in sorted(set(batch_ids) - set(self._outcomes)):
+            self.reject(batch_id, status, reason)
 
     def fail_gates(self, batch_id: str, status: str, gates: Iterable[str], **facts: Any) -> None:
         """Record the model gates that a run failed, after its history was written."""
-        self._record(Outcome(batch_id, status, f"failed {', '.join(gates)}", GateFailed, facts))
+        self._fail(Outcome(batch_id, status, f"failed {', '.join(gates)}", GateFailed, facts))
 
     @property
     def batch_ids(self) -> list[str]:
@@ -79,10 +90,13 @@ class Report:
     def raise_for_failures(self) -> Report:
         """Raise :class:`DataRejected` or :class:`GateFailed`, naming every run that failed."""
         if failed := [outcome for outcome in self if outcome.error]:
-            lines = [f"{each.batch_id} ({each.status}): {each.reason}" for each in failed]
-            raise failed[0].error("\n".join(lines))
+            raise failed[0].error("\n".join(map(str, failed)))
         return self
 
+    def _fail(self, outcome: Outcome) -> None:
+        log.warning("%s", outcome)
+        self._record(outcome)
+
     def _record(self, outcome: Outcome) -> None:
         if earlier := self._outcomes.get(outcome.batch_id):
             outcome.facts = earlier.facts | outcome.facts

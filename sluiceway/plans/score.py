@@ -11,7 +11,7 @@ from sluiceway.contract import BATCH
 from sluiceway.functions.clock import now
 from sluiceway.operators.scoring import predict
 from sluiceway.plans.report import Report
-from sluiceway.runtime import collect_summary, local_frame
+from sluiceway.runtime import local_frame
 from sluiceway.settings import (
     DECISION_THRESHOLD,
     Run,
@@ -19,6 +19,7 @@ from sluiceway.settings import (
     check_scoring_alias,
     check_threshold,
 )
+from sluiceway.sources.batches import batch_sizes
 from sluiceway.sources.lake import Lake
 
 RUN_LINEAGE = "batch_id string, job_run_id string, gold_version int"
@@ -55,7 +56,7 @@ def score(
     version = lake.registry.resolve(
         check_model_name(model_name), check_scoring_alias(alias), lake.contract.feature_names
     )
-    sizes = dict(collect_summary(gold.groupBy(BATCH).count()))
+    sizes = batch_sizes(gold)
     report, stamps = Report(), []
     for run in map(Run, sizes) if runs is None else runs:
         batch_id = run.batch_id

@@ -23,6 +23,7 @@ from sluiceway.sources.lake import Lake
 
 MEASURES = """model_name string, training_batch_id string, candidate_no int, split_name string,
     row_count bigint, roc_auc double, average_precision double, f1 double"""
+EXAMPLE_ROWS = 5
 REPORTED = [
     "model_version",
     "winner_no",
@@ -114,10 +115,12 @@ def _train_one(
     winner = release.best_candidates(standings).first().winner_no
     tested = _measure(parts[TEST], {winner: models[winner]}, target)
 
+    examples = parts[TRAIN].select(*features).take(EXAMPLE_ROWS)
     baseline = collect_summary(profile(parts[TRAIN], features))
     facts = {f"{size.split_name}_rows": size.row_count for size in sizes}
     facts |= {f"validation_roc_auc_{row.candidate_no}": row.roc_auc for row in validated}
-    return _Trained(Artifacts(models[winner], baseline, run.job_run_id), validated + tested, facts)
+    artifacts = Artifacts(models[winner], examples, baseline, run.job_run_id)
+    return _Trained(artifacts, validated + tested, facts)
 
 
 def _measure(rows: DataFrame, models: Mapping[int, Model], target: Target) -> list[Row]:

@@ -8,28 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.contract import BATCH, Target
 from sluiceway.operators.labels import apply_label_changes, label_changes
-from sluiceway.runtime import collect_summary, materialize
-from sluiceway.sources.batches import BatchTable
+from sluiceway.operators.picking import narrowed
+from sluiceway.runtime import materialize
+from sluiceway.sources.batches import BatchTable, batch_sizes, regrouped
 from sluiceway.sources.csv_files import csv_table
 from sluiceway.sources.keyed import KeyedTable
 from sluiceway.sources.lake import Lake
 
 
-def batch_ids(rows: DataFrame) -> list[str]:
-    """The batches that occur in ``rows``, sorted."""
-    return sorted(row[BATCH] for row in collect_summary(rows.select(BATCH).distinct()))
-
-
 def backfill_labels(lake: Lake, outcomes: DataFrame) -> DataFrame:
     """Merge late and corrected outcomes into Gold, and return the labels that changed.
 
     The changes are found from keys and labels alone. Only batches that have some are rewritten,
     each as a new version. An outcome without a Gold row is never inserted.
     """
-    changes = materialize(label_changes(lake.gold.read(), outcomes, lake.contract))
-    changed = batch_ids(changes)
-    merged = apply_label_changes(lake.gold.read(changed), changes, lake.contract.target)
-    lake.gold.write(merged, changed, shuffled=True)
+    reported = narrowed(lake.gold.read(), outcomes, BATCH)
+    changes = materialize(label_changes(reported, outcomes, lake.contract))
+    stale = reported.where(reported[BATCH].isin(list(batch_sizes(changes))))
+    sizes = batch_sizes(stale)
+    merged = apply_label_changes(stale, changes, lake.contract.target)
+    lake.gold.write(regrouped(merged, sizes), sizes)
     return changes
 
 
@@ -44,5 +42,5 @@ def current_risk_table(spark: SparkSession, path: str, target: Target) -> KeyedT
 def export_csv(rows: DataFrame, path: str, columns: Sequence[str]) -> BatchTable:
     """Export each batch of ``rows`` as a folder of headered CSV, in place of its earlier export."""
     exports = csv_table(rows.sparkSession, path, columns)
-    exports.write(rows.select(*columns, BATCH), batch_ids(rows))
+    exports.write(rows.select(*columns, BATCH), batch_sizes(rows))
     return exports

@@ -16,7 +16,7 @@ RUN = "batch_id string, environment string, status string"
 
 
 def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly job, from training files to a registered model. One row tells how each run ended."""
+    """The weekly job, from training files to a registered model, with one row for each run."""
     snapshot = Snapshot(spark, folder)
     landed = snapshot.restore_landing("training")
     columns = f"""{RUN}, bronze_rows bigint, gold_rows bigint, train_rows bigint,
@@ -32,7 +32,7 @@ def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_and_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily job, from scoring files to a verdict. One row tells how each run ended."""
+    """The daily job, from scoring files to a verdict, with one row for each run."""
     snapshot = Snapshot(spark, folder)
     landed = snapshot.restore_landing("scoring")
     columns = f"""{RUN}, bronze_rows bigint, scored_rows bigint, model_version string,
@@ -69,7 +69,8 @@ def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
     trained = snapshot.in_each_environment(train, "training")
     decisions = handle_requests(snapshot.registry, snapshot.table("promotion_requests"))
-    approvals = decisions.where(F.col("model_name").isin(*map(main_model, ENVIRONMENTS))).selectExpr(
+    main_models = [main_model(environment) for environment in ENVIRONMENTS]
+    approvals = decisions.where(F.col("model_name").isin(main_models)).selectExpr(
         "'promote' AS step",
         "environment",
         "request_id",

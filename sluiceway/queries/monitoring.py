@@ -10,8 +10,9 @@ from sluiceway.operators.drift import feature_shift
 from sluiceway.operators.labels import delayed_quality
 from sluiceway.operators.profiles import VERSION
 from sluiceway.plans.monitor import monitor
-from sluiceway.plans.upkeep import backfill_labels, batch_ids
+from sluiceway.plans.upkeep import backfill_labels
 from sluiceway.presets.churn import CHURN, FEATURES, TARGET
+from sluiceway.sources.batches import batch_sizes
 from sluiceway.sources.snapshot import Snapshot
 
 
@@ -66,7 +67,7 @@ def label_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late and corrected outcomes into stored Gold, and return each row's label after it."""
     snapshot = Snapshot(spark, folder)
     lake, gold = snapshot.lake(), snapshot.table("gold_features")
-    lake.gold.write(gold, batch_ids(gold))
+    lake.gold.write(gold, batch_sizes(gold))
     changes = backfill_labels(lake, snapshot.table("churn_outcomes")).drop(TARGET.label)
     keys = [BATCH, TARGET.key]
     labels = lake.gold.read().select(*keys, TARGET.label)

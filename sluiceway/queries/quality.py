@@ -62,9 +62,10 @@ def gate_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw batch's verdict, with the rows that break each rule and the customers in conflict."""
+    """Each raw batch's verdict, with the rows that break each rule and the conflicts."""
     verdicts = entities.verdicts(entities.merge_copies(_raw(spark, folder), CHURN), CHURN)
-    return verdicts.drop("sound_keys").withColumnRenamed("conflicting_keys", "conflicting_customers")
+    report = verdicts.drop("sound_keys", "unsound_rows")
+    return report.withColumnRenamed("conflicting_keys", "conflicting_customers")
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,8 @@ def resolve_alias(spark: SparkSession, folder: str) -> DataFrame:
 def champion_metric(spark: SparkSession, folder: str) -> DataFrame:
     """The stored test AUC of each model's production version, which a candidate has to match."""
     snapshot = Snapshot(spark, folder)
-    events = snapshot.table("alias_events")
-    models = snapshot.table("model_versions").select("model_name").union(events.select("model_name"))
+    versions, events = snapshot.table("model_versions"), snapshot.table("alias_events")
+    models = versions.select("model_name").union(events.select("model_name"))
     return aliases.champions(models, events, snapshot.table("model_metrics"))
 
 
@@ -77,7 +77,7 @@ def latest_passing_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_profile_complete(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each registered version has the one baseline row per feature that monitoring needs."""
+    """Whether each registered version has exactly one baseline row for every feature."""
     snapshot = Snapshot(spark, folder)
     versions, profiles = snapshot.table("model_versions"), snapshot.table("training_profiles")
     return check_profiles(versions, profiles, FEATURES)

@@ -1,7 +1,7 @@
 -- The rows of to_score whose model version is registered, with that version's probability.
 -- uses: feature_names
 WITH RECURSIVE nodes AS (
-    SELECT *
+    SELECT *, dense_rank() OVER (ORDER BY model_run_id, tree_no) AS tree_id
     FROM (SELECT model_run_id, unnest(tree_nodes, recursive := true) FROM model_versions)
     LEFT JOIN feature_names USING (feature)
 ), numbered AS MATERIALIZED (
@@ -12,15 +12,15 @@ WITH RECURSIVE nodes AS (
     FROM to_score
     JOIN model_versions USING (model_name, model_version)
 ), walk AS (
-    SELECT row_no, tree_no, node_no, place, cut, leaf
+    SELECT row_no, tree_id, node_no, place, cut, leaf
     FROM numbered
     JOIN nodes USING (model_run_id)
     WHERE node_no = 1
     UNION ALL
-    SELECT row_no, nodes.tree_no, nodes.node_no, nodes.place, nodes.cut, nodes.leaf
+    SELECT row_no, nodes.tree_id, nodes.node_no, nodes.place, nodes.cut, nodes.leaf
     FROM walk
-    JOIN numbered USING (row_no)
-    JOIN nodes ON nodes.model_run_id = numbered.model_run_id AND nodes.tree_no = walk.tree_no
+    LEFT JOIN numbered USING (row_no)
+    JOIN nodes ON nodes.tree_id = walk.tree_id
         AND nodes.node_no = 2 * walk.node_no + (inputs[walk.place] > walk.cut)::INTEGER
     WHERE walk.leaf IS NULL
 )
@@ -30,6 +30,6 @@ SELECT numbered.* EXCLUDE (row_no, inputs, linear_part),
     0.5::DOUBLE AS decision_threshold
 FROM numbered
 LEFT JOIN (
-    SELECT row_no, sum(leaf ORDER BY tree_no) AS leaves
+    SELECT row_no, sum(leaf ORDER BY tree_id) AS leaves
     FROM walk WHERE leaf IS NOT NULL GROUP BY row_no
 ) USING (row_no)

@@ -23,6 +23,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     for number, wave in enumerate(in_waves(snapshot.table("landed_lines"), "source_file")):
         restore_files(wave, f"{watched}/wave-{number}")
         job.catch_up(watched)
+    job.catch_up(watched)
     return job.bronze.read().select(*CHURN.raw_columns, BATCH, "source_file")
 
 
@@ -31,8 +32,8 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     deployment = ScoringDeployment(snapshot.lake("prod"), f"{snapshot.scratch}/serving")
     if deployment.pin(main_model("prod"), PRODUCTION):
-        requests = snapshot.table("gold_features").select(BATCH, "job_run_id", TARGET.key, *FEATURES)
-        for stream in snapshot.arrivals(requests, TARGET.key):
+        rows = snapshot.table("gold_features").select(BATCH, "job_run_id", TARGET.key, *FEATURES)
+        for stream in snapshot.arrivals(rows, TARGET.key):
             deployment.catch_up(stream)
     scores = [TARGET.probability, TARGET.decision]
     lineage = ["model_version", "model_run_id", "decision_threshold"]

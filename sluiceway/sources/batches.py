@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from sluiceway.sources.schemas import conform
 WRITE_ID = "write_id"
 WRITES = """batch_id string, batch_version int, write_id string, row_schema string,
     has_rows boolean, written_ts timestamp_ntz"""
-# With more batches than this in shuffled rows, regrouping costs less than the small files it saves.
+# Up to this many batches, a file per batch and task costs less than another shuffle.
 FEW_BATCHES = 4
+# Regrouping cuts batches into pieces of at most this share of all rows.
+PIECE_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,17 @@ class BatchTable:
         self,
         rows: DataFrame,
         batch_ids: Iterable[str],
-        shuffled: bool = False,
         own_columns: Mapping[str, Collection[str]] | None = None,
     ) -> None:
         """Store the rows of the named batches as their next versions, counting from 0.
 
-        A named batch without rows becomes empty. Pass ``shuffled`` if every partition holds rows of
-        every batch, and ``own_columns`` if a batch has only some of the columns of ``rows``.
+        A named batch without rows becomes empty. Pass ``own_columns`` if a batch has only some of
+        the columns of ``rows``, and :func:`regrouped` rows if they come out of a shuffle.
         """
         batch_ids = sorted({check_batch_id(batch_id) for batch_id in batch_ids})
         if not batch_ids:
             return
         chosen = rows.where(F.col(self.column).isin(batch_ids))
-        if shuffled and len(batch_ids) > FEW_BATCHES:
-            chosen = chosen.hint("rebalance", F.col(self.column))
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/{WRITE_ID}={write_id}"
         writer = chosen.write.format(self.file_format.name).options(**self.file_format.options)
@@ -155,6 +155,29 @@ class BatchTable:
         return self.read().groupBy(self.column).agg(F.count("*").alias(name))
 
 
+def batch_sizes(rows: DataFrame) -> dict[str, int]:
+    """The batches that occur in ``rows``, with their numbers of rows."""
+    return dict(collect_summary(rows.groupBy(BATCH).count()))
+
+
+def regrouped(rows: DataFrame, sizes: Mapping[str, int], column: str = BATCH) -> DataFrame:
+    """Bring shuffled rows together by batch, so that no task writes a sliver of every batch.
+
+    ``sizes`` names the batches to keep, with their rough row counts. Large batches are salted into
+    several pieces, and adaptive execution splits any piece that is still too large for one task.
+    """
+    chosen = rows.where(F.col(column).isin(list(sizes)))
+    if len(sizes) <= FEW_BATCHES:
+        return chosen
+    piece_rows = sum(sizes.values()) * PIECE_SHARE
+    pieces = F.lit(1)
+    for batch_id, size in sizes.items():
+        if size > piece_rows:
+            pieces = F.when(F.col(column) == batch_id, ceil(size / piece_rows)).otherwise(pieces)
+    salted = chosen.withColumn("_piece", F.spark_partition_id() % pieces)
+    return salted.hint("rebalance", column, "_piece").drop("_piece")
+
+
 def stored_columns(write: Row) -> list[str]:
     """The columns that the batch of a log row really has."""
     return [field["name"] for field in json.loads(write.row_schema)["fields"]]

@@ -77,7 +77,8 @@ def inspect_files(listing: DataFrame) -> list[Row]:
         .where("data_rows > 0")
     )
     found = {shape[LOCATION]: shape.asDict() for shape in collect_summary(shapes, MAX_FILES)}
-    return [Row(**file.asDict() | found[file[LOCATION]]) for file in files if file[LOCATION] in found]
+    with_data = (file for file in files if file[LOCATION] in found)
+    return [Row(**file.asDict() | found[file[LOCATION]]) for file in with_data]
 
 
 def location() -> Column:
@@ -133,7 +134,9 @@ def read_files(
             .options(header=True, columnNameOfCorruptRecord=RAGGED, columnPruning=False, **DIALECT)
             .csv(_paths(alike))
         )
-        scans.append(lines.select(*names, location(), F.isnotnull(RAGGED).alias(RAGGED)))
+        # Spark refuses to scan the marker alone, so the flag is tied to a real column as well.
+        ragged = F.concat(RAGGED, F.coalesce(names[0], F.lit(""))).isNotNull()
+        scans.append(lines.select(*names, location(), ragged.alias(RAGGED)))
     stamps = local_frame(spark, (f.asDict() for f in files), text_schema([LOCATION, *lineage]))
     return stack(scans).join(F.broadcast(stamps), LOCATION).drop(LOCATION)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,7 +19,10 @@ from sluiceway.sources.schemas import conform
 
 @dataclass
 class History:
-    """A log whose last column is the time of writing. It takes one writer at a time.
+    """A log whose last column is the time of writing.
+
+    Each append goes to a folder of its own, so appends cannot disturb each other and the remains of
+    a failed one are never picked up by the next.
 
     ``inherited`` rows are read as part of the log but never changed, which lets a trial run start
     from another system's history without copying it.
@@ -41,15 +45,16 @@ class History:
     def read(self) -> DataFrame:
         """All rows as of now. A log that was never written is empty."""
         if self.was_written():
-            own = self.spark.read.schema(self.columns).parquet(folders.literal(self.path))
+            reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
+            own = reader.parquet(folders.literal(self.path))
         else:
             own = local_frame(self.spark, [], self.schema)
         return own if self.inherited is None else conform(self.inherited, self.schema).union(own)
 
     def append(self, rows: DataFrame) -> None:
         """Stamp the rows with the time and add them. Absent columns are null; others drop out."""
-        stamped = rows.withColumn(self.schema.names[-1], now())
-        conform(stamped, self.schema).to(self.schema).write.mode("append").parquet(self.path)
+        stamped = conform(rows.withColumn(self.schema.names[-1], now()), self.schema)
+        stamped.to(self.schema).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def append_records(self, records: Iterable[Mapping[str, Any]]) -> None:
         """Add a few rows as one file, so that readers see all of them or none."""

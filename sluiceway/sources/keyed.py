@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from sluiceway.operators.picking import latest_per_key
 from sluiceway.runtime import cached, collect_summary
-from sluiceway.sources.batches import BatchTable
+from sluiceway.sources.batches import BatchTable, regrouped
 
 SHARD = "shard"
-SHARDS = 16
+SHARDS = 1024
 
 
 class KeyedTable:
@@ -31,7 +31,9 @@ class KeyedTable:
         columns: str,
         keys: Sequence[str],
         order: Sequence[str],
+        shard_count: int = SHARDS,
     ) -> None:
+        self.shard_count = shard_count
         self.names = StructType.fromDDL(columns).names
         self.keys = list(keys)
         self.order = list(order)
@@ -39,12 +41,12 @@ class KeyedTable:
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's unknown keys, and replace stored rows that it outranks."""
-        shard = F.pmod(F.xxhash64(self.keys[0]), F.lit(SHARDS)).cast("string").alias(SHARD)
+        shard = F.expr(f"string(pmod(xxhash64(`{self.keys[0]}`), {self.shard_count})) AS {SHARD}")
         with cached(load.select(*self.names)) as incoming:
-            touched = [row[SHARD] for row in collect_summary(incoming.select(shard).distinct())]
+            touched = dict(collect_summary(incoming.groupBy(shard).count()))
             stored = self.shards.read(touched).drop(SHARD)
             merged = latest_per_key(stored.unionByName(incoming), self.keys, self.order)
-            self.shards.write(merged.select("*", shard), touched, shuffled=True)
+            self.shards.write(regrouped(merged.select("*", shard), touched, SHARD), touched)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

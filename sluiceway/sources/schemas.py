@@ -15,7 +15,7 @@ MODEL = """features array<string>, intercept double, weights array<double>,
     tree_nodes array<struct<tree_no int, node_no int, feature string, cut double, leaf double>>"""
 
 MODEL_VERSIONS = f"""model_run_id string, model_name string, model_version string, {MODEL},
-    created_ts timestamp_ntz"""
+    input_example string, created_ts timestamp_ntz"""
 
 ALIAS_EVENTS = """event_seq bigint, model_name string, model_alias string, model_version string,
     event_ts timestamp_ntz"""

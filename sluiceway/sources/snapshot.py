@@ -120,7 +120,7 @@ class Snapshot:
         return restored.withColumn("_key", key).join(originals, "_key").drop("_key")
 
     def arrivals(self, rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
-        """Let ``rows`` arrive in a folder :func:`in_waves`, yielding a stream over it after each."""
+        """Let ``rows`` arrive in a folder :func:`in_waves`, and yield a stream after each."""
         inbox = scratch_folder(self.spark, "inbox")
         for wave in in_waves(rows, *columns):
             wave.write.mode("append").parquet(inbox)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,8 @@ def with_defects(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Turn subscribers into text with blank totals at tenure 0, repeats and stray capitals."""
     text = {name: F.col(name).cast("string") for name in CHURN.raw_columns}
     capitals = (F.col("copy") == 1) & (_draw(seed, "upper") % CAPITALS_EVERY == 0)
-    text["contract"] = F.when(capitals, F.upper("contract")).otherwise(text["contract"])
+    shouted = F.translate("contract", ascii_lowercase, ascii_uppercase)
+    text["contract"] = F.when(capitals, shouted).otherwise(text["contract"])
     text["total_charges"] = F.when(F.col("tenure") == 0, " ").otherwise(text["total_charges"])
     copies = F.when((F.col("id") + 1) % REPEAT_EVERY == 0, F.lit([1, 2])).otherwise(F.lit([1]))
     return rows.withColumn("copy", F.explode(copies)).withColumns(text).drop("copy")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
 from sluiceway.operators.labels import FEEDBACK_DAYS, OUTCOME_ORDER, feedback, usable_outcomes
+from sluiceway.operators.picking import narrowed
 from sluiceway.sources.keyed import KeyedTable
 from sluiceway.streaming.running import IncrementTable, for_each_increment
 
@@ -33,7 +34,7 @@ def join_feedback(
 
     Either side may be arbitrarily late. A watermark would lose such matches, and without one a
     stream-stream join would keep every score in executor state for good. So both sides wait in
-    Parquet instead, and each increment is joined with what the other side has stored.
+    Parquet instead, and each increment is joined with the other side's rows of the same batches.
     """
     spark, target = predictions.sparkSession, contract.target
     scores = predictions.select(BATCH, target.key, target.probability, target.decision, "scored_ts")
@@ -51,8 +52,10 @@ def join_feedback(
 
         new_outcomes = seen_outcomes.read(lambda stored: stored == number)
         new_scores = seen_scores.read(lambda stored: stored == number)
-        found = feedback(new_outcomes, seen_scores.read(), target, days)
-        matches.put(found.unionByName(feedback(earlier, new_scores, target, days)), number)
+        their_scores = narrowed(seen_scores.read(), new_outcomes, BATCH)
+        found = feedback(new_outcomes, their_scores, target, days)
+        overdue = feedback(narrowed(earlier, new_scores, BATCH), new_scores, target, days)
+        matches.put(found.unionByName(overdue), number)
 
     both = usable.withColumn("is_outcome", F.lit(True)).unionByName(
         scores.withColumn("is_outcome", F.lit(False)), allowMissingColumns=True

@@ -57,6 +57,6 @@ def weekly_shift(
 def _publish(totals: DataFrame, keys: Sequence[str], root: str) -> KeyedTable:
     """Merge changed totals into a table. Row counts only rise, so a replay changes nothing."""
     spark, columns = totals.sparkSession, totals.schema.toNullable().toDDL()
-    table = KeyedTable(spark, f"{root}/totals", columns, keys, ["row_count"])
+    table = KeyedTable(spark, f"{root}/totals", columns, keys, ["row_count"], shard_count=1)
     for_each_increment(totals, lambda rows, _: table.merge(rows), f"{root}/checkpoint", "update")
     return table

@@ -13,7 +13,7 @@ TOLERANCE = 1e-9
 
 def run_statement(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` over the Parquet tables in ``folder``."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")

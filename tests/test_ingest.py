@@ -132,7 +132,9 @@ def test_fields_are_read_by_their_own_header(spark, inbox):
         ("3", "#1", False),
         ("zip", "ped", False),
     ]
-    assert values(scan(spark, inbox, "a", "b"), "a", "b", "_ragged") == sorted(expected, key=repr)
+    rows = scan(spark, inbox, "a", "b")
+    assert values(rows, "a", "b", "_ragged") == sorted(expected, key=repr)
+    assert (rows.count(), rows.where("_ragged").count()) == (8, 2)
 
 
 def test_a_file_that_spans_many_tasks_loses_only_its_header(spark, inbox, configure):

@@ -6,8 +6,9 @@ import json
 
 import pytest
 
-from sluiceway import CHURN, Run
+from sluiceway import CHURN, Run, featured, validated
 from sluiceway.cli import main
+from sluiceway.operators.features import label_rates
 from sluiceway.plans.train import train
 from sluiceway.queries import lifecycle, training
 from sluiceway.queries.statements import statement
@@ -30,6 +31,17 @@ def test_the_generator_is_repeatable_and_has_its_defects(spark):
             generate(spark, customers, shift=shift)
 
 
+def test_a_generated_batch_has_known_churn_by_tenure(spark):
+    gold = featured(validated(generate(spark, 1500), CHURN), CHURN)
+    rates = label_rates(gold, ["tenure_bucket"], "churn_label")
+    assert values(rates, "tenure_bucket", "positives", "row_count") == [
+        ("0-6m", 76, 135),
+        ("25-48m", 147, 499),
+        ("49m+", 97, 509),
+        ("7-24m", 164, 357),
+    ]
+
+
 def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, capsys):
     def run(command, exit_code=0):
         assert main(command.split()) == exit_code
@@ -53,7 +65,8 @@ def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, capsys):
     run(f"promote {prod} --approved-by sam --confirm yes", exit_code=1)
     assert run(f"promote {prod} --approved-by sam --confirm PROMOTE")["promoted_version"] == "1"
     scored = run(f"{daily} --batch-id monday")
-    assert (scored["status"], scored["scored_rows"], scored["model_version"]) == ("passed", 2500, "1")
+    assert (scored["status"], scored["scored_rows"]) == ("passed", 2500)
+    assert scored["model_version"] == "1"
     assert run(f"{daily} --batch-id tuesday", exit_code=1)["status"] == "no_new_files"
 
     registry = Lake(spark, f"{tmp_path}/lake", "prod", CHURN).registry
@@ -100,3 +113,11 @@ def test_retraining_accounts_for_every_row(spark, medium_snapshot):
             assert_gates_follow_measures(run)
         else:
             assert run.model_version is None and run.train_rows is None
+
+
+def test_the_release_loop_scores_with_the_version_that_it_trained(spark, medium_snapshot):
+    steps = lifecycle.release_lifecycle(spark, medium_snapshot).where("environment = 'prod'")
+    with_a_model = steps.dropna(subset=["model_version"])
+    assert set(values(with_a_model, "step")) == {"retrain", "promote", "score"}
+    assert len(set(values(with_a_model, "model_version"))) == 1
+    assert set(values(with_a_model.where("step = 'score'"), "status")) == {"passed", "breached"}

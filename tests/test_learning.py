@@ -6,12 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sluiceway.model import Model, TreeNode
 from sluiceway.operators.boosting import BoostedTrees
+from sluiceway.operators.estimators import SparkEstimator
 from sluiceway.operators.logistic import Logistic, odds_ratios
 from sluiceway.operators.profiles import profile, standardize
 from sluiceway.operators.scoring import probability, recalibrate
@@ -35,6 +37,10 @@ def minimiser(columns, labels):
     return fitted
 
 
+def as_vectors(rows):
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+
+
 def roc_auc(rows):
     positives = rows.churn_label.sum()
     rank_sum = rows.churn_probability.rank()[rows.churn_label == 1].sum()
@@ -43,10 +49,10 @@ def roc_auc(rows):
 
 def test_split_sizes_are_exact_for_every_class(spark):
     sizes = [*range(1, 13), 150_000]
-    classes = spark.range(len(sizes)).select(F.get(F.lit(sizes), F.col("id").cast("int")).alias("n"))
+    classes = local_frame(spark, [{"n": n} for n in sizes], "n int")
     rows = classes.selectExpr("n", "explode(sequence(1, n)) AS id")
-    split = stratified_split(rows, ["n", "id"], "n")
-    counts = Counter({row[:2]: row[2] for row in split.groupBy("n", "split_name").count().collect()})
+    split = stratified_split(rows, ["n", "id"], "n").groupBy("n", "split_name").count()
+    counts = Counter({row[:2]: row[2] for row in split.collect()})
     for n in sizes:
         test = (n + 2) // 5
         validation = (n - test + 2) // 4
@@ -75,7 +81,7 @@ def test_logistic_weights_equal_those_of_spark_ml(spark, medium_snapshot):
     estimator = LogisticRegression(
         labelCol=TARGET.label, regParam=1 / fit.row_count, standardization=False, tol=1e-14
     )
-    other = estimator.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled))
+    other = estimator.fit(as_vectors(scaled))
     assert fit.scaled_weights == pytest.approx(other.coefficients.toArray(), abs=1e-4)
 
 
@@ -153,6 +159,28 @@ def test_boosting_learns_an_interaction_that_no_line_can(spark):
     assert held_out.where((probability(model) >= 0.5) == (F.col("y") == 1)).count() > 0.96 * 2000
 
 
+def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot):
+    rows = Snapshot(spark, medium_snapshot).labelled_training()
+    first, second = (
+        BoostedTrees(trees=40).fit(layout, FEATURES, TARGET.label, training.KEYS)
+        for layout in (rows, rows.repartition(5, "tenure").sortWithinPartitions("spend_delta"))
+    )
+    assert first == second
+
+
+@pytest.mark.parametrize("kind", [LogisticRegression, GBTClassifier])
+def test_a_converted_spark_estimator_scores_as_the_original(spark, small_snapshot, kind):
+    rows = Snapshot(spark, small_snapshot).labelled_training()
+    estimator = kind(maxIter=3, labelCol=TARGET.label)
+    learner = SparkEstimator(estimator)
+    assert learner.parameters["maxIter"] == 3
+    converted = probability(learner.fit(rows, FEATURES, TARGET.label))
+    vectors = as_vectors(rows)
+    scored = estimator.fit(vectors).transform(vectors)
+    gap = F.abs(vector_to_array("probability")[1] - converted)
+    assert scored.agg(F.max(gap)).first()[0] < 1e-12
+
+
 @pytest.mark.parametrize("learner", [Logistic(), BoostedTrees()])
 @pytest.mark.parametrize("label", ["1", "int(NULL)"])
 def test_nothing_is_fitted_without_both_classes(spark, learner, label):

@@ -24,7 +24,8 @@ def brute_force_areas(probabilities, labels):
     precision = np.array([labels[probabilities >= each].mean() for each in thresholds])
     gain = np.array([(positives == each).mean() for each in thresholds])
     previous = np.concatenate([precision[:1], precision[:-1]])
-    return wins / positives.size / negatives.size, gain @ precision, gain @ (precision + previous) / 2
+    roc_auc = wins / positives.size / negatives.size
+    return roc_auc, gain @ precision, gain @ (precision + previous) / 2
 
 
 @pytest.fixture(scope="module")
@@ -170,14 +171,16 @@ def test_quantiles_are_values_of_nearly_the_right_rank(scored, cohorts):
 
 
 def test_distinct_estimates_are_close_and_skip_blank_ids(spark):
-    weeks = [[None, " ", ""], ["a", " a", "a"], [*map(str, range(9000))], ["a", *map(str, range(50))]]
+    many = [str(number) for number in range(9000)]
+    weeks = [[None, " ", ""], ["a", " a", "a"], many, ["a", *many[:50]]]
     sunday_night = NOON + timedelta(days=6, hours=11)
     rows = [
         {"customer_id": key, "ingest_ts": sunday_night + timedelta(weeks=week)}
         for week, keys in enumerate(weeks)
         for key in keys
     ]
-    found = sorted(profiles.weekly_distinct(raw(spark, *rows), "customer_id", "ingest_ts").collect())
+    estimates = profiles.weekly_distinct(raw(spark, *rows), "customer_id", "ingest_ts")
+    found = sorted(estimates.collect())
     assert found[0].week_start == NOON.date()
     assert [row.row_count for row in found] == [3, 3, 9000, 51]
     assert [row["keys"] for row in found] == pytest.approx([0, 2, 9000, 51], rel=0.05)

@@ -1,4 +1,4 @@
-"""Versioned batches, logs, keyed tables and CSV round trips."""
+"""Versioned batches, logs, keyed tables and CSV exports."""
 
 from __future__ import annotations
 
@@ -81,7 +81,8 @@ def test_merging_ignores_order_and_repeats(spark, tmp_path):
 def test_csv_exports_read_back_unchanged(spark, tmp_path):
     # Text that is awkward for CSV, made up for the test.
     awkward = [" ", "  x ", "\t", "a,b", '"', '""', '"q"', 'a"b', "\\", 'end\\"', "\\N", "#c"]
-    awkward += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\x00", "\ufeffx", "null", "回線☎", "é" * 30_000]
+    awkward += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\x00", "\ufeffx", "null"]
+    awkward += ["回線☎", "é" * 30_000]
     rows = items(spark, *[("a", text) for text in [*awkward, "", None]], ("b", "replaced"))
     path = str(tmp_path / "exports")
     export_csv(rows.selectExpr("*", "item AS twin"), path, ["item", "twin"])

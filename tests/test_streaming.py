@@ -76,7 +76,8 @@ def test_a_deployment_keeps_its_version_when_the_alias_moves(lake, tmp_path, arr
         deployment.pin(MODEL, "production")
         deployment.catch_up(arrive("gold_features", {"customer_id": f"C{version}"}))
     shown = ["customer_id", "model_version", "churn_probability", "churn_prediction"]
-    assert values(deployment.predictions.read(), *shown) == [("C1", "1", 0.5, 1), ("C2", "1", 0.5, 1)]
+    stored = values(deployment.predictions.read(), *shown)
+    assert stored == [("C1", "1", 0.5, 1), ("C2", "1", 0.5, 1)]
 
 
 def test_counts_take_late_rows_and_survive_restarts(tmp_path, arrive):

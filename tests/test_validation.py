@@ -93,8 +93,8 @@ def test_a_null_category_passes_silver_but_not_gold(spark):
 
 def test_the_latest_of_equal_copies_is_kept(spark):
     later = {"ingest_ts": NOON + timedelta(1), "tenure": "12.0", "contract": " month-to-month"}
-    copies = [{"source_file": "z.csv"}, later, later | {"agent_note": "kept"}, {"customer_id": "C1 "}]
-    kept = validated(raw(spark, *copies), CHURN)
+    copies = [{"source_file": "z.csv"}, later, later | {"agent_note": "kept"}]
+    kept = validated(raw(spark, *copies, {"customer_id": "C1 "}), CHURN)
     assert values(kept, "customer_id", "agent_note") == [("C1 ", None), ("C1", "kept")]
 
 
@@ -149,7 +149,7 @@ def test_a_second_contract_reports_the_first_broken_rule(spark):
     ]
 
 
-AMOUNTS = st.builds(lambda units, places: units / 10**places, st.integers(0, 10**7), st.integers(0, 4))
+AMOUNTS = st.builds(lambda n, places: n / 10**places, st.integers(0, 10**7), st.integers(0, 4))
 HARD_AMOUNTS = [
     (20.15, 2, 0.005),
     (0.35, 10, 1.355),
