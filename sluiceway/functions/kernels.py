@@ -37,10 +37,11 @@ def leaf_positions(splits: Splits, columns: Sequence[np.ndarray]) -> np.ndarray:
         if node not in splits:
             return next(positions)
         feature, cut = splits[node]
-        # Positions grow to the right, so a maximum picks the side without branching.
-        return np.maximum(descend(2 * node), (columns[feature] > cut) * descend(2 * node + 1))
+        left, right = descend(2 * node), descend(2 * node + 1)
+        # Arithmetic on bytes picks the side several times faster than np.where.
+        return left + (columns[feature] > cut).view(np.uint8) * (right - left)
 
-    return np.broadcast_to(descend(1), len(columns[0]))
+    return descend(1) if splits else np.zeros(len(columns[0]), np.uint8)
 
 
 def leaf_sum(forest: Forest, columns: Sequence[np.ndarray]) -> np.ndarray:

@@ -27,7 +27,7 @@ from sluiceway.functions.kernels import (
     loss_derivatives,
 )
 from sluiceway.model import Model, TreeNode
-from sluiceway.operators.summing import packed, sum_over_blocks
+from sluiceway.operators.summing import Blocks, packed
 from sluiceway.settings import SEED
 
 # Each feature is cut at its quantiles into at most this many bins.
@@ -84,7 +84,7 @@ class BoostedTrees:
             forest = self._grow(blocks, intercept, len(features))
         return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
 
-    def _grow(self, blocks: DataFrame, intercept: float, feature_count: int) -> Forest:
+    def _grow(self, blocks: Blocks, intercept: float, feature_count: int) -> Forest:
         set_size = int(1 / self.learning_rate)
         waiting = [_Sapling(number) for number in range(self.trees)]
         growing, forest = [], []
@@ -149,7 +149,7 @@ def _outline(labelled: DataFrame, features: Sequence[str], label: str) -> DataFr
 
 
 def _histograms(
-    blocks: DataFrame,
+    blocks: Blocks,
     intercept: float,
     forest: Forest,
     growing: Sequence[_Sapling],
@@ -170,7 +170,7 @@ def _histograms(
             parts.append(leaf_histograms(splits, bins.take(half, axis=1), weights, BINS))
         return np.concatenate(parts)
 
-    return np.split(sum_over_blocks(blocks, contribution, shape), leaf_ends[:-1])
+    return np.split(blocks.sum(contribution, shape), leaf_ends[:-1])
 
 
 def _nodes(

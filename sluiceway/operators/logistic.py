@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.kernels import newton_terms
 from sluiceway.model import Model
 from sluiceway.operators.profiles import profile
-from sluiceway.operators.summing import packed, sum_over_blocks
+from sluiceway.operators.summing import Blocks, packed
 from sluiceway.runtime import collect_summary, local_frame
 
 # Each step squares the error, so after a step this small about 1e-10 remains.
@@ -162,7 +162,7 @@ def _solve(numbered: DataFrame, searches: Sequence[_Search], max_passes: int) ->
                 searches[group].advance(terms)
 
 
-def _summed_terms(blocks: DataFrame, coefficients: dict[int, np.ndarray]) -> np.ndarray:
+def _summed_terms(blocks: Blocks, coefficients: dict[int, np.ndarray]) -> np.ndarray:
     """One pass: the loss, gradient and Hessian of each given group at its coefficients."""
     slots = {group: slot for slot, group in enumerate(coefficients)}
     size = len(next(iter(coefficients.values())))
@@ -175,4 +175,4 @@ def _summed_terms(blocks: DataFrame, coefficients: dict[int, np.ndarray]) -> np.
             terms[slots[group]] = newton_terms(design[own], labels[own], coefficients[group])
         return terms
 
-    return sum_over_blocks(blocks, contribution, shape)
+    return blocks.sum(contribution, shape)

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sluiceway.model import Model, TreeNode
+from sluiceway.operators import summing
 from sluiceway.operators.boosting import BoostedTrees
 from sluiceway.operators.estimators import SparkEstimator
 from sluiceway.operators.logistic import Logistic, odds_ratios
@@ -159,13 +160,15 @@ def test_boosting_learns_an_interaction_that_no_line_can(spark):
     assert held_out.where((probability(model) >= 0.5) == (F.col("y") == 1)).count() > 0.96 * 2000
 
 
-def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot):
+def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot, monkeypatch):
+    def fit(layout):
+        return BoostedTrees(trees=40).fit(layout, FEATURES, TARGET.label, training.KEYS)
+
     rows = Snapshot(spark, medium_snapshot).labelled_training()
-    first, second = (
-        BoostedTrees(trees=40).fit(layout, FEATURES, TARGET.label, training.KEYS)
-        for layout in (rows, rows.repartition(5, "tenure").sortWithinPartitions("spend_delta"))
-    )
-    assert first == second
+    in_one_task = fit(rows)
+    monkeypatch.setattr(summing, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(summing, "UNMERGED_ENTRIES", 0)
+    assert fit(rows.repartition(5, "tenure").sortWithinPartitions("spend_delta")) == in_one_task
 
 
 @pytest.mark.parametrize("kind", [LogisticRegression, GBTClassifier])
