@@ -176,6 +176,11 @@ class Target:
     source: str
     positive: str
 
+    @property
+    def row_keys(self) -> list[str]:
+        """What identifies a row across batches. The key leads, as it tells rows apart soonest."""
+        return [self.key, BATCH]
+
     @property
     def label(self) -> str:
         """The column of the true outcome: 1, 0, or null while it is unknown."""

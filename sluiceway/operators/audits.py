@@ -29,7 +29,7 @@ def reproduce_scores(
     All versions are applied in one pass, each to its own rows.
     """
     target, features = contract.target, contract.feature_names
-    keys = [BATCH, target.key]
+    keys = target.row_keys
     models = [version.model for version in versions]
     linear_parts = [
         {

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
@@ -29,30 +29,27 @@ RECENCY = ("ingest_ts", "source_file", "job_run_id")
 CONFLICT_SAMPLE = 5
 
 
-def merge_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
-    """One row per group and key, with everything that validation needs to know about it.
+def count_copies(raw: DataFrame, contract: Contract) -> DataFrame:
+    """One narrow row per batch and key, which is all that verdicts and reports need.
 
-    The columns are ``row_count``, a ``<rule>_rows`` count per rule, ``copies`` (its valid rows),
-    ``conflicting`` and ``kept`` (the cleaned copy to keep). Spark computes only those in use.
+    The columns are ``row_count``, a ``<rule>_rows`` count per rule, ``copies`` (the valid rows)
+    and ``conflicting`` (whether those disagree).
     """
-    valid = F.col(VALID)
+    return _checked(raw, contract).groupBy(BATCH, contract.key).agg(*_counts(contract))
+
+
+def merge_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """Like :func:`count_copies`, with the cleaned copy to keep in the column ``kept``."""
     values = cleaned_values(contract)
     accounted = {*by, *values, *contract.raw_columns}
     carried = [name for name in raw.columns if name not in accounted]
     carried.sort(key=lambda name: RECENCY.index(name) if name in RECENCY else len(RECENCY))
     business = [value.alias(name) for name, value in values.items() if name != contract.key]
-    return (
-        check_rows(raw, contract)
-        .withColumn("_content", content(contract))
-        .groupBy(*by, contract.key)
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(breaks(rule, contract)).alias(f"{rule}_rows") for rule in contract.rules],
-            F.count("_content").alias("copies"),
-            F.expr("NOT min(_content) <=> max(_content) AS conflicting"),
-            F.max(F.when(valid, F.struct(*carried, *business))).alias("kept"),
-        )
-    )
+    kept = F.max(F.when(F.col(VALID), F.struct(*carried, *business))).alias("kept")
+    # This aggregation sorts. Ids tend to share long prefixes, so a leading hash speeds that up.
+    lead = F.hash(*by, contract.key).alias("_lead")
+    groups = _checked(raw, contract).groupBy(lead, *by, contract.key)
+    return groups.agg(*_counts(contract), kept).drop("_lead")
 
 
 def sound_rows(merged: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
@@ -90,7 +87,7 @@ def duplicate_summary(raw: DataFrame, contract: Contract) -> DataFrame:
     key = contract.key
     # Only conflicting keys stay apart, so the totals and the sample share one pass over the input.
     tallies = materialize(
-        merge_copies(raw, contract)
+        count_copies(raw, contract)
         .where("copies > 0")
         .groupBy(BATCH, "conflicting", F.when(F.col("conflicting"), F.col(key)).alias(key))
         .agg(
@@ -111,7 +108,7 @@ def duplicate_summary(raw: DataFrame, contract: Contract) -> DataFrame:
 def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
     """For each conflicting key, the columns with several values. Null counts as a value."""
     keys = [BATCH, contract.key]
-    conflicts = _conflicting_keys(merge_copies(raw, contract), contract)
+    conflicts = _conflicting_keys(count_copies(raw, contract), contract)
     cells = [
         F.expr(f"struct('{name}' AS column_name, string(`{cleaned(name)}`) AS cell)")
         for name in contract.business_columns
@@ -142,6 +139,19 @@ def unsound_rows(raw: DataFrame, merged: DataFrame, contract: Contract) -> DataF
     )
 
 
+def _checked(raw: DataFrame, contract: Contract) -> DataFrame:
+    return check_rows(raw, contract).withColumn("_content", content(contract))
+
+
+def _counts(contract: Contract) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        *[F.count_if(breaks(rule, contract)).alias(f"{rule}_rows") for rule in contract.rules],
+        F.count("_content").alias("copies"),
+        F.expr("NOT min(_content) <=> max(_content) AS conflicting"),
+    ]
+
+
 def _conflicting_keys(merged: DataFrame, contract: Contract) -> DataFrame:
     """Written out, so that Spark broadcasts them if they are few and shuffles if they are not."""
     return materialize(merged.where("conflicting").select(BATCH, contract.key))

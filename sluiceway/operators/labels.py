@@ -31,7 +31,7 @@ def usable_outcomes(outcomes: DataFrame, contract: Contract) -> DataFrame:
 
 def label_changes(gold: DataFrame, outcomes: DataFrame, contract: Contract) -> DataFrame:
     """The Gold keys whose latest outcome differs from their label, as filled or corrected."""
-    label, keys = contract.target.label, [BATCH, contract.key]
+    label, keys = contract.target.label, contract.target.row_keys
     latest = latest_per_key(usable_outcomes(outcomes, contract), keys, OUTCOME_ORDER)
     change = F.expr("if(_stored IS NULL, 'filled', 'corrected') AS label_change")
     return (
@@ -44,7 +44,7 @@ def label_changes(gold: DataFrame, outcomes: DataFrame, contract: Contract) -> D
 
 def apply_label_changes(gold: DataFrame, changes: DataFrame, target: Target) -> DataFrame:
     """The same Gold rows, with the labels of :func:`label_changes` in place of their own."""
-    keys = [BATCH, target.key]
+    keys = target.row_keys
     updates = changes.select(*keys, F.col(target.label).alias("_new"))
     merged = gold.join(updates, keys, "left")
     return merged.withColumn(target.label, F.coalesce("_new", target.label)).select(*gold.columns)
@@ -58,7 +58,7 @@ def delayed_quality(
 ) -> DataFrame:
     """For rows scored without a label: accuracy and ROC AUC as known so many days after scoring."""
     target = contract.target
-    keys, by = [BATCH, target.key], [BATCH, "horizon_days"]
+    keys, by = target.row_keys, [BATCH, "horizon_days"]
     scores = [target.probability, target.decision]
     waiting = predictions.where(F.isnull(target.label)).select(*keys, *scores, "scored_ts")
 
@@ -90,7 +90,7 @@ def delayed_quality(
 
 def feedback(usable: DataFrame, predictions: DataFrame, target: Target, days: int) -> DataFrame:
     """Pair each usable outcome with its prediction, if it was sent within ``days`` of scoring."""
-    keys = [BATCH, target.key]
+    keys = target.row_keys
     scores = predictions.select(*keys, target.probability, target.decision, "scored_ts")
     return (
         usable.join(scores, keys)

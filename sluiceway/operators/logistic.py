@@ -114,6 +114,8 @@ class _Search:
         """Take a Newton step or, if the last one overshot, go half of the way back."""
         current, size = self.coefficients, len(self.coefficients)
         objective = terms[0] + self.penalty @ current**2 / 2
+        if not np.isfinite(terms).all():
+            raise ValueError("Cannot fit features that are null, infinite or vast")
         if objective > self.best_objective * (1 + NOISE):
             self.coefficients = (self.best + current) / 2
             return

@@ -30,7 +30,7 @@ def with_gold(
     predictions: DataFrame, gold: DataFrame, target: Target, columns: Sequence[str]
 ) -> DataFrame:
     """The predictions that have a Gold row, with its ``columns`` and its (newer) label."""
-    keys = [BATCH, target.key]
+    keys = target.row_keys
     return predictions.drop(target.label).join(gold.select(*keys, target.label, *columns), keys)
 
 
@@ -59,7 +59,7 @@ def check_lineage(predictions: DataFrame) -> DataFrame:
 
 def check_labels(predictions: DataFrame, gold: DataFrame, target: Target) -> DataFrame:
     """Per scored or scoring batch: how its rows match Gold, and whether it is ready to monitor."""
-    keys = [BATCH, target.key]
+    keys = target.row_keys
     scored = predictions.select(*keys, F.lit(True).alias("scored"))
     stored = gold.select(*keys, F.isnull(target.label).alias("unlabelled"), "input_role")
     return (

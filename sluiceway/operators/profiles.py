@@ -105,9 +105,11 @@ def check_profiles(versions: DataFrame, profiles: DataFrame, features: Sequence[
 
 def complete_profiles(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """The baseline rows of the model versions that pass :func:`check_profiles`."""
-    complete = check_profiles(profiles, profiles, features).where("passed")
+    version = Window.partitionBy(*VERSION)
+    known = F.collect_set(F.when(F.col("feature").isin(*features), F.col("feature"))).over(version)
+    complete = (F.count("*").over(version) == len(features)) & (F.size(known) == len(features))
     baselines = profiles.select(*VERSION, "feature", "training_mean", "training_stddev")
-    return baselines.join(complete, VERSION, "left_semi")
+    return baselines.withColumn("complete", complete).where("complete").drop("complete")
 
 
 def _per_feature(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluiceway.contract import BATCH, Contract
 from sluiceway.operators import monitoring
 from sluiceway.operators.features import label_rates
-from sluiceway.operators.profiles import VERSION, check_profiles
+from sluiceway.operators.profiles import VERSION, complete_profiles
 from sluiceway.plans.report import Report
 from sluiceway.runtime import cached, collect_summary
 from sluiceway.settings import MonitorLimits, check_batch_id
@@ -68,11 +68,11 @@ def monitor(
 def _preconditions(
     predictions: DataFrame, matched: DataFrame, profiles: DataFrame, contract: Contract
 ) -> DataFrame:
-    profiled = check_profiles(profiles, profiles, contract.feature_names)
+    profiled = complete_profiles(profiles, contract.feature_names).select(*VERSION).distinct()
     return (
         monitoring.check_lineage(predictions)
         .select(BATCH, "mixed_columns", "lineage", "lineage.model_name", "lineage.model_version")
-        .join(profiled.select(*VERSION, F.col("passed").alias("profiled")), VERSION, "left")
+        .join(profiled.withColumn("profiled", F.lit(True)), VERSION, "left")
         .join(label_rates(matched, [BATCH], contract.target.label), BATCH, "left")
     )
 

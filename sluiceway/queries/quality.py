@@ -63,7 +63,7 @@ def gate_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw batch's verdict, with the rows that break each rule and the conflicts."""
-    verdicts = entities.verdicts(entities.merge_copies(_raw(spark, folder), CHURN), CHURN)
+    verdicts = entities.verdicts(entities.count_copies(_raw(spark, folder), CHURN), CHURN)
     report = verdicts.drop("sound_keys", "unsound_rows")
     return report.withColumnRenamed("conflicting_keys", "conflicting_customers")
 
