@@ -13,7 +13,6 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from sluiceway.errors import GateFailed
 from sluiceway.plans import jobs, refine
 from sluiceway.plans.ingest import ingest, landed_files
 from sluiceway.plans.monitor import monitor_batches
@@ -89,17 +88,17 @@ def _generate(options: Namespace) -> None:
     write_csv(rows, options.output)
 
 
-def _retrain(options: Namespace) -> None:
+def _retrain(options: Namespace) -> Report:
     """Take new training files to a gated, registered model."""
     runs, landed = _delivery(options, "training")
     settings = {"floors": _floors(options), "renames": _renames(options)}
-    _finish(jobs.retrain(_lake(options), runs, landed, _model_name(options), **settings))
+    return jobs.retrain(_lake(options), runs, landed, _model_name(options), **settings)
 
 
-def _score_and_monitor(options: Namespace) -> None:
+def _score_and_monitor(options: Namespace) -> Report:
     """Take new scoring files to stored predictions and a verdict."""
     runs, landed = _delivery(options, "scoring")
-    report = jobs.score_and_monitor(
+    return jobs.score_and_monitor(
         _lake(options),
         runs,
         landed,
@@ -110,7 +109,6 @@ def _score_and_monitor(options: Namespace) -> None:
         options.allow_unlabelled,
         _renames(options),
     )
-    _finish(report)
 
 
 def _promote(options: Namespace) -> None:
@@ -119,37 +117,37 @@ def _promote(options: Namespace) -> None:
     print(json.dumps(promote(_lake(options), _model_name(options), *approval).asDict()))
 
 
-def _ingest(options: Namespace) -> None:
+def _ingest(options: Namespace) -> Report:
     """Store unseen files as a Bronze batch."""
-    _finish(ingest(_lake(options), *_delivery(options, options.role), _renames(options)))
+    return ingest(_lake(options), *_delivery(options, options.role), _renames(options))
 
 
-def _silver(options: Namespace) -> None:
+def _silver(options: Namespace) -> Report:
     """Validate a Bronze batch."""
-    _finish(refine.build_silver(_lake(options), [options.batch_id], options.allow_unlabelled))
+    return refine.build_silver(_lake(options), [options.batch_id], options.allow_unlabelled)
 
 
-def _gold(options: Namespace) -> None:
+def _gold(options: Namespace) -> Report:
     """Derive the features of a Silver batch."""
-    _finish(refine.build_gold(_lake(options), [options.batch_id]))
+    return refine.build_gold(_lake(options), [options.batch_id])
 
 
-def _train(options: Namespace) -> None:
+def _train(options: Namespace) -> Report:
     """Train on a Gold batch and register the winner."""
     runs = [Run(options.batch_id, "training", options.job_run_id)]
-    _finish(train_batches(_lake(options), runs, _model_name(options), _floors(options)))
+    return train_batches(_lake(options), runs, _model_name(options), _floors(options))
 
 
-def _score(options: Namespace) -> None:
+def _score(options: Namespace) -> Report:
     """Score a Gold batch."""
     runs = [Run(options.batch_id, "scoring", options.job_run_id)]
     alias = options.alias or SCORING_ALIAS[options.environment]
-    _finish(score_batches(_lake(options), runs, _model_name(options), alias, options.threshold))
+    return score_batches(_lake(options), runs, _model_name(options), alias, options.threshold)
 
 
-def _monitor(options: Namespace) -> None:
+def _monitor(options: Namespace) -> Report:
     """Judge a scored batch on quality and drift."""
-    _finish(monitor_batches(_lake(options), [options.batch_id], _limits(options)))
+    return monitor_batches(_lake(options), [options.batch_id], _limits(options))
 
 
 def _backfill(options: Namespace) -> None:
@@ -196,11 +194,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
             command.add_argument(flag, **settings)
     options = parser.parse_args(arguments)
     try:
-        options.action(options)
-    except (ValueError, GateFailed) as refusal:
+        outcomes = list(options.action(options) or ())
+    except ValueError as refusal:
         print(refusal, file=sys.stderr)
         return 1
-    return 0
+    for outcome in outcomes:
+        print(json.dumps(outcome.as_record()))
+    return 1 if any(outcome.error for outcome in outcomes) else 0
 
 
 def _lake(options: Namespace) -> Lake:
@@ -226,9 +226,3 @@ def _floors(options: Namespace) -> ReleaseFloors:
 
 def _limits(options: Namespace) -> MonitorLimits:
     return MonitorLimits(*[getattr(options, f"limit_{f.name}") for f in fields(MonitorLimits)])
-
-
-def _finish(report: Report) -> None:
-    for outcome in report:
-        print(json.dumps(outcome.as_record()))
-    report.raise_for_failures()

@@ -95,6 +95,6 @@ def feedback(usable: DataFrame, predictions: DataFrame, target: Target, days: in
     return (
         usable.join(scores, keys)
         .where(F.col("sent_ts").between(F.col("scored_ts"), days_after("scored_ts", days)))
-        .select("outcome_id", *keys, target.probability, target.decision, target.label)
+        .select("outcome_id", BATCH, target.key, target.probability, target.decision, target.label)
         .withColumn("correct", F.col(target.decision) == F.col(target.label))
     )

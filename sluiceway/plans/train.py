@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluiceway.contract import BATCH, Target
+from sluiceway.contract import Contract, Target
 from sluiceway.model import Model
 from sluiceway.operators import release
 from sluiceway.operators.features import label_rates
@@ -49,27 +49,34 @@ def train_batches(
     floors: ReleaseFloors = ReleaseFloors(),
     candidates: Sequence[Learner] = CANDIDATES,
 ) -> Report:
-    """:func:`train` on the stored Gold batch of each run."""
+    """:func:`train` on the stored Gold batch of each run.
+
+    Rows are told apart by their key alone, so the same files give one model under any batch id.
+    """
     inputs = {run: lake.gold.read([run.batch_id]) for run in runs}
-    return train(lake, inputs, model_name, floors, candidates)
+    return train(lake, inputs, [lake.contract.key], model_name, floors, candidates)
 
 
 def train(
     lake: Lake,
     inputs: Mapping[Run, DataFrame],
+    keys: Sequence[str],
     model_name: str,
     floors: ReleaseFloors = ReleaseFloors(),
     candidates: Sequence[Learner] = CANDIDATES,
 ) -> Report:
     """Train on each run's feature rows, side by side, and register the winners in batch order.
 
-    Candidates are fitted on the train split alone and compared on the validation split. Only the
-    winner sees the test split, on which its gates are judged. Nothing is refitted.
+    ``keys`` identify a row. Candidates are fitted on the train split alone and compared on the
+    validation split. Only the winner sees the test split, where its gates are judged.
     """
     check_model_name(model_name)
-    results = run_concurrently(
-        lake.spark, lambda run: _train_one(lake, run, inputs[run], model_name, candidates), inputs
-    )
+
+    def train_run(run: Run) -> _Trained | None:
+        names = {"model_name": F.lit(model_name), "training_batch_id": F.lit(run.batch_id)}
+        return _train_one(inputs[run].withColumns(names), keys, lake.contract, candidates, run)
+
+    results = run_concurrently(lake.spark, train_run, inputs)
     report, trained = Report(), {}
     for run, result in zip(inputs, results):
         if result is None:
@@ -94,13 +101,14 @@ def train(
 
 
 def _train_one(
-    lake: Lake, run: Run, rows: DataFrame, model_name: str, candidates: Sequence[Learner]
+    rows: DataFrame,
+    keys: Sequence[str],
+    contract: Contract,
+    candidates: Sequence[Learner],
+    run: Run,
 ) -> _Trained | None:
-    spark, target, features = lake.spark, lake.contract.target, lake.contract.feature_names
-    keys = [BATCH, target.key]
-    split = stratified_split(rows, keys, target.label).withColumns(
-        {"model_name": F.lit(model_name), "training_batch_id": F.lit(run.batch_id)}
-    )
+    spark, target, features = rows.sparkSession, contract.target, contract.feature_names
+    split = stratified_split(rows, keys, target.label)
     parts = {name: split.where(F.col("split_name") == name) for name in (TRAIN, VALIDATION, TEST)}
     sizes = collect_summary(label_rates(split, ["split_name"], target.label))
     if sum(0 < size.positives < size.row_count for size in sizes) < len(parts):

@@ -1 +1 @@
-"""Ready-made contracts. Only these, the generator and the queries know a business domain."""
+"""Ready-made contracts. The operators and jobs themselves know no business domain."""

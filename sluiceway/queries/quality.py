@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluiceway.contract import BATCH
 from sluiceway.operators import entities, features, validation
 from sluiceway.plans import refine
 from sluiceway.presets.churn import CHURN
 from sluiceway.presets.orders import ORDERS
+from sluiceway.sources.schemas import conform
 from sluiceway.sources.snapshot import Snapshot
 
 # The features whose source columns are free text, which validation lets through even when null.
@@ -21,10 +23,9 @@ def silver_validate(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake()
     refine.store_silver(lake, snapshot.table("bronze_customers"))
-    silver = lake.silver.read()
-    note = "agent_note" if "agent_note" in silver.columns else "string(NULL) AS agent_note"
-    lineage = ["job_run_id", "ingest_ts", "source_file"]
-    return silver.selectExpr(BATCH, *CHURN.cleaned_columns, note, *lineage)
+    columns = StructType(list(lake.silver.schema)).add("agent_note", "string")
+    carried = ["agent_note", "job_run_id", "ingest_ts", "source_file"]
+    return conform(lake.silver.read(), columns).select(BATCH, *CHURN.cleaned_columns, *carried)
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,8 @@ def logistic_refit_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 def train_and_register(spark: SparkSession, folder: str) -> DataFrame:
     """Train both candidates, register the better one and report on it; no row if untrainable."""
     snapshot = Snapshot(spark, folder)
-    report = train(snapshot.lake(), {POOLED: snapshot.labelled_training()}, main_model("prod"))
+    inputs = {POOLED: snapshot.labelled_training()}
+    report = train(snapshot.lake("prod"), inputs, KEYS, main_model("prod"))
     columns = """model_version string, train_rows bigint, validation_rows bigint, test_rows bigint,
         validation_roc_auc_1 double, validation_roc_auc_2 double, winner_no int,
         test_roc_auc double, test_average_precision double, test_f1 double,
