@@ -28,6 +28,7 @@ from sluiceway.settings import (
     DECISION_THRESHOLD,
     ENVIRONMENTS,
     INPUT_ROLES,
+    PRODUCTION,
     SCORING_ALIAS,
     SEED,
     MonitorLimits,
@@ -38,6 +39,8 @@ from sluiceway.settings import (
 from sluiceway.sources.csv_files import write_csv
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.synthetic import generate
+from sluiceway.streaming.ingest import StreamingIngest
+from sluiceway.streaming.scoring import ScoringDeployment
 
 # Groups of options that several commands share.
 LAKE = {
@@ -69,6 +72,14 @@ APPROVAL = MODEL | {
     "--confirm": {"required": True, "help": "must be PROMOTE"},
     "--version": {"default": "", "help": "must be the staging version, if given"},
 }
+STREAM = {
+    "--watch": {"required": True, "help": "the folder in which files arrive"},
+    "--state": {"required": True, "help": "the folder for the stream's checkpoint and output"},
+}
+SERVING = MODEL | {
+    "--version": {"default": PRODUCTION, "help": "a number or an alias; used at the first start"},
+    "--threshold": {"type": float, "default": DECISION_THRESHOLD},
+}
 QUERY = {
     "name": {"choices": list(QUERIES), "metavar": "name", "help": ", ".join(QUERIES)},
     "--snapshot": {"required": True, "help": "a folder of Parquet tables"},
@@ -158,6 +169,21 @@ def _backfill(options: Namespace) -> None:
         print(json.dumps(row.asDict()))
 
 
+def _stream_ingest(options: Namespace) -> None:
+    """Append the CSV files that have arrived in a folder to a Bronze stream."""
+    StreamingIngest(build_session(), options.state, CHURN).catch_up(options.watch)
+
+
+def _stream_score(options: Namespace) -> None:
+    """Score the Parquet feature files that have arrived in a folder, with a pinned version."""
+    lake, model_name = _lake(options), _model_name(options)
+    deployment = ScoringDeployment(lake, options.state)
+    if deployment.pin(model_name, options.version) is None:
+        raise ValueError(f"{model_name} has no version {options.version}")
+    features = lake.spark.readStream.schema(lake.gold.schema).parquet(options.watch)
+    deployment.catch_up(features, options.threshold)
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made job or report on a snapshot."""
     result = QUERIES[options.name](build_session(), options.snapshot)
@@ -179,6 +205,8 @@ COMMANDS = {
     "score": (_score, LAKE | STORED_RUN | SCORING),
     "monitor": (_monitor, LAKE | STORED_RUN | LIMITS),
     "backfill": (_backfill, LAKE | {"--outcomes": {"required": True, "help": "a Parquet feed"}}),
+    "stream-ingest": (_stream_ingest, STREAM),
+    "stream-score": (_stream_score, LAKE | STREAM | SERVING),
     "query": (_query, QUERY),
 }
 

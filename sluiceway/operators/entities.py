@@ -113,14 +113,16 @@ def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
         F.expr(f"struct('{name}' AS column_name, string(`{cleaned(name)}`) AS cell)")
         for name in contract.business_columns
     ]
+    # Grouping by a struct starts a new shuffle, which leaves Spark free to split a skewed join.
     return (
         check_rows(raw.join(conflicts, keys, "left_semi"), contract)
-        .select(*keys, F.inline(F.when(F.col(VALID), F.array(*cells))))
-        .groupBy(*keys, "column_name", "cell")
+        .select(F.struct(*keys).alias("entity"), F.inline(F.when(F.col(VALID), F.array(*cells))))
+        .groupBy("entity", "column_name", "cell")
         .count()
-        .groupBy(*keys, "column_name")
+        .groupBy("entity", "column_name")
         .agg(F.count("*").alias("distinct_values"), F.sum("count").alias("copies"))
         .where("distinct_values > 1")
+        .select("entity.*", "column_name", "distinct_values", "copies")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
@@ -19,6 +19,12 @@ def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return _with_use(files, ledger).where("_use IS DISTINCT FROM 'seen'").select(*files.columns)
 
 
+def first_offers(files: DataFrame) -> DataFrame:
+    """Give a file that is offered to several batches at once to the one with the least id."""
+    first = F.min(BATCH).over(Window.partitionBy(*SCOPE, *IDENTITY))
+    return files.withColumn("_first", first).where(F.col("_first") == F.col(BATCH)).drop("_first")
+
+
 def unlogged_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that the ledger does not yet list under their own batch."""
     return files.join(ledger.select(*ENTRY).distinct(), ENTRY, "left_anti")

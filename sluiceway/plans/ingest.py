@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, LINEAGE
 from sluiceway.functions.clock import now
-from sluiceway.operators.ledger import IDENTITY, unlogged_files, unseen_files
+from sluiceway.operators.ledger import ENTRY, IDENTITY, first_offers, unlogged_files, unseen_files
 from sluiceway.plans.report import Report
-from sluiceway.runtime import local_frame, stack
+from sluiceway.runtime import collect_summary, local_frame, stack
 from sluiceway.settings import Run
-from sluiceway.sources import csv_files, schemas
+from sluiceway.sources import csv_files
 from sluiceway.sources.lake import Lake
 
 
@@ -36,60 +35,50 @@ def ingest(
     the ledger. ``renames`` maps header names to the contract's column names.
     """
     report, taken = store_bronze(lake, runs, landed, renames)
-    log_consumed(lake, taken)
+    if report.succeeded:
+        log_consumed(lake, taken)
     return report
 
 
 def store_bronze(
     lake: Lake, runs: Sequence[Run], landed: DataFrame, renames: Mapping[str, str] | None = None
-) -> tuple[Report, list[Row]]:
+) -> tuple[Report, DataFrame]:
     """The first half of :func:`ingest`. Returns the report and the files that were stored.
 
     The ledger is compared with the listing, so files that were seen before are never opened. A run
-    is refused if it has no new file with data, or if the headers of its new files differ. A file
-    that is offered to several of the runs goes to the first that is accepted.
+    is refused if it has no new file with data, or if the headers of its new files differ.
     """
-    new_files = defaultdict(list)
     unseen = unseen_files(_offered(lake, runs, landed), lake.ledger.read())
-    for file in csv_files.inspect_files(unseen):
-        new_files[file.batch_id].append(file)
+    new_files = csv_files.inspect_files(first_offers(unseen))
+    deliveries = new_files.groupBy(BATCH).agg(
+        F.min("header").alias("header"),
+        F.max("header").alias("other_header"),
+        F.sum("data_rows").alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+    )
 
     declared = lake.contract.raw_columns
-    report, taken, claimed, columns = Report(), [], set(), {}
-    for run in runs:
-        batch_id = run.batch_id
-        files = [f for f in new_files[batch_id] if (f.input_role, f.source_file) not in claimed]
-        headers = sorted({file.header for file in files})
-        if not files:
-            report.reject(batch_id, "no_new_files", f"no unseen {run.input_role} file has data")
-        elif len(headers) > 1:
-            reason = f"the new files have different headers, such as {headers[:2]}"
-            report.reject(batch_id, "header_mismatch", reason)
+    report, columns = Report(), {}
+    for batch_id, header, other_header, rows, files in collect_summary(deliveries):
+        if header == other_header:
+            columns[batch_id] = {*csv_files.column_names(header, declared, renames), *LINEAGE}
+            report.succeed(batch_id, "ingested", bronze_rows=rows, new_files=files)
         else:
-            taken += files
-            claimed |= {(file.input_role, file.source_file) for file in files}
-            columns[batch_id] = {*csv_files.column_names(headers[0], declared, renames), *LINEAGE}
-            report.succeed(
-                batch_id,
-                "ingested",
-                bronze_rows=sum(file.data_rows for file in files),
-                new_files=len({file.source_file for file in files}),
-            )
-
-    if taken:
-        lineage = [BATCH, "job_run_id", "source_file"]
-        rows = csv_files.read_files(lake.spark, taken, declared, lineage, renames)
-        stamped = rows.drop(csv_files.RAGGED).withColumn("ingest_ts", now())
-        lake.bronze.write(stamped, report.succeeded, own_columns=columns)
+            report.reject(batch_id, "header_mismatch", f"{header!r} differs from {other_header!r}")
+    report.reject_missing((run.batch_id for run in runs), "no_new_files", "no unseen file has data")
+
+    taken = new_files.where(F.col(BATCH).isin(report.succeeded))
+    if report.succeeded:
+        lines = csv_files.read_files(taken, declared, [BATCH, "job_run_id", "source_file"], renames)
+        stamped = lines.drop(csv_files.RAGGED).withColumn("ingest_ts", now())
+        lake.bronze.write(stamped, report.succeeded, columns)
     return report, taken
 
 
-def log_consumed(lake: Lake, files: Sequence[Row]) -> None:
+def log_consumed(lake: Lake, files: DataFrame) -> None:
     """The second half of :func:`ingest`. A retry does not log its files a second time."""
-    if files:
-        entries = local_frame(lake.spark, (file.asDict() for file in files), schemas.LEDGER)
-        own = lake.ledger.read().where(F.col(BATCH).isin(*{file.batch_id for file in files}))
-        lake.ledger.append(unlogged_files(entries.distinct(), own))
+    entries = files.select(*ENTRY, "job_run_id").distinct()
+    lake.ledger.append(unlogged_files(entries, lake.ledger.read()))
 
 
 def _offered(lake: Lake, runs: Sequence[Run], landed: DataFrame) -> DataFrame:

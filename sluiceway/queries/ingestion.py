@@ -66,7 +66,7 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file by its own header, flagging lines with too many or too few fields."""
     landed = Snapshot(spark, folder).restore_landing(*INPUT_ROLES)
-    rows = csv_files.read_files(spark, csv_files.inspect_files(landed), TEXT_COLUMNS)
+    rows = csv_files.read_files(csv_files.inspect_files(landed), TEXT_COLUMNS)
     return rows.select("source_file", *TEXT_COLUMNS, F.col(csv_files.RAGGED).alias("ragged"))
 
 

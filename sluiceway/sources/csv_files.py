@@ -12,12 +12,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, LINEAGE
 from sluiceway.functions.clock import as_utc
-from sluiceway.runtime import collect_summary, local_frame, stack
+from sluiceway.runtime import cached, local_frame, materialize, stack
 from sluiceway.sources import folders
 from sluiceway.sources.batches import WRITE_ID, BatchTable, FileFormat
 
@@ -25,8 +25,8 @@ LOCATION = "_location"
 RAGGED = "_ragged"
 LISTING = f"""source_file string, source_modified_ts timestamp_ntz, source_size bigint,
     {LOCATION} string"""
-# Spark plans a scan from a list of paths. This bounds that list and the tables made from it.
-MAX_FILES = 1_000_000
+# The lineage of up to this many files is broadcast; beyond that it is joined by a shuffle.
+BROADCAST_FILES = 1_000_000
 
 # An inner quote is doubled, so a backslash is ordinary text.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -58,27 +58,23 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def inspect_files(listing: DataFrame) -> list[Row]:
+def inspect_files(listing: DataFrame) -> DataFrame:
     """The listed files that hold data, each with its ``header`` line and number of ``data_rows``.
 
     Only the listed files are opened, in one pass that splits large files and parses no field.
     """
-    spark = listing.sparkSession
-    files = collect_summary(listing, MAX_FILES)
-    if not files:
-        return []
-    shapes = (
-        spark.read.text(_paths(files))
-        .select("value", location(), "_metadata.file_block_start")
-        .where(F.col("value").rlike(r"[^\x00-\x20]"))
-        .withColumn("position", position_in_first_block())
-        .groupBy(LOCATION)
-        .agg(F.min_by("value", "position").alias("header"), F.expr("count(*) - 1 AS data_rows"))
-        .where("data_rows > 0")
-    )
-    found = {shape[LOCATION]: shape.asDict() for shape in collect_summary(shapes, MAX_FILES)}
-    with_data = (file for file in files if file[LOCATION] in found)
-    return [Row(**file.asDict() | found[file[LOCATION]]) for file in with_data]
+    with cached(listing) as files:
+        paths = _paths_by(files, F.lit("all"))["all"]
+        shapes = (
+            listing.sparkSession.read.text(paths)
+            .select("value", location(), "_metadata.file_block_start")
+            .where(F.col("value").rlike(r"[^\x00-\x20]"))
+            .withColumn("position", position_in_first_block())
+            .groupBy(LOCATION)
+            .agg(F.min_by("value", "position").alias("header"), F.expr("count(*) - 1 AS data_rows"))
+            .where("data_rows > 0")
+        )
+        return materialize(files.join(shapes, LOCATION))
 
 
 def location() -> Column:
@@ -112,8 +108,7 @@ def column_names(
 
 
 def read_files(
-    spark: SparkSession,
-    files: Sequence[Row],
+    files: DataFrame,
     declared: Sequence[str],
     lineage: Sequence[str] = ("source_file",),
     renames: Mapping[str, str] | None = None,
@@ -123,22 +118,22 @@ def read_files(
     Values are unquoted and never trimmed. An absent column and a missing or empty field are null.
     Surplus fields are dropped; ``_ragged`` marks lines with more or fewer fields than the header.
     """
-    by_header = defaultdict(list)
-    for file in files:
-        by_header[file.header].append(file)
+    spark = files.sparkSession
+    by_header = _paths_by(files, F.col("header"))
     scans = [local_frame(spark, [], f"{text_schema([*declared, LOCATION])}, {RAGGED} boolean")]
-    for header, alike in by_header.items():
+    for header, paths in by_header.items():
         names = column_names(header, declared, renames)
         lines = (
             spark.read.schema(text_schema([*names, RAGGED]))
             .options(header=True, columnNameOfCorruptRecord=RAGGED, columnPruning=False, **DIALECT)
-            .csv(_paths(alike))
+            .csv(paths)
         )
         # Spark refuses to scan the marker alone, so the flag is tied to a real column as well.
         ragged = F.concat(RAGGED, F.coalesce(names[0], F.lit(""))).isNotNull()
         scans.append(lines.select(*names, location(), ragged.alias(RAGGED)))
-    stamps = local_frame(spark, (f.asDict() for f in files), text_schema([LOCATION, *lineage]))
-    return stack(scans).join(F.broadcast(stamps), LOCATION).drop(LOCATION)
+    stamps = files.select(LOCATION, *lineage)
+    few = sum(map(len, by_header.values())) <= BROADCAST_FILES
+    return stack(scans).join(F.broadcast(stamps) if few else stamps, LOCATION).drop(LOCATION)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -156,5 +151,13 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def _paths(files: Iterable[Row]) -> list[str]:
-    return sorted({folders.literal(unquote(file[LOCATION])) for file in files})
+def _paths_by(files: DataFrame, group: Column) -> dict[str, list[str]]:
+    """The paths to hand to a reader, by group.
+
+    A scan is planned from paths, so they are the one thing that leaves the executors. They are a
+    subset of the file index that Spark already built for the listing.
+    """
+    paths = defaultdict(list)
+    for name, uri in sorted(set(files.select(group, LOCATION).collect())):
+        paths[name].append(folders.literal(unquote(uri)))
+    return paths

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluiceway.contract import Contract
+from sluiceway.contract import BATCH, Contract
+from sluiceway.runtime import materialize
 from sluiceway.settings import ENVIRONMENTS, check_choice
 from sluiceway.sources import schemas
 from sluiceway.sources.batches import BatchTable
@@ -43,3 +45,8 @@ class Lake:
         self.predictions = BatchTable(spark, f"{home}/predictions", schemas.predictions(contract))
         self.ledger = History(spark, f"{home}/ingestion_ledger", schemas.LEDGER, earlier_ledger)
         self.monitoring = History(spark, f"{home}/monitoring", schemas.MONITORING)
+
+    def with_input_role(self, rows: DataFrame) -> DataFrame:
+        """Add the role under which the ledger lists each row's batch."""
+        roles = self.ledger.read().groupBy(BATCH).agg(F.max_by("input_role", "ingested_ts"))
+        return rows.join(materialize(roles.toDF(BATCH, "input_role")), BATCH, "left")

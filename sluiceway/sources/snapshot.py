@@ -1,16 +1,19 @@
 """A snapshot: a folder of Parquet tables that captures a churn system at one moment.
 
 Reports read the tables directly. Jobs are replayed in a fresh scratch folder that continues from
-the snapshot's logs, so the snapshot itself is never changed.
+the snapshot's logs, so the snapshot itself is never changed. The folder of a lake's environment
+can stand in for a snapshot, for the tables that a lake keeps.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluiceway.contract import BATCH
 from sluiceway.functions.text import is_blank
@@ -41,9 +44,19 @@ TABLES = {
     "training_profiles": schemas.TRAINING_PROFILES,
     "promotion_requests": schemas.PROMOTION_REQUESTS,
 }
+LAKE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
+    "ingestion_ledger": lambda lake: lake.ledger.read(),
+    "bronze_customers": lambda lake: lake.bronze.read(),
+    "gold_features": lambda lake: lake.with_input_role(lake.gold.read()),
+    "predictions": lambda lake: lake.predictions.read(),
+    "model_versions": lambda lake: lake.registry.versions.read(),
+    "alias_events": lambda lake: lake.registry.events.read(),
+    "model_metrics": lambda lake: lake.registry.metrics.read(),
+    "training_profiles": lambda lake: lake.registry.profiles.read(),
+}
 REGISTRY_TABLES = ("model_versions", "alias_events", "model_metrics", "training_profiles")
-# A longer landed file is restored as several headered parts, so no task has to write all of it.
-LINES_PER_PART = 500_000
+# The least and the most lines in one part of a restored file.
+MIN_PART_LINES, MAX_PART_LINES = 10_000, 2_000_000
 
 
 class Snapshot:
@@ -55,6 +68,8 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """Read a table, with its declared schema if it has one."""
+        if self._live and name in LAKE_TABLES:
+            return schemas.conform(LAKE_TABLES[name](self._live), StructType.fromDDL(TABLES[name]))
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
@@ -126,13 +141,26 @@ class Snapshot:
             wave.write.mode("append").parquet(inbox)
             yield self.spark.readStream.schema(rows.schema).parquet(inbox)
 
+    @cached_property
+    def _live(self) -> Lake | None:
+        root, environment = posixpath.split(self.folder.rstrip("/"))
+        if environment in ENVIRONMENTS and folders.exists(self.spark, f"{self.folder}/bronze"):
+            return Lake(self.spark, root or ".", environment, CHURN)
+        return None
+
     def _optional(self, name: str) -> DataFrame | None:
-        present = folders.exists(self.spark, f"{self.folder}/{name}.parquet")
+        present = self._live or folders.exists(self.spark, f"{self.folder}/{name}.parquet")
         return self.table(name) if present else None
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write captured text lines as files under ``folder``, named after a hash of their path."""
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+    """Write captured text lines as files under ``folder``, named after a hash of their path.
+
+    A long file becomes several parts, each with the header, so that no task has to write all of it.
+    """
+    if lines_per_part is None:
+        fair_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
     # CSV readers skip lines of control characters and look past a blank header; quotes stop both.
     skipped = F.col("line_text").rlike(r"\A[\x00-\x20]*\z")
     needed = (F.col("line_no") == 1) | ~is_blank(F.col("line_text"))

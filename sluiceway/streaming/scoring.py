@@ -41,16 +41,17 @@ class ScoringDeployment:
         registry = self.lake.registry
         return registry.load(pin.model_name, pin.model_version, self.features, pin.model_alias)
 
-    def pin(self, model_name: str, alias: str) -> ModelVersion | None:
-        """Pin the version that the alias names now, unless one is pinned already, and return it."""
+    def pin(self, model_name: str, wanted: str) -> ModelVersion | None:
+        """Pin a version, given by number or alias, unless one is pinned already, and return it."""
         check_model_name(model_name)
-        check_scoring_alias(alias)
+        alias = None if wanted.isdigit() else check_scoring_alias(wanted)
         if version := self.pinned():
             return version
-        if version := self.lake.registry.resolve(model_name, alias, self.features):
-            self.pins.append_records(
-                [{"model_name": model_name, "model_version": version.version, "model_alias": alias}]
-            )
+        registry = self.lake.registry
+        number = registry.version_named(model_name, alias) if alias else wanted
+        if version := number and registry.load(model_name, number, self.features, alias):
+            pin = {"model_name": model_name, "model_version": number, "model_alias": alias}
+            self.pins.append_records([pin])
         return version
 
     def catch_up(self, features: DataFrame, threshold: float = DECISION_THRESHOLD) -> None:

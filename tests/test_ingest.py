@@ -29,7 +29,7 @@ def offer(lake, folder, batch_id, role="scoring", renames=None):
 
 def scan(spark, folder, *declared):
     files = csv_files.inspect_files(csv_files.list_files(spark, str(folder)))
-    return csv_files.read_files(spark, files, declared)
+    return csv_files.read_files(files, declared)
 
 
 def test_a_file_is_consumed_once_per_environment_and_role(spark, lake, inbox, tmp_path):

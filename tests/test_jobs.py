@@ -14,7 +14,8 @@ from sluiceway.queries import lifecycle, training
 from sluiceway.queries.statements import statement
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.synthetic import generate, raw_batch
-from tests.builders import MODEL, table, values
+from sluiceway.streaming.ingest import StreamingIngest
+from tests.builders import HEADER, MODEL, csv_line, publish, table, tenure_model, values, write_file
 from tests.comparing import run_statement
 
 
@@ -42,17 +43,51 @@ def test_a_generated_batch_has_known_churn_by_tenure(spark):
     ]
 
 
-def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, capsys):
-    def run(command, exit_code=0):
-        assert main(command.split()) == exit_code
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command line, check its exit code and return the JSON line that it printed."""
+
+    def command(line, exit_code=0):
+        assert main(line.split()) == exit_code
         return json.loads(capsys.readouterr().out or "{}")
 
+    return command
+
+
+def test_the_stages_and_streams_run_as_commands(spark, lake, tmp_path, run):
+    prod = f"--root {tmp_path}/lake --environment prod"
+    batch = f"{prod} --batch-id b1"
+    publish(lake.registry, "7", tenure_model(1.0))
+    write_file(tmp_path / "inbox/b1/a.csv", HEADER, csv_line("C1", churn=""))
+    table(spark, "churn_outcomes", {}).write.parquet(f"{tmp_path}/outcomes")
+
+    assert run(f"ingest {batch} --role scoring --input {tmp_path}/inbox")["bronze_rows"] == 1
+    assert run(f"silver {batch}", exit_code=1)["status"] == "silver_rejected"
+    assert run(f"silver {batch} --allow-unlabelled")["silver_rows"] == 1
+    assert run(f"gold {batch}")["gold_rows"] == 1
+    assert run(f"train {batch}", exit_code=1)["status"] == "untrainable"
+    assert run(f"score {batch} --threshold 0.9")["model_version"] == "7"
+    assert run(f"backfill {prod} --outcomes {tmp_path}/outcomes")["label_change"] == "filled"
+    assert run(f"monitor {batch}", exit_code=1)["accuracy"] == 1.0
+
+    run(f"query gate_labels_present --snapshot {tmp_path}/lake/prod --output {tmp_path}/report")
+    assert values(spark.read.parquet(f"{tmp_path}/report"), "batch_id", "ready") == [("b1", True)]
+
+    run(f"stream-ingest --watch {tmp_path}/inbox --state {tmp_path}/raw")
+    assert StreamingIngest(spark, f"{tmp_path}/raw", CHURN).bronze.read().count() == 1
+    lake.gold.read().write.parquet(f"{tmp_path}/requests")
+    serve = f"stream-score {prod} --watch {tmp_path}/requests --state {tmp_path}/serving"
+    run(f"{serve} --version 8", exit_code=1)
+    run(f"{serve} --version 7")
+    assert values(spark.read.parquet(f"{tmp_path}/serving/predictions"), "model_version") == ["7"]
+
+
+def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, run):
     run(f"generate --output {tmp_path}/training")
     run(f"generate --output {tmp_path}/scoring --customers 2500 --seed 43 --shift 0.5")
     prod = f"--root {tmp_path}/lake --environment prod"
 
-    # On this population even the true model has an F1 of about 0.55, so a team would set it lower.
-    trained = run(f"retrain {prod} --input {tmp_path}/training --floor-f1 0.5")
+    trained = run(f"retrain {prod} --input {tmp_path}/training")
     sizes = [trained[f"{name}_rows"] for name in ("bronze", "gold", "train", "validation", "test")]
     customers = generate(spark, 10_000).select("customer_id", "churn").distinct()
     classes = values(customers.groupBy("churn").count(), "count")
@@ -61,7 +96,7 @@ def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, capsys):
     assert sizes == [10_100, 10_000, 10_000 - validation - sum(test), validation, sum(test)]
     assert trained["test_roc_auc"] == pytest.approx(0.79, abs=0.03)
 
-    daily = f"score-and-monitor {prod} --input {tmp_path}/scoring --limit-f1 0.5"
+    daily = f"score-and-monitor {prod} --input {tmp_path}/scoring"
     run(f"promote {prod} --approved-by sam --confirm yes", exit_code=1)
     assert run(f"promote {prod} --approved-by sam --confirm PROMOTE")["promoted_version"] == "1"
     scored = run(f"{daily} --batch-id monday")
@@ -77,7 +112,8 @@ def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, capsys):
 
 def test_a_batch_too_small_to_split_is_untrainable(spark, lake):
     rows = [{"customer_id": f"C{n}", "churn_label": int(n < 2)} for n in range(20)]
-    report = train(lake, {Run("b1", "training"): table(spark, "gold_features", *rows)}, MODEL)
+    inputs = {Run("b1", "training"): table(spark, "gold_features", *rows)}
+    report = train(lake, inputs, ["customer_id"], MODEL)
     assert report["b1"].status == "untrainable"
     assert not lake.registry.versions.was_written()
 
