@@ -37,6 +37,8 @@ EDGE_PROBES = 8191
 QUANTUM = 2.0**-20
 # Curvature added to every leaf, which shrinks the leaves that few rows reach.
 LEAF_PENALTY = 10.0
+# The longest Newton step, in log odds. Where a label is rare, an unlimited one overshoots wildly.
+MAX_STEP = 2.0
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,8 @@ class _Sapling:
     def finish(self, learning_rate: float) -> tuple[dict, np.ndarray]:
         """The splits, with a shrunken Newton step in every leaf."""
         slope, curvature = np.array([self.sums[node] for node in leaf_nodes(self.splits)]).T
-        return self.splits, -learning_rate * slope / (curvature + LEAF_PENALTY)
+        step = np.clip(-slope / (curvature + LEAF_PENALTY), -MAX_STEP, MAX_STEP)
+        return self.splits, learning_rate * step
 
 
 def _loss_saved(sums: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,13 +54,12 @@ def store_silver(
     contract = lake.contract.with_optional_label() if allow_unlabelled else lake.contract
     report, accepted = Report(), {}
     with cached(entities.merge_copies(raw, contract)) as merged:
-        for verdict in collect_summary(_explained_verdicts(merged, contract)):
-            batch_id = check_batch_id(verdict.batch_id)
-            if verdict.passed:
-                accepted[batch_id] = verdict.sound_keys
-                report.succeed(batch_id, "validated", silver_rows=verdict.sound_keys)
+        for batch_id, count, faults in _judge(merged, contract):
+            if faults:
+                report.reject(batch_id, SILVER_REJECTED, faults)
             else:
-                report.reject(batch_id, SILVER_REJECTED, _broken_gates(verdict, contract))
+                accepted[batch_id] = count
+                report.succeed(batch_id, "validated", silver_rows=count)
         rows = regrouped(entities.sound_rows(merged, contract), accepted)
         lake.silver.write(rows, accepted, own_columns)
     return report
@@ -126,10 +126,9 @@ def stage_counts(lake: Lake, raw: DataFrame) -> DataFrame:
 def validated(raw: DataFrame, contract: Contract) -> DataFrame:
     """Silver for one DataFrame, without a lake. Raises ``DataRejected`` if any gate breaks."""
     merged = materialize(entities.merge_copies(raw, contract, by=[]))
-    as_one_batch = merged.withColumn(BATCH, F.lit("input"))
-    verdict = _explained_verdicts(as_one_batch, contract).first()
-    if verdict is None or not verdict.passed:
-        raise DataRejected(_broken_gates(verdict, contract) if verdict else NO_ROWS)
+    judged = _judge(merged.withColumn(BATCH, F.lit("input")), contract)
+    if faults := judged[0].faults if judged else NO_ROWS:
+        raise DataRejected(faults)
     return entities.sound_rows(merged, contract, by=[])
 
 
@@ -142,18 +141,29 @@ def featured(silver: DataFrame, contract: Contract) -> DataFrame:
     return gold
 
 
-def _explained_verdicts(merged: DataFrame, contract: Contract) -> DataFrame:
-    samples = entities.conflict_samples(merged, contract.key)
-    return entities.verdicts(merged, contract).join(samples, BATCH, "left")
-
-
-def _broken_gates(verdict: Row, contract: Contract) -> str:
-    counts = {rule: verdict[f"{rule}_rows"] for rule in contract.rules}
-    broken = [f"{rule} rule broken by {count:,} row(s)" for rule, count in counts.items() if count]
-    if verdict.conflicting_keys:
-        count, sample = verdict.conflicting_keys, verdict.conflict_sample
-        broken.append(f"conflicting copies of {count:,} key(s), first {sample}")
-    return "; ".join(broken)
+class _Judgement(NamedTuple):
+    batch_id: str
+    sound_keys: int
+    faults: str
+
+
+def _judge(merged: DataFrame, contract: Contract) -> list[_Judgement]:
+    """Each batch with its broken gates in words; empty text if it passed."""
+    verdicts = collect_summary(entities.verdicts(merged, contract))
+    samples = {}
+    if any(verdict.conflicting_keys for verdict in verdicts):
+        samples = dict(collect_summary(entities.conflict_samples(merged, contract.key)))
+    judged = []
+    for verdict in verdicts:
+        batch_id = check_batch_id(verdict.batch_id)
+        counts = {rule: verdict[f"{rule}_rows"] for rule in contract.rules}
+        faults = [f"{rule} rule broken by {n:,}" for rule, n in counts.items() if n]
+        if verdict.invalid_rows:
+            faults.insert(0, f"{verdict.invalid_rows:,} invalid row(s)")
+        if count := verdict.conflicting_keys:
+            faults.append(f"conflicting copies of {count:,} key(s), first {samples[batch_id]}")
+        judged.append(_Judgement(batch_id, verdict.sound_keys, "; ".join(faults)))
+    return judged
 
 
 def _null_features(verdict: Row, contract: Contract) -> str:

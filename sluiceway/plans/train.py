@@ -17,7 +17,7 @@ from sluiceway.operators.scoring import probability
 from sluiceway.operators.splitting import TEST, TRAIN, VALIDATION, stratified_split
 from sluiceway.plans.register import CANDIDATES, Artifacts, Learner, log_runs, register_runs
 from sluiceway.plans.report import Report
-from sluiceway.runtime import cached, collect_summary, local_frame, run_concurrently
+from sluiceway.runtime import collect_summary, local_frame, materialize, run_concurrently
 from sluiceway.settings import ReleaseFloors, Run, check_model_name
 from sluiceway.sources.lake import Lake
 
@@ -135,7 +135,7 @@ def _measure(rows: DataFrame, models: Mapping[int, Model], target: Target) -> li
     """Score one split with the numbered models and measure each."""
     kept = [*release.RUN, "split_name", target.label]
     scores = [probability(model).alias(str(number)) for number, model in models.items()]
-    with cached(rows.select(*kept, *scores)) as scored:
-        stacked = scored.unpivot(kept, None, "candidate_no", target.probability)
-        numbered = stacked.withColumn("candidate_no", F.col("candidate_no").cast("int"))
-        return collect_summary(release.measure_candidates(numbered, target))
+    scored = materialize(rows.select(*kept, *scores))
+    stacked = scored.unpivot(kept, None, "candidate_no", target.probability)
+    numbered = stacked.withColumn("candidate_no", F.col("candidate_no").cast("int"))
+    return collect_summary(release.measure_candidates(numbered, target))

@@ -18,6 +18,7 @@ from sluiceway.settings import INPUT_ROLES, Run
 from sluiceway.sources import csv_files
 from sluiceway.sources.batches import WRITE_ID
 from sluiceway.sources.lake import Lake
+from sluiceway.sources.replay import Replay
 from sluiceway.sources.snapshot import Snapshot
 
 TEXT_COLUMNS = [*CHURN.raw_columns, "agent_note"]
@@ -28,14 +29,14 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     A run without new files, or whose new files differ in their headers, stores nothing.
     """
-    snapshot = Snapshot(spark, folder)
-    landed = snapshot.restore_landing(*INPUT_ROLES)
+    replay = Replay(spark, folder)
+    landed = replay.restore_landing(*INPUT_ROLES)
 
     def job(lake: Lake, runs: list[Run]) -> DataFrame:
         ingest(lake, runs, landed)
         return lake.bronze.read().select(*CHURN.raw_columns, BATCH, "job_run_id", "source_file")
 
-    return snapshot.in_each_environment(job, *INPUT_ROLES)
+    return replay.in_each_environment(job, *INPUT_ROLES)
 
 
 def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +45,8 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     Returns each entry of the final ledger with its stored rows. It must look as if nothing had
     gone wrong: no file lost, no row doubled, and nothing taken by the second offer.
     """
-    snapshot = Snapshot(spark, folder)
-    landed = snapshot.restore_landing(*INPUT_ROLES)
+    replay = Replay(spark, folder)
+    landed = replay.restore_landing(*INPUT_ROLES)
     next_day = f".{uuid.uuid4().hex}"
 
     def job(lake: Lake, runs: list[Run]) -> DataFrame:
@@ -56,16 +57,16 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
         file = [BATCH, "source_file"]
         stored = lake.bronze.read().groupBy(*file).agg(F.count("*").alias("bronze_rows"))
-        taken = snapshot.headers().select(*ledger.ENTRY).join(stored, file)
+        taken = replay.headers().select(*ledger.ENTRY).join(stored, file)
         entries = lake.ledger.read().select(*ledger.ENTRY).distinct()
         return entries.join(taken, ledger.ENTRY, "left").fillna({"bronze_rows": 0})
 
-    return snapshot.in_each_environment(job, *INPUT_ROLES)
+    return replay.in_each_environment(job, *INPUT_ROLES)
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file by its own header, flagging lines with too many or too few fields."""
-    landed = Snapshot(spark, folder).restore_landing(*INPUT_ROLES)
+    landed = Replay(spark, folder).restore_landing(*INPUT_ROLES)
     rows = csv_files.read_files(csv_files.inspect_files(landed), TEXT_COLUMNS)
     return rows.select("source_file", *TEXT_COLUMNS, F.col(csv_files.RAGGED).alias("ragged"))
 

@@ -10,15 +10,15 @@ from sluiceway.plans.promote import handle_requests
 from sluiceway.presets.churn import main_model
 from sluiceway.settings import ENVIRONMENTS, INPUT_ROLES, Run
 from sluiceway.sources.lake import Lake
-from sluiceway.sources.snapshot import Snapshot
+from sluiceway.sources.replay import Replay
 
 RUN = "batch_id string, environment string, status string"
 
 
 def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly job, from training files to a registered model, with one row for each run."""
-    snapshot = Snapshot(spark, folder)
-    landed = snapshot.restore_landing("training")
+    replay = Replay(spark, folder)
+    landed = replay.restore_landing("training")
     columns = f"""{RUN}, bronze_rows bigint, gold_rows bigint, train_rows bigint,
         validation_rows bigint, test_rows bigint, model_version string, winner_no int,
         test_roc_auc double, test_average_precision double, test_f1 double,
@@ -28,13 +28,13 @@ def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
         report = retrain(lake, runs, landed, main_model(lake.environment))
         return report.to_frame(spark, columns, environment=lake.environment)
 
-    return snapshot.in_each_environment(job, "training")
+    return replay.in_each_environment(job, "training")
 
 
 def score_and_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job, from scoring files to a verdict, with one row for each run."""
-    snapshot = Snapshot(spark, folder)
-    landed = snapshot.restore_landing("scoring")
+    replay = Replay(spark, folder)
+    landed = replay.restore_landing("scoring")
     columns = f"""{RUN}, bronze_rows bigint, scored_rows bigint, model_version string,
         accuracy double, f1 double, roc_auc double, average_precision double,
         prediction_positive_rate double, worst_feature string, max_feature_mean_shift double"""
@@ -44,7 +44,7 @@ def score_and_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
         return report.to_frame(spark, columns, environment=lake.environment)
 
     names = {"prediction_positive_rate": "positive_rate", "max_feature_mean_shift": "max_shift"}
-    return snapshot.in_each_environment(job, "scoring").withColumnsRenamed(names)
+    return replay.in_each_environment(job, "scoring").withColumnsRenamed(names)
 
 
 def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +52,8 @@ def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per run or request, with the model version that it made, promoted or scored with.
     """
-    snapshot = Snapshot(spark, folder)
-    landed = snapshot.restore_landing(*INPUT_ROLES)
+    replay = Replay(spark, folder)
+    landed = replay.restore_landing(*INPUT_ROLES)
     shared = f"step string, {RUN}, reason string, model_version string"
 
     def train(lake: Lake, runs: list[Run]) -> DataFrame:
@@ -67,8 +67,8 @@ def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
         columns = f"{shared}, gold_rows bigint, roc_auc double, max_feature_mean_shift double"
         return report.to_frame(spark, columns, step="score", environment=lake.environment)
 
-    trained = snapshot.in_each_environment(train, "training")
-    decisions = handle_requests(snapshot.registry, snapshot.table("promotion_requests"))
+    trained = replay.in_each_environment(train, "training")
+    decisions = handle_requests(replay.registry, replay.table("promotion_requests"))
     main_models = [main_model(environment) for environment in ENVIRONMENTS]
     approvals = decisions.where(F.col("model_name").isin(main_models)).selectExpr(
         "'promote' AS step",
@@ -77,6 +77,6 @@ def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
         "outcome AS status",
         "promoted_version AS model_version",
     )
-    scored = snapshot.in_each_environment(score, "scoring")
+    scored = replay.in_each_environment(score, "scoring")
     steps = trained.unionByName(approvals, allowMissingColumns=True)
     return steps.unionByName(scored, allowMissingColumns=True)

@@ -14,7 +14,8 @@ from sluiceway.plans.upkeep import current_risk_table
 from sluiceway.presets.churn import FEATURES, TARGET, main_model
 from sluiceway.runtime import local_frame
 from sluiceway.settings import PRODUCTION, STAGING, Run
-from sluiceway.sources.snapshot import Snapshot, in_waves
+from sluiceway.sources.replay import in_waves
+from sluiceway.sources.snapshot import Snapshot
 
 KEYS = [BATCH, TARGET.key]
 # A lower threshold than the usual one, for a campaign that wants to reach more customers.

@@ -9,7 +9,7 @@ from sluiceway.contract import BATCH
 from sluiceway.operators.profiles import complete_profiles
 from sluiceway.presets.churn import CHURN, FEATURES, TARGET, main_model
 from sluiceway.settings import PRODUCTION
-from sluiceway.sources.snapshot import Snapshot, in_waves, restore_files
+from sluiceway.sources.replay import Replay, in_waves, restore_files
 from sluiceway.streaming import labels, monitors
 from sluiceway.streaming.ingest import StreamingIngest
 from sluiceway.streaming.scoring import ScoringDeployment
@@ -17,10 +17,10 @@ from sluiceway.streaming.scoring import ScoringDeployment
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed files that have the standard header to Bronze, each exactly once."""
-    snapshot = Snapshot(spark, folder)
-    watched = f"{snapshot.scratch}/landing"
-    job = StreamingIngest(spark, f"{snapshot.scratch}/ingest", CHURN, snapshot.identify)
-    for number, wave in enumerate(in_waves(snapshot.table("landed_lines"), "source_file")):
+    replay = Replay(spark, folder)
+    watched = f"{replay.scratch}/landing"
+    job = StreamingIngest(spark, f"{replay.scratch}/ingest", CHURN, replay.identify)
+    for number, wave in enumerate(in_waves(replay.table("landed_lines"), "source_file")):
         restore_files(wave, f"{watched}/wave-{number}")
         job.catch_up(watched)
     job.catch_up(watched)
@@ -29,11 +29,11 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score arriving feature rows with the version that production named at deployment."""
-    snapshot = Snapshot(spark, folder)
-    deployment = ScoringDeployment(snapshot.lake("prod"), f"{snapshot.scratch}/serving")
+    replay = Replay(spark, folder)
+    deployment = ScoringDeployment(replay.lake("prod"), f"{replay.scratch}/serving")
     if deployment.pin(main_model("prod"), PRODUCTION):
-        rows = snapshot.table("gold_features").select(BATCH, "job_run_id", TARGET.key, *FEATURES)
-        for stream in snapshot.arrivals(rows, TARGET.key):
+        rows = replay.table("gold_features").select(BATCH, "job_run_id", TARGET.key, *FEATURES)
+        for stream in replay.arrivals(rows, TARGET.key):
             deployment.catch_up(stream)
     scores = [TARGET.probability, TARGET.decision]
     lineage = ["model_version", "model_run_id", "decision_threshold"]
@@ -42,40 +42,40 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of invalid rows per source file, to spot a bad export while it arrives."""
-    snapshot = Snapshot(spark, folder)
-    raw = snapshot.table("bronze_customers").drop("agent_note")
-    for stream in snapshot.arrivals(raw, TARGET.key):
-        counts = monitors.count_invalid_rows(stream, CHURN, f"{snapshot.scratch}/counts")
+    replay = Replay(spark, folder)
+    raw = replay.table("bronze_customers").drop("agent_note")
+    for stream in replay.arrivals(raw, TARGET.key):
+        counts = monitors.count_invalid_rows(stream, CHURN, f"{replay.scratch}/counts")
     return counts.read()
 
 
 def stream_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly drift of arriving scoring rows from the production model's training profile."""
-    snapshot = Snapshot(spark, folder)
-    rows = snapshot.table("gold_features").select("input_role", "ingest_ts", *FEATURES)
-    for stream in snapshot.arrivals(rows, *FEATURES):
+    replay = Replay(spark, folder)
+    rows = replay.table("gold_features").select("input_role", "ingest_ts", *FEATURES)
+    for stream in replay.arrivals(rows, *FEATURES):
         scoring = stream.where("input_role = 'scoring'")
-        means = monitors.track_weekly_means(scoring, FEATURES, f"{snapshot.scratch}/means")
+        means = monitors.track_weekly_means(scoring, FEATURES, f"{replay.scratch}/means")
     name = main_model("prod")
-    version = snapshot.registry.version_named(name, PRODUCTION)
+    version = replay.registry.version_named(name, PRODUCTION)
     own = (F.col("model_name") == name) & (F.col("model_version") == version)
-    baseline = complete_profiles(snapshot.table("training_profiles").where(own), FEATURES)
+    baseline = complete_profiles(replay.table("training_profiles").where(own), FEATURES)
     return monitors.weekly_shift(means.read(), baseline)
 
 
 def stream_outcome_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current label of each reported row, from a feed with repeats and corrections."""
-    snapshot = Snapshot(spark, folder)
-    for stream in snapshot.arrivals(snapshot.table("churn_outcomes"), "outcome_id"):
-        current = labels.upsert_labels(stream, CHURN, f"{snapshot.scratch}/labels")
+    replay = Replay(spark, folder)
+    for stream in replay.arrivals(replay.table("churn_outcomes"), "outcome_id"):
+        current = labels.upsert_labels(stream, CHURN, f"{replay.scratch}/labels")
     return current.read()
 
 
 def stream_label_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each outcome paired with the score that it follows within 45 days, whichever came first."""
-    snapshot = Snapshot(spark, folder)
-    scores = snapshot.arrivals(snapshot.table("predictions"), TARGET.key)
-    outcomes = snapshot.arrivals(snapshot.table("churn_outcomes"), "outcome_id")
+    replay = Replay(spark, folder)
+    scores = replay.arrivals(replay.table("predictions"), TARGET.key)
+    outcomes = replay.arrivals(replay.table("churn_outcomes"), "outcome_id")
     for streams in zip(scores, outcomes):
-        matches = labels.join_feedback(*streams, CHURN, f"{snapshot.scratch}/feedback")
+        matches = labels.join_feedback(*streams, CHURN, f"{replay.scratch}/feedback")
     return matches.read()

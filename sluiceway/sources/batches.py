@@ -46,7 +46,7 @@ class BatchTable:
 
     Any number of batches go out in one Spark job, always into a new folder. The log row comes last
     and readers follow only the log, so an unfinished write is never seen and earlier versions stay
-    readable. Nothing is ever overwritten or deleted. A table takes one writer at a time.
+    readable. Nothing is ever overwritten or deleted. A batch takes one writer at a time.
     """
 
     def __init__(

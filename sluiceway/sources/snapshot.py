@@ -8,21 +8,19 @@ can stand in for a snapshot, for the tables that a lake keeps.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.contract import BATCH
 from sluiceway.functions.text import is_blank
 from sluiceway.operators.ledger import ENTRY
 from sluiceway.presets.churn import CHURN
-from sluiceway.runtime import collect_summary, run_concurrently, scratch_folder, stack
-from sluiceway.settings import ENVIRONMENTS, Run, check_choice
+from sluiceway.runtime import scratch_folder
+from sluiceway.settings import ENVIRONMENTS
 from sluiceway.sources import folders, schemas
-from sluiceway.sources.csv_files import LOCATION, list_files
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.registry import Registry
 
@@ -55,8 +53,6 @@ LAKE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
     "training_profiles": lambda lake: lake.registry.profiles.read(),
 }
 REGISTRY_TABLES = ("model_versions", "alias_events", "model_metrics", "training_profiles")
-# The least and the most lines in one part of a restored file.
-MIN_PART_LINES, MAX_PART_LINES = 10_000, 2_000_000
 
 
 class Snapshot:
@@ -109,38 +105,6 @@ class Snapshot:
             ledger = ledger.where(F.col("environment") == environment)
         return Lake(self.spark, self.scratch, environment, CHURN, self.registry, ledger)
 
-    def in_each_environment(
-        self, job: Callable[[Lake, list[Run]], DataFrame], *input_roles: str
-    ) -> DataFrame:
-        """Run ``job`` on each environment's waiting runs, side by side, and stack the results."""
-        waiting = self.headers().where(F.col("input_role").isin(*input_roles))
-        listed = collect_summary(waiting.select("environment", BATCH, "input_role").distinct())
-        work = {environment: (self.lake(environment), []) for environment in ENVIRONMENTS}
-        for environment, batch_id, input_role in sorted(listed):
-            _, runs = work[check_choice("Environment", environment, ENVIRONMENTS)]
-            runs.append(Run(batch_id, input_role))
-        return stack(run_concurrently(self.spark, lambda each: job(*each), work.values()))
-
-    def restore_landing(self, *input_roles: str) -> DataFrame:
-        """Turn the lines landed in the given roles back into CSV files, and list those."""
-        folder = f"{self.scratch}/landing"
-        lines = self.table("landed_lines").where(F.col("input_role").isin(*input_roles))
-        restore_files(lines, folder)
-        return self.identify(list_files(self.spark, folders.literal(folder)).select(LOCATION))
-
-    def identify(self, restored: DataFrame) -> DataFrame:
-        """Add to the locations of restored files the identity and run that they landed with."""
-        originals = self.headers().select(F.md5("source_file").alias("_key"), *ENTRY)
-        key = F.regexp_extract(LOCATION, r"/part=(\w+)-\d+/[^/]+$", 1)
-        return restored.withColumn("_key", key).join(originals, "_key").drop("_key")
-
-    def arrivals(self, rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
-        """Let ``rows`` arrive in a folder :func:`in_waves`, and yield a stream after each."""
-        inbox = scratch_folder(self.spark, "inbox")
-        for wave in in_waves(rows, *columns):
-            wave.write.mode("append").parquet(inbox)
-            yield self.spark.readStream.schema(rows.schema).parquet(inbox)
-
     @cached_property
     def _live(self) -> Lake | None:
         root, environment = posixpath.split(self.folder.rstrip("/"))
@@ -151,45 +115,3 @@ class Snapshot:
     def _optional(self, name: str) -> DataFrame | None:
         present = self._live or folders.exists(self.spark, f"{self.folder}/{name}.parquet")
         return self.table(name) if present else None
-
-
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
-    """Write captured text lines as files under ``folder``, named after a hash of their path.
-
-    A long file becomes several parts, each with the header, so that no task has to write all of it.
-    """
-    if lines_per_part is None:
-        fair_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
-    # CSV readers skip lines of control characters and look past a blank header; quotes stop both.
-    skipped = F.col("line_text").rlike(r"\A[\x00-\x20]*\z")
-    needed = (F.col("line_no") == 1) | ~is_blank(F.col("line_text"))
-    quoted = F.when(skipped & needed, F.format_string('"%s"', "line_text"))
-    numbered = lines.select(
-        "source_file",
-        F.expr(f"line_no DIV {lines_per_part} AS part_no"),
-        "line_no",
-        F.coalesce(quoted, "line_text").alias("line_text"),
-    )
-    repeated_headers = (
-        numbered.where(f"line_no = part_no * {lines_per_part} AND line_no >= {lines_per_part}")
-        .select("source_file", "part_no")
-        .join(numbered.where("line_no = 1").drop("part_no"), "source_file")
-    )
-    part = F.concat_ws("-", F.md5("source_file"), "part_no").alias("part")
-    (
-        numbered.unionByName(repeated_headers)
-        .select(part, "line_no", "line_text")
-        .repartition("part")
-        .sortWithinPartitions("part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("part")
-        .text(folder)
-    )
-
-
-def in_waves(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
-    """All rows, in two waves of no meaningful order. Rows equal in ``columns`` arrive together."""
-    early = F.xxhash64(*columns) < 0
-    yield rows.where(early)
-    yield rows.where(~early)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "1",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,7 +13,7 @@ from sluiceway.plans import refine
 from sluiceway.plans.ingest import ingest, store_bronze
 from sluiceway.presets.churn import TELCO_HEADERS
 from sluiceway.sources import csv_files
-from sluiceway.sources.snapshot import restore_files
+from sluiceway.sources.replay import restore_files
 from tests.builders import HEADER, csv_line, raw, statuses, table, values, write_file
 
 

@@ -160,6 +160,14 @@ def test_boosting_learns_an_interaction_that_no_line_can(spark):
     assert held_out.where((probability(model) >= 0.5) == (F.col("y") == 1)).count() > 0.96 * 2000
 
 
+def test_boosting_does_not_overshoot_on_a_rare_label(spark):
+    rows = spark.range(50_000).selectExpr("id", "int(id < 2000) AS x")
+    rows = rows.selectExpr("*", "int(rand(3) < if(x = 1, 0.5, 0.001)) AS y")
+    model = BoostedTrees(trees=100).fit(rows, ["x"], "y", ["id"])
+    for _, seen, fitted in rows.groupBy("x").agg(F.avg("y"), F.avg(probability(model))).collect():
+        assert fitted == pytest.approx(seen, rel=0.3)
+
+
 def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot, monkeypatch):
     def fit(layout):
         return BoostedTrees(trees=40).fit(layout, FEATURES, TARGET.label, training.KEYS)
