@@ -25,17 +25,7 @@ from sluiceway.runtime import local_frame, stack
 from sluiceway.sources.models import load_model, save_model
 from sluiceway.sources.snapshot import Snapshot
 from tests.builders import scores, values
-
-
-def minimiser(columns, labels):
-    """Plain gradient descent on the penalised log loss. The intercept comes first."""
-    design = np.column_stack([np.ones(len(labels)), *columns])
-    penalty = np.arange(design.shape[1]) > 0
-    step = 1 / (np.linalg.norm(design, 2) ** 2 / 4 + 1)
-    fitted = np.zeros(design.shape[1])
-    for _ in range(40_000):
-        fitted -= step * ((1 / (1 + np.exp(-design @ fitted)) - labels) @ design + penalty * fitted)
-    return fitted
+from tests.exact import minimiser
 
 
 def as_vectors(rows):
@@ -108,7 +98,7 @@ def test_each_group_gets_its_own_exact_minimiser(spark):
     del groups["one-class"]
     assert len(found) == 3 * len(groups)
     for name, (xs, ys) in groups.items():
-        weight = minimiser([(xs - xs.mean()) / xs.std()] * 2, ys)[1]
+        weight = minimiser(np.column_stack([(xs - xs.mean()) / xs.std()] * 2), ys)[1]
         assert found[name, "x"] == pytest.approx((np.exp(weight), len(ys)), rel=1e-7)
         assert found[name, "constant"] == (1.0, len(ys))
 
@@ -124,7 +114,7 @@ def test_recalibration_fits_the_log_odds_of_each_version(spark):
 
     clipped = stored.clip(1e-6, 0.999999)
     log_odds = np.log(clipped / (1 - clipped))
-    offset, slope = minimiser([log_odds[:-1]], np.array(labels))
+    offset, slope = minimiser(log_odds[:-1], labels)
     expected = 1 / (1 + np.exp(-slope * log_odds - offset))
     assert [row[2] for row in found] == pytest.approx([*expected, 0.2], abs=1e-7)
 

@@ -13,21 +13,11 @@ from sluiceway.operators.picking import salted_lookup
 from sluiceway.presets.churn import TARGET
 from sluiceway.runtime import local_frame, stack
 from tests.builders import NOON, raw, scores, table, values
+from tests.exact import curve_areas
 
 BY = ["batch_id"]
 
 
-def brute_force_areas(probabilities, labels):
-    positives, negatives = probabilities[labels == 1], probabilities[labels == 0]
-    wins = sum((score > negatives).sum() + (score == negatives).sum() / 2 for score in positives)
-    thresholds = np.unique(probabilities)[::-1]
-    precision = np.array([labels[probabilities >= each].mean() for each in thresholds])
-    gain = np.array([(positives == each).mean() for each in thresholds])
-    previous = np.concatenate([precision[:1], precision[:-1]])
-    roc_auc = wins / positives.size / negatives.size
-    return roc_auc, gain @ precision, gain @ (precision + previous) / 2
-
-
 @pytest.fixture(scope="module")
 def cohorts():
     random = np.random.default_rng(7)
@@ -56,7 +46,7 @@ def test_a_small_curve_with_a_tie(spark):
 def test_exact_areas_equal_brute_force(scored, cohorts):
     found = {row[0]: row[3:] for row in curves.ranking_quality(scored, BY, TARGET).collect()}
     for name, cohort in cohorts.items():
-        assert found[name] == pytest.approx(brute_force_areas(*cohort), abs=1e-12)
+        assert found[name] == pytest.approx(curve_areas(*cohort), abs=1e-12)
 
 
 @pytest.mark.parametrize("broadcast_limit", [curves.SKETCH_GROUPS, 1])
@@ -65,7 +55,7 @@ def test_coarse_areas_stay_close(scored, cohorts, monkeypatch, broadcast_limit):
     areas = curves.curve_areas(curves.coarse_curve(scored, BY, TARGET), BY)
     found = {row.batch_id: row for row in areas.collect()}
     for name, (probabilities, labels) in cohorts.items():
-        roc_auc, _, pr_auc = brute_force_areas(probabilities, labels)
+        roc_auc, _, pr_auc = curve_areas(probabilities, labels)
         assert (found[name].positives, found[name].negatives) == (sum(labels), sum(1 - labels))
         assert found[name].roc_auc == pytest.approx(roc_auc, abs=0.001)
         assert found[name].pr_auc == pytest.approx(pr_auc, abs=0.01)
