@@ -69,26 +69,48 @@ def check_alias_lineage(predictions: DataFrame, events: DataFrame) -> DataFrame:
     """Compare the version on each score with the one that its alias named at scoring time.
 
     An event is in force from its own time until the earliest time of any event with a higher
-    sequence number. These periods never overlap, so the join adds no rows.
+    sequence number.
     """
     later = Window.partitionBy(*ALIAS).orderBy(F.desc("event_seq"))
     periods = events.select(
         *ALIAS,
-        F.col("model_version").alias("alias_version"),
+        F.col("model_version").alias("state"),
         F.col("event_ts").alias("since"),
         F.min("event_ts").over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("ended"),
     )
-    recorded = [BATCH, *ALIAS, "model_version"]
-    moments = predictions.groupBy(*recorded, "scored_ts").count()
-    in_force = F.expr(
-        "score.model_name = period.model_name AND score.model_alias = period.model_alias "
-        "AND since <= scored_ts AND (ended IS NULL OR scored_ts < ended)"
+    counts = _count_by_state(predictions, [BATCH, *ALIAS, "model_version"], periods, ALIAS, "none")
+    named = counts.withColumnRenamed("state", "alias_version")
+    return named.withColumn("consistent", F.expr("model_version = alias_version"))
+
+
+def check_release_evidence(predictions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Count the scores by their version's ``gate_state`` at scoring time.
+
+    That is the verdict of its latest release check by then: passed, failed, or else unchecked.
+    """
+    checks = metrics.groupBy(*VERSION, F.col("registered_ts").alias("since")).agg(
+        F.expr("if(bool_and(gate_passed), 'passed', 'failed') AS state")
     )
+    in_time = Window.partitionBy(*VERSION).orderBy("since")
+    periods = checks.withColumn("ended", F.lead("since").over(in_time))
+    counts = _count_by_state(predictions, [BATCH, *VERSION], periods, VERSION, "unchecked")
+    return counts.withColumnRenamed("state", "gate_state")
+
+
+def _count_by_state(
+    predictions: DataFrame, by: Sequence[str], periods: DataFrame, keys: Sequence[str], absent: str
+) -> DataFrame:
+    """Count scores by the ``state`` of the period that they fall in.
+
+    The periods of one key never overlap, so the join adds no rows.
+    """
+    moments = predictions.groupBy(*by, "scored_ts").count()
+    same_key = " AND ".join(f"score.{key} = period.{key}" for key in keys)
+    in_force = F.expr(f"{same_key} AND since <= scored_ts AND (ended IS NULL OR scored_ts < ended)")
     return (
         moments.alias("score")
         .join(periods.alias("period"), in_force, "left")
-        .selectExpr("score.*", "coalesce(alias_version, 'none') AS alias_version")
-        .groupBy(*recorded, "alias_version")
+        .select("score.*", F.coalesce("state", F.lit(absent)).alias("state"))
+        .groupBy(*by, "state")
         .agg(F.sum("count").alias("row_count"))
-        .withColumn("consistent", F.expr("model_version = alias_version"))
     )

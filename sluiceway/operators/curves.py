@@ -19,6 +19,8 @@ from sluiceway.runtime import materialize
 SKETCH_STEPS = 1000
 # Each group's sketch takes 8 kB, so this many are safe to broadcast.
 SKETCH_GROUPS = 4096
+# Standard errors on either side of a 95% interval.
+NORMAL_95 = 1.96
 
 
 def score_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame:
@@ -96,6 +98,28 @@ def ranking_quality(rows: DataFrame, by: Sequence[str], target: Target) -> DataF
     return curve_areas(score_curve(rows, by, target), by)
 
 
+def auc_intervals(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ROC AUC with its standard error (DeLong et al., 1988) and 95% interval.
+
+    The error is null unless the group has two or more rows of each class.
+    """
+    squares = [
+        F.expr("sum(hits * pow(1 - try_divide(fp - misses / 2, negatives), 2)) AS of_positives"),
+        F.expr("sum(misses * pow(try_divide(tp - hits / 2, positives), 2)) AS of_negatives"),
+    ]
+    variance = " + ".join(
+        f"try_divide(abs(try_divide(of_{rows}, {rows}) - pow(roc_auc, 2)), {rows} - 1)"
+        for rows in ("positives", "negatives")
+    )
+    return curve_areas(curve, by, *squares).selectExpr(
+        *by,
+        "roc_auc",
+        f"sqrt({variance}) AS standard_error",
+        f"roc_auc - {NORMAL_95} * standard_error AS lower_bound",
+        f"roc_auc + {NORMAL_95} * standard_error AS upper_bound",
+    )
+
+
 def f1_at(threshold: float) -> Column:
     """An aggregate over curve points: the F1 of flagging scores from ``threshold`` up."""
     flagged = (F.col("score") >= threshold).cast("int")

@@ -15,7 +15,7 @@ from sluiceway.runtime import materialize
 from sluiceway.settings import check_threshold
 
 TOP_RISK = 20
-CALIBRATION_BINS = 10
+SCORE_BINS = 10
 
 
 def confusion_counts(target: Target) -> list[Column]:
@@ -82,10 +82,9 @@ def calibration(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame
     """Per group and tenth of the probability scale: mean probability, label rate, Brier score."""
     score = F.col(target.probability)
     error = score - F.col(target.label)
-    bin_no = F.least(F.floor(score * CALIBRATION_BINS).cast("int"), F.lit(CALIBRATION_BINS - 1))
     return (
         rows.dropna(subset=[target.label])
-        .groupBy(*by, bin_no.alias("bin_no"))
+        .groupBy(*by, _score_bin(target).alias("bin_no"))
         .agg(
             F.count("*").alias("row_count"),
             F.avg(score).alias("mean_probability"),
@@ -95,6 +94,29 @@ def calibration(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame
     )
 
 
+def score_stability(predictions: DataFrame, target: Target) -> DataFrame:
+    """The population stability index of each batch's scores against the model's previous batch.
+
+    It needs no labels. Half a row is added to each tenth of the scale, so that none is empty.
+    """
+    counts = [F.count_if(_score_bin(target) == number) + 0.5 for number in range(SCORE_BINS)]
+    shares = [count / (F.count("*") + SCORE_BINS / 2) for count in counts]
+    batches = predictions.groupBy("model_name", BATCH).agg(
+        F.count("*").alias("row_count"),
+        F.min("scored_ts").alias("scored_ts"),
+        F.array(*shares).alias("shares"),
+    )
+    history = Window.partitionBy("model_name").orderBy("scored_ts", BATCH)
+    terms = "zip_with(shares, previous, (now, was) -> (now - was) * ln(now / was))"
+    return batches.withColumn("previous", F.lag("shares").over(history)).select(
+        "model_name",
+        BATCH,
+        F.lag(BATCH).over(history).alias("previous_batch_id"),
+        "row_count",
+        F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term) AS stability_index"),
+    )
+
+
 def fairness(rows: DataFrame, by: Sequence[str], attribute: str, target: Target) -> DataFrame:
     """Compare decisions and ranking quality between the values of ``attribute`` in each group."""
     groups = [*by, attribute]
@@ -154,3 +176,8 @@ def flipped_decisions(predictions: DataFrame, target: Target) -> DataFrame:
         }
     )
     return compared.where("flipped").drop("flipped")
+
+
+def _score_bin(target: Target) -> Column:
+    scaled = F.floor(F.col(target.probability) * SCORE_BINS).cast("int")
+    return F.least(scaled, F.lit(SCORE_BINS - 1))

@@ -11,8 +11,15 @@ from sluiceway.runtime import collect_summary, local_frame
 from sluiceway.settings import SEED
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-# Rows are counted in 2^16 equally likely slices of the 64-bit draw.
-SLICE_BITS = 16
+# Rows are counted in up to 2^16 equally likely slices of their 64-bit draw.
+MAX_SLICE_BITS = 16
+
+
+def split_sizes(class_size: int) -> dict[str, int]:
+    """How many rows of a class go to each split: as near to 60/20/20 as whole rows allow."""
+    test = (class_size + 2) // 5
+    validation = (class_size - test + 2) // 4
+    return {TRAIN: class_size - test - validation, VALIDATION: validation, TEST: test}
 
 
 def stratified_split(
@@ -20,44 +27,49 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_name`` to the labelled rows, which ``keys`` must identify.
 
-    Of a class of n rows, t = (n + 2) div 5 are for test and (n - t + 2) div 4 for validation. Rows
-    are ordered by a seeded hash of their keys, so neither their order nor their layout matters. Two
-    narrow passes find the last row of each split; the assignment is then a comparison with it.
+    Each class is divided exactly as :func:`split_sizes` says. Rows are ordered by a seeded hash of
+    their keys, so neither their order nor their layout matters. Narrow passes find the last row of
+    each split; the assignment is then a comparison with it.
     """
     drawn = rows.dropna(subset=[label]).withColumn("_draw", F.xxhash64(F.lit(seed), *keys))
-    order = ["_draw", *keys]
-    place = F.struct(*order)
+    order = drawn.select("_draw", *keys).schema
     split = F.lit(TRAIN)
-    last_rows = collect_summary(_last_rows(drawn.select(label, *order), order, label))
+    last_rows = collect_summary(_last_rows(drawn.select(label, *order.names), order.names, label))
     for name in (VALIDATION, TEST):
         for last in (row for row in last_rows if row.split_name == name):
-            end = F.struct(*[F.lit(last[column]).alias(column) for column in order])
-            end = end.cast(drawn.select(*order).schema.simpleString())
-            split = F.when((F.col(label) == last[label]) & (place <= end), name).otherwise(split)
+            end = F.struct(*[F.lit(last[column]) for column in order.names]).cast(order)
+            inside = (F.col(label) == last[label]) & (F.struct(*order.names) <= end)
+            split = F.when(inside, name).otherwise(split)
     return drawn.withColumn("split_name", split).drop("_draw")
 
 
 def _last_rows(drawn: DataFrame, order: Sequence[str], label: str) -> DataFrame:
-    """The row at which each class's test split ends, and the one where validation ends."""
-    sliced = drawn.withColumn("slice", F.shiftright("_draw", 64 - SLICE_BITS))
-    in_class = Window.partitionBy(label)
+    """The row at which each class's test split ends, and the one where validation ends.
+
+    A count per slice shows which slices hold those rows; only these few slices are then ranked.
+    """
+    spark = drawn.sparkSession
+    classes = dict(collect_summary(drawn.groupBy(label).count()))
+    ranks = []
+    for value, count in classes.items():
+        sizes = split_sizes(count)
+        ranks.append({label: value, "split_name": TEST, "rank": sizes[TEST]})
+        ranks.append({label: value, "split_name": VALIDATION, "rank": count - sizes[TRAIN]})
+    columns = f"{drawn.select(label).schema.toDDL()}, split_name string, rank bigint"
+
+    # About as many slices as rows in a slice keeps both the counts and the ranking small.
+    bits = min(sum(classes.values()).bit_length() // 2 + 1, MAX_SLICE_BITS)
+    sliced = drawn.withColumn("slice", F.shiftright("_draw", 64 - bits))
+    earlier = F.sum("count").over(Window.partitionBy(label).orderBy("slice")) - F.col("count")
     ends = (
         sliced.groupBy(label, "slice")
-        .agg(F.count("*").alias("size"))
-        .withColumns(
-            {
-                "earlier": F.sum("size").over(in_class.orderBy("slice")) - F.col("size"),
-                "n": F.sum("size").over(in_class),
-            }
-        )
-        .withColumn("t", F.expr("(n + 2) DIV 5"))
-        .selectExpr(
-            "*", f"stack(2, '{TEST}', t, '{VALIDATION}', t + (n - t + 2) DIV 4) AS (split_name, at)"
-        )
-        .where("at > earlier AND at <= earlier + size")
-        .select(label, "slice", "split_name", F.expr("at - earlier AS wanted"))
+        .count()
+        .withColumn("earlier", earlier)
+        .join(F.broadcast(local_frame(spark, ranks, columns)), label)
+        .where("rank - earlier BETWEEN 1 AND count")
+        .select(label, "slice", "split_name", F.expr("rank - earlier AS wanted"))
     )
-    found = [row.asDict() for row in collect_summary(ends)]
-    wanted = F.broadcast(local_frame(drawn.sparkSession, found, ends.schema))
     rank = F.row_number().over(Window.partitionBy(label, "split_name").orderBy(*order))
-    return sliced.join(wanted, [label, "slice"]).withColumn("rank", rank).where("rank = wanted")
+    found = local_frame(spark, (row.asDict() for row in collect_summary(ends)), ends.schema)
+    candidates = sliced.join(F.broadcast(found), [label, "slice"])
+    return candidates.withColumn("rank", rank).where("rank = wanted")

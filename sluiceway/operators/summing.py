@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.kernels import pack_blocks, sum_blocks
@@ -18,10 +17,8 @@ from sluiceway.runtime import cached
 
 # Most entries of a summed array; at 8 bytes each, 128 MB.
 MAX_ENTRIES = 1 << 24
-# Up to this many entries from all tasks together are fetched without a shuffle.
-UNMERGED_ENTRIES = 1 << 20
 # A task is worth starting for this many rows, and holds at most the larger number.
-MIN_TASK_ROWS = 10_000
+MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 2_000_000
 
 ENTRIES = StructType().add("entry", "long").add("amount", "double")
@@ -29,24 +26,22 @@ ENTRIES = StructType().add("entry", "long").add("amount", "double")
 
 @dataclass(frozen=True)
 class Blocks:
-    """Training rows as cached blocks of arrays, spread evenly over so many tasks."""
+    """Training rows as cached blocks of arrays, spread evenly over the tasks."""
 
     frame: DataFrame
-    tasks: int
 
     def sum(self, contribution: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Sum an array of a fixed ``shape``, to which the arrays of every block contribute.
 
-        Every task adds up its own blocks. Unless their sums are few, Spark then merges them entry
-        by entry, so what comes back is bounded by the size of the model, not that of the data.
+        Every task adds up its own blocks and Spark merges the tasks entry by entry, so what comes
+        back depends on the size of the model and not on the size of the data.
         """
         size = math.prod(shape)
         if size > MAX_ENTRIES:
             raise ValueError(f"Cannot sum {size:,} entries at once; fit fewer or smaller models")
-        sums = self.frame.mapInArrow(partial(sum_blocks, contribution), ENTRIES)
-        if size * self.tasks > UNMERGED_ENTRIES:
-            sums = sums.groupBy("entry").agg(F.sum("amount").alias("amount"))
-        entries, amounts = (column.to_numpy() for column in sums.toArrow().columns)
+        partials = self.frame.mapInArrow(partial(sum_blocks, contribution), ENTRIES)
+        merged = partials.groupBy("entry").sum("amount").toArrow()
+        entries, amounts = (column.to_numpy() for column in merged.columns)
         return np.bincount(entries, amounts, size).reshape(shape)
 
 
@@ -62,4 +57,4 @@ def packed(
     tasks = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
     blocks = rows.mapInArrow(partial(pack_blocks, prepare), "arrays array<binary>")
     with cached(blocks.repartition(tasks)) as frame:
-        yield Blocks(frame, tasks)
+        yield Blocks(frame)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.contract import BATCH
-from sluiceway.operators import audits, monitoring
+from sluiceway.operators import audits, decisions, monitoring
 from sluiceway.operators.drift import feature_shift
 from sluiceway.operators.labels import delayed_quality
 from sluiceway.operators.profiles import VERSION
@@ -63,6 +63,18 @@ def alias_lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.check_alias_lineage(snapshot.table("predictions"), snapshot.table("alias_events"))
 
 
+def release_evidence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the version behind each score had passed its release gates when it was used."""
+    snapshot = Snapshot(spark, folder)
+    predictions, metrics = snapshot.table("predictions"), snapshot.table("model_metrics")
+    return audits.check_release_evidence(predictions, metrics)
+
+
+def score_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each batch's scores have moved from the previous batch's, before any label is in."""
+    return decisions.score_stability(Snapshot(spark, folder).table("predictions"), TARGET)
+
+
 def label_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late and corrected outcomes into stored Gold, and return each row's label after it."""
     snapshot = Snapshot(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators import aliases, release
+from sluiceway.operators import aliases, curves, release
 from sluiceway.operators.profiles import check_profiles
 from sluiceway.plans.promote import handle_requests
 from sluiceway.plans.register import log_runs, register_runs
@@ -25,6 +25,13 @@ def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     return release.best_candidates(release.measure_candidates(scores, TARGET))
 
 
+def holdout_auc_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate's validation AUC with its 95% interval, to tell a real lead from noise."""
+    scores = Snapshot(spark, folder).table("holdout_scores").where("split_name = 'validation'")
+    by = [*release.RUN, "candidate_no"]
+    return curves.auc_intervals(curves.score_curve(scores, by, TARGET), by)
+
+
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append every candidate to the experiment log, and return its parameters, metrics and tags."""
     snapshot = Snapshot(spark, folder)

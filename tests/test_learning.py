@@ -165,7 +165,6 @@ def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot, mon
     rows = Snapshot(spark, medium_snapshot).labelled_training()
     in_one_task = fit(rows)
     monkeypatch.setattr(summing, "MAX_TASK_ROWS", 1000)
-    monkeypatch.setattr(summing, "UNMERGED_ENTRIES", 0)
     assert fit(rows.repartition(5, "tenure").sortWithinPartitions("spend_delta")) == in_one_task
 
 
