@@ -81,7 +81,7 @@ SERVING = MODEL | {
     "--threshold": {"type": float, "default": DECISION_THRESHOLD},
 }
 QUERY = {
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": ", ".join(QUERIES)},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "as listed by `queries`"},
     "--snapshot": {"required": True, "help": "a folder of Parquet tables"},
     "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
 }
@@ -184,6 +184,12 @@ def _stream_score(options: Namespace) -> None:
     deployment.catch_up(features, options.threshold)
 
 
+def _queries(options: Namespace) -> None:
+    """List the ready-made jobs and reports."""
+    for name, query in QUERIES.items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made job or report on a snapshot."""
     result = QUERIES[options.name](build_session(), options.snapshot)
@@ -207,6 +213,7 @@ COMMANDS = {
     "backfill": (_backfill, LAKE | {"--outcomes": {"required": True, "help": "a Parquet feed"}}),
     "stream-ingest": (_stream_ingest, STREAM),
     "stream-score": (_stream_score, LAKE | STREAM | SERVING),
+    "queries": (_queries, {}),
     "query": (_query, QUERY),
 }
 

@@ -12,7 +12,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sluiceway.contract import BATCH
 from sluiceway.runtime import collect_summary, local_frame, stack
@@ -91,19 +91,16 @@ class BatchTable:
 
         written = set(folders.child_names(self.spark, folder))
         previous = {write.batch_id: write.batch_version for write in self.latest(batch_ids)}
-        entries = []
-        for batch_id in batch_ids:
-            names = own_columns[batch_id] if own_columns else rows.columns
-            entries.append(
-                {
-                    "batch_id": batch_id,
-                    "batch_version": previous.get(batch_id, -1) + 1,
-                    "write_id": write_id,
-                    "row_schema": StructType([f for f in rows.schema if f.name in names]).json(),
-                    "has_rows": f"{self.column}={batch_id}" in written,
-                }
-            )
-        self.log.append_records(entries)
+        self.log.append_records(
+            {
+                "batch_id": batch_id,
+                "batch_version": previous.get(batch_id, -1) + 1,
+                "write_id": write_id,
+                "row_schema": _part_of(rows.schema, (own_columns or {}).get(batch_id)).json(),
+                "has_rows": f"{self.column}={batch_id}" in written,
+            }
+            for batch_id in batch_ids
+        )
 
     def writes(self, batch_ids: Iterable[str] | None = None) -> list[Row]:
         """The log rows of the named batches, or of all, oldest version first."""
@@ -181,3 +178,10 @@ def regrouped(rows: DataFrame, sizes: Mapping[str, int], column: str = BATCH) ->
 def stored_columns(write: Row) -> list[str]:
     """The columns that the batch of a log row really has."""
     return [field["name"] for field in json.loads(write.row_schema)["fields"]]
+
+
+def _part_of(schema: StructType, names: Collection[str] | None) -> StructType:
+    """The named columns, or all. Batches may spell a column that they share in different cases."""
+    spelling = {name.lower(): name for name in names or schema.names}
+    kept = [field for field in schema if field.name.lower() in spelling]
+    return StructType([StructField(spelling[field.name.lower()], field.dataType) for field in kept])

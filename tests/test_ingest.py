@@ -112,6 +112,17 @@ def test_extra_columns_cannot_displace_others(lake, inbox):
     assert values(lake.gold.read(), "batch_id", "churn_label", "spend_delta") == [("b1", 0, 5.0)]
 
 
+def test_runs_keep_their_own_spelling_of_an_extra_column(spark, lake, inbox):
+    spellings = {"b1": "Note", "b2": "note"}
+    for batch_id, name in spellings.items():
+        write_file(inbox / f"{batch_id}.csv", f"{HEADER},{name}", f"{csv_line('C1')},{batch_id}")
+    landed = landed_files(spark, {batch_id: f"{inbox}/{batch_id}.csv" for batch_id in spellings})
+    ingest(lake, [Run(batch_id) for batch_id in spellings], landed)
+    refine.build_silver(lake, spellings)
+    for batch_id, name in spellings.items():
+        assert lake.silver.read([batch_id]).first()[name] == batch_id
+
+
 def test_telco_headers_can_be_mapped(lake, inbox):
     write_file(inbox / "a.csv", ",".join(TELCO_HEADERS), csv_line("C1"))
     offer(lake, inbox, "b1", renames=TELCO_HEADERS)

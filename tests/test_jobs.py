@@ -6,13 +6,18 @@ import json
 
 import pytest
 
-from sluiceway import CHURN, Run, featured, validated
+from sluiceway import CHURN, Lake, MonitorLimits, ReleaseFloors, Run, featured, validated
 from sluiceway.cli import main
 from sluiceway.operators.features import label_rates
+from sluiceway.operators.logistic import Logistic
+from sluiceway.plans.ingest import landed_files
+from sluiceway.plans.jobs import retrain, score_and_monitor
 from sluiceway.plans.train import train
+from sluiceway.presets.orders import ORDERS
 from sluiceway.queries import lifecycle, training
 from sluiceway.queries.statements import statement
-from sluiceway.sources.lake import Lake
+from sluiceway.sources.csv_files import write_csv
+from sluiceway.sources.snapshot import Snapshot
 from sluiceway.sources.synthetic import generate, raw_batch
 from sluiceway.streaming.ingest import StreamingIngest
 from tests.builders import HEADER, MODEL, csv_line, publish, table, tenure_model, values, write_file
@@ -110,6 +115,19 @@ def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, run):
     assert values(tested, "candidate_no") == [trained["winner_no"]] * 2
 
 
+def test_the_same_jobs_serve_another_contract(spark, small_snapshot, tmp_path):
+    orders = Snapshot(spark, small_snapshot).table("orders")
+    write_csv(orders, f"{tmp_path}/orders")
+    landed = landed_files(spark, dict.fromkeys(["fit", "use"], f"{tmp_path}/orders"))
+    lake, name = Lake(spark, f"{tmp_path}/lake", "dev", ORDERS), "lake.dev.orders"
+
+    any_model = ReleaseFloors(roc_auc=0, average_precision=0, f1=0)
+    retrain(lake, [Run("fit", "training")], landed, name, any_model, [Logistic()])
+    report = score_and_monitor(lake, [Run("use")], landed, name, limits=MonitorLimits(0, 0, 0, 0))
+    assert (report["use"].status, report["use"].facts["scored_rows"]) == ("passed", orders.count())
+    assert lake.predictions.read().columns[:2] == ["o_orderkey", "fulfilled_probability"]
+
+
 def test_a_batch_too_small_to_split_is_untrainable(spark, lake):
     rows = [{"customer_id": f"C{n}", "churn_label": int(n < 2)} for n in range(20)]
     inputs = {Run("b1", "training"): table(spark, "gold_features", *rows)}

@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, run_statement
 ROW_BY_ROW_OR_ALL_PAIRS = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
-@pytest.mark.parametrize("name", filter(has_statement, sorted(QUERIES)))
+@pytest.mark.parametrize("name", sorted(filter(has_statement, QUERIES)))
 def test_query_matches_its_statement(spark, small_snapshot, name):
     result = QUERIES[name](spark, small_snapshot)
     expected = run_statement(statement(name), small_snapshot)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluiceway import CHURN
+from sluiceway.sources.keyed import KeyedTable
 from sluiceway.sources.snapshot import TABLES
 from sluiceway.streaming import labels, monitors
 from sluiceway.streaming.ingest import StreamingIngest
@@ -88,6 +89,22 @@ def test_counts_take_late_rows_and_survive_restarts(tmp_path, arrive):
     assert values(counts.read(), "row_count", "invalid_rows", "last_ingest_ts") == [(3, 1, NOON)]
 
 
+def test_an_increment_that_is_replayed_is_counted_once(tmp_path, arrive, monkeypatch):
+    merge = KeyedTable.merge
+
+    def merge_and_crash(self, load):
+        merge(self, load)
+        raise OSError("stopped before the stream recorded its progress")
+
+    stream, root = arrive("bronze_customers", {}, {"churn": None}), str(tmp_path / "job")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(KeyedTable, "merge", merge_and_crash)
+        monitors.count_invalid_rows(stream, CHURN, root)
+    counts = monitors.count_invalid_rows(stream, CHURN, root)
+    assert len(counts.shards.writes()) == 2
+    assert values(counts.read(), "row_count", "invalid_rows") == [(2, 1)]
+
+
 def test_old_or_unreadable_outcomes_never_replace_a_label(tmp_path, arrive):
     older = {"outcome_id": 9, "churn": "No", "observed_ts": NOON - timedelta(1)}
     junk = {"outcome_id": 10, "churn": "?", "observed_ts": NOON + timedelta(1)}

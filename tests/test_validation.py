@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sluiceway import CHURN, DataRejected, featured, validated
+from sluiceway.contract import Field
 from sluiceway.functions.numbers import floored_ratio, rounded_delta
 from sluiceway.operators import entities, validation
 from sluiceway.operators.features import preview_features
@@ -149,6 +152,21 @@ def test_a_second_contract_reports_the_first_broken_rule(spark):
     ]
 
 
+class PostCode(Field):
+    rules = ("format",)
+
+    def broken_rule(self, raw, cleaned):
+        return F.when(~raw.rlike("^[0-9]{4}$"), "format")
+
+
+def test_a_field_of_ones_own_adds_its_rule(spark):
+    contract = replace(CHURN, fields=(*CHURN.fields, PostCode("post_code")))
+    rows = raw(spark, {})
+    assert validated(rows.withColumn("post_code", F.lit("5000")), contract).count() == 1
+    with pytest.raises(DataRejected, match="format rule broken by 1"):
+        validated(rows.withColumn("post_code", F.lit("50")), contract)
+
+
 AMOUNTS = st.builds(lambda n, places: n / 10**places, st.integers(0, 10**7), st.integers(0, 4))
 HARD_AMOUNTS = [
     (20.15, 2, 0.005),
