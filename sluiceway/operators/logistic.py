@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sluiceway.errors import DataRejected
 from sluiceway.functions.kernels import newton_terms
 from sluiceway.model import Model
 from sluiceway.operators.profiles import profile
@@ -114,8 +115,8 @@ class _Search:
         """Take a Newton step or, if the last one overshot, go half of the way back."""
         current, size = self.coefficients, len(self.coefficients)
         objective = terms[0] + self.penalty @ current**2 / 2
-        if not np.isfinite(terms).all():
-            raise ValueError("Cannot fit features that are null, infinite or vast")
+        if not np.isfinite([*terms, *self.scale]).all():
+            raise DataRejected("a feature is null, infinite or too large to fit")
         if objective > self.best_objective * (1 + NOISE):
             self.coefficients = (self.best + current) / 2
             return

@@ -127,7 +127,8 @@ def validated(raw: DataFrame, contract: Contract) -> DataFrame:
     """Silver for one DataFrame, without a lake. Raises ``DataRejected`` if any gate breaks."""
     merged = materialize(entities.merge_copies(raw, contract, by=[]))
     judged = _judge(merged.withColumn(BATCH, F.lit("input")), contract)
-    if faults := judged[0].faults if judged else NO_ROWS:
+    faults = judged[0].faults if judged else NO_ROWS
+    if faults:
         raise DataRejected(faults)
     return entities.sound_rows(merged, contract, by=[])
 

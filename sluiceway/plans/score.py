@@ -57,8 +57,10 @@ def score(
         check_model_name(model_name), check_scoring_alias(alias), lake.contract.feature_names
     )
     sizes = batch_sizes(gold)
+    if runs is None:
+        runs = [Run(batch_id) for batch_id in sizes]
     report, stamps = Report(), []
-    for run in map(Run, sizes) if runs is None else runs:
+    for run in runs:
         batch_id = run.batch_id
         if version is None:
             report.reject(batch_id, "no_model", f"{model_name} has no {alias} version")

@@ -72,15 +72,18 @@ def train(
     """
     check_model_name(model_name)
 
-    def train_run(run: Run) -> _Trained | None:
+    def train_run(run: Run) -> _Trained | DataRejected:
         names = {"model_name": F.lit(model_name), "training_batch_id": F.lit(run.batch_id)}
-        return _train_one(inputs[run].withColumns(names), keys, lake.contract, candidates, run)
+        try:
+            return _train_one(inputs[run].withColumns(names), keys, lake.contract, candidates, run)
+        except DataRejected as refusal:
+            return refusal
 
     results = run_concurrently(lake.spark, train_run, inputs)
     report, trained = Report(), {}
     for run, result in zip(inputs, results):
-        if result is None:
-            report.reject(run.batch_id, "untrainable", "a split lacks one of the two classes")
+        if isinstance(result, DataRejected):
+            report.reject(run.batch_id, "untrainable", str(result))
         else:
             trained[model_name, run.batch_id] = result
     if not trained:
@@ -106,13 +109,13 @@ def _train_one(
     contract: Contract,
     candidates: Sequence[Learner],
     run: Run,
-) -> _Trained | None:
+) -> _Trained:
     spark, target, features = rows.sparkSession, contract.target, contract.feature_names
     split = stratified_split(rows, keys, target.label)
     parts = {name: split.where(F.col("split_name") == name) for name in (TRAIN, VALIDATION, TEST)}
     sizes = collect_summary(label_rates(split, ["split_name"], target.label))
     if sum(0 < size.positives < size.row_count for size in sizes) < len(parts):
-        return None
+        raise DataRejected("a split lacks one of the two classes")
 
     fitted = run_concurrently(
         spark, lambda learner: learner.fit(parts[TRAIN], features, target.label, keys), candidates

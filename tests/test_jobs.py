@@ -128,12 +128,24 @@ def test_the_same_jobs_serve_another_contract(spark, small_snapshot, tmp_path):
     assert lake.predictions.read().columns[:2] == ["o_orderkey", "fulfilled_probability"]
 
 
-def test_a_batch_too_small_to_split_is_untrainable(spark, lake):
-    rows = [{"customer_id": f"C{n}", "churn_label": int(n < 2)} for n in range(20)]
-    inputs = {Run("b1", "training"): table(spark, "gold_features", *rows)}
-    report = train(lake, inputs, ["customer_id"], MODEL)
-    assert report["b1"].status == "untrainable"
-    assert not lake.registry.versions.was_written()
+def test_untrainable_runs_stop_no_other_and_the_rest_register_in_order(spark, lake):
+    def batch(churners, charge=1.0):
+        rows = [
+            {"customer_id": f"C{n}", "churn_label": int(n < churners), "total_charges": n * charge}
+            for n in range(20)
+        ]
+        return table(spark, "gold_features", *rows)
+
+    batches = {"d": batch(10), "c": batch(8), "b": batch(2), "a": batch(10, charge=1e300)}
+    inputs = {Run(batch_id, "training"): rows for batch_id, rows in batches.items()}
+    report = train(lake, inputs, ["customer_id"], MODEL, candidates=[Logistic()])
+    assert [(outcome.status, outcome.facts.get("model_version")) for outcome in report] == [
+        ("untrainable", None),
+        ("untrainable", None),
+        ("registered", "1"),
+        ("registered", "2"),
+    ]
+    assert lake.registry.versions.read().count() == 2
 
 
 def assert_gates_follow_measures(run):
