@@ -22,7 +22,7 @@ from sluiceway.llm.frames import stored
 PATH_DIGITS = 8
 # Texts on each side of a tile, the unit in which an unsettled root is searched.
 TILE_SIDE = 512
-_PAIRS_PER_STEP = 1 << 15
+_PAIRS_PER_STEP = 1 << 13
 # Standard deviations by which the signatures of a true link may fall short of the threshold.
 _AGREEMENT_MARGIN = 5
 
@@ -59,15 +59,15 @@ class Forest:
         """Sort every tree and keep the entries that may share their root.
 
         Each has its ``tree``, ``root`` and ``node``, the ``neighbour`` before it in its region if
-        there is one, and the length of their common ``prefix``. Equal paths are shuffled anew in
-        each tree, which also spreads a crowded region over tasks.
+        there is one, and as their ``closeness`` the length of their common prefix. Equal paths are
+        shuffled anew in each tree, which also spreads a crowded region over tasks.
         """
         entries = nodes.select("node", F.posexplode("paths").alias("tree", "path"))
         root = F.shiftright("path", 8 * (PATH_DIGITS - self.root_depth))
         order = [root, F.col("tree"), F.col("path"), F.xxhash64("tree", "node")]
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
         return ordered.mapInArrow(
-            self._find_neighbours, "tree int, root long, node long, neighbour long, prefix long"
+            self._find_neighbours, "tree int, root long, node long, neighbour long, closeness long"
         )
 
     def _find_neighbours(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,45 +85,42 @@ class Forest:
             joined[0] = True
             neighbour = pa.array(np.roll(node, 1), mask=prefix < depth)
             columns = [tree, self.root_of(path), node, neighbour, prefix]
-            leaves = pa.record_batch(columns, ["tree", "root", "node", "neighbour", "prefix"])
+            leaves = pa.record_batch(columns, ["tree", "root", "node", "neighbour", "closeness"])
             yield leaves.filter(joined[:-1] | joined[1:])
 
-    def open_pairs(self, leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Every plausible pair (``left``, ``right``) that shares a root but no ``component`` yet.
+    def best_partners(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """For each outsider, the ``neighbour`` of highest ``closeness`` in a random tile per root."""
+        tiles = _tiles(members, nodes, _seats_in_one_tile())
+        return tiles.mapInArrow(self._pick_partners, "node long, neighbour long, closeness long")
 
-        The largest component of a root needs no search within itself, however large it is. Only
-        the other texts are held against the root's signatures, in tiles of bounded size.
-        """
-        largest = F.max(F.struct("count", "component"))
-        unsettled = stored(
-            leaves.groupBy("tree", "root", "component")
-            .count()
-            .groupBy("tree", "root")
-            .agg(
-                largest["component"].alias("main"),
-                _blocks(F.sum("count") - largest["count"]).alias("outer_blocks"),
-                _blocks(largest["count"]).alias("main_blocks"),
-            )
-            .where(F.col("outer_blocks") > 0)
-        )
-        members = leaves.join(unsettled, ["tree", "root"]).join(nodes, "node")
-        tiles = members.select(
-            "tree", "node", "component", "n_shingles", "paths", F.inline(_seats())
-        )
-        grouped = tiles.repartition("tile").sortWithinPartitions("tile", "asks")
-        return grouped.mapInArrow(self._search_tiles, "left long, right long")
+    def open_pairs(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Every plausible pair (``left``, ``right``) of an outsider and a member of its root."""
+        tiles = _tiles(members, nodes, _seats_in_all_tiles())
+        return tiles.mapInArrow(self._list_pairs, "left long, right long")
+
+    def _pick_partners(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in self._compare(batches):
+            ranked = pairs.sort_by([("left", "ascending"), ("agreement", "descending")])
+            best = ranked.filter(run_starts(ranked["left"].to_numpy())).drop_columns("first_meeting")
+            yield best.rename_columns(["node", "neighbour", "closeness"])
 
-    def _search_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _list_pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in self._compare(batches):
+            yield pairs.select(["left", "right"]).filter(pairs["first_meeting"])
+
+    def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of each tile whose sizes and signatures allow a new link.
+
+        A pair's ``first_meeting`` is in the first tree in which it shares a root.
+        """
         share = self.min_percent / 100
         spread = math.sqrt(self.digits * share * (1 - share))
         least_agreement = self.digits * share - _AGREEMENT_MARGIN * spread
         for batch in whole_groups(batches, "tile"):
-            tile, tree, node, component, size = (
-                batch[name].to_numpy()
-                for name in ("tile", "tree", "node", "component", "n_shingles")
+            tile, asks, is_main, tree, node, component, size = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("tile", "asks", "is_main", "tree", "node", "component", "n_shingles")
             )
-            asks = batch["asks"].to_numpy(zero_copy_only=False)
-            is_main = batch["is_main"].to_numpy(zero_copy_only=False)
             paths = batch["paths"].flatten().to_numpy().reshape(len(batch), self.trees)
             askers, answerers = np.flatnonzero(asks), np.flatnonzero(~asks)
             firsts = np.searchsorted(tile[answerers], tile[askers])
@@ -136,28 +133,61 @@ class Forest:
                 wanted &= 100 * smaller >= self.min_percent * larger
                 a, b = a[wanted], b[wanted]
                 differences = paths[a] ^ paths[b]
-                wanted = (differences.view(np.uint8) == 0).sum(axis=1) >= least_agreement
-                # A pair is reported only by the first tree in which it shares a root.
-                wanted &= (self.root_of(differences) == 0).argmax(axis=1) == tree[a]
-                yield pa.record_batch({"left": node[a[wanted]], "right": node[b[wanted]]})
+                pairs = {
+                    "left": node[a],
+                    "right": node[b],
+                    "agreement": (differences.view(np.uint8) == 0).sum(axis=1),
+                    "first_meeting": (self.root_of(differences) == 0).argmax(axis=1) == tree[a],
+                }
+                yield pa.record_batch(pairs).filter(pairs["agreement"] >= least_agreement)
 
 
-def _blocks(texts: Column) -> Column:
-    return F.ceil(texts / TILE_SIDE)
+def unsettled_members(leaves: DataFrame) -> DataFrame:
+    """The leaves of the roots that hold more than one ``component``.
 
+    A root's largest component, its *main* one, needs no search within itself, however large it is.
+    The other texts are *outsiders*. Each row says into how many blocks the two kinds are cut.
+    """
+    largest = F.max(F.struct("count", "component"))
+    roots = (
+        leaves.groupBy("tree", "root", "component")
+        .count()
+        .groupBy("tree", "root")
+        .agg(
+            largest["component"].alias("main"),
+            F.ceil((F.sum("count") - largest["count"]) / TILE_SIDE).alias("outer_blocks"),
+            F.ceil(largest["count"] / TILE_SIDE).alias("main_blocks"),
+        )
+    )
+    members = leaves.join(stored(roots.where(F.col("outer_blocks") > 0)), ["tree", "root"])
+    return members.withColumn("is_main", F.col("component") == F.col("main"))
+
+
+def _tiles(members: DataFrame, nodes: DataFrame, seats: Column) -> DataFrame:
+    """Bring the signatures of each tile together."""
+    seated = members.join(nodes, "node").select(
+        "tree", "node", "component", "is_main", "n_shingles", "paths", F.inline(seats)
+    )
+    return seated.repartition("tile").sortWithinPartitions("tile")
 
-def _seats() -> Column:
-    """The tiles of a root's member: one per pair of an outer block, which asks, and any block."""
-    is_main = F.col("component") == F.col("main")
-    outer, main = F.col("outer_blocks"), F.col("main_blocks")
-    draw = F.xxhash64("node")
-    block = F.when(is_main, outer + F.pmod(draw, main)).otherwise(F.pmod(draw, outer))
 
-    def seat(asking_block: Column, answering_block: Column, asks: bool) -> Column:
-        tile = F.xxhash64("tree", "root", asking_block, answering_block)
-        return F.struct(tile.alias("tile"), F.lit(asks).alias("asks"), is_main.alias("is_main"))
+def _seat(asking_block: Column, answering_block: Column, asks: bool) -> Column:
+    tile = F.xxhash64("tree", "root", asking_block, answering_block)
+    return F.struct(tile.alias("tile"), F.lit(asks).alias("asks"))
 
-    first = F.lit(0).cast("long")
-    answering = F.transform(F.sequence(first, outer - 1), lambda other: seat(other, block, False))
-    asking = F.transform(F.sequence(first, outer + main - 1), lambda other: seat(block, other, True))
+
+def _seats_in_one_tile() -> Column:
+    """Deal a root's members into tiles at random. All answer, and the outsiders also ask."""
+    block = F.pmod(F.xxhash64("tree", "node"), F.col("outer_blocks") + F.col("main_blocks") - 1)
+    answering, asking = _seat(block, block, False), _seat(block, block, True)
+    return F.when(F.col("is_main"), F.array(answering)).otherwise(F.array(answering, asking))
+
+
+def _seats_in_all_tiles() -> Column:
+    """One tile for each block of outsiders, which asks, and each block of the root."""
+    is_main, outer, main = F.col("is_main"), F.col("outer_blocks"), F.col("main_blocks")
+    draw, first = F.xxhash64("node"), F.lit(0).cast("long")
+    block = F.when(is_main, outer + F.pmod(draw, main)).otherwise(F.pmod(draw, outer))
+    answering = F.transform(F.sequence(first, outer - 1), lambda asker: _seat(asker, block, False))
+    asking = F.transform(F.sequence(first, outer + main - 1), lambda to: _seat(block, to, True))
     return F.when(is_main, answering).otherwise(F.concat(answering, asking))

@@ -1,9 +1,10 @@
 """Group documents whose sets of word shingles are nearly equal, and keep one of each group.
 
-Equal texts become one node. Each node is first compared with its closest neighbours in the LSH
-forest, which joins most of even a huge group in linear work. Roots that still hold more than one
-component are then searched in full, so the first step's choice loses no link. Every link is
-confirmed on the complete shingle sets.
+Equal texts become one node. Three ever wider searches of the LSH forest then propose links: each
+node's neighbours of longest common prefix, the best partners of the nodes that those left outside
+their root's main component, and at last all that still share a root but no component. The first
+two join even a huge group in linear work; the last ensures that their choices lose no link. Every
+link is confirmed on the complete shingle sets.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from sluiceway.llm.arrays import as_lists, chunks
 from sluiceway.llm.components import connected_components
 from sluiceway.llm.frames import digest_of, digested_texts, same_document, stored, without
-from sluiceway.llm.lsh_forest import Forest
+from sluiceway.llm.lsh_forest import Forest, unsettled_members
 from sluiceway.llm.shingles import ShingleSets
 
-# Neighbours that a node is compared with before unsettled roots are searched in full.
+# Neighbours that a node is compared with in each search but the last, which takes all.
 FIRST_NEIGHBOURS = 3
 _SIGNING_BYTES = 1 << 19
 
@@ -97,17 +98,25 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     )
     links = stored(_confirmed(_closest_neighbours(leaves), texts, forest))
     components = connected_components(links)
-    open_pairs = forest.open_pairs(_with_component(leaves, components), nodes)
-    more_links = stored(_confirmed(open_pairs, texts, forest))
-    return components if more_links.isEmpty() else connected_components(links.union(more_links))
-
-
-def _closest_neighbours(leaves: DataFrame) -> DataFrame:
-    """Pair each node with its neighbours of longest common prefix; it has at most one per tree."""
-    ranked = F.struct("prefix", F.xxhash64("node", "neighbour"), "neighbour")
+    searches = (
+        lambda members: _closest_neighbours(forest.best_partners(members, nodes)),
+        lambda members: forest.open_pairs(members, nodes),
+    )
+    for search in searches:
+        pairs = search(unsettled_members(_with_component(leaves, components)))
+        new_links = stored(_confirmed(pairs, texts, forest))
+        if not new_links.isEmpty():
+            links = links.union(new_links)
+            components = connected_components(links)
+    return components
+
+
+def _closest_neighbours(proposals: DataFrame) -> DataFrame:
+    """Pair each ``node`` with its closest proposed neighbours; it has at most one per tree."""
+    ranked = F.struct("closeness", F.xxhash64("node", "neighbour"), "neighbour")
     neighbours = F.array_distinct(F.sort_array(F.collect_set(ranked), asc=False)["neighbour"])
     closest = (
-        leaves.where(F.col("neighbour").isNotNull())
+        proposals.where(F.col("neighbour").isNotNull())
         .groupBy("node")
         .agg(F.slice(neighbours, 1, FIRST_NEIGHBOURS).alias("closest"))
         .select("node", F.explode("closest").alias("other"))

@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from sluiceway.llm.arrays import (
     chain_hashes,
     chunks,
     flat_bytes,
+    list_sums,
     offsets_of,
     owners,
     portions,
@@ -35,7 +37,7 @@ from sluiceway.llm.spans import gaps_between, merged, with_value
 from sluiceway.runtime import stack
 
 # A transform covers this much text, or the segments of one anchor if they are more.
-BLOCK_BYTES = 250_000
+BLOCK_BYTES = 65_000
 # The segments of an anchor are dealt out anew if they hold more bytes than this.
 HOT_ANCHOR_BYTES = 1 << 20
 MAX_WINDOW_BYTES = 10_000
@@ -179,7 +181,8 @@ def _segments_of(contents: pa.Array, window: int, gram: int) -> pa.Array:
     anchors = _sliding(np.minimum, grams, 1, reach)[: len(data)]
 
     window_ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    bounds = np.unique(np.concatenate([np.flatnonzero(run_starts(anchors)), offsets, window_ends]))
+    bounds = np.sort(np.concatenate([np.flatnonzero(run_starts(anchors)), offsets, window_ends]))
+    bounds = bounds[run_starts(bounds)]
     text = np.searchsorted(offsets, bounds[:-1], "right") - 1
     pieces = np.where(bounds[:-1] < window_ends[text], -(-np.diff(bounds) // reach), 0)
     run = owners(pieces)
@@ -213,26 +216,38 @@ def _sliding(combine, values: np.ndarray, covered: int, width: int) -> np.ndarra
 
 
 def _search_blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Pack whole anchors into blocks, and report the repeated runs of windows in each block."""
+    """Pack the distinct segments of whole anchors into blocks, and search each block.
+
+    Equal segments repeat each other in full. An anchor that has no others needs no search.
+    """
     for batch in whole_groups(batches, "anchor"):
-        firsts = np.flatnonzero(run_starts(batch["anchor"].to_numpy()))
-        bounds = np.append(firsts, len(batch))
-        for anchors in portions(np.add.reduceat(batch["length"].to_numpy(), firsts), BLOCK_BYTES):
-            block = batch[bounds[anchors.start] : bounds[anchors.stop]]
-            data, offsets = flat_bytes(block["content"])
-            repeated = np.flatnonzero(repeated_starts(data, offsets, window))
-            segment = np.searchsorted(offsets, repeated, "right") - 1
-            opens = np.flatnonzero(run_starts(repeated - np.arange(len(repeated)) + segment))
-            segment = segment[opens]
-            starts = repeated[opens] - offsets[segment] + block["offset"].to_numpy()[segment]
-            ends = starts + np.diff(opens, append=len(repeated)) + window - 1
-            yield pa.record_batch(
-                {
-                    "text_no": block["text_no"].take(segment),
-                    "start": starts.astype(np.int32),
-                    "end": ends.astype(np.int32),
-                }
-            )
+        codes = batch["content"].dictionary_encode().indices.to_numpy()
+        _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
+        copied = batch.filter(copies[codes] > 1)
+        yield _spans(copied["text_no"], copied["offset"], copied["length"])
+
+        anchors = batch["anchor"].to_numpy()[firsts]
+        distinct = batch.take(firsts[np.isin(anchors, anchors[copies == 1])])
+        bounds = np.flatnonzero(np.append(run_starts(distinct["anchor"].to_numpy()), True))
+        for group in portions(list_sums(distinct["length"].to_numpy(), bounds), BLOCK_BYTES):
+            yield _repeated_runs(distinct[bounds[group.start] : bounds[group.stop]], window)
+
+
+def _repeated_runs(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The span of each run of repeated windows in a block of segments."""
+    data, offsets = flat_bytes(block["content"])
+    repeated = np.flatnonzero(repeated_starts(data, offsets, window))
+    segment = np.searchsorted(offsets, repeated, "right") - 1
+    opens = np.flatnonzero(run_starts(repeated - np.arange(len(repeated)) + segment))
+    segment = segment[opens]
+    starts = repeated[opens] - offsets[segment] + block["offset"].to_numpy()[segment]
+    lengths = np.diff(opens, append=len(repeated)) + window - 1
+    return _spans(block["text_no"].take(segment), starts.astype(np.int32), lengths.astype(np.int32))
+
+
+def _spans(text_numbers, starts, lengths) -> pa.RecordBatch:
+    ends = pc.add(starts, lengths)
+    return pa.record_batch({"text_no": text_numbers, "start": starts, "end": ends})
 
 
 def _cut(rows: DataFrame) -> DataFrame:
