@@ -7,7 +7,6 @@ that still names every file it did not touch, and leaves the old layout readable
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.llm.transfers import Transfer, plan_transfers
 from sluiceway.runtime import local_frame
+from sluiceway.sources.folders import literal
 
 # What a document takes beside its text.
 DOCUMENT_OVERHEAD = 16
@@ -62,6 +62,7 @@ class Shards:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Shards:
         """The layout that ``write_shards`` or ``reshard`` left in a folder."""
+        folder = literal(folder)
         manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").collect()
         parts = sorted((Part(*row) for row in manifest), key=lambda p: (p.shard, p.first_slot))
         return cls(spark, spark.read.parquet(f"{folder}/schema").schema, tuple(parts))
@@ -80,7 +81,7 @@ class Shards:
 
     def _read(self, parts: Sequence[Part]) -> DataFrame:
         manifest = _by_file(self.spark, [part._asdict() for part in parts], _MANIFEST).drop("size")
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(part.file)) for part in parts]
+        paths = [unquote(part.file) for part in parts]
         rows = _scan(self.spark, self.schema, paths).join(manifest, "file")
         return rows.withColumn("slot", F.col("first_slot") + F.col("row_index"))
 
@@ -216,7 +217,7 @@ def _by_file(spark: SparkSession, records: list[dict], schema: str) -> DataFrame
 
 
 def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
-    files = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    files = spark.read.schema(schema).parquet(*map(literal, paths), recursiveFileLookup=True)
     place = files.metadataColumn("_metadata")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + DOCUMENT_OVERHEAD
     return files.select(
