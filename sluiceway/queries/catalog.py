@@ -7,7 +7,6 @@ import inspect
 from sluiceway.queries import (
     evaluation,
     features,
-    generation,
     ingestion,
     lifecycle,
     monitoring,
@@ -29,7 +28,6 @@ TOPICS = (
     evaluation,
     monitoring,
     streams,
-    generation,
 )
 
 QUERIES = {

@@ -1,4 +1,4 @@
-"""A seeded generator of subscriber batches, for demonstrations and load tests.
+"""A seeded generator of made-up subscriber batches for the tests.
 
 Every draw is a hash of the seed, a tag and the row's ``id``. So a batch of any size is produced in
 parallel, and is the same however it is partitioned and however often a task is retried.
