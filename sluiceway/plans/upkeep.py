@@ -10,7 +10,7 @@ from sluiceway.contract import BATCH, Target
 from sluiceway.operators.labels import apply_label_changes, label_changes
 from sluiceway.operators.picking import narrowed
 from sluiceway.runtime import materialize
-from sluiceway.sources.batches import BatchTable, batch_sizes, regrouped
+from sluiceway.sources.batches import BatchTable, among, batch_sizes, regrouped
 from sluiceway.sources.csv_files import csv_table
 from sluiceway.sources.keyed import KeyedTable
 from sluiceway.sources.lake import Lake
@@ -24,7 +24,7 @@ def backfill_labels(lake: Lake, outcomes: DataFrame) -> DataFrame:
     """
     reported = narrowed(lake.gold.read(), outcomes, BATCH)
     changes = materialize(label_changes(reported, outcomes, lake.contract))
-    stale = reported.where(reported[BATCH].isin(list(batch_sizes(changes))))
+    stale = reported.where(among(batch_sizes(changes)))
     sizes = batch_sizes(stale)
     merged = apply_label_changes(stale, changes, lake.contract.target)
     lake.gold.write(regrouped(merged, sizes), sizes)

@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
+from itertools import islice
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Most rows that a per-batch, per-run or per-version summary may have.
+# Most rows of a result whose size depends on a model or contract, and not on the data.
 SUMMARY_ROWS = 100_000
 CONCURRENT_JOBS = 4
 
@@ -57,21 +58,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="sluiceway-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        shared = context.getCheckpointDir()
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="sluiceway-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a scan of the result.
 
     The copy outlives any executor, and Spark knows its true size when it plans a join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -93,6 +98,18 @@ def collect_summary(summary: DataFrame, limit: int = SUMMARY_ROWS) -> list[Row]:
     return rows
 
 
+def collect_per_batch(summary: DataFrame) -> list[Row]:
+    """Fetch a row for each batch or run of a job, which has to name and report every one."""
+    return summary.collect()
+
+
+def in_chunks(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Fetch any number of rows, at most ``size`` at a time."""
+    remaining = rows.toLocalIterator()
+    while chunk := list(islice(remaining, size)):
+        yield chunk
+
+
 def local_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:

@@ -15,6 +15,7 @@ SCORING_ALIAS = {"dev": STAGING, "prod": PRODUCTION}
 CONFIRM_TOKEN = "PROMOTE"
 DECISION_THRESHOLD = 0.5
 SEED = 42
+BATCH_ID_PATTERN = r"[A-Za-z0-9_.-]+"
 
 
 def check_choice(name: str, value: str, allowed: Sequence[str]) -> str:
@@ -26,7 +27,7 @@ def check_choice(name: str, value: str, allowed: Sequence[str]) -> str:
 
 def check_batch_id(batch_id: str) -> str:
     """Return ``batch_id`` if it is safe inside a folder name."""
-    if not isinstance(batch_id, str) or not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+    if not isinstance(batch_id, str) or not re.fullmatch(BATCH_ID_PATTERN, batch_id):
         raise ValueError(f"Batch id {batch_id!r} must be ASCII letters, digits, '.', '_' or '-'")
     return batch_id
 

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sluiceway.contract import BATCH
-from sluiceway.runtime import collect_summary, local_frame, stack
+from sluiceway.runtime import collect_per_batch, local_frame, stack
 from sluiceway.settings import check_batch_id
 from sluiceway.sources import folders
 from sluiceway.sources.history import History
@@ -23,7 +23,7 @@ from sluiceway.sources.schemas import conform
 
 WRITE_ID = "write_id"
 WRITES = """batch_id string, batch_version int, write_id string, row_schema string,
-    has_rows boolean, written_ts timestamp_ntz"""
+    has_rows boolean, base_version int, increment string, written_ts timestamp_ntz"""
 # Up to this many batches, a file per batch and task costs less than another shuffle.
 FEW_BATCHES = 4
 # Regrouping cuts batches into pieces of at most this share of all rows.
@@ -47,6 +47,9 @@ class BatchTable:
     Any number of batches go out in one Spark job, always into a new folder. The log row comes last
     and readers follow only the log, so an unfinished write is never seen and earlier versions stay
     readable. Nothing is ever overwritten or deleted. A batch takes one writer at a time.
+
+    A stream extends a batch instead of replacing it. Such a version consists of all the writes
+    since its ``base_version``.
     """
 
     def __init__(
@@ -80,40 +83,62 @@ class BatchTable:
         A named batch without rows becomes empty. Pass ``own_columns`` if a batch has only some of
         the columns of ``rows``, and :func:`regrouped` rows if they come out of a shuffle.
         """
-        batch_ids = sorted({check_batch_id(batch_id) for batch_id in batch_ids})
+        batch_ids = sorted(set(map(check_batch_id, batch_ids)))
+        self._store(rows, batch_ids, own_columns or {}, increment=None)
+
+    def extend(self, rows: DataFrame, batch_ids: Iterable[str], increment: str) -> None:
+        """Add a stream's increment to the named batches, unless it has been added before."""
+        if self.log.read().where(F.col("increment") == increment).isEmpty():
+            self._store(rows, sorted(set(map(check_batch_id, batch_ids))), {}, increment)
+
+    def _store(
+        self,
+        rows: DataFrame,
+        batch_ids: list[str],
+        own_columns: Mapping[str, Collection[str]],
+        increment: str | None,
+    ) -> None:
         if not batch_ids:
             return
-        chosen = rows.where(F.col(self.column).isin(batch_ids))
+        chosen = rows.where(among(batch_ids, self.column))
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/{WRITE_ID}={write_id}"
         writer = chosen.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(self.column).save(folder)
 
         written = set(folders.child_names(self.spark, folder))
-        previous = {write.batch_id: write.batch_version for write in self.latest(batch_ids)}
+        current = self.latest(batch_ids)
+        following = {write.batch_id: write.batch_version + 1 for write in current}
+        bases = {write.batch_id: write.base_version for write in current}
         self.log.append_records(
             {
                 "batch_id": batch_id,
-                "batch_version": previous.get(batch_id, -1) + 1,
+                "batch_version": following.get(batch_id, 0),
                 "write_id": write_id,
-                "row_schema": _part_of(rows.schema, (own_columns or {}).get(batch_id)).json(),
+                "row_schema": _part_of(rows.schema, own_columns.get(batch_id)).json(),
                 "has_rows": f"{self.column}={batch_id}" in written,
+                "base_version": (bases if increment else following).get(batch_id, 0),
+                "increment": increment,
             }
             for batch_id in batch_ids
         )
 
-    def writes(self, batch_ids: Iterable[str] | None = None) -> list[Row]:
-        """The log rows of the named batches, or of all, oldest version first."""
+    def latest(self, batch_ids: Iterable[str] | None = None, up_to: int | None = None) -> list[Row]:
+        """The log rows that make up each batch's newest version, in order of batch and version.
+
+        Spark picks them, so a long history costs a scan of the log and nothing more. There is one
+        for each folder that a read would open.
+        """
         if not self.log.was_written():
             return []
         log = self.log.read()
         if batch_ids is not None:
-            log = log.where(F.col(BATCH).isin(list(batch_ids)))
-        return sorted(collect_summary(log))
-
-    def latest(self, batch_ids: Iterable[str] | None = None) -> list[Row]:
-        """The log row of each stored batch's current version."""
-        return list({write.batch_id: write for write in self.writes(batch_ids)}.values())
+            log = log.where(among(batch_ids))
+        if up_to is not None:
+            log = log.where(F.col("batch_version") <= up_to)
+        based = log.withColumn("base_version", F.coalesce("base_version", "batch_version"))
+        age = F.rank().over(Window.partitionBy(BATCH).orderBy(F.desc("base_version")))
+        return sorted(collect_per_batch(based.withColumn("age", age).where("age = 1").drop("age")))
 
     def read(self, batch_ids: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the named batches, or of all. A batch never stored has none."""
@@ -121,8 +146,8 @@ class BatchTable:
 
     def read_version(self, batch_id: str, version: int) -> DataFrame:
         """One batch as it was at a given version."""
-        found = [write for write in self.writes([batch_id]) if write.batch_version == version]
-        if not found:
+        found = self.latest([batch_id], up_to=version)
+        if not found or found[-1].batch_version != version:
             raise ValueError(f"Batch {batch_id} has no version {version} in {self.path}")
         return self.scan(found)
 
@@ -152,9 +177,15 @@ class BatchTable:
         return self.read().groupBy(self.column).agg(F.count("*").alias(name))
 
 
-def batch_sizes(rows: DataFrame) -> dict[str, int]:
+def among(batch_ids: Iterable[str], column: str = BATCH) -> Column:
+    """Whether a row belongs to one of the batches, however many they are."""
+    listed = ", ".join(f"'{check_batch_id(batch_id)}'" for batch_id in batch_ids)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
+def batch_sizes(rows: DataFrame, column: str = BATCH) -> dict[str, int]:
     """The batches that occur in ``rows``, with their numbers of rows."""
-    return dict(collect_summary(rows.groupBy(BATCH).count()))
+    return dict(collect_per_batch(rows.groupBy(column).count()))
 
 
 def regrouped(rows: DataFrame, sizes: Mapping[str, int], column: str = BATCH) -> DataFrame:
@@ -163,7 +194,7 @@ def regrouped(rows: DataFrame, sizes: Mapping[str, int], column: str = BATCH) ->
     ``sizes`` names the batches to keep, with their rough row counts. Large batches are salted into
     several pieces, and adaptive execution splits any piece that is still too large for one task.
     """
-    chosen = rows.where(F.col(column).isin(list(sizes)))
+    chosen = rows.where(among(sizes, column))
     if len(sizes) <= FEW_BATCHES:
         return chosen
     piece_rows = sum(sizes.values()) * PIECE_SHARE

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.operators.picking import latest_per_key
-from sluiceway.runtime import cached, collect_summary
-from sluiceway.sources.batches import BatchTable, regrouped
+from sluiceway.runtime import cached
+from sluiceway.sources.batches import BatchTable
 
-SHARD = "shard"
-SHARDS = 1024
+LEVEL = "level"
 
 
 class KeyedTable:
     """Holds, for each key, the row that is greatest in ``order`` among all that were merged.
 
-    So the order and grouping of loads do not matter, and merging one again changes nothing. Rows
-    are sharded by the first key column, which should be the one that loads are cut along: only the
-    shards that a load touches are rewritten, each by as many tasks as its size needs.
+    So the order and grouping of loads do not matter, and merging one again changes nothing. A load
+    is stored beside the earlier ones, at the level of its size in bits, and two at one level are
+    compacted into the next. A row is therefore rewritten only a logarithmic number of times, a
+    small load leaves the bulk of the table alone, and a read has only a few levels to reconcile.
     """
 
     def __init__(
@@ -31,23 +31,30 @@ class KeyedTable:
         columns: str,
         keys: Sequence[str],
         order: Sequence[str],
-        shard_count: int = SHARDS,
     ) -> None:
-        self.shard_count = shard_count
         self.names = StructType.fromDDL(columns).names
         self.keys = list(keys)
         self.order = list(order)
-        self.shards = BatchTable(spark, path, f"{columns}, {SHARD} string", column=SHARD)
+        self.levels = BatchTable(spark, path, f"{columns}, {LEVEL} string", column=LEVEL)
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's unknown keys, and replace stored rows that it outranks."""
-        shard = F.expr(f"string(pmod(xxhash64(`{self.keys[0]}`), {self.shard_count})) AS {SHARD}")
-        with cached(load.select(*self.names)) as incoming:
-            touched = dict(collect_summary(incoming.groupBy(shard).count()))
-            stored = self.shards.read(touched).drop(SHARD)
-            merged = latest_per_key(stored.unionByName(incoming), self.keys, self.order)
-            self.shards.write(regrouped(merged.select("*", shard), touched, SHARD), touched)
+        with cached(self._winners(load)) as rows:
+            if not (level := rows.count().bit_length()):
+                return
+            filled = {int(each.batch_id): each for each in self.levels.latest() if each.has_rows}
+            absorbed = []
+            while level in filled:
+                absorbed.append(filled[level])
+                level += 1
+            if absorbed:
+                rows = self._winners(self.levels.scan(absorbed).drop(LEVEL).unionByName(rows))
+            replaced = [str(level), *(each.batch_id for each in absorbed)]
+            self.levels.write(rows.withColumn(LEVEL, F.lit(str(level))), replaced)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.shards.read().drop(SHARD)
+        return self._winners(self.levels.read())
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.select(*self.names), self.keys, self.order)

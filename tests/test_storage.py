@@ -39,6 +39,25 @@ def test_a_rerun_replaces_one_batch_and_keeps_its_past(spark, table):
         table.read_version("007", 2)
 
 
+def test_a_stream_extends_a_batch_once_per_increment(spark, table):
+    table.write(items(spark, ("a", "old")), ["a"])
+    for increment in ("first", "first", "second"):
+        table.extend(items(spark, ("a", increment)), ["a"], increment)
+    assert values(table.read(), "item") == ["first", "old", "second"]
+    table.write(items(spark, ("a", "new")), ["a"])
+    assert values(table.read(), "item") == ["new"]
+    assert values(table.read_version("a", 1), "item") == ["first", "old"]
+
+
+def test_a_table_with_a_very_long_history_is_read_and_written(spark, table):
+    past = ["string(id % 3) AS batch_id", "int(id DIV 3) AS batch_version", "false AS has_rows"]
+    table.log.append(spark.range(330_000).selectExpr(*past))
+    table.write(items(spark, ("1", "new")), ["1"])
+    assert [write.batch_version for write in table.latest()] == [109_999, 110_000, 109_999]
+    assert values(table.read(), "item") == ["new"]
+    assert table.read_version("1", 105_000).isEmpty()
+
+
 def test_a_rerun_without_rows_empties_its_batch(spark, table):
     table.write(items(spark, ("a", "old")), ["a"])
     table.write(items(spark), ["a"])
@@ -78,6 +97,17 @@ def test_merging_ignores_order_and_repeats(spark, tmp_path):
     assert dict(keyed.read().collect()) == {"a/b": "2", "": "1", "c": "1"}
 
 
+def test_small_merges_leave_the_bulk_alone_and_are_compacted(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ["batch_id"], ["item"])
+    keyed.merge(items(spark, *[(str(key), "1") for key in range(1000)]))
+    [bulk] = keyed.levels.latest()
+    for key in range(4):
+        keyed.merge(items(spark, (str(key), "2")))
+    [changes] = [write for write in keyed.levels.latest() if write.has_rows and write != bulk]
+    assert keyed.levels.scan([changes]).count() == 4
+    assert dict(keyed.read().groupBy("item").count().collect()) == {"1": 996, "2": 4}
+
+
 def test_csv_exports_read_back_unchanged(spark, tmp_path):
     # Text that is awkward for CSV, made up for the test.
     awkward = [" ", "  x ", "\t", "a,b", '"', '""', '"q"', 'a"b', "\\", 'end\\"', "\\N", "#c"]
