@@ -8,6 +8,7 @@ A tree is given by its splits: node ``n`` leads to ``2n`` when ``columns[feature
 from __future__ import annotations
 
 import io
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -86,23 +87,49 @@ def pack_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Turn each batch of rows into one row that holds its prepared arrays as bytes."""
     for batch in batches:
-        arrays = prepare(*[column.to_numpy() for column in batch.columns])
-        yield pa.record_batch({"arrays": [[_to_bytes(array) for array in arrays]]})
+        yield _packed(prepare(*_columns(batch)))
+
+
+def update_blocks(
+    change: Callable[..., tuple[np.ndarray, ...]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the arrays of each packed block by what ``change`` makes of them."""
+    return (_packed(change(*arrays)) for arrays in _unpacked(batches))
 
 
 def sum_blocks(
     contribution: Callable[..., np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add up the contributions of a task's packed blocks and emit the entries that are not zero."""
-    total = np.zeros(1)
-    for batch in batches:
-        for block in batch["arrays"]:
-            arrays = [np.load(io.BytesIO(stored)) for stored in block.as_py()]
-            total = total + contribution(*arrays).ravel()
+    total = sum((contribution(*arrays).ravel() for arrays in _unpacked(batches)), np.zeros(1))
     filled = np.flatnonzero(total)
     yield pa.record_batch({"entry": filled, "amount": total[filled]})
 
 
+def solve_blocks(
+    prepare: Callable[..., tuple[np.ndarray, ...]],
+    solve: Callable[[Iterable], object],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Emit, pickled, what ``solve`` makes of all the prepared blocks of a task."""
+    result = solve(prepare(*_columns(batch)) for batch in batches)
+    yield pa.record_batch({"result": [pickle.dumps(result)]})
+
+
+def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+
+
+def _packed(arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"arrays": [[_to_bytes(array) for array in arrays]]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for block in batch["arrays"]:
+            yield [np.load(io.BytesIO(stored)) for stored in block.as_py()]
+
+
 def _to_bytes(array: np.ndarray) -> bytes:
     stored = io.BytesIO()
     np.save(stored, array)

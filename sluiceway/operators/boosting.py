@@ -1,179 +1,125 @@
-"""Gradient-boosted trees for a 0/1 label, grown from histograms that Spark sums over all rows.
+"""Gradient-boosted trees for a 0/1 label, grown one after another from histograms of all rows.
 
-Growing one level of one tree per pass would read the data 600 times for 200 trees of depth 3. Two
-things bring that down to 22. Trees start in sets of ``1 / learning_rate``: their shrunken steps add
-up to an average of full Newton steps, so they can be taken together. And sets overlap: each pass
-starts one set, deepens those under way and finishes the oldest from up-to-date gradients.
-
-As in stochastic gradient boosting (Friedman, 2002), each tree sees its own random half of the rows,
-which makes the trees of a set differ. The same rows and seed give the same model in any layout.
+Each level of a tree takes one pass, in which Spark sums the tasks' histograms. The sums are exact,
+so the same rows give the same model in any layout. If one task can hold the binned rows, it makes
+the passes itself, which saves the scheduling and changes nothing in the model.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.kernels import (
-    Forest,
-    leaf_histograms,
-    leaf_nodes,
-    leaf_sum,
-    loss_derivatives,
-)
+from sluiceway.functions.kernels import Forest, Splits, leaf_nodes
+from sluiceway.functions.trees import Grower, advanced
 from sluiceway.model import Model, TreeNode
-from sluiceway.operators.summing import Blocks, packed
+from sluiceway.operators import summing
+from sluiceway.operators.ordering import balanced_ranges, running_totals
+from sluiceway.operators.profiles import Statistics, training_statistics
+from sluiceway.runtime import collect_summary, materialize
 from sluiceway.settings import SEED
 
-# Each feature is cut at its quantiles into at most this many bins.
-BINS = 32
-EDGE_PROBES = 8191
-# Derivatives are taken as multiples of this, which add up exactly and so in any order.
-QUANTUM = 2.0**-20
-# Curvature added to every leaf, which shrinks the leaves that few rows reach.
-LEAF_PENALTY = 10.0
-# The longest Newton step, in log odds. Where a label is rare, an unlimited one overshoots wildly.
-MAX_STEP = 2.0
+BINS = 256
+# The rows' log odds are stored anew after this many trees; a pass adds only the trees since.
+CARRIED_TREES = 20
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosting on the log loss, with unscaled features."""
+    """Boosting on the log loss, with unscaled features that are cut into at most ``bins``.
+
+    The seed only decides between features that split equally well.
+    """
 
     trees: int = 200
     depth: int = 3
     learning_rate: float = 0.1
     seed: int = SEED
+    bins: int = BINS
+    name: str = "gradient_boosting"
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or self.depth < 1 or not 0 < self.learning_rate <= 1:
-            raise ValueError("Boosting needs a tree, a level and a learning rate in (0, 1]")
+        if min(self.trees, self.depth, self.bins - 1) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError("Boosting needs a tree, a level, two bins and a rate in (0, 1]")
 
     @property
     def parameters(self) -> dict[str, float]:
-        """The settings, under the names that the run log uses."""
+        """The settings, under the names that the run log uses; the bins only if they are changed."""
         return {
             "n_estimators": self.trees,
             "max_depth": self.depth,
             "learning_rate": self.learning_rate,
             "random_state": self.seed,
-        }
+        } | ({} if self.bins == BINS else {"max_bins": self.bins})
 
     def fit(
-        self, rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]
+        self, rows: DataFrame, features: Sequence[str], label: str, known: Statistics | None = None
     ) -> Model | None:
-        """Fit the labelled rows, which ``keys`` identify; ``None`` if they lack a class."""
-        draw = F.xxhash64(*keys, F.lit(self.seed)).alias("_draw")
-        values = [F.col(name).cast("double") for name in features]
-        labelled = rows.dropna(subset=[label]).select(draw, label, *values)
-        [(count, rate, *quantiles)] = _outline(labelled, features, label).collect()
-        if not count or rate in (0, 1):
+        """Fit the labelled rows; ``None`` unless they hold both classes."""
+        if not (statistics := known or training_statistics(rows, [], label)):
             return None
+        count, rate = statistics[label].training_rows, statistics[label].training_mean
+        values = [F.col(name).cast("double") for name in features]
+        labelled = rows.dropna(subset=[label]).select(label, *values)
+        cuts, intercept = bin_edges(labelled, features, self.bins), math.log(rate / (1 - rate))
+        preference = np.random.default_rng(self.seed).permutation(len(features))
+        grower = Grower(self.depth, self.learning_rate, max(map(len, cuts)) + 1, preference)
+
+        def to_block(labels: np.ndarray, *columns: np.ndarray) -> tuple:
+            bins = [np.searchsorted(*pair) for pair in zip(cuts, columns)]
+            narrow = np.array(bins, np.min_scalar_type(grower.bin_count - 1))
+            return labels.astype(np.uint8), narrow, np.full(len(labels), intercept)
+
+        if count <= summing.MAX_TASK_ROWS:
+            forest = summing.in_one_task(labelled, to_block, partial(grower.forest, self.trees))
+        else:
+            with summing.packed(labelled, count, to_block) as blocks:
+                forest = _grow_across_tasks(grower, self.trees, blocks)
+        return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
 
-        cuts = [np.unique(each) for each in quantiles]
-        intercept = math.log(rate / (1 - rate))
 
-        def to_bins(draws: np.ndarray, labels: np.ndarray, *columns: np.ndarray) -> tuple:
-            bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, columns)], np.uint8)
-            return draws, labels.astype(np.uint8), bins
+def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    """For each feature, the greatest value of every bin but the last, from exact ranks.
 
-        with packed(labelled, count, to_bins) as blocks:
-            forest = self._grow(blocks, intercept, len(features))
-        return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
-
-    def _grow(self, blocks: Blocks, intercept: float, feature_count: int) -> Forest:
-        set_size = int(1 / self.learning_rate)
-        waiting = [_Sapling(number) for number in range(self.trees)]
-        growing, forest = [], []
-        while waiting or growing:
-            growing, waiting = growing + waiting[:set_size], waiting[set_size:]
-            histograms = _histograms(blocks, intercept, forest, growing, feature_count)
-            for sapling, histogram in zip(growing, histograms):
-                sapling.deepen(histogram)
-            grown = [each for each in growing if each.depth == self.depth]
-            forest = forest + [each.finish(self.learning_rate) for each in grown]
-            growing = [each for each in growing if each.depth < self.depth]
-        return forest
-
-
-@dataclass
-class _Sapling:
-    """A tree under way. ``sums`` holds the latest slope and curvature of its nodes."""
-
-    number: int
-    depth: int = 0
-    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
-    sums: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def deepen(self, histogram: np.ndarray) -> None:
-        """Split each leaf where the loss would fall most, if it would fall at all."""
-        for node, by_bin in zip(leaf_nodes(self.splits), histogram):
-            left = by_bin.cumsum(axis=1)
-            whole = left[:, -1:]
-            right = whole - left
-            gain = _loss_saved(left) + _loss_saved(right) - _loss_saved(whole)
-            best = np.unravel_index(gain.argmax(), gain.shape)
-            self.sums[node] = whole[0, 0]
-            if gain[best] > 0:
-                self.splits[node] = (int(best[0]), int(best[1]))
-                self.sums[2 * node], self.sums[2 * node + 1] = left[best], right[best]
-        self.depth += 1
-
-    def finish(self, learning_rate: float) -> tuple[dict, np.ndarray]:
-        """The splits, with a shrunken Newton step in every leaf."""
-        slope, curvature = np.array([self.sums[node] for node in leaf_nodes(self.splits)]).T
-        step = np.clip(-slope / (curvature + LEAF_PENALTY), -MAX_STEP, MAX_STEP)
-        return self.splits, learning_rate * step
-
-
-def _loss_saved(sums: np.ndarray) -> np.ndarray:
-    return sums[..., 0] ** 2 / (sums[..., 1] + LEAF_PENALTY)
-
-
-def _outline(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """One row: the number of rows, the label rate and the bin edges of each feature.
-
-    The edges are quantiles of the rows with the lowest draw in each of a fixed number of slots.
-    Unlike those of a sketch, they do not depend on how the rows are partitioned.
+    With no more distinct values than bins, each value has its own. Otherwise a value goes by the
+    middle of its ranks, so one that many rows share is parted from its neighbours on both sides.
     """
-    slots = labelled.groupBy(F.pmod("_draw", F.lit(EDGE_PROBES))).agg(
-        F.count("*").alias("_rows"),
-        F.sum(label).alias("_positives"),
-        *[F.min_by(name, "_draw").alias(name) for name in features],
+    points = materialize(
+        rows.unpivot([], list(features), "feature", "value")
+        .dropna()
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
+    )
+    ranges = balanced_ranges(points, ["feature"], F.col("value"))
+    by_rank = f"(rows_before + rows_through) * {bins} DIV (2 * rows_total)"
+    tops = (
+        running_totals(points, ["feature"], ranges, ["rows", "values"])
+        .groupBy("feature", F.expr(f"if(values_total <= {bins}, values_before, {by_rank})"))
+        .agg(F.max("value").alias("top"))
     )
-    levels = F.lit([step / BINS for step in range(1, BINS)])
-    edges = [F.percentile(name, levels) for name in features]
-    return slots.agg(F.sum("_rows"), F.expr("sum(_positives) / sum(_rows)"), *edges)
-
-
-def _histograms(
-    blocks: Blocks,
-    intercept: float,
-    forest: Forest,
-    growing: Sequence[_Sapling],
-    feature_count: int,
-) -> list[np.ndarray]:
-    """One pass: for each growing tree, slope and curvature summed by leaf, feature and bin."""
-    trees = [(each.number % 64, each.splits) for each in growing]
-    leaf_ends = np.cumsum([len(each.splits) + 1 for each in growing])
-    shape = (int(leaf_ends[-1]), feature_count, BINS, 2)
-
-    def contribution(draws: np.ndarray, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        exact = loss_derivatives(intercept + leaf_sum(forest, bins), labels)
-        derivatives = [np.rint(each / QUANTUM) * QUANTUM for each in exact]
-        parts = []
-        for bit, splits in trees:
-            half = np.flatnonzero((draws >> bit) & 1)
-            weights = [each.take(half) for each in derivatives]
-            parts.append(leaf_histograms(splits, bins.take(half, axis=1), weights, BINS))
-        return np.concatenate(parts)
-
-    return np.split(blocks.sum(contribution, shape), leaf_ends[:-1])
+    found = collect_summary(tops, len(features) * bins)
+    return [np.sort([row.top for row in found if row.feature == name])[:-1] for name in features]
+
+
+def _grow_across_tasks(grower: Grower, trees: int, blocks: summing.Blocks) -> Forest:
+    forest, carried = [], 0
+
+    def summed(splits: Splits) -> np.ndarray:
+        shape = (len(splits) + 1, len(grower.preference), grower.bin_count, 2)
+        return blocks.sum(partial(grower.histogram, forest[carried:], splits), shape)
+
+    while len(forest) < trees:
+        if len(forest) - carried == CARRIED_TREES:
+            blocks.update(partial(advanced, forest[carried:]))
+            carried = len(forest)
+        forest.append(grower.tree(summed))
+    return forest
 
 
 def _nodes(

@@ -2,13 +2,12 @@
 
 Newton's method reaches the exact minimiser in about six passes, also when features are collinear.
 In each pass every task sums gradients and Hessians of whatever rows it holds, so groups are never
-brought together and their sizes do not matter.
+brought together and their sizes do not matter. Very many groups are fitted a chunk at a time.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,26 +17,25 @@ from pyspark.sql import functions as F
 
 from sluiceway.errors import DataRejected
 from sluiceway.functions.kernels import newton_terms
+from sluiceway.functions.text import text_array
 from sluiceway.model import Model
-from sluiceway.operators.profiles import profile
+from sluiceway.operators.profiles import Statistics, profile, training_statistics
 from sluiceway.operators.summing import Blocks, packed
-from sluiceway.runtime import collect_summary, local_frame
+from sluiceway.runtime import collect_summary, in_chunks, local_frame, materialize, stack
+
+log = logging.getLogger(__name__)
 
 # Each step squares the error, so after a step this small about 1e-10 remains.
 FINAL_STEP = 1e-5
 # A relative rise of the objective below this is summation noise, not an overshoot.
 NOISE = 1e-10
+# The loss, gradient and Hessian entries that one pass sums, for all groups of a chunk together.
+CHUNK_ENTRIES = 1 << 21
+# Multiplying by this is exact, and makes the square of any finite number finite.
+SHRINK = 2.0**-600
 
-ODDS_RATIOS = "feature string, odds_ratio double, fitted_rows bigint"
-
-
-@dataclass(frozen=True)
-class GroupFit:
-    """One group's model, the weights of its z-scored features and its number of rows."""
-
-    model: Model
-    scaled_weights: tuple[float, ...]
-    row_count: int
+FITS = "intercept double, weights array<double>, scaled_weights array<double>, row_count bigint"
+UNFIT = "a feature is null, infinite or too large to fit"
 
 
 @dataclass(frozen=True)
@@ -51,6 +49,7 @@ class Logistic:
     c: float = 1.0
     max_iterations: int = 1000
     scaled: bool = True
+    name: str = "logreg_baseline"
 
     @property
     def parameters(self) -> dict[str, float]:
@@ -58,43 +57,84 @@ class Logistic:
         return {"C": self.c, "max_iter": self.max_iterations, "scaled": self.scaled}
 
     def fit(
-        self, rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()
+        self, rows: DataFrame, features: Sequence[str], label: str, known: Statistics | None = None
     ) -> Model | None:
         """Fit the labelled rows; ``None`` unless they hold both classes."""
-        fits = self.fit_groups(rows, features, label, by=[])
-        return fits[()].model if fits else None
+        if not (statistics := known or training_statistics(rows, features, label)):
+            return None
+        numbered = rows.dropna(subset=[label]).select(F.lit(0).alias("_group"), label, *features)
+        [fit] = self._fit_numbered(numbered, [statistics])
+        if fit is None:
+            raise DataRejected(UNFIT)
+        return Model(tuple(features), fit["intercept"], tuple(fit["weights"]))
 
     def fit_groups(
         self, rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
-    ) -> dict[tuple, GroupFit]:
-        """Fit each group whose labelled rows hold both classes."""
+    ) -> DataFrame:
+        """Per group: ``intercept``, ``weights``, those of the z-scored features and ``row_count``.
+
+        A group gets no row if its labelled rows lack a class, or have a null or infinite feature.
+        """
         labelled = rows.dropna(subset=[label])
-        statistics = defaultdict(dict)
-        for row in collect_summary(profile(labelled, [label, *features], by)):
-            statistics[row[: len(by)]][row.feature] = row
-        searches = {
-            group: _Search(self, columns[label], [columns[name] for name in features])
-            for group, columns in statistics.items()
-            if columns[label].training_stddev > 0
-        }
-        if searches:
-            numbered = _number_groups(labelled, by, list(searches))
-            inputs = numbered.select("_group", label, *features)
-            _solve(inputs, list(searches.values()), self.max_iterations)
-        return {group: search.result(features) for group, search in searches.items()}
+        schema = f"{rows.select(*by).schema.toDDL()}, {FITS}"
+        figures = F.struct("training_mean", "training_stddev", "training_rows")
+        groups = (
+            profile(labelled, [label, *features], by)
+            .groupBy(*by)
+            .agg(F.map_from_entries(F.collect_list(F.struct("feature", figures))).alias("columns"))
+            .where(F.col("columns")[label]["training_stddev"] > 0)
+        )
+        fits = [local_frame(rows.sparkSession, [], schema)]
+        for chunk in in_chunks(groups, max(1, CHUNK_ENTRIES // (len(features) + 2) ** 2)):
+            names = [dict(zip(by, group)) for group in chunk]
+            numbered = _number_groups(labelled, by, names).select("_group", label, *features)
+            results = self._fit_numbered(numbered, [group.columns for group in chunk])
+            if unfit := [name for name, fit in zip(names, results) if not fit]:
+                log.warning("%d group(s) left out, first %s: %s", len(unfit), unfit[0], UNFIT)
+            records = (name | fit for name, fit in zip(names, results) if fit)
+            fits.append(materialize(local_frame(rows.sparkSession, records, schema)))
+        return stack(fits)
+
+    def _fit_numbered(self, numbered: DataFrame, groups: list[Statistics]) -> list[dict | None]:
+        """Fit rows of group number, label and features, given each group's statistics."""
+        _, label, *features = numbered.columns
+        searches = [
+            _Search(self, columns[label], [columns[name] for name in features])
+            for columns in _without_overflow(numbered, groups)
+        ]
+        _solve(numbered, searches, self.max_iterations)
+        return [search.result() for search in searches]
 
 
 def odds_ratios(
     rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
 ) -> DataFrame:
     """Fit a model per group, and give each feature's ``odds_ratio`` for one standard deviation."""
-    records = [
-        dict(zip(by, group), feature=name, odds_ratio=math.exp(weight), fitted_rows=fit.row_count)
-        for group, fit in Logistic().fit_groups(rows, features, label, by).items()
-        for name, weight in zip(features, fit.scaled_weights)
-    ]
-    columns = f"{rows.select(*by).schema.toDDL()}, {ODDS_RATIOS}"
-    return local_frame(rows.sparkSession, records, columns)
+    ratios = F.map_from_arrays(text_array(features), F.transform("scaled_weights", F.exp))
+    fits = Logistic().fit_groups(rows, features, label, by)
+    return fits.select(
+        *by, F.explode(ratios).alias("feature", "odds_ratio"), fits.row_count.alias("fitted_rows")
+    )
+
+
+def _without_overflow(numbered: DataFrame, groups: list[Statistics]) -> list[Statistics]:
+    """Measure again, on shrunken values, the features whose squares were too large to sum."""
+    overflowed = {
+        (number, name)
+        for number, columns in enumerate(groups)
+        for name, column in columns.items()
+        if not np.isfinite(column.training_stddev or 0.0)
+    }
+    if not overflowed:
+        return groups
+    names = sorted({name for _, name in overflowed})
+    shrunken = numbered.withColumns({name: F.col(name) * SHRINK for name in names})
+    mended = [dict(columns) for columns in groups]
+    for row in collect_summary(profile(shrunken, names, ["_group"]), len(groups) * len(names)):
+        if (row["_group"], row.feature) in overflowed:
+            mean, deviation = row.training_mean / SHRINK, row.training_stddev / SHRINK
+            mended[row["_group"]][row.feature] = Row(training_mean=mean, training_stddev=deviation)
+    return mended
 
 
 class _Search:
@@ -102,21 +142,22 @@ class _Search:
 
     def __init__(self, settings: Logistic, label: Row, features: Sequence[Row]) -> None:
         self.row_count = label.training_rows
-        self.centre = np.array([each.training_mean for each in features])
+        self.centre = np.array([each.training_mean for each in features], float)
         deviations = np.array([each.training_stddev or 1.0 for each in features])
         self.scale = deviations if settings.scaled else np.ones(len(features))
         self.penalty = np.array([0.0] + [1 / settings.c] * len(features))
         self.coefficients = np.zeros(len(features) + 1)
         self.coefficients[0] = np.log(label.training_mean / (1 - label.training_mean))
         self.best, self.best_objective = self.coefficients, np.inf
-        self.done = False
+        self.done = self.failed = False
 
     def advance(self, terms: np.ndarray) -> None:
         """Take a Newton step or, if the last one overshot, go half of the way back."""
         current, size = self.coefficients, len(self.coefficients)
         objective = terms[0] + self.penalty @ current**2 / 2
         if not np.isfinite([*terms, *self.scale]).all():
-            raise DataRejected("a feature is null, infinite or too large to fit")
+            self.done = self.failed = True
+            return
         if objective > self.best_objective * (1 + NOISE):
             self.coefficients = (self.best + current) / 2
             return
@@ -127,21 +168,23 @@ class _Search:
         self.coefficients = current - step
         self.done = np.abs(step).max() < FINAL_STEP
 
-    def result(self, features: Sequence[str]) -> GroupFit:
-        """The fit, with weights that apply to unscaled features."""
-        scaled_weights = self.coefficients[1:]
-        weights = scaled_weights / self.scale
-        intercept = float(self.coefficients[0] - weights @ self.centre)
-        model = Model(tuple(features), intercept, tuple(weights.tolist()))
-        return GroupFit(model, tuple(scaled_weights.tolist()), self.row_count)
+    def result(self) -> dict | None:
+        """The fit, with weights that apply to unscaled features; ``None`` if there is none."""
+        if self.failed:
+            return None
+        weights = self.coefficients[1:] / self.scale
+        return {
+            "intercept": float(self.coefficients[0] - weights @ self.centre),
+            "weights": weights.tolist(),
+            "scaled_weights": self.coefficients[1:].tolist(),
+            "row_count": self.row_count,
+        }
 
 
-def _number_groups(rows: DataFrame, by: Sequence[str], groups: Sequence[tuple]) -> DataFrame:
-    """Keep the rows of ``groups`` and add each row's position in that list as ``_group``."""
-    if not by:
-        return rows.withColumn("_group", F.lit(0))
+def _number_groups(rows: DataFrame, by: Sequence[str], chunk: Sequence[dict]) -> DataFrame:
+    """Keep the rows of a chunk of groups, and add each group's position in it as ``_group``."""
     schema = f"{rows.select(*by).schema.toDDL()}, _group int"
-    records = [dict(zip(by, group), _group=number) for number, group in enumerate(groups)]
+    records = [group | {"_group": number} for number, group in enumerate(chunk)]
     numbers = F.broadcast(local_frame(rows.sparkSession, records, schema))
     return rows.join(numbers, [rows[name].eqNullSafe(numbers[name]) for name in by])
 

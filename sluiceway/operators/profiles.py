@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.clock import week_start
 from sluiceway.functions.text import is_blank
 from sluiceway.runtime import collect_summary
 
+# The profile rows of a label and some features, by column name.
+Statistics = Mapping[str, Row]
+
 VERSION = ["model_name", "model_version"]
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
@@ -42,6 +45,13 @@ def profile(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
+def training_statistics(rows: DataFrame, features: Sequence[str], label: str) -> Statistics | None:
+    """The :func:`profile` of the labelled rows; ``None`` unless they hold both classes."""
+    labelled = profile(rows.dropna(subset=[label]), [label, *features])
+    statistics = {row.feature: row for row in collect_summary(labelled)}
+    return statistics if statistics and statistics[label].training_stddev > 0 else None
+
+
 def standardize(rows: DataFrame, features: Sequence[str], baseline: DataFrame) -> DataFrame:
     """Replace the features by their z-scores under a :func:`profile`; no rows if that is empty."""
     scores = {

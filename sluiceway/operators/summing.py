@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.kernels import pack_blocks, sum_blocks
-from sluiceway.runtime import cached
+from sluiceway.functions.kernels import pack_blocks, solve_blocks, sum_blocks, update_blocks
+from sluiceway.runtime import Result, materialize
 
-# Most entries of a summed array; at 8 bytes each, 128 MB.
-MAX_ENTRIES = 1 << 24
 # A task is worth starting for this many rows, and holds at most the larger number.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 2_000_000
@@ -24,7 +23,7 @@ MAX_TASK_ROWS = 2_000_000
 ENTRIES = StructType().add("entry", "long").add("amount", "double")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Blocks:
     """Training rows as cached blocks of arrays, spread evenly over the tasks."""
 
@@ -36,13 +35,17 @@ class Blocks:
         Every task adds up its own blocks and Spark merges the tasks entry by entry, so what comes
         back depends on the size of the model and not on the size of the data.
         """
-        size = math.prod(shape)
-        if size > MAX_ENTRIES:
-            raise ValueError(f"Cannot sum {size:,} entries at once; fit fewer or smaller models")
         partials = self.frame.mapInArrow(partial(sum_blocks, contribution), ENTRIES)
         merged = partials.groupBy("entry").sum("amount").toArrow()
         entries, amounts = (column.to_numpy() for column in merged.columns)
-        return np.bincount(entries, amounts, size).reshape(shape)
+        return np.bincount(entries, amounts, math.prod(shape)).reshape(shape)
+
+    def update(self, change: Callable[..., tuple[np.ndarray, ...]]) -> None:
+        """Change the arrays of every block. They are stored, so a lost one is only read again."""
+        earlier = self.frame
+        changed = earlier.mapInArrow(partial(update_blocks, change), earlier.schema)
+        self.frame = materialize(changed).persist()
+        earlier.unpersist()
 
 
 @contextmanager
@@ -55,6 +58,20 @@ def packed(
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
-    blocks = rows.mapInArrow(partial(pack_blocks, prepare), "arrays array<binary>")
-    with cached(blocks.repartition(tasks)) as frame:
-        yield Blocks(frame)
+    frame = rows.mapInArrow(partial(pack_blocks, prepare), "arrays array<binary>")
+    blocks = Blocks(frame.repartition(tasks).persist())
+    try:
+        yield blocks
+    finally:
+        blocks.frame.unpersist()
+
+
+def in_one_task(
+    rows: DataFrame,
+    prepare: Callable[..., tuple[np.ndarray, ...]],
+    solve: Callable[[Iterable], Result],
+) -> Result:
+    """What ``solve`` makes of the prepared blocks, for no more than ``MAX_TASK_ROWS`` rows."""
+    solved = rows.repartition(1).mapInArrow(partial(solve_blocks, prepare, solve), "result binary")
+    [(result,)] = solved.collect()
+    return pickle.loads(result)

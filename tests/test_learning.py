@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,8 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sluiceway.model import Model, TreeNode
-from sluiceway.operators import summing
-from sluiceway.operators.boosting import BoostedTrees
+from sluiceway.operators import boosting, logistic, summing
+from sluiceway.operators.boosting import BoostedTrees, bin_edges
 from sluiceway.operators.estimators import SparkEstimator
 from sluiceway.operators.logistic import Logistic, odds_ratios
 from sluiceway.operators.profiles import profile, standardize
@@ -25,7 +26,7 @@ from sluiceway.runtime import local_frame, stack
 from sluiceway.sources.models import load_model, save_model
 from sluiceway.sources.snapshot import Snapshot
 from tests.builders import scores, values
-from tests.exact import minimiser
+from tests.exact import minimiser, sigmoid
 
 
 def as_vectors(rows):
@@ -67,7 +68,7 @@ def test_the_split_follows_the_seed_and_nothing_else(spark):
 
 def test_logistic_weights_equal_those_of_spark_ml(spark, medium_snapshot):
     rows = Snapshot(spark, medium_snapshot).labelled_training()
-    fit = Logistic().fit_groups(rows, FEATURES, TARGET.label, by=[])[()]
+    fit = Logistic().fit_groups(rows, FEATURES, TARGET.label, by=["input_role"]).first()
     scaled = standardize(rows, FEATURES, profile(rows, FEATURES))
     estimator = LogisticRegression(
         labelCol=TARGET.label, regParam=1 / fit.row_count, standardization=False, tol=1e-14
@@ -103,6 +104,28 @@ def test_each_group_gets_its_own_exact_minimiser(spark):
         assert found[name, "constant"] == (1.0, len(ys))
 
 
+def test_extreme_values_stay_within_their_own_group(spark):
+    lasts = {"plain": 1.0, "huge": 1e200, "infinite": np.inf, "null": None}
+    records = [
+        {"g": name, "x": x, "y": y}
+        for name, last in lasts.items()
+        for x, y in [(0.0, 0), (0.0, 0), (0.0, 1), (last, 1)]
+    ]
+    ratios = odds_ratios(local_frame(spark, records, "g string, x double, y int"), ["x"], "y", ["g"])
+    expected = np.exp(minimiser(np.array([-1, -1, -1, 3]) / 3**0.5, [0, 0, 1, 1])[1])
+    found = dict(values(ratios, "g", "odds_ratio"))
+    assert found == pytest.approx({"plain": expected, "huge": expected})
+
+
+def test_very_many_groups_are_fitted_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "CHUNK_ENTRIES", 1 << 20)
+    columns = [f"double(id % 2) AS {name}" for name in FEATURES]
+    rows = spark.range(20_000).selectExpr("id DIV 2 AS g", "id % 2 AS y", *columns)
+    ratios = odds_ratios(rows, FEATURES, "y", ["g"]).groupBy(F.round("odds_ratio", 6)).count()
+    expected = np.exp(minimiser([[-1] * 11, [1] * 11], [0, 1])[1])
+    assert ratios.collect() == [(round(expected, 6), 110_000)]
+
+
 def test_recalibration_fits_the_log_odds_of_each_version(spark):
     stored = np.array([0.0, 0.1, 0.3, 0.3, 0.6, 0.8, 1.0, 0.45])
     labels = [0, 0, 1, 0, 0, 1, 1]
@@ -142,7 +165,7 @@ def test_trees_are_scored_by_their_stored_nodes(spark, tmp_path):
 def test_boosting_learns_an_interaction_that_no_line_can(spark):
     rows = spark.range(0, 6000, 1, 3).selectExpr("id", "rand(1) AS a", "rand(20) AS b", "1 AS flat")
     rows = rows.selectExpr("*", "int((a > 0.3) != (b > 0.6)) AS y")
-    model = BoostedTrees().fit(rows.where("id < 4000"), ["a", "b", "flat"], "y", ["id"])
+    model = BoostedTrees().fit(rows.where("id < 4000"), ["a", "b", "flat"], "y")
     assert len({node.tree_no for node in model.tree_nodes}) == 200
     assert max(node.node_no for node in model.tree_nodes) < 2**4
     assert "flat" not in {node.feature for node in model.tree_nodes}
@@ -150,21 +173,46 @@ def test_boosting_learns_an_interaction_that_no_line_can(spark):
     assert held_out.where((probability(model) >= 0.5) == (F.col("y") == 1)).count() > 0.96 * 2000
 
 
+def test_bin_edges_keep_rare_values_apart_from_common_ones(spark):
+    columns = ["int(id > 0) AS flag", "id AS even", "least(id, 30) AS capped", "7 AS flat"]
+    rows = spark.range(10_000).selectExpr(*columns)
+    edges = bin_edges(rows, rows.columns, bins=4)
+    assert [list(each) for each in edges] == [[0], [2499, 4999, 7499], [29], []]
+
+
+@pytest.mark.parametrize("flag", ["int(id % 40 = 0)", "int(id % 40 > 0)"])
+def test_each_tree_corrects_those_before_it_on_all_rows(spark, flag):
+    churns = "int(if(id % 40 = 0, id % 400 > 0, id % 40 = 1))"
+    rows = spark.range(4000).selectExpr("id", f"{flag} AS x", f"{churns} AS y")
+    model = BoostedTrees().fit(rows, ["x"], "y")
+    sizes, positives, log_odds = np.array([100, 3900]), np.array([90, 100]), np.log(190 / 3810)
+    for _ in range(3):
+        fitted = sigmoid(log_odds)
+        step = (positives - sizes * fitted) / (sizes * fitted * (1 - fitted) + 10)
+        log_odds = log_odds + 0.1 * step.clip(-2, 2)
+    early = replace(model, tree_nodes=tuple(node for node in model.tree_nodes if node.tree_no < 3))
+    scored = rows.where("id < 2").orderBy("id").select(probability(early), probability(model))
+    after_three, after_all = zip(*scored.collect())
+    assert after_three == pytest.approx(sigmoid(log_odds), abs=1e-5)
+    assert after_all == pytest.approx(positives / sizes, abs=0.12)
+
+
 def test_boosting_does_not_overshoot_on_a_rare_label(spark):
     rows = spark.range(50_000).selectExpr("id", "int(id < 2000) AS x")
     rows = rows.selectExpr("*", "int(rand(3) < if(x = 1, 0.5, 0.001)) AS y")
-    model = BoostedTrees(trees=100).fit(rows, ["x"], "y", ["id"])
+    model = BoostedTrees(trees=100).fit(rows, ["x"], "y")
     for _, seen, fitted in rows.groupBy("x").agg(F.avg("y"), F.avg(probability(model))).collect():
         assert fitted == pytest.approx(seen, rel=0.3)
 
 
 def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot, monkeypatch):
     def fit(layout):
-        return BoostedTrees(trees=40).fit(layout, FEATURES, TARGET.label, training.KEYS)
+        return BoostedTrees(trees=8).fit(layout, FEATURES, TARGET.label)
 
     rows = Snapshot(spark, medium_snapshot).labelled_training()
     in_one_task = fit(rows)
     monkeypatch.setattr(summing, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "CARRIED_TREES", 3)
     assert fit(rows.repartition(5, "tenure").sortWithinPartitions("spend_delta")) == in_one_task
 
 
@@ -185,7 +233,7 @@ def test_a_converted_spark_estimator_scores_as_the_original(spark, small_snapsho
 @pytest.mark.parametrize("label", ["1", "int(NULL)"])
 def test_nothing_is_fitted_without_both_classes(spark, learner, label):
     rows = spark.range(5).selectExpr("id", "double(id) AS x", f"{label} AS y")
-    assert learner.fit(rows, ["x"], "y", ["id"]) is None
+    assert learner.fit(rows, ["x"], "y") is None
 
 
 def test_both_models_do_well_on_held_out_batches(spark, medium_snapshot):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sluiceway.operators import boosting, summing
 from sluiceway.operators.boosting import BoostedTrees
 from sluiceway.operators.summing import Blocks
 from sluiceway.presets.churn import FEATURES, TARGET
@@ -36,8 +37,10 @@ def test_silver_survives_a_loss_between_verdict_and_write(spark, small_snapshot,
 def test_training_survives_a_loss_before_every_pass(spark, small_snapshot, monkeypatch):
     def fit():
         rows = Snapshot(spark, small_snapshot).labelled_training()
-        return BoostedTrees(trees=20).fit(rows, FEATURES, TARGET.label, TARGET.row_keys)
+        return BoostedTrees(trees=5).fit(rows, FEATURES, TARGET.label)
 
     undisturbed = fit()
+    monkeypatch.setattr(summing, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(boosting, "CARRIED_TREES", 2)
     lose_executors_before(spark, monkeypatch, Blocks, "sum")
     assert fit() == undisturbed
