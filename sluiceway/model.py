@@ -1,4 +1,4 @@
-"""The one form in which every model is stored and scored: a linear part plus trees."""
+"""The forms in which models are stored and scored: a linear part plus trees, or a pipeline."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import Row
 
 from sluiceway.functions.kernels import Forest, leaf_nodes
 
+CLASS_PROBABILITIES = "_class_probabilities"
+
 
 class TreeNode(NamedTuple):
     """A ``leaf``, or a split that leads to node 2n if ``feature <= cut`` and else to 2n + 1."""
@@ -69,6 +72,17 @@ class Model:
         ]
 
 
+@dataclass(frozen=True)
+class SparkModel:
+    """Any other classifier: a fitted pipeline that adds a vector of ``CLASS_PROBABILITIES``."""
+
+    features: tuple[str, ...]
+    pipeline: PipelineModel
+
+
+AnyModel = Model | SparkModel
+
+
 @dataclass(frozen=True)
 class ModelVersion:
     """A registered model. It is resolved once, so the version recorded is the version used."""
@@ -76,5 +90,5 @@ class ModelVersion:
     name: str
     version: str
     run_id: str
-    model: Model
+    model: AnyModel
     alias: str | None = None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from sluiceway.contract import BATCH, Contract
 from sluiceway.functions.encoding import decision
 from sluiceway.functions.numbers import sigmoid
-from sluiceway.model import ModelVersion
+from sluiceway.model import Model, ModelVersion
 from sluiceway.operators.aliases import ALIAS
 from sluiceway.operators.profiles import VERSION
-from sluiceway.operators.scoring import tree_log_odds
-from sluiceway.runtime import local_frame
+from sluiceway.operators.scoring import tree_log_odds, with_probabilities
+from sluiceway.runtime import local_frame, materialize, stack
 
 SCORE_TOLERANCE = 1e-9
 LINEAR_PARTS = """model_name string, model_version string, _model int, _intercept double,
@@ -22,14 +22,55 @@ LINEAR_PARTS = """model_name string, model_version string, _model int, _intercep
 
 
 def reproduce_scores(
-    predictions: DataFrame, gold: DataFrame, versions: Sequence[ModelVersion], contract: Contract
+    predictions: DataFrame,
+    gold: DataFrame,
+    versions: Iterable[Sequence[ModelVersion]],
+    contract: Contract,
 ) -> DataFrame:
     """Score every prediction again with its recorded version, and count the findings per batch.
 
-    All versions are applied in one pass, each to its own rows.
+    ``versions`` come in chunks. Those of a chunk are applied in one pass, each to its own rows.
     """
-    target, features = contract.target, contract.feature_names
-    keys = target.row_keys
+    spark, target, features = predictions.sparkSession, contract.target, contract.feature_names
+    keys, first_key = target.row_keys, f"first_{target.key}"
+    stored = F.col(target.probability)
+    redecided = decision(stored, F.col("decision_threshold"))
+    finding = (
+        F.when(F.isnull("_in_gold"), "no_features")
+        .when(F.abs(F.col("_score") - stored) > SCORE_TOLERANCE, "score_differs")
+        .when(F.col(target.decision) != redecided, "decision_differs")
+        .otherwise("reproduced")
+    )
+
+    def tally(findings: DataFrame) -> DataFrame:
+        totals = F.sum("row_count").alias("row_count"), F.min(first_key).alias(first_key)
+        return findings.groupBy(BATCH, "finding").agg(*totals)
+
+    counted = predictions.withColumns({"row_count": F.lit(1), first_key: F.col(target.key)})
+    rows = counted.join(gold.select(*keys, *features, F.lit(True).alias("_in_gold")), keys, "left")
+    tallies, names = [], []
+    for chunk in versions:
+        rescored = stack(_rescored(rows, chunk, features))
+        tallies.append(materialize(tally(rescored.withColumn("finding", finding))))
+        names += [{"model_name": each.name, "model_version": each.version} for each in chunk]
+    unknown = counted.join(local_frame(spark, names, LINEAR_PARTS), VERSION, "left_anti")
+    return tally(stack([*tallies, unknown.withColumn("finding", F.lit("no_model"))]))
+
+
+def _rescored(
+    rows: DataFrame, versions: Sequence[ModelVersion], features: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The rows of the given versions, with the ``_score`` that each version gives now."""
+    yield _rescored_together(rows, [v for v in versions if isinstance(v.model, Model)], features)
+    for each in versions:
+        if not isinstance(each.model, Model):
+            own = (F.col("model_name") == each.name) & (F.col("model_version") == each.version)
+            yield with_probabilities(rows.where(own), {"_score": each.model})
+
+
+def _rescored_together(
+    rows: DataFrame, versions: Sequence[ModelVersion], features: Sequence[str]
+) -> DataFrame:
     models = [version.model for version in versions]
     linear_parts = [
         {
@@ -41,28 +82,12 @@ def reproduce_scores(
         }
         for position, (version, model) in enumerate(zip(versions, models))
     ]
-    known = local_frame(predictions.sparkSession, linear_parts, LINEAR_PARTS)
+    known = local_frame(rows.sparkSession, linear_parts, LINEAR_PARTS)
     terms = [f"_weights[{position}] * `{name}`" for position, name in enumerate(features)]
     log_odds = F.expr(" + ".join(["_intercept", *terms]))
     if any(model.tree_nodes for model in models):
         log_odds = log_odds + tree_log_odds(models, F.col("_model"), features)
-
-    stored = F.col(target.probability)
-    redecided = decision(stored, F.col("decision_threshold"))
-    finding = (
-        F.when(F.isnull("_model"), "no_model")
-        .when(F.isnull("_in_gold"), "no_features")
-        .when(F.abs(sigmoid(log_odds) - stored) > SCORE_TOLERANCE, "score_differs")
-        .when(F.col(target.decision) != redecided, "decision_differs")
-        .otherwise("reproduced")
-    )
-    return (
-        predictions.join(gold.select(*keys, *features, F.lit(True).alias("_in_gold")), keys, "left")
-        .join(F.broadcast(known), VERSION, "left")
-        .select(*keys, finding.alias("finding"))
-        .groupBy(BATCH, "finding")
-        .agg(F.count("*").alias("row_count"), F.min(target.key).alias(f"first_{target.key}"))
-    )
+    return rows.join(F.broadcast(known), VERSION).withColumn("_score", sigmoid(log_odds))
 
 
 def check_alias_lineage(predictions: DataFrame, events: DataFrame) -> DataFrame:

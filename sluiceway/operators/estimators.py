@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.model import Model, TreeNode
+from sluiceway.model import CLASS_PROBABILITIES, AnyModel, Model, SparkModel, TreeNode
+from sluiceway.operators.profiles import Statistics, training_statistics
 from sluiceway.runtime import collect_summary, scratch_folder
 
 VECTOR = "_features"
@@ -17,13 +19,19 @@ VECTOR = "_features"
 
 @dataclass(frozen=True)
 class SparkEstimator:
-    """Fits the estimator on unscaled features and converts the result to the registry's form."""
+    """Fits any classifier that gives probabilities, on unscaled features.
 
-    estimator: LogisticRegression | GBTClassifier
+    Logistic and boosted models become plain coefficients and nodes. Others are kept as pipelines.
+    """
+
+    estimator: Estimator
+    name: str = ""
 
     def __post_init__(self) -> None:
-        if not isinstance(self.estimator, (LogisticRegression, GBTClassifier)):
-            raise ValueError("The registry can hold a LogisticRegression or a GBTClassifier")
+        kind = type(self.estimator).__name__
+        if not self.estimator.hasParam("probabilityCol"):
+            raise ValueError(f"{kind} gives no probabilities")
+        object.__setattr__(self, "name", self.name or kind)
 
     @property
     def parameters(self) -> dict[str, float]:
@@ -32,18 +40,21 @@ class SparkEstimator:
         return {param.name: float(v) for param, v in settings if isinstance(v, (int, float))}
 
     def fit(
-        self, rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()
-    ) -> Model | None:
+        self, rows: DataFrame, features: Sequence[str], label: str, known: Statistics | None = None
+    ) -> AnyModel | None:
         """Fit the labelled rows; ``None`` unless they hold both classes."""
-        labelled = rows.dropna(subset=[label])
-        if labelled.select(label).distinct().count() < 2:
+        if not (known or training_statistics(rows, [], label)):
             return None
-        vectors = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(labelled)
-        fitted = self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(label).fit(vectors)
+        vectors = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="keep")
+        columns = {"featuresCol": VECTOR, "labelCol": label, "probabilityCol": CLASS_PROBABILITIES}
+        settings = {self.estimator.getParam(name): value for name, value in columns.items()}
+        fitted = self.estimator.fit(vectors.transform(rows.dropna(subset=[label])), settings)
         if isinstance(fitted, GBTClassificationModel):
             nodes = _ensemble_nodes(rows.sparkSession, fitted, features)
             return Model(tuple(features), 0.0, tree_nodes=tuple(nodes))
-        return Model(tuple(features), fitted.intercept, tuple(map(float, fitted.coefficients)))
+        if isinstance(fitted, LogisticRegressionModel) and fitted.coefficientMatrix.numRows == 1:
+            return Model(tuple(features), fitted.intercept, tuple(map(float, fitted.coefficients)))
+        return SparkModel(tuple(features), PipelineModel([vectors, fitted]))
 
 
 def _ensemble_nodes(
@@ -52,8 +63,8 @@ def _ensemble_nodes(
     """Read the nodes from the saved model, since the Python API does not expose them."""
     folder = scratch_folder(spark, "ensemble")
     fitted.save(folder)
-    saved = collect_summary(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*"))
-    by_id = {(node.treeID, node.id): node for node in saved}
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    by_id = {(node.treeID, node.id): node for node in collect_summary(saved, fitted.totalNumNodes)}
     for tree_no, weight in enumerate(fitted.treeWeights):
         pending = [(1, by_id[tree_no, 0])]
         while pending:

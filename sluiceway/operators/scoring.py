@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +14,31 @@ from sluiceway.contract import BATCH, Target
 from sluiceway.functions.encoding import decision
 from sluiceway.functions.kernels import leaf_sum
 from sluiceway.functions.numbers import sigmoid
-from sluiceway.model import Model, ModelVersion
+from sluiceway.model import CLASS_PROBABILITIES, AnyModel, Model, ModelVersion
 from sluiceway.operators.curves import curve_areas, f1_at, score_curve
 from sluiceway.operators.logistic import Logistic
-from sluiceway.runtime import local_frame, materialize
+from sluiceway.runtime import materialize
 from sluiceway.settings import DECISION_THRESHOLD, check_threshold
 
 # Probabilities are kept this far from 0 and 1 before their log odds are taken.
 LOWEST_PROBABILITY, HIGHEST_PROBABILITY = 0.000001, 0.999999
 
 
+def with_probabilities(rows: DataFrame, models: Mapping[str, AnyModel]) -> DataFrame:
+    """Add, under each name, that model's probability of label 1; null if a feature is null."""
+    for name, model in models.items():
+        if isinstance(model, Model):
+            rows = rows.withColumn(name, probability(model))
+            continue
+        inputs = rows.select(*model.features, F.struct("*").alias("_row"))
+        complete = F.size(F.array_compact(F.array(*model.features))) == len(model.features)
+        score = F.when(complete, vector_to_array(CLASS_PROBABILITIES)[1])
+        scored = model.pipeline.transform(inputs)
+        rows = scored.select(scored["_row"].withField(f"`{name}`", score).alias("_row"))
+        rows = rows.select("_row.*")
+    return rows
+
+
 def probability(model: Model) -> Column:
     """The model's probability of label 1; null if a feature is null."""
     log_odds = F.lit(model.intercept)
@@ -59,7 +75,7 @@ def predict(
 ) -> DataFrame:
     """Add the probability, the decision and the model lineage needed to reproduce them."""
     check_threshold(threshold)
-    return rows.withColumn(target.probability, probability(version.model)).withColumns(
+    return with_probabilities(rows, {target.probability: version.model}).withColumns(
         {
             target.decision: decision(F.col(target.probability), threshold),
             "model_name": F.lit(version.name),
@@ -73,13 +89,13 @@ def predict(
 
 def backtest(
     rows: DataFrame,
-    models: Mapping[str, Model],
+    models: Mapping[str, AnyModel],
     target: Target,
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Per batch of labelled rows: how often the models disagree, and each one's AUC and F1."""
-    scores = [probability(model).alias(name) for name, model in models.items()]
-    scored = materialize(rows.dropna(subset=[target.label]).select(BATCH, target.label, *scores))
+    labelled = with_probabilities(rows.dropna(subset=[target.label]), models)
+    scored = materialize(labelled.select(BATCH, target.label, *models))
     votes = sum(decision(F.col(name), threshold) for name in models)
     counts = scored.groupBy(BATCH).agg(
         F.count("*").alias("row_count"),
@@ -105,13 +121,8 @@ def recalibrate(predictions: DataFrame, by: Sequence[str], target: Target) -> Da
     clipped = F.least(F.greatest(stored, F.lit(LOWEST_PROBABILITY)), F.lit(HIGHEST_PROBABILITY))
     rows = predictions.withColumn("_log_odds", F.log(clipped / (1 - clipped)))
     fits = Logistic(scaled=False).fit_groups(rows, ["_log_odds"], target.label, by)
-    records = [
-        dict(zip(by, group), _slope=fit.model.weights[0], _offset=fit.model.intercept)
-        for group, fit in fits.items()
-    ]
-    columns = f"{rows.select(*by).schema.toDDL()}, _slope double, _offset double"
-    curves = local_frame(rows.sparkSession, records, columns)
+    curves = fits.selectExpr(*by, "weights[0] AS _slope", "intercept AS _offset")
     calibrated = F.coalesce(sigmoid(F.expr("_slope * _log_odds + _offset")), stored)
-    return rows.join(F.broadcast(curves), list(by), "left").select(
+    return rows.join(curves, list(by), "left").select(
         *predictions.columns, calibrated.alias("calibrated_probability")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row
 
 from sluiceway.errors import DataRejected
 from sluiceway.operators.promotion import PROMOTED, QUEUE_ORDER, decide_promotions
-from sluiceway.runtime import collect_summary, local_frame, materialize
-from sluiceway.settings import PRODUCTION
+from sluiceway.runtime import collect_per_batch, local_frame, materialize
+from sluiceway.settings import PRODUCTION, STAGING
 from sluiceway.sources import schemas
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.registry import Registry
@@ -17,6 +17,7 @@ def promote(lake: Lake, model_name: str, approved_by: str, confirm: str, version
     """Promote the staging version, or raise ``DataRejected`` with nothing written.
 
     ``confirm`` must be ``PROMOTE``. A ``version``, if given, must be the one that staging names.
+    A version whose model cannot be loaded is refused, since production could not score with it.
     """
     request = {
         "environment": lake.environment,
@@ -26,7 +27,12 @@ def promote(lake: Lake, model_name: str, approved_by: str, confirm: str, version
         "confirm_token": confirm,
     }
     requests = local_frame(lake.spark, [request], schemas.PROMOTION_REQUESTS)
-    decision = handle_requests(lake.registry, requests).first()
+    registry, name = lake.registry, model_name.strip()
+    with registry.lock:
+        staged = registry.version_named(name, STAGING)
+        if staged and not registry.load(name, staged, lake.contract.feature_names):
+            raise DataRejected(f"Promotion of {model_name} refused: no_model")
+        decision = handle_requests(registry, requests).first()
     if decision.outcome != PROMOTED:
         raise DataRejected(f"Promotion of {model_name} refused: {decision.outcome}")
     return decision
@@ -42,7 +48,7 @@ def handle_requests(registry: Registry, requests: DataFrame) -> DataFrame:
             decide_promotions(requests, registry.events.read(), registry.metrics.read())
         )
         in_turn = decisions.where(decisions.outcome == PROMOTED).orderBy(*QUEUE_ORDER)
-        granted = collect_summary(in_turn)
+        granted = collect_per_batch(in_turn)
         registry.promotions.append_records(row.asDict() for row in granted)
         registry.move_aliases((row.model_name, PRODUCTION, row.promoted_version) for row in granted)
     return decisions

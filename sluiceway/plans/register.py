@@ -12,12 +12,13 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluiceway.model import Model
+from sluiceway.functions.text import text_array
+from sluiceway.model import AnyModel
 from sluiceway.operators import release
 from sluiceway.operators.boosting import BoostedTrees
 from sluiceway.operators.logistic import Logistic
-from sluiceway.operators.profiles import VERSION
-from sluiceway.runtime import collect_summary
+from sluiceway.operators.profiles import VERSION, Statistics
+from sluiceway.runtime import collect_per_batch
 from sluiceway.settings import CANDIDATE, DECISION_THRESHOLD, SEED, STAGING, ReleaseFloors
 from sluiceway.sources.registry import Registry
 
@@ -25,16 +26,18 @@ log = logging.getLogger(__name__)
 
 
 class Learner(Protocol):
-    """Anything that can compete in a training run."""
+    """Anything that can compete in a training run, under its ``name``."""
+
+    name: str
 
     @property
     def parameters(self) -> Mapping[str, float]:
         """The settings to record in the run log."""
 
     def fit(
-        self, rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]
-    ) -> Model | None:
-        """Fit the labelled rows; ``None`` unless they hold both classes."""
+        self, rows: DataFrame, features: Sequence[str], label: str, known: Statistics | None = None
+    ) -> AnyModel | None:
+        """Fit the labelled rows, whose statistics may be ``known``; ``None`` if they lack a class."""
 
 
 # The baseline and the challenger. Candidates are numbered from 1, and the lower number wins a tie.
@@ -43,9 +46,9 @@ CANDIDATES: tuple[Learner, ...] = (Logistic(), BoostedTrees())
 
 @dataclass(frozen=True)
 class Artifacts:
-    """What a training run leaves besides its measures: the winner and what it learnt from."""
+    """What a training run leaves besides its measures: the stored winner and its inputs."""
 
-    model: Model
+    model: Mapping[str, Any]
     examples: Sequence[Row]
     profile: Sequence[Row]
     job_run_id: str
@@ -53,7 +56,7 @@ class Artifacts:
     def version_columns(self) -> dict[str, Any]:
         """The model as the registry stores it, with its example inputs as JSON."""
         example = json.dumps([row.asDict() for row in self.examples])
-        return self.model.to_record() | {"input_example": example}
+        return {**self.model, "input_example": example}
 
 
 def log_runs(
@@ -63,14 +66,16 @@ def log_runs(
     candidates: Sequence[Learner] = CANDIDATES,
     environment: str | None = None,
 ) -> None:
-    """Append each candidate's parameters, measures and tag, and the winner's feature list."""
+    """Append each candidate's name, parameters, measures and tag, and the winner's features."""
     shared = {
         "decision_threshold": DECISION_THRESHOLD,
         "feature_count": len(features),
         "random_state": SEED,
     }
     own = {number: each.parameters for number, each in enumerate(candidates, start=1)}
+    names = text_array([each.name for each in candidates])
     notes = {
+        ("artifact", "candidate_name"): F.get(names, F.col("candidate_no") - 1),
         ("tag", "model_selection_metric"): F.lit("validation_roc_auc"),
         ("artifact", "features"): F.when(F.expr("candidate_no = winner_no"), ",".join(features)),
     }
@@ -99,7 +104,7 @@ def register_runs(
         verdicts = release.release_verdicts(report, events, registry.metrics.read(), floors)
         plan = release.plan_registration(verdicts, registry.versions.read(), events)
         plan = plan.withColumn("environment", _environment(environment))
-        planned = {(run.model_name, run.training_batch_id): run for run in collect_summary(plan)}
+        planned = {(row.model_name, row.training_batch_id): row for row in collect_per_batch(plan)}
 
         records, versions, profiles, moves = [], [], [], []
         for key, run in sorted(planned.items()):

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluiceway.contract import Contract, Target
+from sluiceway.contract import Target
 from sluiceway.errors import DataRejected
-from sluiceway.model import Model
+from sluiceway.model import AnyModel
 from sluiceway.operators import release
 from sluiceway.operators.features import label_rates
-from sluiceway.operators.profiles import profile
-from sluiceway.operators.scoring import probability
+from sluiceway.operators.logistic import UNFIT
+from sluiceway.operators.profiles import training_statistics
+from sluiceway.operators.scoring import with_probabilities
 from sluiceway.operators.splitting import TEST, TRAIN, VALIDATION, stratified_split
 from sluiceway.plans.register import CANDIDATES, Artifacts, Learner, log_runs, register_runs
 from sluiceway.plans.report import Report
-from sluiceway.runtime import collect_summary, local_frame, materialize, run_concurrently
+from sluiceway.runtime import collect_summary, local_frame, materialize, run_concurrently, stack
 from sluiceway.settings import ReleaseFloors, Run, check_model_name
 from sluiceway.sources.lake import Lake
+from sluiceway.sources.models import to_record
 
 MEASURES = """model_name string, training_batch_id string, candidate_no int, split_name string,
     row_count bigint, roc_auc double, average_precision double, f1 double"""
@@ -69,14 +72,16 @@ def train(
     """Train on each run's feature rows, side by side, and register the winners in batch order.
 
     ``keys`` identify a row. Candidates are fitted on the train split alone and compared on the
-    validation split. Only the winner sees the test split, where its gates are judged.
+    validation split. Only the winner sees the test split, where its gates are judged. Every
+    candidate is stored under its name, and ``Registry.load_candidates`` loads them again.
     """
     check_model_name(model_name)
+    if not candidates or len({each.name for each in candidates}) < len(candidates):
+        raise ValueError("Training needs candidates, each with a name of its own")
 
     def train_run(run: Run) -> _Trained | DataRejected:
-        names = {"model_name": F.lit(model_name), "training_batch_id": F.lit(run.batch_id)}
         try:
-            return _train_one(inputs[run].withColumns(names), keys, lake.contract, candidates, run)
+            return _train_one(lake, inputs[run], keys, candidates, model_name, run)
         except DataRejected as refusal:
             return refusal
 
@@ -104,22 +109,43 @@ def train(
     return report
 
 
+def candidate_scores(
+    split: DataFrame, models: Mapping[str, AnyModel], winner_no: int, target: Target
+) -> DataFrame:
+    """Each row of a split once per candidate, with its score. Only the winner scores test rows."""
+    frames = []
+    for number, (name, model) in enumerate(models.items(), start=1):
+        identity = {"candidate_no": number, "candidate_name": name, "is_winner": number == winner_no}
+        rows = split.withColumns({column: F.lit(value) for column, value in identity.items()})
+        visible = F.col("is_winner") | (F.col("split_name") != TEST)
+        frames.append(with_probabilities(rows.where(visible), {target.probability: model}))
+        frames.append(rows.where(~visible))
+    return stack(frames)
+
+
 def _train_one(
+    lake: Lake,
     rows: DataFrame,
     keys: Sequence[str],
-    contract: Contract,
     candidates: Sequence[Learner],
+    model_name: str,
     run: Run,
 ) -> _Trained:
-    spark, target, features = rows.sparkSession, contract.target, contract.feature_names
-    split = stratified_split(rows, keys, target.label)
+    spark, target, features = lake.spark, lake.contract.target, lake.contract.feature_names
+    names = {"model_name": model_name, "training_batch_id": run.batch_id}
+    assigned = stratified_split(rows.select(*keys, *features, target.label), keys, target.label)
+    split = materialize(assigned, "split_name").withColumns({n: F.lit(v) for n, v in names.items()})
     parts = {name: split.where(F.col("split_name") == name) for name in (TRAIN, VALIDATION, TEST)}
     sizes = collect_summary(label_rates(split, ["split_name"], target.label))
     if sum(0 < size.positives < size.row_count for size in sizes) < len(parts):
         raise DataRejected("a split lacks one of the two classes")
+    known = training_statistics(parts[TRAIN], features, target.label)
+    baseline = [known[name] for name in features]
+    if not all(math.isfinite(each.training_stddev or 0) for each in baseline):
+        raise DataRejected(UNFIT)
 
     fitted = run_concurrently(
-        spark, lambda learner: learner.fit(parts[TRAIN], features, target.label, keys), candidates
+        spark, lambda learner: learner.fit(parts[TRAIN], features, target.label, known), candidates
     )
     models = dict(enumerate(fitted, start=1))
     validated = _measure(parts[VALIDATION], models, target)
@@ -127,19 +153,23 @@ def _train_one(
     winner = release.best_candidates(standings).first().winner_no
     tested = _measure(parts[TEST], {winner: models[winner]}, target)
 
-    examples = parts[TRAIN].select(*features).take(EXAMPLE_ROWS)
-    baseline = collect_summary(profile(parts[TRAIN], features))
+    stored = {number: to_record(each, lake.registry.pipelines) for number, each in models.items()}
+    lake.registry.candidates.append_records(
+        names | stored[number] | {"candidate_no": number, "candidate_name": learner.name}
+        for number, learner in enumerate(candidates, start=1)
+    )
+    examples = parts[TRAIN].orderBy(*keys).select(*features).take(EXAMPLE_ROWS)
     facts = {f"{size.split_name}_rows": size.row_count for size in sizes}
     facts |= {f"validation_roc_auc_{row.candidate_no}": row.roc_auc for row in validated}
-    artifacts = Artifacts(models[winner], examples, baseline, run.job_run_id)
+    artifacts = Artifacts(stored[winner], examples, baseline, run.job_run_id)
     return _Trained(artifacts, validated + tested, facts)
 
 
-def _measure(rows: DataFrame, models: Mapping[int, Model], target: Target) -> list[Row]:
+def _measure(rows: DataFrame, models: Mapping[int, AnyModel], target: Target) -> list[Row]:
     """Score one split with the numbered models and measure each."""
     kept = [*release.RUN, "split_name", target.label]
-    scores = [probability(model).alias(str(number)) for number, model in models.items()]
-    scored = materialize(rows.select(*kept, *scores))
+    by_column = {str(number): model for number, model in models.items()}
+    scored = materialize(with_probabilities(rows, by_column).select(*kept, *by_column))
     stacked = scored.unpivot(kept, None, "candidate_no", target.probability)
     numbered = stacked.withColumn("candidate_no", F.col("candidate_no").cast("int"))
     return collect_summary(release.measure_candidates(numbered, target))

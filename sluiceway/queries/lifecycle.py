@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sluiceway.errors import DataRejected
 from sluiceway.plans.jobs import retrain, score_and_monitor
-from sluiceway.plans.promote import handle_requests
+from sluiceway.plans.promote import promote
+from sluiceway.plans.report import Report
 from sluiceway.presets.churn import main_model
-from sluiceway.settings import ENVIRONMENTS, INPUT_ROLES, Run
+from sluiceway.runtime import stack
+from sluiceway.settings import CONFIRM_TOKEN, INPUT_ROLES, Run
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.replay import Replay
 
 RUN = "batch_id string, environment string, status string"
+# Who approves in a rehearsal, which changes only a scratch copy of the registry.
+REHEARSAL_APPROVER = "release-rehearsal"
 
 
 def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,35 +52,38 @@ def score_and_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole loop on one store: retrain, decide the waiting approvals, score and monitor.
+    """Rehearse a release on one store: retrain, promote the new version, score and monitor.
 
-    One row per run or request, with the model version that it made, promoted or scored with.
+    One row per step and run, with the model version that it made, promoted or scored with. A
+    version that missed a gate is refused, and the files are scored by the model already in place.
     """
     replay = Replay(spark, folder)
     landed = replay.restore_landing(*INPUT_ROLES)
-    shared = f"step string, {RUN}, reason string, model_version string"
+    columns = f"""step string, {RUN}, reason string, model_version string, gold_rows bigint,
+        test_roc_auc double, gate_passed boolean, roc_auc double, max_feature_mean_shift double"""
 
-    def train(lake: Lake, runs: list[Run]) -> DataFrame:
-        report = retrain(lake, runs, landed, main_model(lake.environment))
-        columns = f"{shared}, gold_rows bigint, test_roc_auc double"
-        steps = report.to_frame(spark, columns, step="retrain", environment=lake.environment)
-        return steps.withColumnRenamed("test_roc_auc", "roc_auc")
-
-    def score(lake: Lake, runs: list[Run]) -> DataFrame:
-        report = score_and_monitor(lake, runs, landed, main_model(lake.environment))
-        columns = f"{shared}, gold_rows bigint, roc_auc double, max_feature_mean_shift double"
-        return report.to_frame(spark, columns, step="score", environment=lake.environment)
-
-    trained = replay.in_each_environment(train, "training")
-    decisions = handle_requests(replay.registry, replay.table("promotion_requests"))
-    main_models = [main_model(environment) for environment in ENVIRONMENTS]
-    approvals = decisions.where(F.col("model_name").isin(main_models)).selectExpr(
-        "'promote' AS step",
-        "environment",
-        "request_id",
-        "outcome AS status",
-        "promoted_version AS model_version",
-    )
-    scored = replay.in_each_environment(score, "scoring")
-    steps = trained.unionByName(approvals, allowMissingColumns=True)
-    return steps.unionByName(scored, allowMissingColumns=True)
+    def job(lake: Lake, runs: list[Run]) -> DataFrame:
+        name = main_model(lake.environment)
+        training, scoring = ([run for run in runs if run.input_role == r] for r in INPUT_ROLES)
+        steps = {"retrain": retrain(lake, training, landed, name)}
+        steps["promote"] = _promote_trained(lake, name, steps["retrain"])
+        steps["score"] = score_and_monitor(lake, scoring, landed, name)
+        return stack(
+            report.to_frame(spark, columns, step=step, environment=lake.environment)
+            for step, report in steps.items()
+        )
+
+    return replay.in_each_environment(job, *INPUT_ROLES)
+
+
+def _promote_trained(lake: Lake, model_name: str, trained: Report) -> Report:
+    """Ask for the promotion of each version that the training runs registered, by its number."""
+    report = Report()
+    for run in trained:
+        if version := run.facts.get("model_version"):
+            try:
+                promote(lake, model_name, REHEARSAL_APPROVER, CONFIRM_TOKEN, version)
+                report.succeed(run.batch_id, "promoted", model_version=version)
+            except DataRejected as refusal:
+                report.reject(run.batch_id, "refused", str(refusal))
+    return report

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
 from sluiceway.operators import splitting
 from sluiceway.operators.boosting import BoostedTrees
+from sluiceway.operators.estimators import SparkEstimator
 from sluiceway.operators.logistic import Logistic, odds_ratios
 from sluiceway.operators.profiles import profile
 from sluiceway.operators.scoring import probability
-from sluiceway.plans.register import Learner
-from sluiceway.plans.train import train
+from sluiceway.plans.register import CANDIDATES, Learner
+from sluiceway.plans.train import candidate_scores, train
 from sluiceway.presets.churn import FEATURES, TARGET, main_model
-from sluiceway.settings import Run
+from sluiceway.runtime import local_frame
+from sluiceway.settings import SEED, Run
 from sluiceway.sources.models import load_model, save_model
 from sluiceway.sources.snapshot import Snapshot
 
@@ -79,9 +82,33 @@ def train_and_register(spark: SparkSession, folder: str) -> DataFrame:
     return registered.withColumnsRenamed(names)
 
 
+def train_named_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Let a random forest compete too, and score the split with each candidate as reloaded.
+
+    One row per training row and candidate; none if untrainable. Losers have no test scores.
+    """
+    snapshot, model_name = Snapshot(spark, folder), main_model("prod")
+    rows = snapshot.labelled_training()
+    forest = RandomForestClassifier(numTrees=100, maxDepth=5, seed=SEED)
+    candidates = [*CANDIDATES, SparkEstimator(forest, "random_forest")]
+    report = train(snapshot.lake("prod"), {POOLED: rows}, KEYS, model_name, candidates=candidates)
+    columns = """batch_id string, customer_id string, candidate_no int, candidate_name string,
+        split_name string, churn_label int, churn_probability double, validation_roc_auc double,
+        is_winner boolean"""
+    no_rows, facts = local_frame(spark, [], columns), report[POOLED.batch_id].facts
+    if not facts:
+        return no_rows
+    models = snapshot.registry.load_candidates(model_name, POOLED.batch_id)
+    split = splitting.stratified_split(rows, KEYS, TARGET.label)
+    areas = F.lit([facts[f"validation_roc_auc_{number + 1}"] for number in range(len(models))])
+    scores = candidate_scores(split, models, facts["winner_no"], TARGET)
+    own_area = F.element_at(areas, F.col("candidate_no"))
+    return scores.withColumn("validation_roc_auc", own_area).select(*no_rows.columns)
+
+
 def _fit_and_score(snapshot: Snapshot, learner: Learner) -> DataFrame:
     rows = snapshot.features("scoring")
-    model = learner.fit(snapshot.labelled_training(), FEATURES, TARGET.label, KEYS)
+    model = learner.fit(snapshot.labelled_training(), FEATURES, TARGET.label)
     if model is None:
         rows, score = rows.limit(0), F.lit(None).cast("double")
     else:

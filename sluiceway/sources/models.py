@@ -1,20 +1,40 @@
-"""Save and load a single model outside the registry."""
+"""Store models as rows, and load them again."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Sequence
+from typing import Any
 
-from sluiceway.model import Model
+from pyspark.ml import PipelineModel
+from pyspark.sql import Row, SparkSession
+
+from sluiceway.model import AnyModel, Model, SparkModel
 from sluiceway.runtime import local_frame
 from sluiceway.sources import schemas
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write the model, with its ordered feature list, as one Parquet row in a new folder."""
-    local_frame(spark, [model.to_record()], schemas.MODEL).write.parquet(path)
+def to_record(model: AnyModel, folder: str) -> dict[str, Any]:
+    """The columns under which a model is stored. A Spark pipeline is saved under ``folder``."""
+    if isinstance(model, Model):
+        return model.to_record()
+    pipeline_id = uuid.uuid4().hex
+    model.pipeline.save(f"{folder}/{pipeline_id}")
+    return {"features": list(model.features), "pipeline_id": pipeline_id}
+
+
+def from_record(record: Row, folder: str, default_features: Sequence[str] = ()) -> AnyModel:
+    """The inverse of :func:`to_record`."""
+    if record.pipeline_id is None:
+        return Model.from_record(record, default_features)
+    return SparkModel(tuple(record.features), PipelineModel.load(f"{folder}/{record.pipeline_id}"))
+
+
+def save_model(spark: SparkSession, model: AnyModel, path: str) -> None:
+    """Write one model, with its ordered feature list, to a new folder outside the registry."""
+    local_frame(spark, [to_record(model, path)], schemas.MODEL).write.parquet(f"{path}/record")
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
+def load_model(spark: SparkSession, path: str) -> AnyModel:
     """Read a model that :func:`save_model` wrote."""
-    record = spark.read.schema(schemas.MODEL).parquet(path).first()
-    return Model.from_record(record, record.features)
+    return from_record(spark.read.schema(schemas.MODEL).parquet(f"{path}/record").first(), path)

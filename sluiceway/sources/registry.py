@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.model import Model, ModelVersion
+from sluiceway.model import AnyModel, ModelVersion
 from sluiceway.operators.aliases import ALIAS, current_aliases
 from sluiceway.operators.profiles import VERSION
-from sluiceway.runtime import collect_summary
-from sluiceway.sources import schemas
+from sluiceway.runtime import collect_summary, in_chunks
+from sluiceway.sources import models, schemas
 from sluiceway.sources.history import History
 
-# Most models that one job may load. An ensemble of 200 trees takes about 100 kB.
-MAX_LOADED_MODELS = 2_000
+# Models that a job loads at a time. An ensemble of 200 trees takes about 100 kB.
+MODELS_PER_CHUNK = 500
 
 
 class Registry:
@@ -33,6 +33,8 @@ class Registry:
 
         self.spark = spark
         self.lock = threading.RLock()
+        self.pipelines = f"{root}/pipelines"
+        self.candidates = log("candidates", schemas.CANDIDATES)
         self.versions = log("model_versions", schemas.MODEL_VERSIONS)
         self.events = log("alias_events", schemas.ALIAS_EVENTS)
         self.metrics = log("model_metrics", schemas.MODEL_METRICS)
@@ -56,13 +58,25 @@ class Registry:
     ) -> ModelVersion | None:
         """Load one version. ``features`` is the order for a model stored without its own list."""
         wanted = (F.col("model_name") == model_name) & (F.col("model_version") == version)
-        found = _load(self.versions.read().where(wanted), features, alias)
-        return found[0] if found else None
-
-    def load_used(self, rows: DataFrame, features: Sequence[str]) -> list[ModelVersion]:
-        """Load every registered version that ``rows`` name."""
-        used = rows.select(*VERSION).distinct()
-        return _load(self.versions.read().join(used, VERSION, "left_semi"), features)
+        found = collect_summary(self._scorable().where(wanted))
+        return self._loaded(found[0], features, alias) if found else None
+
+    def load_used(self, rows: DataFrame, features: Sequence[str]) -> Iterator[list[ModelVersion]]:
+        """Load every registered version that ``rows`` name, a chunk at a time."""
+        used = self._scorable().join(rows.select(*VERSION).distinct(), VERSION, "left_semi")
+        for records in in_chunks(used, MODELS_PER_CHUNK):
+            yield [self._loaded(record, features) for record in records]
+
+    def load_candidates(self, model_name: str, batch_id: str) -> dict[str, AnyModel]:
+        """The candidates of the latest training run on a batch, winner or not, in their order."""
+        run = (F.col("model_name") == model_name) & (F.col("training_batch_id") == batch_id)
+        records = collect_summary(self.candidates.read().where(run))
+        latest = max((record.stored_ts for record in records), default=None)
+        return {
+            record.candidate_name: models.from_record(record, self.pipelines)
+            for record in sorted(records, key=lambda record: record.candidate_no)
+            if record.stored_ts == latest
+        }
 
     def move_aliases(self, moves: Iterable[tuple[str, str, str]]) -> None:
         """Point aliases at versions, in order. A move is (model name, alias, version)."""
@@ -73,18 +87,10 @@ class Registry:
                 for number, move in enumerate(moves, start=(last or 0) + 1)
             )
 
+    def _scorable(self) -> DataFrame:
+        """A version that was registered from its scores alone has no model and cannot score."""
+        return self.versions.read().dropna("all", subset=["intercept", "pipeline_id"])
 
-def _load(
-    records: DataFrame, features: Sequence[str], alias: str | None = None
-) -> list[ModelVersion]:
-    """A version that was registered from its scores alone has no coefficients and cannot score."""
-    return [
-        ModelVersion(
-            record.model_name,
-            record.model_version,
-            record.model_run_id,
-            Model.from_record(record, features),
-            alias,
-        )
-        for record in collect_summary(records.dropna(subset=["intercept"]), MAX_LOADED_MODELS)
-    ]
+    def _loaded(self, row: Row, features: Sequence[str], alias: str | None = None) -> ModelVersion:
+        model = models.from_record(row, self.pipelines, features)
+        return ModelVersion(row.model_name, row.model_version, row.model_run_id, model, alias)

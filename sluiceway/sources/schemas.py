@@ -12,11 +12,15 @@ LEDGER = """source_file string, source_modified_ts timestamp_ntz, source_size bi
     ingested_ts timestamp_ntz"""
 
 MODEL = """features array<string>, intercept double, weights array<double>,
-    tree_nodes array<struct<tree_no int, node_no int, feature string, cut double, leaf double>>"""
+    tree_nodes array<struct<tree_no int, node_no int, feature string, cut double, leaf double>>,
+    pipeline_id string"""
 
 MODEL_VERSIONS = f"""model_run_id string, model_name string, model_version string, {MODEL},
     input_example string, created_ts timestamp_ntz"""
 
+CANDIDATES = f"""model_name string, training_batch_id string, candidate_no int,
+    candidate_name string, {MODEL}, stored_ts timestamp_ntz"""
+
 ALIAS_EVENTS = """event_seq bigint, model_name string, model_alias string, model_version string,
     event_ts timestamp_ntz"""
 
