@@ -12,10 +12,12 @@ from sluiceway.contract import BATCH, LINEAGE
 from sluiceway.functions.clock import now
 from sluiceway.operators.ledger import ENTRY, IDENTITY, first_offers, unlogged_files, unseen_files
 from sluiceway.plans.report import Report
-from sluiceway.runtime import collect_summary, local_frame, stack
+from sluiceway.runtime import collect_per_batch, local_frame, stack
 from sluiceway.settings import Run
 from sluiceway.sources import csv_files
+from sluiceway.sources.batches import among, batch_sizes
 from sluiceway.sources.lake import Lake
+from sluiceway.sources.text_files import LOCATION, with_headers
 
 
 def landed_files(spark: SparkSession, patterns: Mapping[str, str]) -> DataFrame:
@@ -45,33 +47,28 @@ def store_bronze(
 ) -> tuple[Report, DataFrame]:
     """The first half of :func:`ingest`. Returns the report and the files that were stored.
 
-    The ledger is compared with the listing, so files that were seen before are never opened. A run
-    is refused if it has no new file with data, or if the headers of its new files differ.
+    The ledger is compared with the listing, so files that were seen before are never opened, and
+    new ones are read in full only once. A run is refused if it has no new file with data, or if
+    the headers of its new files differ. A refused run claims no file that another was offered too.
     """
-    unseen = unseen_files(_offered(lake, runs, landed), lake.ledger.read())
-    new_files = csv_files.inspect_files(first_offers(unseen))
-    deliveries = new_files.groupBy(BATCH).agg(
-        F.min("header").alias("header"),
-        F.max("header").alias("other_header"),
-        F.sum("data_rows").alias("rows"),
-        F.count_distinct("source_file").alias("files"),
-    )
-
+    new_files = with_headers(unseen_files(_offered(lake, runs, landed), lake.ledger.read()))
+    headers = new_files.groupBy(BATCH).agg(F.min("header"), F.max("header"))
     declared = lake.contract.raw_columns
     report, columns = Report(), {}
-    for batch_id, header, other_header, rows, files in collect_summary(deliveries):
+    for batch_id, header, other_header in collect_per_batch(headers):
         if header == other_header:
             columns[batch_id] = {*csv_files.column_names(header, declared, renames), *LINEAGE}
-            report.succeed(batch_id, "ingested", bronze_rows=rows, new_files=files)
         else:
             report.reject(batch_id, "header_mismatch", f"{header!r} differs from {other_header!r}")
-    report.reject_missing((run.batch_id for run in runs), "no_new_files", "no unseen file has data")
 
-    taken = new_files.where(F.col(BATCH).isin(report.succeeded))
-    if report.succeeded:
+    taken = first_offers(new_files.where(among(columns)))
+    if files := batch_sizes(taken.select(BATCH, "source_file").distinct()):
         lines = csv_files.read_files(taken, declared, [BATCH, "job_run_id", "source_file"], renames)
         stamped = lines.drop(csv_files.RAGGED).withColumn("ingest_ts", now())
-        lake.bronze.write(stamped, report.succeeded, columns)
+        lake.bronze.write(stamped, files, columns)
+        for batch_id, rows in batch_sizes(lake.bronze.read(files)).items():
+            report.succeed(batch_id, "ingested", bronze_rows=rows, new_files=files[batch_id])
+    report.reject_missing((run.batch_id for run in runs), "no_new_files", "no unseen file has data")
     return report, taken
 
 
@@ -88,4 +85,4 @@ def _offered(lake: Lake, runs: Sequence[Run], landed: DataFrame) -> DataFrame:
     records = [asdict(run) | {"environment": lake.environment} for run in runs]
     columns = csv_files.text_schema([BATCH, "input_role", "job_run_id", "environment"])
     takers = F.broadcast(local_frame(lake.spark, records, columns))
-    return landed.select(BATCH, *IDENTITY, csv_files.LOCATION).join(takers, BATCH)
+    return landed.select(BATCH, *IDENTITY, LOCATION).join(takers, BATCH)

@@ -13,13 +13,14 @@ from sluiceway.operators.validation import check_headers
 from sluiceway.plans.ingest import ingest, store_bronze
 from sluiceway.plans.upkeep import export_csv
 from sluiceway.presets.churn import CHURN
-from sluiceway.runtime import collect_summary, local_frame
+from sluiceway.runtime import collect_per_batch, materialize
 from sluiceway.settings import INPUT_ROLES, Run
 from sluiceway.sources import csv_files
 from sluiceway.sources.batches import WRITE_ID
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.replay import Replay
 from sluiceway.sources.snapshot import Snapshot
+from sluiceway.sources.text_files import with_headers
 
 TEXT_COLUMNS = [*CHURN.raw_columns, "agent_note"]
 
@@ -67,7 +68,7 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file by its own header, flagging lines with too many or too few fields."""
     landed = Replay(spark, folder).restore_landing(*INPUT_ROLES)
-    rows = csv_files.read_files(csv_files.inspect_files(landed), TEXT_COLUMNS)
+    rows = csv_files.read_files(with_headers(landed), TEXT_COLUMNS)
     return rows.select("source_file", *TEXT_COLUMNS, F.col(csv_files.RAGGED).alias("ragged"))
 
 
@@ -98,18 +99,16 @@ def batch_overwrite_versions(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, folder)
     raw, bronze = snapshot.table("bronze_customers"), snapshot.lake().bronze
-    spans = raw.groupBy(BATCH).agg(
-        F.min("ingest_ts").alias("ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts")
-    )
-    batches = collect_summary(spans)
-    openings = F.broadcast(local_frame(spark, (row.asDict() for row in batches), spans.schema))
-    on_time = raw.join(openings, [BATCH, "ingest_ts"], "left_semi").select(*raw.columns)
-    bronze.write(on_time, [row.batch_id for row in batches])
-    bronze.write(raw, [row.batch_id for row in batches if row.last_ingest_ts > row.ingest_ts])
+    first, last = F.min("ingest_ts"), F.max("ingest_ts")
+    spans = materialize(raw.groupBy(BATCH).agg(first.alias("ingest_ts"), (last > first).alias("late")))
+    batches = dict(collect_per_batch(spans.select(BATCH, "late")))
+    bronze.write(raw.join(spans, [BATCH, "ingest_ts"], "left_semi").select(*raw.columns), batches)
+    first_versions, rerun = bronze.latest(), [name for name, late in batches.items() if late]
+    bronze.write(raw, rerun)
 
     newest = F.max("batch_version").over(Window.partitionBy(BATCH))
     return (
-        bronze.scan(bronze.writes(), with_write_id=True)
+        bronze.scan(first_versions + bronze.latest(rerun), with_write_id=True)
         .groupBy(BATCH, WRITE_ID)
         .agg(
             F.count("*").alias("row_count"),

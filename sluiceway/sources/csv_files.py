@@ -1,4 +1,4 @@
-"""Headered CSV files: list them, look at their headers, read them as text and export them.
+"""Headered CSV files: list them, read them as text and export them.
 
 A *listing* has one row per physical file: its identity and the location to read it from.
 Several locations may share an identity, when one delivery is kept as several headered parts.
@@ -10,23 +10,20 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, LINEAGE
 from sluiceway.functions.clock import as_utc
-from sluiceway.runtime import cached, local_frame, materialize, stack
+from sluiceway.runtime import in_chunks, local_frame, stack
 from sluiceway.sources import folders
 from sluiceway.sources.batches import WRITE_ID, BatchTable, FileFormat
+from sluiceway.sources.text_files import FILES_PER_SCAN, LOCATION, location, read_lines
 
-LOCATION = "_location"
 RAGGED = "_ragged"
 LISTING = f"""source_file string, source_modified_ts timestamp_ntz, source_size bigint,
     {LOCATION} string"""
-# The lineage of up to this many files is broadcast; beyond that it is joined by a shuffle.
-BROADCAST_FILES = 1_000_000
 
 # An inner quote is doubled, so a backslash is ordinary text.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -58,35 +55,6 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def inspect_files(listing: DataFrame) -> DataFrame:
-    """The listed files that hold data, each with its ``header`` line and number of ``data_rows``.
-
-    Only the listed files are opened, in one pass that splits large files and parses no field.
-    """
-    with cached(listing) as files:
-        paths = _paths_by(files, F.lit("all"))["all"]
-        shapes = (
-            listing.sparkSession.read.text(paths)
-            .select("value", location(), "_metadata.file_block_start")
-            .where(F.col("value").rlike(r"[^\x00-\x20]"))
-            .withColumn("position", position_in_first_block())
-            .groupBy(LOCATION)
-            .agg(F.min_by("value", "position").alias("header"), F.expr("count(*) - 1 AS data_rows"))
-            .where("data_rows > 0")
-        )
-        return materialize(files.join(shapes, LOCATION))
-
-
-def location() -> Column:
-    """The location of the file that a scanned row comes from."""
-    return F.col("_metadata.file_path").alias(LOCATION)
-
-
-def position_in_first_block() -> Column:
-    """A number that rises along the first block of a scanned file, and is null in later blocks."""
-    return F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
-
-
 def column_names(
     header: str, declared: Sequence[str], renames: Mapping[str, str] | None = None
 ) -> list[str]:
@@ -97,7 +65,7 @@ def column_names(
     """
     taken = {name.lower() for name in (*declared, *LINEAGE, WRITE_ID)}
     names = []
-    for position, given in enumerate(next(csv.reader([header])), start=1):
+    for position, given in enumerate(next(csv.reader([header])) or [""], start=1):
         name = (renames or {}).get(given, given)
         is_free = re.fullmatch(r"[A-Za-z][A-Za-z0-9_ -]*", name) and name.lower() not in taken
         if name in names or not (name in declared or is_free):
@@ -107,33 +75,40 @@ def column_names(
     return names
 
 
+def has_columns(
+    header: Column, declared: Sequence[str], renames: Mapping[str, str] | None = None
+) -> Column:
+    """Whether a header line names exactly the ``declared`` columns, in order, after ``renames``."""
+    fields, renames = _parsed(header, declared), renames or {}
+    agrees = fields[RAGGED].isNull()
+    for name in declared:
+        agrees &= fields[name].isin([n for n in (name, *renames) if renames.get(n, n) == name])
+    return F.coalesce(agrees, F.lit(False))
+
+
 def read_files(
     files: DataFrame,
     declared: Sequence[str],
     lineage: Sequence[str] = ("source_file",),
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read inspected files as text, each by its own header, with its ``lineage`` on every row.
+    """Read listed files as text, each by its own ``header``, with its ``lineage`` on every row.
 
     Values are unquoted and never trimmed. An absent column and a missing or empty field are null.
     Surplus fields are dropped; ``_ragged`` marks lines with more or fewer fields than the header.
     """
     spark = files.sparkSession
-    by_header = _paths_by(files, F.col("header"))
     scans = [local_frame(spark, [], f"{text_schema([*declared, LOCATION])}, {RAGGED} boolean")]
-    for header, paths in by_header.items():
-        names = column_names(header, declared, renames)
-        lines = (
-            spark.read.schema(text_schema([*names, RAGGED]))
-            .options(header=True, columnNameOfCorruptRecord=RAGGED, columnPruning=False, **DIALECT)
-            .csv(paths)
-        )
-        # Spark refuses to scan the marker alone, so the flag is tied to a real column as well.
-        ragged = F.concat(RAGGED, F.coalesce(names[0], F.lit(""))).isNotNull()
-        scans.append(lines.select(*names, location(), ragged.alias(RAGGED)))
-    stamps = files.select(LOCATION, *lineage)
-    few = sum(map(len, by_header.values())) <= BROADCAST_FILES
-    return stack(scans).join(F.broadcast(stamps) if few else stamps, LOCATION).drop(LOCATION)
+    for chunk in in_chunks(files.select("header", LOCATION).distinct(), FILES_PER_SCAN):
+        by_header = defaultdict(list)
+        for header, uri in sorted(chunk):
+            by_header[header].append(uri)
+        for header, locations in by_header.items():
+            fields = _parsed(F.col("line"), column_names(header, declared, renames))
+            lines = read_lines(spark, locations).where("NOT is_header")
+            rows = lines.select(LOCATION, fields.alias("fields")).select(LOCATION, "fields.*")
+            scans.append(rows.withColumn(RAGGED, F.isnotnull(RAGGED)))
+    return stack(scans).join(files.select(LOCATION, *lineage), LOCATION).drop(LOCATION)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -151,13 +126,7 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def _paths_by(files: DataFrame, group: Column) -> dict[str, list[str]]:
-    """The paths to hand to a reader, by group.
-
-    A scan is planned from paths, so they are the one thing that leaves the executors. They are a
-    subset of the file index that Spark already built for the listing.
-    """
-    paths = defaultdict(list)
-    for name, uri in sorted(set(files.select(group, LOCATION).collect())):
-        paths[name].append(folders.literal(unquote(uri)))
-    return paths
+def _parsed(line: Column, names: Sequence[str]) -> Column:
+    """A line's fields by name. ``_ragged`` is null if it has as many fields as there are names."""
+    options = {"columnNameOfCorruptRecord": RAGGED, **DIALECT}
+    return F.from_csv(line, text_schema([*names, RAGGED]), options)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
-from sluiceway.functions.text import is_blank
 from sluiceway.operators.ledger import ENTRY
-from sluiceway.runtime import collect_summary, run_concurrently, scratch_folder, stack
+from sluiceway.runtime import collect_per_batch, run_concurrently, scratch_folder, stack
 from sluiceway.settings import ENVIRONMENTS, Run, check_choice
 from sluiceway.sources import folders
-from sluiceway.sources.csv_files import LOCATION, list_files
+from sluiceway.sources.csv_files import list_files
 from sluiceway.sources.lake import Lake
 from sluiceway.sources.snapshot import Snapshot
+from sluiceway.sources.text_files import LOCATION
+from sluiceway.streaming.running import stream_reader
 
 # The least and the most lines in one part of a restored file.
 MIN_PART_LINES, MAX_PART_LINES = 10_000, 2_000_000
@@ -29,7 +30,7 @@ class Replay(Snapshot):
     ) -> DataFrame:
         """Run ``job`` on each environment's waiting runs, side by side, and stack the results."""
         waiting = self.headers().where(F.col("input_role").isin(*input_roles))
-        listed = collect_summary(waiting.select("environment", BATCH, "input_role").distinct())
+        listed = collect_per_batch(waiting.select("environment", BATCH, "input_role").distinct())
         work = {environment: (self.lake(environment), []) for environment in ENVIRONMENTS}
         for environment, batch_id, input_role in sorted(listed):
             _, runs = work[check_choice("Environment", environment, ENVIRONMENTS)]
@@ -49,12 +50,19 @@ class Replay(Snapshot):
         key = F.regexp_extract(LOCATION, r"/part=(\w+)-\d+/[^/]+$", 1)
         return restored.withColumn("_key", key).join(originals, "_key").drop("_key")
 
+    def file_arrivals(self, lines: DataFrame) -> Iterator[str]:
+        """Let captured files arrive in a folder :func:`in_waves`, and yield it after each."""
+        watched = scratch_folder(self.spark, "landing")
+        for number, wave in enumerate(in_waves(lines, "source_file")):
+            restore_files(wave, f"{watched}/wave-{number}")
+            yield watched
+
     def arrivals(self, rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
         """Let ``rows`` arrive in a folder :func:`in_waves`, and yield a stream after each."""
         inbox = scratch_folder(self.spark, "inbox")
         for wave in in_waves(rows, *columns):
             wave.write.mode("append").parquet(inbox)
-            yield self.spark.readStream.schema(rows.schema).parquet(inbox)
+            yield stream_reader(self.spark, rows.schema).parquet(inbox)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
@@ -65,16 +73,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     if lines_per_part is None:
         fair_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
         lines_per_part = min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
-    # CSV readers skip lines of control characters and look past a blank header; quotes stop both.
-    skipped = F.col("line_text").rlike(r"\A[\x00-\x20]*\z")
-    needed = (F.col("line_no") == 1) | ~is_blank(F.col("line_text"))
-    quoted = F.when(skipped & needed, F.format_string('"%s"', "line_text"))
-    numbered = lines.select(
-        "source_file",
-        F.expr(f"line_no DIV {lines_per_part} AS part_no"),
-        "line_no",
-        F.coalesce(quoted, "line_text").alias("line_text"),
-    )
+    part_no = F.expr(f"line_no DIV {lines_per_part} AS part_no")
+    numbered = lines.select("source_file", part_no, "line_no", "line_text")
     repeated_headers = (
         numbered.where(f"line_no = part_no * {lines_per_part} AND line_no >= {lines_per_part}")
         .select("source_file", "part_no")

@@ -6,30 +6,48 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from sluiceway.sources.batches import BatchTable
 
 INCREMENT = "increment"
+# A backlog is worked off in increments of about this size, each of which is committed alone.
+INCREMENT_BYTES = 64 << 30
+# By default Spark ignores files that are a week older than the newest, as a late copy may well be.
+ANY_AGE = "36500d"
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def stream_reader(
+    spark: SparkSession, schema: str | StructType, increment_bytes: int = INCREMENT_BYTES
+) -> DataStreamReader:
+    """A reader for a watched folder that bounds its increments and takes files of any age."""
+    limits = {"maxBytesPerTrigger": increment_bytes, "maxFileAge": ANY_AGE}
+    return spark.readStream.schema(schema).options(**limits)
 
 
 def for_each_increment(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, str], None],
     checkpoint: str,
     output_mode: str = "append",
 ) -> None:
-    """Drain a stream through ``handle``, which may see an increment again after a stop."""
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
+    """Pass everything that has arrived since the checkpoint through ``handle``, then stop.
+
+    ``handle`` gets each increment with a name that is unique among all streams. After a stop it
+    may get the last one again, under the same name.
+    """
+
+    def handle_named(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, ".".join([stream_id, str(number)]))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 class IncrementTable:
@@ -38,11 +56,10 @@ class IncrementTable:
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         self.increments = BatchTable(spark, path, f"{columns}, {INCREMENT} string", INCREMENT)
 
-    def put(self, rows: DataFrame, number: int) -> None:
+    def put(self, rows: DataFrame, increment: str) -> None:
         """Store the rows of one increment."""
-        self.increments.write(rows.withColumn(INCREMENT, F.lit(str(number))), [str(number)])
+        self.increments.write(rows.withColumn(INCREMENT, F.lit(increment)), [increment])
 
-    def read(self, numbers: Callable[[int], bool] = lambda number: True) -> DataFrame:
-        """The rows of all increments, or of those whose number passes a test."""
-        chosen = [write for write in self.increments.latest() if numbers(int(write.batch_id))]
-        return self.increments.scan(chosen).drop(INCREMENT)
+    def read(self) -> DataFrame:
+        """The rows of all increments."""
+        return self.increments.read().drop(INCREMENT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import zlib
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from sluiceway import CHURN, Lake, Run, landed_files
 from sluiceway.plans import refine
 from sluiceway.plans.ingest import ingest, store_bronze
 from sluiceway.presets.churn import TELCO_HEADERS
-from sluiceway.sources import csv_files
+from sluiceway.sources import csv_files, text_files
 from sluiceway.sources.replay import restore_files
 from tests.builders import HEADER, csv_line, raw, statuses, table, values, write_file
 
@@ -28,7 +29,7 @@ def offer(lake, folder, batch_id, role="scoring", renames=None):
 
 
 def scan(spark, folder, *declared):
-    files = csv_files.inspect_files(csv_files.list_files(spark, str(folder)))
+    files = text_files.with_headers(csv_files.list_files(spark, str(folder)))
     return csv_files.read_files(files, declared)
 
 
@@ -73,6 +74,29 @@ def test_runs_of_one_job_cannot_share_a_file(spark, lake, inbox):
     assert statuses(report) == {"b1": "ingested", "b2": "no_new_files"}
 
 
+def test_a_refused_run_claims_no_file(spark, lake, inbox):
+    write_file(inbox / "shared.csv", HEADER, csv_line("C1"))
+    write_file(inbox / "wider.csv", f"{HEADER},more", csv_line("C2"))
+    landed = landed_files(spark, {"a": str(inbox), "b": f"{inbox}/shared.csv"})
+    report = ingest(lake, [Run("a"), Run("b")], landed)
+    assert statuses(report) == {"a": "header_mismatch", "b": "ingested"}
+
+
+def test_a_line_of_control_characters_is_stored_and_fails_validation(lake, inbox):
+    write_file(inbox / "a.csv", HEADER, csv_line("C1"), "\t", "  ", "\x01", csv_line("C2"))
+    assert offer(lake, inbox, "b1").facts["bronze_rows"] == 4
+    assert refine.build_silver(lake, ["b1"])["b1"].reason.startswith("2 invalid row(s)")
+
+
+def test_files_that_only_spark_can_open_are_read_in_chunks(spark, inbox, monkeypatch):
+    for module in (csv_files, text_files):
+        monkeypatch.setattr(module, "FILES_PER_SCAN", 2)
+    inbox.mkdir()
+    for number, content in enumerate([b"n\n0\nn\n", b"n\n \n", b"x,n\n,2", b"\nn\n"]):
+        (inbox / f"{number}.csv.deflate").write_bytes(zlib.compress(content))
+    assert values(scan(spark, inbox, "n"), "n") == ["0", "2", "n", None]
+
+
 def test_each_run_is_judged_alone(spark, lake, inbox):
     write_file(inbox / "good/a.csv", f"{HEADER},agent_note", f"{csv_line('C1')},hello")
     write_file(inbox / "good/only-header.csv", "other,names", "", "  ")
