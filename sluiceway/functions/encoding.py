@@ -1,8 +1,8 @@
-"""Ways to turn a value into a band, a flag or a fingerprint."""
+"""Ways to turn a value into a band or a flag."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +24,3 @@ def indicator(value: Column, wanted: str) -> Column:
 def decision(probability: Column, threshold: Column | float) -> Column:
     """1 when the probability reaches the threshold, equality included, else 0."""
     return (probability >= threshold).cast("int")
-
-
-def fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the columns that also depends on which of them are null."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

@@ -1,18 +1,18 @@
 """Entity rules: merge the copies of each key, and find the keys whose copies disagree.
 
-Everything here starts from one aggregation by batch and key. It combines before the shuffle, so a
-key that fills a third of a batch costs one row per task.
+Verdicts come from counting the distinct cleaned values of each batch and key. Tasks combine before
+every shuffle, so a key that fills a third of a batch is never brought together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
-from sluiceway.operators.picking import first_per_group
+from sluiceway.operators.picking import first_per_group, latest_per_key
 from sluiceway.operators.validation import (
     FIRST_RULE,
     VALID,
@@ -29,79 +29,94 @@ RECENCY = ("ingest_ts", "source_file", "job_run_id")
 CONFLICT_SAMPLE = 5
 
 
-def count_copies(raw: DataFrame, contract: Contract) -> DataFrame:
-    """One narrow row per batch and key, which is all that verdicts and reports need.
+def count_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """One narrow row per group and key, which is all that verdicts and reports need.
 
-    The columns are ``row_count``, a ``<rule>_rows`` count per rule, ``copies`` (the valid rows)
-    and ``conflicting`` (whether those disagree).
+    The columns are ``row_count``, a ``<rule>_rows`` count per rule, ``copies`` (the valid rows),
+    ``keys`` (1 if there are any) and ``conflicting`` (whether their values differ).
     """
-    return _checked(raw, contract).groupBy(BATCH, contract.key).agg(*_counts(contract))
+    keys = [*by, contract.key]
+    breaches = {f"{rule}_rows": F.count_if(breaks(rule, contract)) for rule in contract.rules}
+    counts = {"row_count": F.count("*"), **breaches, "copies": F.count_if(VALID)}
+    return (
+        check_rows(raw, contract)
+        .groupBy(*keys, content(contract).alias("_content"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupBy(*keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.expr("least(count_if(copies > 0), 1) AS keys"),
+            F.expr("count_if(copies > 0) > 1 AS conflicting"),
+        )
+    )
 
 
-def merge_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
-    """Like :func:`count_copies`, with the cleaned copy to keep in the column ``kept``."""
-    values = cleaned_values(contract)
-    accounted = {*by, *values, *contract.raw_columns}
-    carried = [name for name in raw.columns if name not in accounted]
+def tally_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """:func:`count_copies`, stored, with all keys that do not repeat summed under a null key."""
+    counted = count_copies(raw, contract, by)
+    repeated = F.when(F.col("copies") > 1, F.col(contract.key)).alias(contract.key)
+    counts = counted.drop(*by, contract.key, "conflicting").columns
+    totals = [*(F.sum(name).alias(name) for name in counts), F.max("copies").alias("max_copies")]
+    return materialize(counted.groupBy(*by, "conflicting", repeated).agg(*totals))
+
+
+def sound_rows(
+    raw: DataFrame, tallies: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)
+) -> DataFrame:
+    """The cleaned row of each key that has valid copies which all agree.
+
+    Only the rows of keys that repeat are compared whole. All others pass straight through.
+    """
+    keys, values = [*by, contract.key], cleaned_values(contract)
+    carried = [name for name in raw.columns if name not in {*by, *values, *contract.raw_columns}]
     carried.sort(key=lambda name: RECENCY.index(name) if name in RECENCY else len(RECENCY))
-    business = [value.alias(name) for name, value in values.items() if name != contract.key]
-    kept = F.max(F.when(F.col(VALID), F.struct(*carried, *business))).alias("kept")
-    # This aggregation sorts. Ids tend to share long prefixes, so a leading hash speeds that up.
-    lead = F.hash(*by, contract.key).alias("_lead")
-    groups = _checked(raw, contract).groupBy(lead, *by, contract.key)
-    return groups.agg(*_counts(contract), kept).drop("_lead")
+    row = F.struct(*[value.alias(name) for name, value in values.items()], *by, *carried)
+    named, repeated = raw.dropna(subset=keys), tallies.where(F.isnotnull(contract.key))
 
+    def cleaned_rows(listed: DataFrame, how: str) -> DataFrame:
+        checked = check_rows(named.join(listed.select(*keys), keys, how), contract)
+        # Invalid rows expand to nothing. A filter would be pushed below the parsing and repeat it.
+        return checked.select(F.inline(F.when(F.col(VALID), F.array(row))))
 
-def sound_rows(merged: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
-    """The cleaned row of each key that has valid copies which all agree."""
-    rows = merged.where("copies > 0 AND NOT conflicting").select(*by, contract.key, "kept.*")
-    others = [name for name in rows.columns if name not in contract.cleaned_columns]
-    return rows.select(*contract.cleaned_columns, *others)
+    copies = cleaned_rows(repeated.where("NOT conflicting"), "left_semi")
+    # Grouping by a struct starts a new shuffle, which leaves Spark free to split a skewed join.
+    kept = latest_per_key(copies.withColumn("_entity", F.struct(*keys)), ["_entity"], carried)
+    return cleaned_rows(repeated, "left_anti").union(kept.drop("_entity"))
 
 
-def verdicts(merged: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
+def verdicts(counted: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
     """Per group: how many rows break each rule, how many keys conflict, and whether it passed."""
     return (
-        merged.groupBy(*by)
+        counted.groupBy(*by)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.expr("sum(row_count - copies) AS invalid_rows"),
             *[F.sum(f"{rule}_rows").alias(f"{rule}_rows") for rule in contract.rules],
             F.count_if("conflicting").alias("conflicting_keys"),
-            F.expr("count_if(copies > 0 AND NOT conflicting) AS sound_keys"),
+            F.expr("sum(if(conflicting, 0, keys)) AS sound_keys"),
             F.expr("sum(row_count - if(conflicting, 0, copies)) AS unsound_rows"),
         )
         .withColumn("passed", F.expr("invalid_rows = 0 AND conflicting_keys = 0"))
     )
 
 
-def conflict_samples(merged: DataFrame, key: str, size: int = CONFLICT_SAMPLE) -> DataFrame:
+def conflict_samples(counted: DataFrame, key: str, size: int = CONFLICT_SAMPLE) -> DataFrame:
     """Per batch with conflicts, its first few conflicting keys as one line of text."""
-    first = first_per_group(merged.where("conflicting").select(BATCH, key), [BATCH], [key], size)
+    first = first_per_group(counted.where("conflicting").select(BATCH, key), [BATCH], [key], size)
     listing = F.concat_ws(", ", F.sort_array(F.collect_list(key)).cast("array<string>"))
     return first.groupBy(BATCH).agg(listing.alias("conflict_sample"))
 
 
 def duplicate_summary(raw: DataFrame, contract: Contract) -> DataFrame:
     """Per batch, how often the keys of valid rows repeat, with a sample of those that conflict."""
-    key = contract.key
-    # Only conflicting keys stay apart, so the totals and the sample share one pass over the input.
-    tallies = materialize(
-        count_copies(raw, contract)
-        .where("copies > 0")
-        .groupBy(BATCH, "conflicting", F.when(F.col("conflicting"), F.col(key)).alias(key))
-        .agg(
-            F.count("*").alias("keys"),
-            F.expr("count_if(copies > 1) AS repeated_keys"),
-            F.expr("sum(copies - 1) AS surplus_rows"),
-            F.max("copies").alias("max_copies"),
-        )
-    )
+    tallies = tally_copies(raw, contract).where("keys > 0")
     totals = tallies.groupBy(BATCH).agg(
-        *[F.sum(name).alias(name) for name in ("keys", "repeated_keys", "surplus_rows")],
+        F.sum("keys").alias("keys"),
+        F.count(contract.key).alias("repeated_keys"),
+        F.expr("sum(copies - keys) AS surplus_rows"),
         F.max("max_copies").alias("max_copies"),
     )
-    samples = conflict_samples(tallies, key)
+    samples = conflict_samples(tallies, contract.key)
     return totals.join(samples, BATCH, "left").fillna({"conflict_sample": ""})
 
 
@@ -126,12 +141,12 @@ def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def unsound_rows(raw: DataFrame, merged: DataFrame, contract: Contract) -> DataFrame:
+def unsound_rows(raw: DataFrame, counted: DataFrame, contract: Contract) -> DataFrame:
     """The raw rows that :func:`sound_rows` leaves out for a fault, repeats included.
 
     ``_fault`` is ``invalid``, with the first broken rule in ``_rule``, or ``conflict``.
     """
-    conflicts = _conflicting_keys(merged, contract).withColumn("_conflicting", F.lit(True))
+    conflicts = _conflicting_keys(counted, contract).withColumn("_conflicting", F.lit(True))
     fault = F.when(~F.col(VALID), "invalid").when(F.col("_conflicting"), "conflict")
     return (
         check_rows(raw, contract)
@@ -141,19 +156,6 @@ def unsound_rows(raw: DataFrame, merged: DataFrame, contract: Contract) -> DataF
     )
 
 
-def _checked(raw: DataFrame, contract: Contract) -> DataFrame:
-    return check_rows(raw, contract).withColumn("_content", content(contract))
-
-
-def _counts(contract: Contract) -> list[Column]:
-    return [
-        F.count("*").alias("row_count"),
-        *[F.count_if(breaks(rule, contract)).alias(f"{rule}_rows") for rule in contract.rules],
-        F.count("_content").alias("copies"),
-        F.expr("NOT min(_content) <=> max(_content) AS conflicting"),
-    ]
-
-
-def _conflicting_keys(merged: DataFrame, contract: Contract) -> DataFrame:
+def _conflicting_keys(counted: DataFrame, contract: Contract) -> DataFrame:
     """Written out, so that Spark broadcasts them if they are few and shuffles if they are not."""
-    return materialize(merged.where("conflicting").select(BATCH, contract.key))
+    return materialize(counted.where("conflicting").select(BATCH, contract.key))

@@ -31,13 +31,15 @@ def feature_nulls(gold: DataFrame, contract: Contract, by: Sequence[str] = (BATC
 def forecast_feature_nulls(raw: DataFrame, contract: Contract) -> DataFrame:
     """:func:`feature_nulls` of the raw batches that would pass Silver, without building either.
 
-    Copies that agree have the same features, so only a few flags per key have to be shuffled.
+    Copies that agree have the same features, so they are reduced to one before the shuffle.
     """
     names = contract.feature_names
     rows = _derive_per_row(raw, contract, {BATCH: F.col(BATCH), "_content": content(contract)})
-    keys = rows.groupBy(BATCH, contract.key).agg(
-        F.expr("count(_content) = count(*) AND min(_content) = max(_content) AS _sound"),
-        *[F.bool_or(F.isnull(name)).alias(name) for name in names],
+    nulls = [F.isnull(name).alias(name) for name in names]
+    variants = rows.select(BATCH, contract.key, "_content", *nulls).distinct()
+    keys = variants.groupBy(BATCH, contract.key).agg(
+        F.expr("count(_content) = 1 AND count(*) = 1 AS _sound"),
+        *[F.bool_or(name).alias(name) for name in names],
     )
     counts = [F.count_if(name).alias(f"null_{name}") for name in names]
     totals = keys.groupBy(BATCH).agg(
@@ -94,17 +96,13 @@ def training_overlap(
     scoring: DataFrame, training: DataFrame, key: str, features: Sequence[str]
 ) -> DataFrame:
     """Per scoring batch, the rows whose key, or whose key and features, were trained on."""
-
-    def found(columns: list[str], name: str) -> DataFrame:
-        matches = scoring.join(training.select(*columns).distinct(), columns, "left_semi")
-        return matches.groupBy(BATCH).agg(F.count("*").alias(name))
-
+    flags = {"known_keys": [key], "identical_rows": [key, *features]}
+    for name, columns in flags.items():
+        trained_on = training.select(*columns, F.lit(True).alias(name)).distinct()
+        scoring = scoring.join(trained_on, columns, "left")
     return (
         scoring.groupBy(BATCH)
-        .agg(F.count("*").alias("row_count"))
-        .join(found([key], "known_keys"), BATCH, "left")
-        .join(found([key, *features], "identical_rows"), BATCH, "left")
-        .fillna(0)
+        .agg(F.count("*").alias("row_count"), *[F.count(name).alias(name) for name in flags])
         .withColumn("identical_share", F.expr("identical_rows / row_count"))
     )
 

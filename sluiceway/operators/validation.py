@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
 from sluiceway.errors import DataRejected
-from sluiceway.functions.encoding import fingerprint, indicator
+from sluiceway.functions.encoding import indicator
 from sluiceway.functions.text import text_array
 
 FIRST_RULE = "_first_rule"
@@ -71,12 +71,8 @@ def cleaned_values(contract: Contract) -> dict[str, Column]:
 
 
 def content(contract: Contract) -> Column:
-    """A fingerprint of a checked row's cleaned business columns; null if the row is invalid.
-
-    Comparing copies by these 64 bits lets reports shuffle a few numbers per key. Two copies that
-    differ have one chance in 2^64 of passing as equal.
-    """
-    return F.when(F.col(VALID), fingerprint([cleaned(name) for name in contract.business_columns]))
+    """A checked row's cleaned business values, in which copies must agree; null if it is invalid."""
+    return F.when(F.col(VALID), F.struct(*map(cleaned, contract.business_columns)))
 
 
 def violations(raw: DataFrame, contract: Contract, keep: Sequence[str]) -> DataFrame:

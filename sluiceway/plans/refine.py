@@ -14,9 +14,9 @@ from sluiceway.operators import entities
 from sluiceway.operators.features import derive_features, feature_nulls
 from sluiceway.operators.validation import missing_columns
 from sluiceway.plans.report import Report
-from sluiceway.runtime import cached, collect_summary, materialize
+from sluiceway.runtime import collect_per_batch
 from sluiceway.settings import check_batch_id
-from sluiceway.sources.batches import regrouped, stored_columns
+from sluiceway.sources.batches import among, regrouped, stored_columns
 from sluiceway.sources.lake import Lake
 
 SILVER_REJECTED, GOLD_REJECTED = "silver_rejected", "gold_rejected"
@@ -26,15 +26,14 @@ NO_ROWS = "the batch has no rows"
 def build_silver(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool = False) -> Report:
     """Validate stored Bronze batches with :func:`store_silver`."""
     batch_ids = [check_batch_id(batch_id) for batch_id in batch_ids]
-    report, complete, columns = Report(), [], {}
-    for write in lake.bronze.latest(batch_ids):
+    report, writes, columns = Report(), lake.bronze.latest(batch_ids), {}
+    for write in writes:
         present = stored_columns(write)
+        columns.setdefault(write.batch_id, {lake.contract.target.label}).update(present)
         if missing := missing_columns(present, lake.contract):
             report.reject(write.batch_id, SILVER_REJECTED, f"missing columns: {', '.join(missing)}")
-        else:
-            complete.append(write)
-            columns[write.batch_id] = {*present, lake.contract.target.label}
-    if complete:
+    incomplete = set(report.batch_ids)
+    if complete := [write for write in writes if write.batch_id not in incomplete]:
         report += store_silver(lake, lake.bronze.scan(complete), allow_unlabelled, columns)
     report.reject_missing(batch_ids, SILVER_REJECTED, NO_ROWS)
     return report
@@ -49,33 +48,32 @@ def store_silver(
     """Clean, check and deduplicate each batch of ``raw``, and store those that pass.
 
     One invalid row or one conflicting key rejects its whole batch. A null label is invalid unless
-    ``allow_unlabelled`` is set. The input is read and shuffled by key once, for verdicts and rows.
+    ``allow_unlabelled`` is set. Verdicts need only the contract's columns; a rejected batch is
+    not read again.
     """
     contract = lake.contract.with_optional_label() if allow_unlabelled else lake.contract
-    report, accepted = Report(), {}
-    with cached(entities.merge_copies(raw, contract)) as merged:
-        for batch_id, count, faults in _judge(merged, contract):
-            if faults:
-                report.reject(batch_id, SILVER_REJECTED, faults)
-            else:
-                accepted[batch_id] = count
-                report.succeed(batch_id, "validated", silver_rows=count)
-        rows = regrouped(entities.sound_rows(merged, contract), accepted)
-        lake.silver.write(rows, accepted, own_columns)
+    report, accepted, tallies = Report(), {}, entities.tally_copies(raw, contract)
+    for batch_id, count, faults in _judge(tallies, contract):
+        if faults:
+            report.reject(batch_id, SILVER_REJECTED, faults)
+        else:
+            accepted[batch_id] = count
+            report.succeed(batch_id, "validated", silver_rows=count)
+    rows = entities.sound_rows(raw.where(among(accepted)), tallies, contract)
+    lake.silver.write(regrouped(rows, accepted), accepted, own_columns)
     return report
 
 
 def salvage_silver(lake: Lake, raw: DataFrame) -> Report:
     """Store the sound entities of every batch as Silver, and its other rows raw in quarantine."""
     contract, report = lake.contract, Report()
-    with cached(entities.merge_copies(raw, contract)) as merged:
-        verdicts = collect_summary(entities.verdicts(merged, contract))
-        kept = {verdict.batch_id: verdict.sound_keys for verdict in verdicts}
-        aside = {verdict.batch_id: verdict.unsound_rows for verdict in verdicts}
-        dirty = raw.where(F.col(BATCH).isin([batch_id for batch_id in aside if aside[batch_id]]))
-        faults = entities.unsound_rows(dirty, merged, contract)
-        lake.quarantine.write(regrouped(faults, aside), aside)
-        lake.silver.write(regrouped(entities.sound_rows(merged, contract), kept), kept)
+    tallies = entities.tally_copies(raw, contract)
+    verdicts = collect_per_batch(entities.verdicts(tallies, contract))
+    kept = {verdict.batch_id: verdict.sound_keys for verdict in verdicts}
+    aside = {verdict.batch_id: verdict.unsound_rows for verdict in verdicts}
+    dirty = raw.where(among(batch_id for batch_id in aside if aside[batch_id]))
+    lake.quarantine.write(regrouped(entities.unsound_rows(dirty, tallies, contract), aside), aside)
+    lake.silver.write(regrouped(entities.sound_rows(raw, tallies, contract), kept), kept)
     for batch_id, count in kept.items():
         report.succeed(batch_id, "salvaged", silver_rows=count, quarantined_rows=aside[batch_id])
     return report
@@ -86,7 +84,7 @@ def build_gold(lake: Lake, batch_ids: Iterable[str]) -> Report:
     batch_ids = [check_batch_id(batch_id) for batch_id in batch_ids]
     contract, report = lake.contract, Report()
     gold = derive_features(lake.silver.read(batch_ids), contract)
-    for verdict in collect_summary(feature_nulls(gold, contract)):
+    for verdict in collect_per_batch(feature_nulls(gold, contract)):
         if verdict.passed:
             report.succeed(verdict.batch_id, "featured", gold_rows=verdict.row_count)
         else:
@@ -123,14 +121,20 @@ def stage_counts(lake: Lake, raw: DataFrame) -> DataFrame:
     )
 
 
-def validated(raw: DataFrame, contract: Contract) -> DataFrame:
-    """Silver for one DataFrame, without a lake. Raises ``DataRejected`` if any gate breaks."""
-    merged = materialize(entities.merge_copies(raw, contract, by=[]))
-    judged = _judge(merged.withColumn(BATCH, F.lit("input")), contract)
+def validated(
+    raw: DataFrame, contract: Contract, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Silver for one DataFrame, without a lake. Raises ``DataRejected`` if any gate breaks.
+
+    ``renames`` maps the frame's column names, spelt exactly, to the contract's.
+    """
+    raw = raw.toDF(*[(renames or {}).get(name, name) for name in raw.columns])
+    tallies = entities.tally_copies(raw, contract, by=[])
+    judged = _judge(tallies.withColumn(BATCH, F.lit("input")), contract)
     faults = judged[0].faults if judged else NO_ROWS
     if faults:
         raise DataRejected(faults)
-    return entities.sound_rows(merged, contract, by=[])
+    return entities.sound_rows(raw, tallies, contract, by=[])
 
 
 def featured(silver: DataFrame, contract: Contract) -> DataFrame:
@@ -148,12 +152,12 @@ class _Judgement(NamedTuple):
     faults: str
 
 
-def _judge(merged: DataFrame, contract: Contract) -> list[_Judgement]:
+def _judge(tallies: DataFrame, contract: Contract) -> list[_Judgement]:
     """Each batch with its broken gates in words; empty text if it passed."""
-    verdicts = collect_summary(entities.verdicts(merged, contract))
+    verdicts = collect_per_batch(entities.verdicts(tallies, contract))
     samples = {}
     if any(verdict.conflicting_keys for verdict in verdicts):
-        samples = dict(collect_summary(entities.conflict_samples(merged, contract.key)))
+        samples = dict(collect_per_batch(entities.conflict_samples(tallies, contract.key)))
     judged = []
     for verdict in verdicts:
         batch_id = check_batch_id(verdict.batch_id)

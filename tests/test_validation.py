@@ -15,8 +15,8 @@ from sluiceway import CHURN, DataRejected, featured, validated
 from sluiceway.contract import Field
 from sluiceway.functions.numbers import floored_ratio, rounded_delta
 from sluiceway.operators import entities, validation
-from sluiceway.operators.features import preview_features
-from sluiceway.presets.churn import FEATURES
+from sluiceway.operators.features import forecast_feature_nulls, preview_features
+from sluiceway.presets.churn import FEATURES, TELCO_HEADERS
 from sluiceway.presets.orders import ORDERS
 from sluiceway.runtime import local_frame
 from tests.builders import NOON, raw, values
@@ -117,6 +117,19 @@ def test_a_null_in_another_place_is_a_conflict(spark):
     ]
 
 
+def test_copies_are_compared_by_value_even_if_their_hashes_agree(spark):
+    rows = raw(spark, {}, {"monthly_charges": "22.47", "total_charges": "212.86313238386953"})
+    with pytest.raises(DataRejected, match="conflicting copies"):
+        validated(rows, CHURN)
+    assert forecast_feature_nulls(rows, CHURN).isEmpty()
+
+
+def test_a_frame_with_the_source_systems_names_is_validated(spark):
+    export = raw(spark, {}, {}).select(*CHURN.raw_columns).toDF(*TELCO_HEADERS)
+    gold = featured(validated(export, CHURN, TELCO_HEADERS), CHURN)
+    assert values(gold, "customer_id", "avg_monthly_spend") == [("C1", 75.0)]
+
+
 def test_a_missing_label_is_valid_only_when_allowed(spark):
     optional = CHURN.with_optional_label()
     assert values(validated(raw(spark, {"churn": None}), optional), "churn_label") == [None]
