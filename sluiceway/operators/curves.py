@@ -17,8 +17,6 @@ from sluiceway.operators.picking import latest_per_key
 from sluiceway.runtime import materialize
 
 SKETCH_STEPS = 1000
-# Each group's sketch takes 8 kB, so this many are safe to broadcast.
-SKETCH_GROUPS = 4096
 # Standard errors on either side of a 95% interval.
 NORMAL_95 = 1.96
 
@@ -44,7 +42,7 @@ def score_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame
 
 
 def coarse_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame:
-    """Like :func:`score_curve` with at most about 2,000 points per group, and no row shuffled.
+    """Like :func:`score_curve` with at most about 2,000 points per group, and no row sorted by score.
 
     The points stand at and just above the quantiles of each group's positive scores, so no step
     hides more than about 0.1% of the recall, however the scores are spread. That keeps the ROC area
@@ -54,10 +52,7 @@ def coarse_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFram
     levels = ", ".join(f"{step / SKETCH_STEPS}D" for step in range(SKETCH_STEPS + 1))
     quantiles = f"percentile_approx(if(label = 1, score, NULL), array({levels}), 10000) AS cuts"
     sketches = materialize(labelled.groupBy(*by).agg(F.expr(quantiles)))
-    if sketches.count() > SKETCH_GROUPS:
-        return score_curve(rows, by, target)
-
-    with_cuts = labelled.join(F.broadcast(sketches), list(by), "left")
+    with_cuts = labelled.join(sketches, list(by), "left")
     placed = count_cuts_below(with_cuts, "score", "cuts", SKETCH_STEPS + 1, "step")
     on_cut = F.expr("get(cuts, step - 1) <=> score AS on_cut")
     lowest = F.min("score").alias("score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
@@ -13,14 +13,19 @@ from sluiceway.operators.profiles import VERSION, complete_profiles, feature_mea
 from sluiceway.runtime import materialize
 
 
-def with_mean_shift(means: DataFrame) -> DataFrame:
-    """Add ``mean_shift``: how many training deviations lie between current and training mean.
+def mean_shift(current_mean: Column, training_mean: Column, training_stddev: Column) -> Column:
+    """How many training deviations lie between the current and the training mean.
 
     It is 0 if the deviation is 0 or unknown, and null without a training mean.
     """
-    distance = F.expr("try_divide(abs(current_mean - training_mean), training_stddev)")
-    shift = F.when(F.isnotnull("training_mean"), F.coalesce(distance, F.lit(0.0)))
-    return means.withColumn("mean_shift", shift)
+    distance = F.try_divide(F.abs(current_mean - training_mean), training_stddev)
+    return F.when(training_mean.isNotNull(), F.coalesce(distance, F.lit(0.0)))
+
+
+def with_mean_shift(means: DataFrame) -> DataFrame:
+    """Add :func:`mean_shift` to rows that have its three arguments as columns."""
+    figures = map(F.col, ["current_mean", "training_mean", "training_stddev"])
+    return means.withColumn("mean_shift", mean_shift(*figures))
 
 
 def feature_shift(scored: DataFrame, profiles: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract, Target
+from sluiceway.functions.text import text_array
 from sluiceway.operators.curves import ranking_quality
-from sluiceway.operators.decisions import decision_quality
-from sluiceway.operators.drift import feature_shift
+from sluiceway.operators.decisions import confusion_counts, with_decision_rates
+from sluiceway.operators.drift import mean_shift
+from sluiceway.operators.profiles import VERSION, complete_profiles
 from sluiceway.settings import MonitorLimits
 
 # What must be the same on every prediction of a batch.
@@ -78,39 +80,55 @@ def check_labels(predictions: DataFrame, gold: DataFrame, target: Target) -> Dat
     )
 
 
-def judge_batches(
-    matched: DataFrame, profiles: DataFrame, contract: Contract, limits: MonitorLimits
+def measure_batches(
+    predictions: DataFrame, matched: DataFrame, profiles: DataFrame, contract: Contract
 ) -> DataFrame:
-    """Six verdict rows for each batch of labelled predictions with their features.
+    """One row per scored batch, with its lineage and everything that it is judged on.
+
+    ``matched`` are the predictions with their Gold label and features. One aggregate over them
+    gives label counts, confusion counts and feature means; only the ranking measures need more.
+    ``worst`` is the most shifted feature, the first by name on a tie, and null without a profile.
+    """
+    target, features = contract.target, contract.feature_names
+    totals = matched.groupBy(BATCH).agg(
+        F.count("*").alias("matched_rows"),
+        F.count_if(F.isnull(target.label)).alias("unlabelled_rows"),
+        *confusion_counts(target),
+        F.map_from_arrays(text_array(features), F.array(*map(F.avg, features))).alias("means"),
+    )
+    baseline = F.collect_list(F.struct("feature", "training_mean", "training_stddev"))
+    baselines = complete_profiles(profiles, features).groupBy(*VERSION).agg(baseline.alias("baseline"))
+
+    def severity(each: Column) -> Column:
+        shift = mean_shift(F.col("means")[each.feature], each.training_mean, each.training_stddev)
+        return F.struct(-shift, each.feature.alias("feature"), shift.alias("mean_shift"))
+
+    return (
+        check_lineage(predictions)
+        .select(BATCH, "row_count", "mixed_columns", "lineage.*")
+        .join(with_decision_rates(totals), BATCH, "left")
+        .join(ranking_quality(matched, [BATCH], target), BATCH, "left")
+        .join(baselines, VERSION, "left")
+        .withColumn("worst", F.array_min(F.transform("baseline", severity)))
+        .drop("means", "baseline")
+    )
+
+
+def verdicts(limits: MonitorLimits) -> Column:
+    """The six verdicts on a row of :func:`measure_batches`, as an array.
 
     Four measures have a minimum, the positive rate is only observed, and the worst feature shift
     has a maximum. A null measure fails.
     """
-    target = contract.target
-    worst = feature_shift(matched, profiles, contract.feature_names).where("is_worst")
-    measures = (
-        decision_quality(matched, [BATCH], target)
-        .join(ranking_quality(matched, [BATCH], target), BATCH)
-        .join(worst.select(BATCH, "feature", "mean_shift"), BATCH)
-    )
-    shift_name = F.concat(F.lit(f"{SHIFT_GATE}:"), "feature")
-    readings = [
+    shift_name = F.concat(F.lit(f"{SHIFT_GATE}:"), "worst.feature")
+    return F.array(
         _reading("accuracy", "accuracy", "minimum", limits.accuracy),
         _reading("f1", "f1", "minimum", limits.f1),
         _reading("roc_auc", "roc_auc", "minimum", limits.roc_auc),
         _reading("average_precision", "pr_auc", "minimum", limits.average_precision),
         _reading("prediction_positive_rate", "positive_rate", "observed", 0),
-        _reading(shift_name, "mean_shift", "maximum", limits.feature_shift),
-    ]
-    within_limit = """
-        CASE threshold_type
-            WHEN 'minimum' THEN metric_value >= threshold
-            WHEN 'maximum' THEN metric_value <= threshold
-            ELSE true
-        END IS TRUE"""
-    return measures.select(
-        BATCH, F.col("row_count").alias("scored_rows"), F.inline(F.array(*readings))
-    ).withColumn("passed", F.expr(within_limit))
+        _reading(shift_name, "worst.mean_shift", "maximum", limits.feature_shift),
+    )
 
 
 def breach_episodes(history: DataFrame) -> DataFrame:
@@ -142,9 +160,12 @@ def breach_episodes(history: DataFrame) -> DataFrame:
 
 
 def _reading(metric: Column | str, source: str, kind: str, threshold: float) -> Column:
+    value = F.col(source)
+    within = {"minimum": value >= threshold, "maximum": value <= threshold, "observed": F.lit(True)}
     return F.struct(
         F.lit(metric).alias("metric"),
-        F.col(source).alias("metric_value"),
+        value.alias("metric_value"),
         F.lit(float(threshold)).alias("threshold"),
         F.lit(kind).alias("threshold_type"),
+        F.coalesce(within[kind], F.lit(False)).alias("passed"),
     )

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluiceway.contract import BATCH, Contract
+from sluiceway.contract import BATCH
 from sluiceway.operators import monitoring
-from sluiceway.operators.features import label_rates
-from sluiceway.operators.profiles import VERSION, complete_profiles
 from sluiceway.plans.report import Report
-from sluiceway.runtime import cached, collect_summary
+from sluiceway.runtime import cached, collect_per_batch, materialize
 from sluiceway.settings import MonitorLimits, check_batch_id
 from sluiceway.sources.lake import Lake
 
+# Why a batch cannot be judged, in order: the status, its test and its explanation.
+REFUSALS = {
+    "mixed_lineage": ("mixed_columns != ''", "the predictions differ in {mixed_columns}"),
+    "bad_profile": ("worst IS NULL", "version {model_version} lacks a complete training profile"),
+    "no_matches": ("matched_rows IS NULL", "no prediction has a Gold row"),
+    "unlabelled": ("unlabelled_rows > 0", "{unlabelled_rows:,} row(s) have no label yet"),
+}
+FACTS = ["scored_rows", "unlabelled_rows", "model_version", "gold_version"]
+
 
 def monitor_batches(
     lake: Lake, batch_ids: Iterable[str], limits: MonitorLimits = MonitorLimits()
@@ -40,55 +46,33 @@ def monitor(
     """
     contract, target = lake.contract, lake.contract.target
     profiles = lake.registry.profiles.read()
-    scores = predictions.select(BATCH, target.key, *VERSION, target.probability, target.decision)
+    scores = predictions.select(BATCH, target.key, target.probability, target.decision)
     joined = monitoring.with_gold(scores, gold, target, contract.feature_names).drop(target.key)
-    report, lineages, verdicts = Report(), {}, defaultdict(list)
     with cached(joined) as matched:
-        for batch in collect_summary(_preconditions(predictions, matched, profiles, contract)):
-            if refusal := _refusal(batch):
-                report.reject(batch.batch_id, *refusal)
-            else:
-                lineages[batch.batch_id] = batch.lineage.asDict()
-        if lineages:
-            ready = matched.where(F.col(BATCH).isin(*lineages))
-            for row in collect_summary(monitoring.judge_batches(ready, profiles, contract, limits)):
-                verdicts[row.batch_id].append(row)
-
-    lake.monitoring.append_records(
-        row.asDict() | lineages[batch_id] for batch_id, rows in verdicts.items() for row in rows
+        measures = materialize(monitoring.measure_batches(predictions, matched, profiles, contract))
+    refusal = F.coalesce(*[F.when(F.expr(test), name) for name, (test, _) in REFUSALS.items()])
+    judged = measures.withColumns(
+        {"refusal": refusal, "verdicts": F.when(refusal.isNull(), monitoring.verdicts(limits))}
     )
-    for batch_id, rows in verdicts.items():
-        if breached := [row.metric for row in rows if not row.passed]:
-            report.fail_gates(batch_id, "breached", breached, **_readings(rows))
+    summary = judged.withColumnRenamed("row_count", "scored_rows")
+    batches = collect_per_batch(summary.select(BATCH, "refusal", "verdicts", "mixed_columns", *FACTS))
+    if any(batch.verdicts for batch in batches):
+        history = judged.withColumnRenamed("matched_rows", "scored_rows")
+        lake.monitoring.append(history.select("*", F.inline("verdicts")))
+
+    report = Report()
+    for batch in batches:
+        facts = {name: batch[name] for name in FACTS} | _readings(batch.verdicts or ())
+        if batch.refusal:
+            reason = REFUSALS[batch.refusal][1].format_map(batch)
+            report.reject(batch.batch_id, batch.refusal, reason, **facts)
+        elif breached := [verdict.metric for verdict in batch.verdicts if not verdict.passed]:
+            report.fail_gates(batch.batch_id, "breached", breached, **facts)
         else:
-            report.succeed(batch_id, "passed", **_readings(rows))
+            report.succeed(batch.batch_id, "passed", **facts)
     return report
 
 
-def _preconditions(
-    predictions: DataFrame, matched: DataFrame, profiles: DataFrame, contract: Contract
-) -> DataFrame:
-    profiled = complete_profiles(profiles, contract.feature_names).select(*VERSION).distinct()
-    return (
-        monitoring.check_lineage(predictions)
-        .select(BATCH, "mixed_columns", "lineage", "lineage.model_name", "lineage.model_version")
-        .join(profiled.withColumn("profiled", F.lit(True)), VERSION, "left")
-        .join(label_rates(matched, [BATCH], contract.target.label), BATCH, "left")
-    )
-
-
-def _refusal(batch: Row) -> tuple[str, str] | None:
-    if batch.mixed_columns:
-        return "mixed_lineage", f"the predictions differ in {batch.mixed_columns}"
-    if not batch.profiled:
-        return "bad_profile", f"version {batch.model_version} lacks a complete training profile"
-    if not batch.row_count:
-        return "no_matches", "no prediction has a Gold row"
-    if missing := batch.row_count - batch.labelled_rows:
-        return "unlabelled", f"{missing:,} row(s) have no label yet"
-    return None
-
-
 def _readings(verdicts: Sequence[Row]) -> dict:
     """A batch's values by gate name, and the feature that shifted most."""
     readings = {}

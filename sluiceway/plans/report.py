@@ -56,9 +56,9 @@ class Report:
         """Record that a run got through a stage."""
         self._record(Outcome(batch_id, status, facts=facts))
 
-    def reject(self, batch_id: str, status: str, reason: str) -> None:
+    def reject(self, batch_id: str, status: str, reason: str, **facts: Any) -> None:
         """Record that a stage refused a run's input and wrote nothing for it."""
-        self._fail(Outcome(batch_id, status, reason, DataRejected))
+        self._fail(Outcome(batch_id, status, reason, DataRejected, facts))
 
     def reject_missing(self, batch_ids: Iterable[str], status: str, reason: str) -> None:
         """Reject those of the expected batches that have no outcome yet."""

@@ -49,9 +49,9 @@ def test_exact_areas_equal_brute_force(scored, cohorts):
         assert found[name] == pytest.approx(curve_areas(*cohort), abs=1e-12)
 
 
-@pytest.mark.parametrize("broadcast_limit", [curves.SKETCH_GROUPS, 1])
-def test_coarse_areas_stay_close(scored, cohorts, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(curves, "SKETCH_GROUPS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_coarse_areas_stay_close(scored, cohorts, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     areas = curves.curve_areas(curves.coarse_curve(scored, BY, TARGET), BY)
     found = {row.batch_id: row for row in areas.collect()}
     for name, (probabilities, labels) in cohorts.items():

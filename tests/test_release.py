@@ -8,7 +8,7 @@ from sluiceway import DataRejected, GateFailed, MonitorLimits, ReleaseFloors, Ru
 from sluiceway.operators import release
 from sluiceway.operators.monitoring import breach_episodes
 from sluiceway.plans.monitor import monitor, monitor_batches
-from sluiceway.plans.register import register_runs
+from sluiceway.plans.register import Artifacts, register_runs
 from sluiceway.plans.score import score_batches
 from sluiceway.plans.train import MEASURES
 from sluiceway.plans.upkeep import backfill_labels
@@ -16,7 +16,7 @@ from sluiceway.runtime import local_frame
 from tests.builders import MODEL, publish, statuses, table, tenure_model, values
 
 
-def register(lake, **test_auc_by_batch):
+def register(lake, with_model=True, **test_auc_by_batch):
     measures = [
         {"model_name": MODEL, "training_batch_id": batch, "candidate_no": 1, "split_name": split}
         | {"roc_auc": auc, "average_precision": 0.55, "f1": 0.55}
@@ -24,7 +24,9 @@ def register(lake, **test_auc_by_batch):
         for split in ("validation", "test")
     ]
     report = release.holdout_report(local_frame(lake.spark, measures, MEASURES))
-    records = register_runs(lake.registry, report)
+    kept = Artifacts(tenure_model(1.0).to_record(), [], [], "job")
+    artifacts = {(MODEL, batch): kept for batch in test_auc_by_batch if with_model}
+    records = register_runs(lake.registry, report, artifacts=artifacts)
     return {record["model_version"]: record["failed_gates"] for record in records}
 
 
@@ -69,6 +71,13 @@ def test_a_refused_promotion_writes_nothing(lake):
     assert lake.registry.events.read().count() == 1
 
 
+def test_a_version_without_a_model_never_reaches_production(lake):
+    register(lake, with_model=False, a=0.8)
+    with pytest.raises(DataRejected, match="no_model"):
+        promote(lake, MODEL, "sam", "PROMOTE")
+    assert aliases(lake) == ["1", "1", None]
+
+
 def test_the_alias_stays_if_the_audit_row_cannot_be_written(lake, monkeypatch):
     def fail(records):
         raise OSError("disk full")
@@ -100,7 +109,8 @@ def test_a_batch_is_monitored_once_its_labels_have_arrived(spark, lake):
     outcomes = table(spark, "churn_outcomes", {"customer_id": "C2"}, {"customer_id": "stranger"})
     assert values(backfill_labels(lake, outcomes), "label_change") == ["filled"]
     assert backfill_labels(lake, outcomes).count() == 0
-    assert [write[:2] for write in lake.gold.writes()] == [("b1", 0), ("b1", 1), ("b2", 0)]
+    versions = values(lake.gold.log.read(), "batch_id", "batch_version")
+    assert versions == [("b1", 0), ("b1", 1), ("b2", 0)]
     assert values(lake.gold.read_version("b1", 0), "churn_label") == [0, None]
 
     breached = monitor_batches(lake, ["b1"], MonitorLimits(feature_shift=0.049))
@@ -137,6 +147,16 @@ def test_monitoring_says_why_it_refuses_a_batch(spark, lake):
     assert values(lake.monitoring.read(), "batch_id") == ["one-class"] * 6
 
 
+def test_very_many_batches_are_monitored_at_once(spark, lake):
+    def batches(name):
+        ids = "explode(transform(sequence(1, 20000), n -> string(n))) AS batch_id"
+        return table(spark, name, {}).selectExpr("* EXCEPT (batch_id)", ids)
+
+    publish(lake.registry, "1", tenure_model(1.0))
+    report = monitor(lake, batches("predictions"), batches("gold_features"))
+    assert (len(report.batch_ids), lake.monitoring.read().count()) == (20_000, 120_000)
+
+
 def test_parameters_are_checked_before_any_work(lake):
     mistakes = [
         lambda: Run("b1", "testing"),
