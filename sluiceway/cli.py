@@ -23,23 +23,21 @@ from sluiceway.plans.train import train_batches
 from sluiceway.plans.upkeep import backfill_labels
 from sluiceway.presets.churn import CHURN, TELCO_HEADERS, main_model
 from sluiceway.queries.catalog import QUERIES
-from sluiceway.runtime import build_session, collect_summary
+from sluiceway.runtime import build_session, collect_per_batch
 from sluiceway.settings import (
     DECISION_THRESHOLD,
     ENVIRONMENTS,
     INPUT_ROLES,
     PRODUCTION,
     SCORING_ALIAS,
-    SEED,
     MonitorLimits,
     ReleaseFloors,
     Run,
     manual_batch_id,
 )
-from sluiceway.sources.csv_files import write_csv
 from sluiceway.sources.lake import Lake
-from sluiceway.sources.synthetic import generate
 from sluiceway.streaming.ingest import StreamingIngest
+from sluiceway.streaming.running import INCREMENT_BYTES, stream_reader
 from sluiceway.streaming.scoring import ScoringDeployment
 
 # Groups of options that several commands share.
@@ -48,10 +46,10 @@ LAKE = {
     "--environment": {"choices": ENVIRONMENTS, "default": "dev"},
 }
 STORED_RUN = {"--batch-id": {"required": True}, "--job-run-id": {"default": ""}}
-NEW_RUN = STORED_RUN | {
+HEADERS = {"--telco-headers": {"action": "store_true", "help": "accept headers such as customerID"}}
+NEW_RUN = STORED_RUN | HEADERS | {
     "--batch-id": {"help": "reuse an id to retry; default: manual-<UTC time>"},
     "--input": {"required": True, "help": "a CSV file, folder or glob"},
-    "--telco-headers": {"action": "store_true", "help": "accept headers such as customerID"},
 }
 MODEL = {"--model-name": {"help": "default: lake.<environment>.churn_main"}}
 SCORING = MODEL | {
@@ -74,7 +72,8 @@ APPROVAL = MODEL | {
 }
 STREAM = {
     "--watch": {"required": True, "help": "the folder in which files arrive"},
-    "--state": {"required": True, "help": "the folder for the stream's checkpoint and output"},
+    "--state": {"required": True, "help": "the folder for the stream's progress"},
+    "--increment-bytes": {"type": int, "default": INCREMENT_BYTES, "help": "input per commit"},
 }
 SERVING = MODEL | {
     "--version": {"default": PRODUCTION, "help": "a number or an alias; used at the first start"},
@@ -85,18 +84,6 @@ QUERY = {
     "--snapshot": {"required": True, "help": "a folder of Parquet tables"},
     "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
 }
-GENERATOR = {
-    "--output": {"required": True, "help": "a new folder for the CSV files"},
-    "--customers": {"type": int, "default": 10_000},
-    "--seed": {"type": int, "default": SEED},
-    "--shift": {"type": float, "default": 0.0, "help": "population shift, from 0 to 1"},
-}
-
-
-def _generate(options: Namespace) -> None:
-    """Write a seeded demonstration batch as CSV."""
-    rows = generate(build_session(), options.customers, options.seed, options.shift)
-    write_csv(rows, options.output)
 
 
 def _retrain(options: Namespace) -> Report:
@@ -165,13 +152,14 @@ def _backfill(options: Namespace) -> None:
     """Merge late outcomes into the stored Gold batches."""
     lake = _lake(options)
     changes = backfill_labels(lake, lake.spark.read.parquet(options.outcomes))
-    for row in sorted(collect_summary(changes.groupBy("batch_id", "label_change").count())):
+    for row in sorted(collect_per_batch(changes.groupBy("batch_id", "label_change").count())):
         print(json.dumps(row.asDict()))
 
 
 def _stream_ingest(options: Namespace) -> None:
-    """Append the CSV files that have arrived in a folder to a Bronze stream."""
-    StreamingIngest(build_session(), options.state, CHURN).catch_up(options.watch)
+    """Append the CSV files that have arrived to the Bronze batches named by their folders."""
+    job = StreamingIngest(_lake(options), options.state, renames=_renames(options))
+    job.catch_up(options.watch, options.increment_bytes)
 
 
 def _stream_score(options: Namespace) -> None:
@@ -180,8 +168,8 @@ def _stream_score(options: Namespace) -> None:
     deployment = ScoringDeployment(lake, options.state)
     if deployment.pin(model_name, options.version) is None:
         raise ValueError(f"{model_name} has no version {options.version}")
-    features = lake.spark.readStream.schema(lake.gold.schema).parquet(options.watch)
-    deployment.catch_up(features, options.threshold)
+    reader = stream_reader(lake.spark, lake.gold.schema, options.increment_bytes)
+    deployment.catch_up(reader.parquet(options.watch), options.threshold)
 
 
 def _queries(options: Namespace) -> None:
@@ -200,7 +188,6 @@ def _query(options: Namespace) -> None:
 
 
 COMMANDS = {
-    "generate": (_generate, GENERATOR),
     "retrain": (_retrain, LAKE | NEW_RUN | MODEL | FLOORS),
     "score-and-monitor": (_score_and_monitor, LAKE | NEW_RUN | SCORING | LIMITS | UNLABELLED),
     "promote": (_promote, LAKE | APPROVAL),
@@ -211,7 +198,7 @@ COMMANDS = {
     "score": (_score, LAKE | STORED_RUN | SCORING),
     "monitor": (_monitor, LAKE | STORED_RUN | LIMITS),
     "backfill": (_backfill, LAKE | {"--outcomes": {"required": True, "help": "a Parquet feed"}}),
-    "stream-ingest": (_stream_ingest, STREAM),
+    "stream-ingest": (_stream_ingest, LAKE | STREAM | HEADERS),
     "stream-score": (_stream_score, LAKE | STREAM | SERVING),
     "queries": (_queries, {}),
     "query": (_query, QUERY),

@@ -1,8 +1,8 @@
-"""The two scheduled jobs. Their stages hand over through stored batches."""
+"""The scheduled jobs. Their stages hand over through stored batches."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,7 @@ from sluiceway.plans.register import CANDIDATES, Learner
 from sluiceway.plans.report import Report
 from sluiceway.plans.score import score_batches
 from sluiceway.plans.train import train_batches
+from sluiceway.plans.upkeep import backfill_labels
 from sluiceway.settings import (
     DECISION_THRESHOLD,
     SCORING_ALIAS,
@@ -24,6 +25,7 @@ from sluiceway.settings import (
     check_scoring_alias,
     check_threshold,
 )
+from sluiceway.sources.batches import batch_sizes
 from sluiceway.sources.lake import Lake
 
 
@@ -69,6 +71,25 @@ def score_and_monitor(
     return report
 
 
+def monitor_late_labels(
+    lake: Lake, outcomes: DataFrame, limits: MonitorLimits = MonitorLimits()
+) -> Report:
+    """Merge late outcomes into Gold, and judge again the scored batches whose labels changed.
+
+    No score is computed or written again.
+    """
+    relabelled = batch_sizes(backfill_labels(lake, outcomes))
+    scored = {write.batch_id for write in lake.predictions.latest(relabelled)}
+    return monitor_batches(lake, scored, limits)
+
+
+def refine_batches(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool = False) -> Report:
+    """Take stored Bronze batches, ingested or streamed, through Silver to Gold."""
+    report = build_silver(lake, batch_ids, allow_unlabelled)
+    report += build_gold(lake, report.succeeded)
+    return report
+
+
 def _files_to_features(
     lake: Lake,
     runs: Sequence[Run],
@@ -80,6 +101,5 @@ def _files_to_features(
     for run in runs:
         check_choice("Input role", run.input_role, [input_role])
     report = ingest(lake, runs, landed, renames)
-    report += build_silver(lake, report.succeeded, allow_unlabelled)
-    report += build_gold(lake, report.succeeded)
+    report += refine_batches(lake, report.succeeded, allow_unlabelled)
     return report

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
 from sluiceway.functions.clock import now
+from sluiceway.model import ModelVersion
 from sluiceway.operators.scoring import predict
 from sluiceway.plans.report import Report
 from sluiceway.runtime import local_frame
@@ -59,7 +61,7 @@ def score(
     sizes = batch_sizes(gold)
     if runs is None:
         runs = [Run(batch_id) for batch_id in sizes]
-    report, stamps = Report(), []
+    report = Report()
     for run in runs:
         batch_id = run.batch_id
         if version is None:
@@ -69,15 +71,25 @@ def score(
         else:
             facts = {"scored_rows": sizes[batch_id], "model_version": version.version}
             report.succeed(batch_id, "scored", **facts)
-            read = (gold_versions or {}).get(batch_id, 0)
-            stamps.append({BATCH: batch_id, "job_run_id": run.job_run_id, "gold_version": read})
-    if not stamps:
-        return report
+    if version and report.succeeded:
+        rows = prediction_rows(lake, gold, version, threshold, report.survivors(runs), gold_versions)
+        lake.predictions.write(rows, report.succeeded)
+    return report
+
 
-    predictions = (
-        predict(gold.drop("job_run_id"), version, lake.contract.target, threshold)
-        .join(F.broadcast(local_frame(lake.spark, stamps, RUN_LINEAGE)), BATCH)
+def prediction_rows(
+    lake: Lake,
+    gold: DataFrame,
+    version: ModelVersion,
+    threshold: float,
+    runs: Sequence[Run],
+    gold_versions: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """The scores of the runs' feature rows with their full lineage, as they are stored."""
+    stamps = [asdict(run) | {"gold_version": (gold_versions or {}).get(run.batch_id, 0)} for run in runs]
+    return (
+        predict(gold.drop("job_run_id", "gold_version"), version, lake.contract.target, threshold)
+        .join(local_frame(lake.spark, stamps, RUN_LINEAGE), BATCH)
         .withColumns({"environment": F.lit(lake.environment), "scored_ts": now()})
+        .select(*lake.predictions.schema.names)
     )
-    lake.predictions.write(predictions.select(*lake.predictions.schema.names), report.succeeded)
-    return report

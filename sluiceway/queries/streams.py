@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH
 from sluiceway.operators.profiles import complete_profiles
+from sluiceway.plans.jobs import monitor_late_labels
+from sluiceway.plans.monitor import monitor_batches
 from sluiceway.presets.churn import CHURN, FEATURES, TARGET, main_model
+from sluiceway.runtime import local_frame
 from sluiceway.settings import PRODUCTION
-from sluiceway.sources.replay import Replay, in_waves, restore_files
+from sluiceway.sources.batches import batch_sizes
+from sluiceway.sources.lake import Lake
+from sluiceway.sources.replay import Replay
 from sluiceway.streaming import labels, monitors
 from sluiceway.streaming.ingest import StreamingIngest
 from sluiceway.streaming.scoring import ScoringDeployment
@@ -18,26 +23,43 @@ from sluiceway.streaming.scoring import ScoringDeployment
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed files that have the standard header to Bronze, each exactly once."""
     replay = Replay(spark, folder)
-    watched = f"{replay.scratch}/landing"
-    job = StreamingIngest(spark, f"{replay.scratch}/ingest", CHURN, replay.identify)
-    for number, wave in enumerate(in_waves(replay.table("landed_lines"), "source_file")):
-        restore_files(wave, f"{watched}/wave-{number}")
+    lake = replay.lake()
+    job = StreamingIngest(lake, f"{replay.scratch}/ingest", replay.identify)
+    for watched in replay.file_arrivals(replay.table("landed_lines")):
         job.catch_up(watched)
     job.catch_up(watched)
-    return job.bronze.read().select(*CHURN.raw_columns, BATCH, "source_file")
+    return lake.bronze.read().select(*CHURN.raw_columns, BATCH, "source_file")
 
 
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score arriving feature rows with the version that production named at deployment."""
     replay = Replay(spark, folder)
-    deployment = ScoringDeployment(replay.lake("prod"), f"{replay.scratch}/serving")
-    if deployment.pin(main_model("prod"), PRODUCTION):
-        rows = replay.table("gold_features").select(BATCH, "job_run_id", TARGET.key, *FEATURES)
-        for stream in replay.arrivals(rows, TARGET.key):
-            deployment.catch_up(stream)
+    lake = replay.lake("prod")
+    _score_arrivals(replay, lake, replay.table("gold_features"))
     scores = [TARGET.probability, TARGET.decision]
     lineage = ["model_version", "model_run_id", "decision_threshold"]
-    return deployment.predictions.read().select(BATCH, TARGET.key, *scores, *lineage)
+    return lake.predictions.read().select(BATCH, TARGET.key, *scores, *lineage)
+
+
+def deferred_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score arriving rows and monitor them; then merge late labels and monitor what they changed.
+
+    One row per batch and check. A batch is ``waiting`` for as long as one of its labels is missing.
+    """
+    replay = Replay(spark, folder)
+    lake, rows = replay.lake("prod"), replay.features("scoring")
+    columns = """batch_id string, check_no int, status string, scored_rows bigint,
+        unlabelled_rows bigint, model_version string, gold_version int, accuracy double, f1 double,
+        roc_auc double, average_precision double, prediction_positive_rate double,
+        worst_feature string, max_feature_mean_shift double"""
+    checks, batches = local_frame(spark, [], columns), batch_sizes(rows)
+    lake.gold.write(rows, batches)
+    if _score_arrivals(replay, lake, rows):
+        on_arrival = monitor_batches(lake, batches).to_frame(spark, columns, check_no=1)
+        later = monitor_late_labels(lake, replay.table("churn_outcomes"))
+        checks = on_arrival.union(later.to_frame(spark, columns, check_no=2))
+    names = {"prediction_positive_rate": "positive_rate", "max_feature_mean_shift": "max_shift"}
+    return checks.replace("unlabelled", "waiting", "status").withColumnsRenamed(names)
 
 
 def stream_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +101,14 @@ def stream_label_join(spark: SparkSession, folder: str) -> DataFrame:
     for streams in zip(scores, outcomes):
         matches = labels.join_feedback(*streams, CHURN, f"{replay.scratch}/feedback")
     return matches.read()
+
+
+def _score_arrivals(replay: Replay, lake: Lake, gold: DataFrame) -> bool:
+    """Stream feature rows through the production model. Returns whether there is one."""
+    deployment = ScoringDeployment(lake, f"{replay.scratch}/serving")
+    if not deployment.pin(main_model("prod"), PRODUCTION):
+        return False
+    rows = gold.select(BATCH, TARGET.key, TARGET.label, *FEATURES)
+    for stream in replay.arrivals(rows, TARGET.key):
+        deployment.catch_up(stream)
+    return True

@@ -1,4 +1,4 @@
-"""Append CSV files to Bronze as they arrive.
+"""Append CSV files to a lake's Bronze batches as they arrive.
 
 A stream knows a file by its path alone, so this suits folders to which files are only added. Where
 files are replaced in place, use the batch ingestion, whose ledger also compares time and size.
@@ -6,22 +6,27 @@ files are replaced in place, use the batch ingestion, whose ledger also compares
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.contract import BATCH, LINEAGE, Contract
+from sluiceway.contract import BATCH, LINEAGE
 from sluiceway.functions.clock import now
-from sluiceway.functions.text import text_array
-from sluiceway.runtime import materialize
-from sluiceway.sources import csv_files, schemas
-from sluiceway.sources.csv_files import LOCATION, RAGGED
-from sluiceway.streaming.running import IncrementTable, for_each_increment
+from sluiceway.settings import BATCH_ID_PATTERN
+from sluiceway.sources import csv_files
+from sluiceway.sources.batches import batch_sizes
+from sluiceway.sources.lake import Lake
+from sluiceway.sources.text_files import LOCATION, location, with_headers
+from sluiceway.streaming.running import (
+    INCREMENT_BYTES,
+    IncrementTable,
+    for_each_increment,
+    stream_reader,
+)
 
 REFUSED = ["source_file", BATCH, "header"]
-# By default Spark ignores files that are a week older than the newest, as a late copy may well be.
-ANY_AGE = "36500d"
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def named_by_folder(files: DataFrame) -> DataFrame:
@@ -31,53 +36,39 @@ def named_by_folder(files: DataFrame) -> DataFrame:
 
 
 class StreamingIngest:
-    """Watches a folder. Rows go to ``bronze``; files with another header are listed in ``refused``.
+    """Watches a folder, with its progress under ``root``. Rows go to the lake's Bronze batches.
 
+    A file is taken if its header, after ``renames``, is the contract's columns in order and its
+    batch id is valid. Others are listed in ``refused``, unless they have no data line.
     ``identify`` adds ``source_file`` and ``batch_id`` to a table of file locations.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        lake: Lake,
         root: str,
-        contract: Contract,
         identify: Callable[[DataFrame], DataFrame] = named_by_folder,
+        renames: Mapping[str, str] | None = None,
     ) -> None:
-        self.spark = spark
-        self.columns = contract.raw_columns
+        self.lake = lake
         self.identify = identify
+        self.renames = renames
         self.checkpoint = f"{root}/checkpoint"
-        self.bronze = IncrementTable(spark, f"{root}/bronze", schemas.bronze(contract))
-        self.refused = IncrementTable(spark, f"{root}/refused", csv_files.text_schema(REFUSED))
+        self.refused = IncrementTable(lake.spark, f"{root}/refused", csv_files.text_schema(REFUSED))
 
-    def catch_up(self, watched: str) -> None:
+    def catch_up(self, watched: str, increment_bytes: int = INCREMENT_BYTES) -> None:
         """Take every file that has arrived under ``watched`` since the last call, exactly once."""
-        # The header is read as an ordinary line, since a declared schema would hide a wrong one.
-        lines = (
-            self.spark.readStream.schema(csv_files.text_schema([*self.columns, RAGGED]))
-            .options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
-            .options(columnNameOfCorruptRecord=RAGGED, **csv_files.DIALECT)
-            .csv(watched)
-            .select("*", csv_files.location(), "_metadata.file_block_start")
-        )
-        for_each_increment(lines, self._store, self.checkpoint)
+        reader = stream_reader(self.lake.spark, FILES, increment_bytes).format("binaryFile")
+        arrivals = reader.option("recursiveFileLookup", True).load(watched).select(location())
+        for_each_increment(arrivals, self._store, self.checkpoint)
 
-    def _store(self, increment: DataFrame, number: int) -> None:
-        lines = increment.withColumn("_position", csv_files.position_in_first_block())
-        fields = F.array(*self.columns)
-        first_line = F.struct(
-            F.col("_position").alias("_header_at"),
-            (F.isnull(RAGGED) & (fields == text_array(self.columns))).alias("_accepted"),
-            F.coalesce(RAGGED, F.array_join(fields, ",", "")).alias("header"),
-        )
-        headers = lines.groupBy(LOCATION).agg(F.min_by(first_line, "_position").alias("first"))
-        files = materialize(self.identify(headers.select(LOCATION, "first.*")))
-
-        accepted = files.where("_accepted").select(LOCATION, "_header_at", BATCH, "source_file")
-        rows = (
-            lines.join(accepted, LOCATION)
-            .where("_position IS DISTINCT FROM _header_at")
-            .withColumns({"job_run_id": F.col(BATCH), "ingest_ts": now()})
-        )
-        self.bronze.put(rows.select(*self.columns, *LINEAGE), number)
-        self.refused.put(files.where("NOT _accepted").select(*REFUSED), number)
+    def _store(self, arrivals: DataFrame, increment: str) -> None:
+        columns = self.lake.contract.raw_columns
+        files = with_headers(self.identify(arrivals))
+        acceptable = csv_files.has_columns(F.col("header"), columns, self.renames)
+        acceptable &= F.col(BATCH).rlike(rf"\A{BATCH_ID_PATTERN}\z")
+        taken = files.where(acceptable)
+        rows = csv_files.read_files(taken, columns, [BATCH, "source_file"], self.renames)
+        stamped = rows.withColumns({"job_run_id": F.col(BATCH), "ingest_ts": now()})
+        self.lake.bronze.extend(stamped.select(*columns, *LINEAGE), batch_sizes(taken), increment)
+        self.refused.put(files.where(~acceptable).select(*REFUSED), increment)

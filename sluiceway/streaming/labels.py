@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
 from sluiceway.operators.labels import FEEDBACK_DAYS, OUTCOME_ORDER, feedback, usable_outcomes
-from sluiceway.operators.picking import narrowed
+from sluiceway.runtime import materialize
+from sluiceway.sources.batches import BatchTable, batch_sizes, regrouped
 from sluiceway.sources.keyed import KeyedTable
 from sluiceway.streaming.running import IncrementTable, for_each_increment
 
+# A hash of the batch id names its folder, since an outcome may give any text as its batch.
+FOLDER = "batch_hash"
+
 
 def upsert_labels(outcomes: DataFrame, contract: Contract, root: str) -> KeyedTable:
     """Bring the table of current labels up to date, and return it. The latest observation wins."""
@@ -34,28 +38,34 @@ def join_feedback(
 
     Either side may be arbitrarily late. A watermark would lose such matches, and without one a
     stream-stream join would keep every score in executor state for good. So both sides wait in
-    Parquet instead, and each increment is joined with the other side's rows of the same batches.
+    Parquet instead, laid out by batch, and an increment opens only the batches that it names.
     """
     spark, target = predictions.sparkSession, contract.target
-    scores = predictions.select(BATCH, target.key, target.probability, target.decision, "scored_ts")
-    usable = usable_outcomes(outcomes, contract)
-    seen_scores = IncrementTable(spark, f"{root}/scores", scores.schema.toDDL())
-    seen_outcomes = IncrementTable(spark, f"{root}/outcomes", usable.schema.toDDL())
+    folder = F.xxhash64(BATCH).cast("string").alias(FOLDER)
+    scored = [BATCH, target.key, target.probability, target.decision, "scored_ts"]
+    scores = predictions.select(*scored, folder)
+    usable = usable_outcomes(outcomes, contract).select("*", folder)
+    seen_scores = BatchTable(spark, f"{root}/scores", scores.schema.toDDL(), FOLDER)
+    seen_outcomes = BatchTable(spark, f"{root}/outcomes", usable.schema.toDDL(), FOLDER)
     pairs = feedback(usable, scores, target, days)
     matches = IncrementTable(spark, f"{root}/matches", pairs.schema.toDDL())
 
-    def match(increment: DataFrame, number: int) -> None:
-        earlier = seen_outcomes.read(lambda stored: stored < number)
-        delivered = increment.where("is_outcome").select(*usable.columns).distinct()
-        seen_outcomes.put(delivered.join(earlier, "outcome_id", "left_anti"), number)
-        seen_scores.put(increment.where("NOT is_outcome").select(*scores.columns), number)
+    def match(rows: DataFrame, increment: str) -> None:
+        def earlier(seen: BatchTable, folders: dict[str, int]) -> DataFrame:
+            return seen.scan([each for each in seen.latest(folders) if each.increment != increment])
+
+        rows = materialize(rows, "is_outcome")
+        delivered = rows.where("is_outcome").select(*usable.columns)
+        new_scores = rows.where("NOT is_outcome").select(*scores.columns)
+        reported, rated = batch_sizes(delivered, FOLDER), batch_sizes(new_scores, FOLDER)
+        old_outcomes = earlier(seen_outcomes, reported | rated)
+        new_outcomes = delivered.distinct().join(old_outcomes, "outcome_id", "left_anti")
 
-        new_outcomes = seen_outcomes.read(lambda stored: stored == number)
-        new_scores = seen_scores.read(lambda stored: stored == number)
-        their_scores = narrowed(seen_scores.read(), new_outcomes, BATCH)
-        found = feedback(new_outcomes, their_scores, target, days)
-        overdue = feedback(narrowed(earlier, new_scores, BATCH), new_scores, target, days)
-        matches.put(found.unionByName(overdue), number)
+        all_scores = earlier(seen_scores, reported).unionByName(new_scores)
+        found = feedback(new_outcomes, all_scores, target, days)
+        matches.put(found.unionByName(feedback(old_outcomes, new_scores, target, days)), increment)
+        seen_outcomes.extend(regrouped(new_outcomes, reported, FOLDER), reported, increment)
+        seen_scores.extend(regrouped(new_scores, rated, FOLDER), rated, increment)
 
     both = usable.withColumn("is_outcome", F.lit(True)).unionByName(
         scores.withColumn("is_outcome", F.lit(False)), allowMissingColumns=True

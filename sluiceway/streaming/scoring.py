@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sluiceway.functions.clock import now
 from sluiceway.model import ModelVersion
-from sluiceway.operators.scoring import predict
-from sluiceway.settings import DECISION_THRESHOLD, check_model_name, check_scoring_alias
+from sluiceway.plans.score import prediction_rows
+from sluiceway.settings import DECISION_THRESHOLD, Run, check_model_name, check_scoring_alias
 from sluiceway.sources import schemas
+from sluiceway.sources.batches import batch_sizes
 from sluiceway.sources.history import History
 from sluiceway.sources.lake import Lake
-from sluiceway.streaming.running import drain
+from sluiceway.streaming.running import for_each_increment
 
 PIN = "model_name string, model_version string, model_alias string, pinned_ts timestamp_ntz"
 
@@ -29,9 +28,6 @@ class ScoringDeployment:
         self.features = lake.contract.feature_names
         self.checkpoint = f"{root}/checkpoint"
         self.pins = History(lake.spark, f"{root}/pin", PIN)
-        self.predictions = History(
-            lake.spark, f"{root}/predictions", schemas.predictions(lake.contract)
-        )
 
     def pinned(self) -> ModelVersion | None:
         """The version that this deployment scores with, if it has one."""
@@ -55,12 +51,19 @@ class ScoringDeployment:
         return version
 
     def catch_up(self, features: DataFrame, threshold: float = DECISION_THRESHOLD) -> None:
-        """Append a prediction for every row of the stream that has none yet."""
+        """Extend the lake's prediction batches by the rows of the stream that have none yet.
+
+        The Gold version recorded is the batch's current one, or 0 if the lake does not hold it.
+        """
         version = self.pinned()
         if version is None:
             raise ValueError("Pin a model version before scoring a stream")
-        scored = predict(features, version, self.lake.contract.target, threshold).withColumns(
-            {"environment": F.lit(self.lake.environment), "scored_ts": now()}
-        )
-        sink = schemas.conform(scored, self.predictions.schema).writeStream.format("parquet")
-        drain(sink.option("path", self.predictions.path), self.checkpoint)
+
+        def store(rows: DataFrame, increment: str) -> None:
+            lake, batches = self.lake, batch_sizes(rows)
+            read = {write.batch_id: write.batch_version for write in lake.gold.latest(batches)}
+            scored = prediction_rows(lake, rows, version, threshold, list(map(Run, batches)), read)
+            lake.predictions.extend(scored, batches, increment)
+
+        inputs = schemas.conform(features, self.lake.gold.schema)
+        for_each_increment(inputs, store, self.checkpoint)

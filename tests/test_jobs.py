@@ -5,23 +5,27 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from sluiceway import CHURN, Lake, MonitorLimits, ReleaseFloors, Run, featured, validated
 from sluiceway.cli import main
+from sluiceway.operators.audits import reproduce_scores
+from sluiceway.operators.estimators import SparkEstimator
 from sluiceway.operators.features import label_rates
 from sluiceway.operators.logistic import Logistic
 from sluiceway.plans.ingest import landed_files
 from sluiceway.plans.jobs import retrain, score_and_monitor
+from sluiceway.plans.score import score
 from sluiceway.plans.train import train
 from sluiceway.presets.orders import ORDERS
 from sluiceway.queries import lifecycle, training
 from sluiceway.queries.statements import statement
 from sluiceway.sources.csv_files import write_csv
 from sluiceway.sources.snapshot import Snapshot
-from sluiceway.sources.synthetic import generate, raw_batch
-from sluiceway.streaming.ingest import StreamingIngest
 from tests.builders import HEADER, MODEL, csv_line, publish, table, tenure_model, values, write_file
 from tests.comparing import run_statement
+from tests.exact import curve_areas
+from tests.subscribers import generate, raw_batch
 
 
 def test_the_generator_is_repeatable_and_has_its_defects(spark):
@@ -78,18 +82,20 @@ def test_the_stages_and_streams_run_as_commands(spark, lake, tmp_path, run):
     run(f"query gate_labels_present --snapshot {tmp_path}/lake/prod --output {tmp_path}/report")
     assert values(spark.read.parquet(f"{tmp_path}/report"), "batch_id", "ready") == [("b1", True)]
 
-    run(f"stream-ingest --watch {tmp_path}/inbox --state {tmp_path}/raw")
-    assert StreamingIngest(spark, f"{tmp_path}/raw", CHURN).bronze.read().count() == 1
-    lake.gold.read().write.parquet(f"{tmp_path}/requests")
+    write_file(tmp_path / "watched/b2/a.csv", HEADER, csv_line("C2"))
+    run(f"stream-ingest {prod} --watch {tmp_path}/watched --state {tmp_path}/raw")
+    assert run(f"silver {prod} --batch-id b2")["silver_rows"] == 1
+    run(f"gold {prod} --batch-id b2")
+    lake.gold.read(["b2"]).write.parquet(f"{tmp_path}/requests")
     serve = f"stream-score {prod} --watch {tmp_path}/requests --state {tmp_path}/serving"
     run(f"{serve} --version 8", exit_code=1)
     run(f"{serve} --version 7")
-    assert values(spark.read.parquet(f"{tmp_path}/serving/predictions"), "model_version") == ["7"]
+    assert values(lake.predictions.read(["b2"]), "model_version") == ["7"]
 
 
 def test_from_generated_files_to_a_monitored_batch(spark, tmp_path, run):
-    run(f"generate --output {tmp_path}/training")
-    run(f"generate --output {tmp_path}/scoring --customers 2500 --seed 43 --shift 0.5")
+    write_csv(generate(spark, 10_000), f"{tmp_path}/training")
+    write_csv(generate(spark, 2500, seed=43, shift=0.5), f"{tmp_path}/scoring")
     prod = f"--root {tmp_path}/lake --environment prod"
 
     trained = run(f"retrain {prod} --input {tmp_path}/training")
@@ -148,6 +154,36 @@ def test_untrainable_runs_stop_no_other_and_the_rest_register_in_order(spark, la
     assert lake.registry.versions.read().count() == 2
 
 
+def test_any_classifier_can_win_score_and_be_audited(spark, lake):
+    rows = [
+        {"customer_id": f"C{n}", "tenure": n % 3, "churn_label": n % 3 % 2} for n in range(90)
+    ]
+    gold, candidates = table(spark, "gold_features", *rows), [Logistic()]
+    candidates.append(SparkEstimator(DecisionTreeClassifier(), "one_tree"))
+    report = train(lake, {Run("b1", "training"): gold}, ["customer_id"], MODEL, candidates=candidates)
+    assert report["b1"].facts["winner_no"] == 2
+    assert list(lake.registry.load_candidates(MODEL, "b1")) == ["logreg_baseline", "one_tree"]
+    logged = lake.registry.run_log.read().where("entry_name = 'candidate_name'")
+    assert values(logged, "candidate_no", "text_value") == [(1, "logreg_baseline"), (2, "one_tree")]
+
+    score(lake, gold, MODEL, "staging").raise_for_failures()
+    stored = lake.predictions.read()
+    assert stored.where("churn_probability = churn_label").count() == 90
+    audit = reproduce_scores(stored, gold, lake.registry.load_used(stored, []), CHURN)
+    assert values(audit, "finding", "row_count") == [("reproduced", 90)]
+
+
+def test_reloaded_candidates_give_the_scores_that_picked_the_winner(spark, medium_snapshot):
+    found = training.train_named_candidates(spark, medium_snapshot).toPandas()
+    assert (found.churn_probability.isna() == (~found.is_winner & (found.split_name == "test"))).all()
+    assert (found.is_winner == (found.validation_roc_auc == found.validation_roc_auc.max())).all()
+    candidates = found[found.split_name == "validation"].groupby("candidate_name")
+    assert set(candidates.groups) == {"logreg_baseline", "gradient_boosting", "random_forest"}
+    for _, rows in candidates:
+        exact = curve_areas(rows.churn_probability, rows.churn_label)[0]
+        assert rows.validation_roc_auc.unique() == pytest.approx([exact]) and exact > 0.72
+
+
 def assert_gates_follow_measures(run):
     floors = [
         run.test_roc_auc >= max(0.75, (run.champion_roc_auc or 0) - 0.01),
@@ -187,3 +223,11 @@ def test_the_release_loop_scores_with_the_version_that_it_trained(spark, medium_
     assert set(values(with_a_model, "step")) == {"retrain", "promote", "score"}
     assert len(set(values(with_a_model, "model_version"))) == 1
     assert set(values(with_a_model.where("step = 'score'"), "status")) == {"passed", "breached"}
+
+
+def test_the_release_loop_leaves_production_alone_after_a_failed_gate(spark, small_snapshot):
+    steps = lifecycle.release_lifecycle(spark, small_snapshot).where("environment = 'prod'")
+    assert values(steps.where("status = 'registered'"), "gate_passed") == [False]
+    assert values(steps.where("step = 'promote'"), "status") == ["refused"]
+    in_place = Snapshot(spark, small_snapshot).registry.version_named(MODEL, "production")
+    assert set(values(steps.where("step = 'score'"), "model_version")) - {None} == {in_place}

@@ -9,10 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluiceway import CHURN
+from sluiceway.plans.jobs import monitor_late_labels, refine_batches
+from sluiceway.plans.monitor import monitor_batches
+from sluiceway.presets.churn import TELCO_HEADERS
+from sluiceway.sources.batches import BatchTable
 from sluiceway.sources.keyed import KeyedTable
 from sluiceway.sources.snapshot import TABLES
 from sluiceway.streaming import labels, monitors
 from sluiceway.streaming.ingest import StreamingIngest
+from sluiceway.streaming.running import stream_reader
 from sluiceway.streaming.scoring import ScoringDeployment
 from tests.builders import (
     HEADER,
@@ -20,6 +25,7 @@ from tests.builders import (
     NOON,
     csv_line,
     publish,
+    statuses,
     table,
     tenure_model,
     values,
@@ -34,12 +40,12 @@ def arrive(spark, tmp_path):
     def add(name, *rows):
         folder = str(tmp_path / name)
         table(spark, name, *rows).write.mode("append").parquet(folder)
-        return spark.readStream.schema(TABLES[name]).parquet(folder)
+        return stream_reader(spark, TABLES[name]).parquet(folder)
 
     return add
 
 
-def test_files_are_ingested_once_across_a_crash(spark, tmp_path, monkeypatch, configure):
+def test_files_are_ingested_once_across_a_crash(lake, tmp_path, monkeypatch, configure):
     def crash(rows, number):
         raise OSError("stopped after the Bronze write")
 
@@ -47,8 +53,9 @@ def test_files_are_ingested_once_across_a_crash(spark, tmp_path, monkeypatch, co
     watched = tmp_path / "watched"
     write_file(watched / "b1/a.csv", HEADER, csv_line("C1"), "", csv_line("C1"), HEADER, "short")
     write_file(watched / "b1/wider.csv", f"{HEADER},", csv_line("C2"))
-    write_file(watched / "b1/bare.csv", "other")
-    job = StreamingIngest(spark, str(tmp_path / "job"), CHURN)
+    write_file(watched / "b1/other.csv", "other", "1")
+    write_file(watched / "bad id/a.csv", HEADER, csv_line("C4"))
+    job = StreamingIngest(lake, str(tmp_path / "job"))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(job.refused, "put", crash)
         job.catch_up(str(watched))
@@ -58,14 +65,40 @@ def test_files_are_ingested_once_across_a_crash(spark, tmp_path, monkeypatch, co
     os.utime(watched / "b2/old.csv", (86_400, 86_400))
     job.catch_up(str(watched))
     job.catch_up(str(watched))
-    assert values(job.bronze.read(), "batch_id", "customer_id") == [
+    assert values(lake.bronze.read(), "batch_id", "customer_id") == [
         ("b1", "C1"),
         ("b1", "C1"),
         ("b1", "customer_id"),
         ("b1", "short"),
         ("b2", "C3"),
     ]
-    assert values(job.refused.read(), "header") == [f"{HEADER},", "other"]
+    assert values(job.refused.read(), "header") == [HEADER, f"{HEADER},", "other"]
+
+
+def test_a_backlog_is_drained_in_bounded_increments_and_refined(lake, tmp_path):
+    header, watched = ",".join(TELCO_HEADERS), tmp_path / "watched"
+    write_file(watched / "b1/a.csv", header, csv_line("C1"))
+    write_file(watched / "b1/b.csv", header, csv_line("C1"), csv_line("C2"))
+    write_file(watched / "b2/a.csv", header, csv_line("C1"), "\t")
+    StreamingIngest(lake, str(tmp_path / "job"), renames=TELCO_HEADERS).catch_up(str(watched), 1)
+    assert len({write.increment for write in lake.bronze.latest()}) == 3
+    assert statuses(refine_batches(lake, ["b1", "b2"])) == {"b1": "featured", "b2": "silver_rejected"}
+    assert values(lake.gold.read(), "customer_id") == ["C1", "C2"]
+
+
+def test_streamed_scores_are_monitored_once_their_labels_are_in(spark, lake, tmp_path, arrive):
+    rows = [{}, {"customer_id": "C2", "tenure": 20, "churn_label": None}]
+    for _ in range(2):
+        lake.gold.write(table(spark, "gold_features", *rows), ["b1"])
+    publish(lake.registry, "1", tenure_model(1.0, intercept=-10.0))
+    deployment = ScoringDeployment(lake, str(tmp_path / "serving"))
+    deployment.pin(MODEL, "production")
+    for row in rows:
+        deployment.catch_up(arrive("gold_features", row))
+    assert monitor_batches(lake, ["b1"])["b1"].status == "unlabelled"
+    outcome = monitor_late_labels(lake, table(spark, "churn_outcomes", {"customer_id": "C2"}))["b1"]
+    facts = [outcome.facts[name] for name in ("scored_rows", "gold_version", "roc_auc")]
+    assert (outcome.status, facts) == ("passed", [2, 1, 1.0])
 
 
 def test_a_deployment_keeps_its_version_when_the_alias_moves(lake, tmp_path, arrive):
@@ -77,7 +110,7 @@ def test_a_deployment_keeps_its_version_when_the_alias_moves(lake, tmp_path, arr
         deployment.pin(MODEL, "production")
         deployment.catch_up(arrive("gold_features", {"customer_id": f"C{version}"}))
     shown = ["customer_id", "model_version", "churn_probability", "churn_prediction"]
-    stored = values(deployment.predictions.read(), *shown)
+    stored = values(lake.predictions.read(), *shown)
     assert stored == [("C1", "1", 0.5, 1), ("C2", "1", 0.5, 1)]
 
 
@@ -101,7 +134,7 @@ def test_an_increment_that_is_replayed_is_counted_once(tmp_path, arrive, monkeyp
         broken.setattr(KeyedTable, "merge", merge_and_crash)
         monitors.count_invalid_rows(stream, CHURN, root)
     counts = monitors.count_invalid_rows(stream, CHURN, root)
-    assert len(counts.shards.writes()) == 2
+    assert len(set(values(counts.levels.log.read(), "write_id"))) == 2
     assert values(counts.read(), "row_count", "invalid_rows") == [(2, 1)]
 
 
@@ -127,3 +160,26 @@ def test_feedback_is_matched_once_whichever_side_comes_first(tmp_path, arrive):
         streams = arrive("predictions", *predictions), arrive("churn_outcomes", *outcomes)
         matches = labels.join_feedback(*streams, CHURN, str(tmp_path / "job"))
     assert values(matches.read(), "outcome_id", "correct") == [(1, False), (2, True), (3, False)]
+
+
+def test_feedback_opens_only_the_batches_of_its_increment(tmp_path, arrive, monkeypatch):
+    def join(predictions, outcomes):
+        streams = arrive("predictions", *predictions), arrive("churn_outcomes", *outcomes)
+        return labels.join_feedback(*streams, CHURN, str(tmp_path / "job"))
+
+    def scan_and_record(table, writes):
+        opened.update(values(scan(table, writes), "batch_id"))
+        return scan(table, writes)
+
+    def extend_and_crash(*arguments):
+        extend(*arguments)
+        raise OSError("stopped with half of the increment stored")
+
+    opened, scan, extend = set(), BatchTable.scan, BatchTable.extend
+    join([{}, {"batch_id": "b2"}], [{}, {"outcome_id": 2, "batch_id": "no/such id"}])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(BatchTable, "scan", scan_and_record)
+        broken.setattr(BatchTable, "extend", extend_and_crash)
+        join([], [{"outcome_id": 3, "batch_id": "b2"}])
+    assert opened == {"b2"}
+    assert values(join([], []).read(), "outcome_id") == [1, 3]
