@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sluiceway.queries.catalog import QUERIES
 from sluiceway.queries.statements import has_statement, statement
@@ -11,12 +12,26 @@ from tests.comparing import assert_same_rows, run_statement
 ROW_BY_ROW_OR_ALL_PAIRS = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written while a test runs."""
+    frames, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        frames.append(frame)
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.mark.parametrize("name", sorted(filter(has_statement, QUERIES)))
-def test_query_matches_its_statement(spark, small_snapshot, name):
+def test_query_matches_its_statement(spark, small_snapshot, written, name):
     result = QUERIES[name](spark, small_snapshot)
     expected = run_statement(statement(name), small_snapshot)
     assert len(expected) > 0
     assert_same_rows(result.toArrow(), expected)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ROW_BY_ROW_OR_ALL_PAIRS if step in plan]
+    for frame in [*written, result]:
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in ROW_BY_ROW_OR_ALL_PAIRS if step in plan]
