@@ -18,16 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of stored links (``left``, ``right``) the smallest node it can reach.
 
     Every task contracts its share of the links. A node that tasks contract into different roots
-    links those roots, and that smaller graph is solved in the same way. Shares are even ranges of
-    the sorted links, so a node with very many links is spread over tasks.
+    links those roots, and that smaller graph is solved in the same way, until one share holds it.
+    Shares are even ranges of the sorted links, so a node with very many is spread over tasks.
     """
-    tasks = max(1, -(-links.count() // LINKS_PER_TASK))
+    tasks, schema = -(-links.count() // LINKS_PER_TASK), "node long, component long"
+    if tasks <= 1:
+        return stored(links.repartition(1).mapInArrow(_contract, schema))
     shares = links.select(
         F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
     ).repartitionByRange(tasks, "left", "right")
-    local = stored(shares.mapInArrow(_contract, "node long, component long"))
-    if tasks == 1:
-        return local
+    local = stored(shares.mapInArrow(_contract, schema))
     roots = stored(local.groupBy("node").agg(F.min("component").alias("root")))
     between_roots = (
         local.join(roots, "node")

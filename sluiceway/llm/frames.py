@@ -36,10 +36,18 @@ def same_document(docs: DataFrame, listed: DataFrame) -> Column:
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` and ``digest`` are not listed."""
-    listed = stored(listed.select("doc_id", "digest").distinct())
+    listed = side_table(listed.select("doc_id", "digest").distinct())
     return docs.join(listed, same_document(docs, listed), "left_anti")
 
 
+def side_table(rows: DataFrame) -> DataFrame:
+    """Store findings with one row per document, to be joined to the corpus by a shuffled hash join.
+
+    They grow with the corpus, so they are never broadcast, and hashing spares the texts a sort.
+    """
+    return stored(rows).hint("shuffle_hash")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and let Spark release the shuffles behind them.
 

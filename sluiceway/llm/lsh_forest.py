@@ -2,7 +2,8 @@
 
 Each text has a *path* of eight one-byte MinHash digits in each tree, and a tree is the texts in
 the order of their paths. A *region* is the texts whose paths share a prefix; the shortest prefix
-that counts is a *root*. Nodes are stored rows of ``node``, ``n_shingles`` and ``paths``.
+that counts is a *root*. Nodes are stored rows of ``node``, ``n_shingles`` and ``paths``; for the
+searches within roots they also have the ``parities`` of their shingle sets.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ class Forest:
             yield leaves.filter(joined[:-1] | joined[1:])
 
     def best_partners(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """For each outsider, the ``neighbour`` of highest ``closeness`` in a random tile per root."""
+        """Each outsider's ``neighbour`` of highest ``closeness`` in one random tile per root."""
         tiles = _tiles(members, nodes, _seats_in_one_tile())
         return tiles.mapInArrow(self._pick_partners, "node long, neighbour long, closeness long")
 
@@ -101,7 +102,7 @@ class Forest:
     def _pick_partners(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in self._compare(batches):
             ranked = pairs.sort_by([("left", "ascending"), ("agreement", "descending")])
-            best = ranked.filter(run_starts(ranked["left"].to_numpy())).drop_columns("first_meeting")
+            best = ranked.drop_columns("first_meeting").filter(run_starts(np.array(ranked["left"])))
             yield best.rename_columns(["node", "neighbour", "closeness"])
 
     def _list_pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ class Forest:
             yield pairs.select(["left", "right"]).filter(pairs["first_meeting"])
 
     def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs of each tile whose sizes and signatures allow a new link.
+        """The pairs of each tile whose sizes, parities and signatures allow a new link.
 
         A pair's ``first_meeting`` is in the first tree in which it shares a root.
         """
@@ -121,7 +122,10 @@ class Forest:
                 batch[name].to_numpy(zero_copy_only=False)
                 for name in ("tile", "asks", "is_main", "tree", "node", "component", "n_shingles")
             )
-            paths = batch["paths"].flatten().to_numpy().reshape(len(batch), self.trees)
+            paths, parities = (
+                batch[name].flatten().to_numpy().reshape(len(batch), -1)
+                for name in ("paths", "parities")
+            )
             askers, answerers = np.flatnonzero(asks), np.flatnonzero(~asks)
             firsts = np.searchsorted(tile[answerers], tile[askers])
             counts = np.searchsorted(tile[answerers], tile[askers], "right") - firsts
@@ -132,6 +136,9 @@ class Forest:
                 wanted = (component[a] != component[b]) & (is_main[b] | (node[a] > node[b]))
                 wanted &= 100 * smaller >= self.min_percent * larger
                 a, b = a[wanted], b[wanted]
+                unshared = np.bitwise_count((parities[a] ^ parities[b]).view(np.uint64)).sum(axis=1)
+                allowed = (100 - self.min_percent) * (size[a] + size[b]) // (100 + self.min_percent)
+                a, b = a[unshared <= allowed], b[unshared <= allowed]
                 differences = paths[a] ^ paths[b]
                 pairs = {
                     "left": node[a],
@@ -164,9 +171,9 @@ def unsettled_members(leaves: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, nodes: DataFrame, seats: Column) -> DataFrame:
-    """Bring the signatures of each tile together."""
+    """Bring the sketches of each tile together."""
     seated = members.join(nodes, "node").select(
-        "tree", "node", "component", "is_main", "n_shingles", "paths", F.inline(seats)
+        "tree", "node", "component", "is_main", "n_shingles", "paths", "parities", F.inline(seats)
     )
     return seated.repartition("tile").sortWithinPartitions("tile")
 

@@ -19,12 +19,20 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.arrays import as_lists, chunks
 from sluiceway.llm.components import connected_components
-from sluiceway.llm.frames import digest_of, digested_texts, same_document, stored, without
+from sluiceway.llm.frames import (
+    digest_of,
+    digested_texts,
+    same_document,
+    side_table,
+    stored,
+    without,
+)
 from sluiceway.llm.lsh_forest import Forest, unsettled_members
 from sluiceway.llm.shingles import ShingleSets
 
 # Neighbours that a node is compared with in each search but the last, which takes all.
 FIRST_NEIGHBOURS = 3
+PARITY_BITS = 2048
 _SIGNING_BYTES = 1 << 19
 
 
@@ -81,7 +89,7 @@ def _grouped(docs: DataFrame, forest: Forest) -> DataFrame:
     leaders = labelled.groupBy("component").agg(
         first["doc_id"].alias("component_id"), first["digest"].alias("leader")
     )
-    classes = labelled.join(leaders, "component").select("digest", "component_id", "leader")
+    classes = labelled.join(stored(leaders), "component").select("digest", "component_id", "leader")
     return signed.join(classes, "digest", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
@@ -90,17 +98,13 @@ def _grouped(docs: DataFrame, forest: Forest) -> DataFrame:
 def _link_nodes(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     leaves = stored(forest.leaves(nodes))
-    involved = stored(nodes.join(leaves, "node", "left_semi").select("node", "doc_id", "digest"))
-    texts = stored(
-        rows.join(involved, same_document(rows, involved))
-        .select("node", "text")
-        .dropDuplicates(["node"])
-    )
+    involved = side_table(nodes.join(leaves, "node", "left_semi"))
+    texts = stored(_candidate_texts(rows, involved, forest))
     links = stored(_confirmed(_closest_neighbours(leaves), texts, forest))
     components = connected_components(links)
     searches = (
-        lambda members: _closest_neighbours(forest.best_partners(members, nodes)),
-        lambda members: forest.open_pairs(members, nodes),
+        lambda members: _closest_neighbours(forest.best_partners(members, texts)),
+        lambda members: forest.open_pairs(members, texts),
     )
     for search in searches:
         pairs = search(unsettled_members(_with_component(leaves, components)))
@@ -111,6 +115,19 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     return components
 
 
+def _candidate_texts(rows: DataFrame, involved: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that share a root, with their ``text`` and ``parities``."""
+
+    def add_parities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            parities = ShingleSets(batch["text"], forest.shingle_words).parities(PARITY_BITS)
+            yield batch.append_column("parities", _as_longs(parities))
+
+    found = rows.join(involved, same_document(rows, involved))
+    texts = found.select("node", "n_shingles", "paths", "text").distinct()
+    return texts.mapInArrow(add_parities, f"{texts.schema.toDDL()}, parities array<long>")
+
+
 def _closest_neighbours(proposals: DataFrame) -> DataFrame:
     """Pair each ``node`` with its closest proposed neighbours; it has at most one per tree."""
     ranked = F.struct("closeness", F.xxhash64("node", "neighbour"), "neighbour")
@@ -145,16 +162,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
             yield batch.select(["left", "right"]).filter(100 * common >= forest.min_percent * union)
 
     for end in ("left", "right"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        pairs = pairs.join(texts.select("node", "text").toDF(end, f"{end}_text"), end)
     return pairs.mapInArrow(confirm, "left long, right long")
 
 
 def _sign(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text", limit=_SIGNING_BYTES):
         sets = ShingleSets(batch["text"], forest.shingle_words)
-        paths = sets.signatures(forest.digits).view(np.int64).ravel()
         yield (
             batch.select(["doc_id", "digest"])
             .append_column("n_shingles", pa.array(sets.sizes))
-            .append_column("paths", as_lists(paths, np.arange(len(batch) + 1) * forest.trees))
+            .append_column("paths", _as_longs(sets.signatures(forest.digits)))
         )
+
+
+def _as_longs(rows: np.ndarray) -> pa.Array:
+    """Rows of bytes as a column of arrays with eight bytes to an element."""
+    longs = rows.view(np.int64)
+    return as_lists(longs.ravel(), np.arange(len(longs) + 1) * longs.shape[1])

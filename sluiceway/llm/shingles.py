@@ -1,4 +1,4 @@
-"""Sets of word shingles: their exact sizes and overlaps, and their MinHash signatures."""
+"""Sets of word shingles: their exact sizes and overlaps, and sketches of them."""
 
 from __future__ import annotations
 
@@ -39,13 +39,14 @@ class ShingleSets:
             if self.code_range * radix * len(texts) >> 63:
                 codes, self.code_range = dense_codes(codes), len(codes)
             codes, self.code_range = codes * radix + column, self.code_range * radix
-        keys = np.sort(self.text_of_run * self.code_range + codes)
+        self.run_keys = self.text_of_run * self.code_range + codes
+        keys = np.sort(self.run_keys)
         self.members = keys[run_starts(keys)]
         self.offsets = np.searchsorted(self.members, np.arange(len(texts) + 1) * self.code_range)
         self.sizes = np.diff(self.offsets)
 
     def _word_columns(self) -> Iterator[np.ndarray]:
-        """The first word of every run, then the second, ...; a missing word has a code of its own."""
+        """The first word of every run, then the second, ...; a missing one has its own code."""
         codes, offsets, vocabulary = self.words
         firsts, ends = ranges(offsets[:-1], self.run_counts), offsets[1:][self.text_of_run]
         for step in range(self.width):
@@ -60,14 +61,27 @@ class ShingleSets:
         found = self.members.take(np.searchsorted(self.members, sought), mode="clip") == sought
         return np.bincount(pair[found], minlength=len(left))
 
-    def signatures(self, digits: int) -> np.ndarray:
-        """One row of bytes per text. Two rows agree in a digit about as often as their sets do."""
+    def _run_hashes(self) -> np.ndarray:
         word_hashes = np.append(hash_strings(self.words.vocabulary), np.uint64(0))
         hashes = np.zeros(len(self.text_of_run), np.uint64)
         for column in self._word_columns():
             hashes = chain_hashes(hashes, word_hashes[column])
-        values = (hashes >> np.uint64(32)).astype(np.uint32)
+        return (hashes >> np.uint64(32)).astype(np.uint32)
+
+    def parities(self, bits: int) -> np.ndarray:
+        """One row of packed bits per text; each shingle of its set flips one of them.
 
+        Shared shingles cancel, so two rows differ in no more bits than their sets do in shingles.
+        """
+        _, distinct = np.unique(self.run_keys, return_index=True)
+        flips = self.text_of_run[distinct] * bits + self._run_hashes()[distinct] % bits
+        rows = np.zeros(len(self.sizes) * bits, np.uint8)
+        np.bitwise_xor.at(rows, flips, np.uint8(1))
+        return np.packbits(rows.reshape(-1, bits), axis=1)
+
+    def signatures(self, digits: int) -> np.ndarray:
+        """One row of bytes per text. Two rows agree in a digit about as often as their sets do."""
+        values = self._run_hashes()
         seeds = hash_strings(pa.array(np.arange(digits)).cast(pa.string()))
         filled = np.flatnonzero(self.run_counts)
         starts = offsets_of(self.run_counts)[filled]
