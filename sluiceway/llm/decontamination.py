@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluiceway.llm.arrays import as_lists, chunks
+from sluiceway.llm.arrays import CHUNK_BYTES, as_lists, chunks, flat_bytes, portions
 from sluiceway.llm.benchmark_index import BenchmarkIndex, LeakRules, hashed_words, word_pairs
-from sluiceway.llm.frames import digested_texts, stored, without
+from sluiceway.llm.frames import digested_texts, stored
 from sluiceway.runtime import local_frame, stack
 
 # Most words in one index, beside its longest item. Such an index takes about 50 MB in each task.
@@ -38,7 +38,7 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Hold every passage of every document against ``items`` (``item_id``, ``question``, ``answer``).
+    """Hold every passage against the test ``items`` (``item_id``, ``question``, ``answer``).
 
     Returns one row per input row and item that it leaks: ``doc_id``, the text's ``digest``,
     ``item_id``, the best passage's BM25 ``score``, what ``leaked`` (``question_and_answer``,
@@ -50,22 +50,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     carried along; repeated items count once. Long texts just have more passages. Other columns are
     ignored, and if either table is empty there are no rows.
     """
-    item_type = items.schema["item_id"].dataType.simpleString()
     schema = StructType.fromDDL(
-        f"doc_id long, digest binary, item_id {item_type}, score double, leaked string,"
-        " matched_words long, question_overlap double, answer_overlap double"
+        f"doc_id long, digest binary, {items.select('item_id').schema.toDDL()}, score double,"
+        " leaked string, matched_words long, question_overlap double, answer_overlap double"
     )
-    usable = _tokenized(items, item_type).where(F.size("words") >= rules.min_item_words)
-    passes = [_search(docs, index, schema) for index in _indexes(stored(usable), rules)]
+    passes = [_search(docs, index, schema) for index in _indexes(items, rules)]
     return stack(passes) if passes else local_frame(docs.sparkSession, [], schema)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    return without(docs, find_leaks(docs, items, rules))
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing. It is a filter."""
+    for index in _indexes(items, rules):
+        docs = docs.where(_is_clean(F.coalesce("text", F.lit("")), index))
+    return docs
 
 
-def _tokenized(items: DataFrame, item_type: str) -> DataFrame:
+def _is_clean(text: Column, index: BenchmarkIndex) -> Column:
+    def flags(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for rows in portions(np.diff(flat_bytes(texts)[1]), CHUNK_BYTES):
+            clean[rows][[row for row, _ in index.leaks(texts[rows])]] = False
+        return pa.array(clean)
+
+    return F.arrow_udf(flags, "boolean")(text)
+
+
+def _tokenized(items: DataFrame) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             words, offsets = hashed_words(batch["text"])
@@ -83,13 +93,15 @@ def _tokenized(items: DataFrame, item_type: str) -> DataFrame:
         F.coalesce("question", F.lit("")).alias("question"),
         F.concat_ws(" ", "question", "answer").alias("text"),
     )
-    schema = f"item_id {item_type}, words array<long>, terms array<long>, question_words long"
+    item_id = items.select("item_id").schema.toDDL()
+    schema = f"{item_id}, words array<long>, terms array<long>, question_words long"
     return texts.mapInArrow(tokenize, schema).distinct()
 
 
 def _indexes(items: DataFrame, rules: LeakRules) -> Iterator[BenchmarkIndex]:
     """Indexes of checked size that hold all items between them."""
     size = F.size("words")
+    items = stored(_tokenized(items).where(size >= rules.min_item_words))
     count, words, longest = items.agg(F.count("*"), F.sum(size), F.max(size)).first()
     if not count:
         return
