@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.frames import stored
+from sluiceway.llm.frames import side_table, stored
 from sluiceway.llm.spans import covered, gaps_between, merged, with_value
 
 MIN_LINES = 3
@@ -62,7 +62,7 @@ def _with_runs(docs: DataFrame, min_lines: int) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
     ).alias("document")
     fingerprints = stored(_winnow(docs.select(document, "text"), min_lines))
-    runs = stored(
+    runs = side_table(
         _later_matches(fingerprints, min_lines)
         .groupBy("document")
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
@@ -73,7 +73,7 @@ def _with_runs(docs: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _winnow(documents: DataFrame, window: int) -> DataFrame:
-    """One row per selected line: its ``fingerprint``, its ``context`` and its place (``at``) there."""
+    """One row per selected line: its ``fingerprint``, ``context`` and place (``at``) there."""
     numbered = F.transform(
         _lines(F.col("text")),
         lambda line, number: F.when(
@@ -101,8 +101,11 @@ def _winnow(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
-    """The windows (``document``, ``start``, ``end``) that repeat an earlier one."""
-    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+    """The windows (``document``, ``start``, ``end``) that repeat an earlier one.
+
+    Both aggregates are stored before they are joined, which lets Spark split a hot key's join.
+    """
+    shared = stored(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
 
     def extension(first: Column) -> Column:
         lines = F.slice("context", first, window)
@@ -121,7 +124,7 @@ def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
         .where(selects_it)
     )
     position = F.struct("document", "start")
-    earliest = matches.groupBy("hashes").agg(F.min(position).alias("earliest"))
+    earliest = stored(matches.groupBy("hashes").agg(F.min(position).alias("earliest")))
     return matches.join(earliest, "hashes").where(position > F.col("earliest"))
 
 
