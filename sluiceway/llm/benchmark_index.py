@@ -54,7 +54,7 @@ class LeakRules:
     def __post_init__(self) -> None:
         shortest = min(self.evidence_words, self.min_item_words)
         if not 2 <= self.match_words <= shortest or self.evidence_words > self.passage_words // 2:
-            raise ValueError("Matches must fit into items and evidence, and that into half a passage")
+            raise ValueError("Matches must fit items and evidence, and evidence half a passage")
 
     def evidence_needed(self, item_words: np.ndarray) -> np.ndarray:
         return np.minimum(self.evidence_words, np.ceil(self.min_overlap * item_words))
@@ -103,7 +103,8 @@ class BenchmarkIndex:
             term * len(items) + item, return_index=True, return_inverse=True, return_counts=True
         )
         damping = K1 * (1 - B + B * lengths[item[postings]] / mean_terms)
-        weights = rarities["idf"].to_numpy()[term[postings]] * counts * (K1 + 1) / (counts + damping)
+        idf = rarities["idf"].to_numpy()[term[postings]]
+        weights = idf * counts * (K1 + 1) / (counts + damping)
 
         evidence = rules.evidence_needed(lengths + 1)
         needed = np.ceil(evidence * (rules.match_words - 1) / rules.match_words).astype(np.int64)

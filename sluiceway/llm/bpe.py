@@ -90,7 +90,7 @@ class Codec:
         return MergeTable(spellings, merges, bool(suffix))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Distinct fragments are split once, and distinct words merged once."""
+        """The ids of each text. Each distinct fragment is split, and each word merged, once."""
         if self.drops_spaces:
             fragments = split_words(texts)
         else:
@@ -133,7 +133,7 @@ class Codec:
 
 
 def encode(docs: DataFrame, codec: Codec, round_trip: bool = False) -> DataFrame:
-    """Return each row's ``doc_id`` and token ``ids``, and with ``round_trip`` their ``decoded`` text.
+    """Return each row's ``doc_id`` and ``ids``, and with ``round_trip`` their ``decoded`` text.
 
     No special token is added, but one that is spelled out in a text gets its own id. Every row is
     encoded whole and alone, so null or shared ids and repeated rows are only carried along. A null
@@ -152,7 +152,7 @@ def encode(docs: DataFrame, codec: Codec, round_trip: bool = False) -> DataFrame
 
 
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
-    """Return each row's ``doc_id`` and the ``decoded`` text of its ``ids``; empty if they are null."""
+    """Return each row's ``doc_id`` and the ``decoded`` text of its ``ids``; null ids are none."""
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +181,7 @@ def _require_supported(settings: dict) -> None:
         "dropout, subword prefixes or ignored merges": any(
             map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
         ),
-        "tokens that are not byte-level": '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]),
+        "tokens that are not bytes": '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]),
         "its decoder": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
         "added tokens that depend on white space or normalisation": any(
             any(map(token.get, options))

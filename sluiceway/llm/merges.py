@@ -24,7 +24,7 @@ _SHORT_WORD = 64
 
 
 class MergeTable:
-    """A BPE model. ``spellings`` gives each token's symbols; ``merges`` is (left, right, result)."""
+    """A BPE model, from each token's symbols and the merges as (left, right, result)."""
 
     def __init__(
         self,

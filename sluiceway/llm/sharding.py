@@ -27,7 +27,8 @@ DOCUMENT_OVERHEAD = 16
 # A table with a row per file is broadcast while it is no larger than this.
 MAX_BROADCAST_BYTES = 128 << 20
 
-_MANIFEST = "shard int, file string, rows long, size long, largest long, first_slot long, offset long"
+_MANIFEST = """shard int, file string, rows long, size long, largest long, first_slot long,
+    offset long"""
 
 
 class Part(NamedTuple):
@@ -108,7 +109,7 @@ def write_shards(docs: DataFrame, folder: str, count: int) -> Shards:
 def reshard(
     old: Shards, capacities: Sequence[int], folder: str, zones: Mapping[int, str] | None = None
 ) -> Shards:
-    """Fit a layout into shards of the given capacities in bytes, and store that in a new ``folder``.
+    """Fit a layout into shards of the given capacities in bytes, stored in a new ``folder``.
 
     A shard gives away blocks from its end, as ``plan_transfers`` decides. Only files that lose a
     document are rewritten, without a shuffle. Blocks end between documents, so a shard can miss

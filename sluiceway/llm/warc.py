@@ -24,7 +24,9 @@ from sluiceway.llm.warc_format import Gap, Record, record_bytes, salvage
 WHOLE_FILE_BYTES = 64 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ENTRY = pa.schema(
     {
         "file": pa.string(),

@@ -49,7 +49,8 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
         "Content-Length": len(block),
     }
-    lines = [f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None]
+    given = {**fields, **checks}
+    lines = [f"{name}: {value}" for name, value in given.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 

@@ -72,7 +72,7 @@ def test_pair_checks_accept_exactly_the_true_encodings(seed):
     def step_by_step(word):
         tokens = list(word)
         while options := [
-            (results[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in results
+            (results[two], at) for at, two in enumerate(zip(tokens, tokens[1:])) if two in results
         ]:
             result, at = min(options)
             tokens[at : at + 2] = [result]
@@ -83,7 +83,7 @@ def test_pair_checks_accept_exactly_the_true_encodings(seed):
     tokens, offsets = table.encode(*flat_bytes(pa.array(words)))
     assert [list(own) for own in np.split(tokens, offsets[1:-1])] == list(map(step_by_step, words))
 
-    usable = [each for each in (97, 98, *results.values()) if step_by_step(spellings[each]) == [each]]
+    usable = [one for one in (97, 98, *results.values()) if step_by_step(spellings[one]) == [one]]
     pairs = np.array(list(itertools.product(usable, usable)))
     fits = table.compatible(*pairs.T, np.full(len(pairs), table.never))
     assert list(fits) == [step_by_step(spellings[a] + spellings[b]) == [a, b] for a, b in pairs]
@@ -108,10 +108,11 @@ def test_odd_rows_are_each_encoded(spark, both):
 
 
 def test_the_report_digests_what_the_library_gives(spark, small_snapshot):
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.VOCABULARY_FILE}")
     expected = []
     for row in queries.read_table(spark, small_snapshot, "documents").collect():
         ids, decoded = round_trip(library, row.text)
         texts = " ".join(map(str, ids)), decoded
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.token_report(spark, small_snapshot)) == bag(expected)

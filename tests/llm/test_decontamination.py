@@ -23,7 +23,8 @@ def items_of(spark, *items):
 def test_the_search_retrieves_every_score_from_the_threshold_up(monkeypatch, block, threshold):
     monkeypatch.setattr(wand, "BLOCK_POSTINGS", block)
     random = np.random.default_rng(block)
-    weights = random.geometric(0.02, (40, 200)) * (random.random((40, 200)) < random.random((40, 1)))
+    present = random.random((40, 200)) < random.random((40, 1))
+    weights = random.geometric(0.02, (40, 200)) * present
     weights[:, 100] += 1
     asked = random.random((60, 40)) < 0.2
     index = wand.InvertedIndex(*np.nonzero(weights), weights[weights > 0])
@@ -46,7 +47,7 @@ def test_leaks_are_told_from_chance_overlap(spark, monkeypatch, index_words):
         (" ".join(reversed(words)), None),
     ]
     cases = [(text, leaked, lead) for text, leaked in planted for lead in (0, 50, 120, 127)]
-    rows = [(n, f"{prose(lead, 7)} {text} {prose(lead, 8)}") for n, (text, _, lead) in enumerate(cases)]
+    rows = enumerate(f"{prose(lead, 7)} {text} {prose(lead, 8)}" for text, _, lead in cases)
     items = items_of(spark, (1, QUESTION, ANSWER), (2, prose(40, 3), "yes"), (3, prose(9, 4), None))
     found = find_leaks(documents(spark, rows), items).select("doc_id", "item_id", "leaked")
     assert bag(found) == bag((n, 1, leaked) for n, (_, leaked, _) in enumerate(cases) if leaked)
@@ -55,7 +56,7 @@ def test_leaks_are_told_from_chance_overlap(spark, monkeypatch, index_words):
 def test_odd_rows_and_items_have_their_stated_results(spark):
     docs = documents(spark, odd_rows(f"{prose(200_000, 5)} {QUESTION}"))
     items = items_of(spark, *[(None, QUESTION, None)] * 2, (2, None, None), (3, "same", "id"))
-    found = find_leaks(docs, items).select("doc_id", "item_id", "question_overlap", "answer_overlap")
+    found = find_leaks(docs, items)["doc_id", "item_id", "question_overlap", "answer_overlap"]
     assert bag(found) == bag((doc_id, None, 1.0, None) for doc_id in (1003, 1003, None))
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns

@@ -71,7 +71,7 @@ def test_cues_add_validated_values(text, expected):
 
 
 def test_odd_rows_are_each_scanned_and_redacted(spark):
-    filler = " x ".join(["9" * 100_000 + ".1.1.1", "a" * 1_000_000 + "@", "@" * 50_000, ":1" * 50_000])
+    filler = " x ".join(["9" * 100_000 + ".1.1.1", "a" * 10**6 + "@", "@" * 50_000, ":1" * 50_000])
     rows = odd_rows(f"{filler} x kim@example.org")
     found = find_personal_data(documents(spark, rows), redact=True)
     expected = [(key, (text or "").replace("kim@example.org", "[email]")) for key, text in rows]
@@ -80,7 +80,8 @@ def test_odd_rows_are_each_scanned_and_redacted(spark):
 
 
 def test_the_report_counts_what_the_patterns_find(spark, medium_snapshot):
-    texts = dict(queries.read_table(spark, medium_snapshot, "documents")["doc_id", "text"].collect())
+    docs = queries.read_table(spark, medium_snapshot, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     for row in queries.personal_data_report(spark, medium_snapshot).collect():
         expected = by_patterns(texts.pop(row.doc_id))
         assert row.spans == ",".join(":".join(map(str, span)) for span in expected)

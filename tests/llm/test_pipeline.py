@@ -29,7 +29,8 @@ PLANTED = [
 def corpus(spark, tmp_path):
     labels = [{"doc_id": n, "quality": int(n < 20)} for n in range(21)]
     items = local_frame(spark, [{"item_id": 1, "text": ITEM}, {}], "item_id long, text string")
-    local_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labelled = local_frame(spark, labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 

@@ -36,7 +36,7 @@ def test_sliding_entropy_equals_counting_each_window(candidates):
     def entropy(window):
         return -sum(n / 6 * math.log2(n / 6) for n in Counter(window).values())
 
-    expected = [max(entropy(each[at : at + 6]) for at in range(len(each) - 5)) for each in candidates]
+    expected = [max(entropy(one[at : at + 6]) for at in range(len(one) - 5)) for one in candidates]
     assert peak_entropies(candidates, 6) == pytest.approx(expected, abs=1e-6)
 
 

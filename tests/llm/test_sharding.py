@@ -42,7 +42,7 @@ def test_plans_move_the_fewest_bytes_and_cross_the_fewest_zones(sizes, capacitie
 
 def test_a_cheap_first_path_is_undone_when_that_pays():
     network = FlowNetwork()
-    for edge, cost in {"sa": 0, "sb": 0, "ax": 1, "ay": 2, "bx": 2, "by": 9, "xt": 0, "yt": 0}.items():
+    for edge, cost in dict(sa=0, sb=0, ax=1, ay=2, bx=2, by=9, xt=0, yt=0).items():
         network.add(*edge, 1, cost)
     network.saturate("s", "t")
     assert sorted("".join(path) for path, _ in network.paths("s", "t")) == ["sayt", "sbxt"]

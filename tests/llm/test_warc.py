@@ -69,7 +69,8 @@ def test_other_writers_forms_are_read():
     digest = base64.b32encode(hashlib.sha1(inner).digest())
     foreign = (
         b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <urn:1>\r\nWARC-Date: 2025\r\n"
-        b"Note: two\r\n\tlines\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+        b"Note: two\r\n\tlines\r\nWARC-Payload-Digest: sha1:%s\r\n"
+        b"Content-Length: %d\r\n\r\n%s\r\n\r\n"
     ) % (digest, len(inner), inner)
     entries = read(gzip.compress(foreign * 2) + foreign)
     assert [type(entry) for entry in entries] == [Record] * 3
@@ -77,14 +78,15 @@ def test_other_writers_forms_are_read():
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
-def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path, monkeypatch, whole_file_bytes):
+def test_gaps_are_logged_and_later_records_read(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", whole_file_bytes)
     html = prose(50, 1)
     pages = pages_of(spark, (1, "a", html), (2, "b", html), (3, "c", "other")).coalesce(1)
     warc.write_archives(pages, f"{tmp_path}/sound")
     [content] = [file.read_bytes() for file in tmp_path.glob("sound/part-*")]
     first = next(entry for entry in read(content) if entry.fields["warc-page-id"] == "1")
-    (tmp_path / "a b.warc.gz").write_bytes(content[: first.end - 8] + bytes(8) + content[first.end :])
+    damaged = content[: first.end - 8] + bytes(8) + content[first.end :]
+    (tmp_path / "a b.warc.gz").write_bytes(damaged)
     (tmp_path / "empty.warc.gz").touch()
 
     entries = warc.read_archives(spark, f"{tmp_path}/*.gz")
