@@ -26,6 +26,8 @@ WRITES = """batch_id string, batch_version int, write_id string, row_schema stri
     has_rows boolean, base_version int, increment string, written_ts timestamp_ntz"""
 # Up to this many batches, a file per batch and task costs less than another shuffle.
 FEW_BATCHES = 4
+# Up to this many log files, one task reads them sooner than several tasks and a shuffle.
+FEW_LOG_FILES = 16
 # Regrouping cuts batches into pieces of at most this share of all rows.
 PIECE_SHARE = 1 / 16
 
@@ -132,6 +134,8 @@ class BatchTable:
         if not self.log.was_written():
             return []
         log = self.log.read()
+        if len(log.inputFiles()) <= FEW_LOG_FILES:
+            log = log.coalesce(1)
         if batch_ids is not None:
             log = log.where(among(batch_ids))
         if up_to is not None:

@@ -98,17 +98,23 @@ def read_files(
     Surplus fields are dropped; ``_ragged`` marks lines with more or fewer fields than the header.
     """
     spark = files.sparkSession
-    scans = [local_frame(spark, [], f"{text_schema([*declared, LOCATION])}, {RAGGED} boolean")]
-    for chunk in in_chunks(files.select("header", LOCATION).distinct(), FILES_PER_SCAN):
+    stamps = files.select("header", LOCATION, *lineage)
+    scans = [local_frame(spark, [], f"{text_schema([*declared, *lineage])}, {RAGGED} boolean")]
+    for chunk in in_chunks(stamps, FILES_PER_SCAN):
         by_header = defaultdict(list)
-        for header, uri in sorted(chunk):
-            by_header[header].append(uri)
-        for header, locations in by_header.items():
+        for file in sorted(chunk):
+            by_header[file.header].append(file.asDict())
+        for header, own in by_header.items():
             fields = _parsed(F.col("line"), column_names(header, declared, renames))
-            lines = read_lines(spark, locations).where("NOT is_header")
-            rows = lines.select(LOCATION, fields.alias("fields")).select(LOCATION, "fields.*")
-            scans.append(rows.withColumn(RAGGED, F.isnotnull(RAGGED)))
-    return stack(scans).join(files.select(LOCATION, *lineage), LOCATION).drop(LOCATION)
+            scans.append(
+                read_lines(spark, {file[LOCATION] for file in own})
+                .where("NOT is_header")
+                .join(local_frame(spark, own, stamps.schema), LOCATION)
+                .select(fields.alias("fields"), *lineage)
+                .select("fields.*", *lineage)
+                .withColumn(RAGGED, F.isnotnull(RAGGED))
+            )
+    return stack(scans)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

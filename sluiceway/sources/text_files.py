@@ -45,7 +45,7 @@ def with_headers(listing: DataFrame) -> DataFrame:
     for files in in_chunks(unread.select(LOCATION).distinct(), FILES_PER_SCAN):
         lines = read_lines(listing.sparkSession, (file[LOCATION] for file in files))
         kinds = lines.select(LOCATION, F.expr("if(is_header, line, NULL) AS header")).distinct()
-        shapes = kinds.groupBy(LOCATION).agg(F.max("header").alias("header"), F.count("*").alias("n"))
+        shapes = kinds.groupBy(LOCATION).agg(F.max("header").alias("header"), F.expr("count(*) n"))
         found.append(materialize(unread.join(shapes.where("n > 1").drop("n"), LOCATION)))
     return stack(found).drop("_has_data")
 
@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
 
     Large files are split among tasks.
     """
-    paths = [folders.literal(unquote(uri)) for uri in locations]
+    paths = [folders.literal(unquote(uri)) for uri in sorted(locations)]
     lines = spark.read.text(paths).select(
         location(), F.col("value").alias("line"), F.expr("_metadata.file_block_start = 0 AS early")
     )
