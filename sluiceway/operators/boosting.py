@@ -50,7 +50,7 @@ class BoostedTrees:
 
     @property
     def parameters(self) -> dict[str, float]:
-        """The settings, under the names that the run log uses; the bins only if they are changed."""
+        """The settings, under the names that the run log uses; the bins only if changed."""
         return {
             "n_estimators": self.trees,
             "max_depth": self.depth,

@@ -42,7 +42,7 @@ def score_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame
 
 
 def coarse_curve(rows: DataFrame, by: Sequence[str], target: Target) -> DataFrame:
-    """Like :func:`score_curve` with at most about 2,000 points per group, and no row sorted by score.
+    """Like :func:`score_curve` with at most about 2,000 points per group, and no row ranked.
 
     The points stand at and just above the quantiles of each group's positive scores, so no step
     hides more than about 0.1% of the recall, however the scores are spread. That keeps the ROC area

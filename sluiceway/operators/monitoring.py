@@ -97,7 +97,8 @@ def measure_batches(
         F.map_from_arrays(text_array(features), F.array(*map(F.avg, features))).alias("means"),
     )
     baseline = F.collect_list(F.struct("feature", "training_mean", "training_stddev"))
-    baselines = complete_profiles(profiles, features).groupBy(*VERSION).agg(baseline.alias("baseline"))
+    by_version = complete_profiles(profiles, features).groupBy(*VERSION)
+    baselines = by_version.agg(baseline.alias("baseline"))
 
     def severity(each: Column) -> Column:
         shift = mean_shift(F.col("means")[each.feature], each.training_mean, each.training_stddev)

@@ -71,7 +71,7 @@ def cleaned_values(contract: Contract) -> dict[str, Column]:
 
 
 def content(contract: Contract) -> Column:
-    """A checked row's cleaned business values, in which copies must agree; null if it is invalid."""
+    """A checked row's cleaned business values, in which copies must agree; null if invalid."""
     return F.when(F.col(VALID), F.struct(*map(cleaned, contract.business_columns)))
 
 

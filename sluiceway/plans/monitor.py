@@ -55,7 +55,8 @@ def monitor(
         {"refusal": refusal, "verdicts": F.when(refusal.isNull(), monitoring.verdicts(limits))}
     )
     summary = judged.withColumnRenamed("row_count", "scored_rows")
-    batches = collect_per_batch(summary.select(BATCH, "refusal", "verdicts", "mixed_columns", *FACTS))
+    shown = [BATCH, "refusal", "verdicts", "mixed_columns", *FACTS]
+    batches = collect_per_batch(summary.select(*shown))
     if any(batch.verdicts for batch in batches):
         history = judged.withColumnRenamed("matched_rows", "scored_rows")
         lake.monitoring.append(history.select("*", F.inline("verdicts")))

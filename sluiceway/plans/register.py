@@ -37,7 +37,7 @@ class Learner(Protocol):
     def fit(
         self, rows: DataFrame, features: Sequence[str], label: str, known: Statistics | None = None
     ) -> AnyModel | None:
-        """Fit the labelled rows, whose statistics may be ``known``; ``None`` if they lack a class."""
+        """Fit the labelled rows, whose statistics may be ``known``; ``None`` without a class."""
 
 
 # The baseline and the challenger. Candidates are numbered from 1, and the lower number wins a tie.

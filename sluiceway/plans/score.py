@@ -72,7 +72,8 @@ def score(
             facts = {"scored_rows": sizes[batch_id], "model_version": version.version}
             report.succeed(batch_id, "scored", **facts)
     if version and report.succeeded:
-        rows = prediction_rows(lake, gold, version, threshold, report.survivors(runs), gold_versions)
+        scored = report.survivors(runs)
+        rows = prediction_rows(lake, gold, version, threshold, scored, gold_versions)
         lake.predictions.write(rows, report.succeeded)
     return report
 
@@ -86,7 +87,8 @@ def prediction_rows(
     gold_versions: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The scores of the runs' feature rows with their full lineage, as they are stored."""
-    stamps = [asdict(run) | {"gold_version": (gold_versions or {}).get(run.batch_id, 0)} for run in runs]
+    read = gold_versions or {}
+    stamps = [asdict(run) | {"gold_version": read.get(run.batch_id, 0)} for run in runs]
     return (
         predict(gold.drop("job_run_id", "gold_version"), version, lake.contract.target, threshold)
         .join(local_frame(lake.spark, stamps, RUN_LINEAGE), BATCH)

@@ -115,7 +115,7 @@ def candidate_scores(
     """Each row of a split once per candidate, with its score. Only the winner scores test rows."""
     frames = []
     for number, (name, model) in enumerate(models.items(), start=1):
-        identity = {"candidate_no": number, "candidate_name": name, "is_winner": number == winner_no}
+        identity = dict(candidate_no=number, candidate_name=name, is_winner=number == winner_no)
         rows = split.withColumns({column: F.lit(value) for column, value in identity.items()})
         visible = F.col("is_winner") | (F.col("split_name") != TEST)
         frames.append(with_probabilities(rows.where(visible), {target.probability: model}))

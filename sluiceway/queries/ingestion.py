@@ -100,7 +100,8 @@ def batch_overwrite_versions(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     raw, bronze = snapshot.table("bronze_customers"), snapshot.lake().bronze
     first, last = F.min("ingest_ts"), F.max("ingest_ts")
-    spans = materialize(raw.groupBy(BATCH).agg(first.alias("ingest_ts"), (last > first).alias("late")))
+    timing = first.alias("ingest_ts"), (last > first).alias("late")
+    spans = materialize(raw.groupBy(BATCH).agg(*timing))
     batches = dict(collect_per_batch(spans.select(BATCH, "late")))
     bronze.write(raw.join(spans, [BATCH, "ingest_ts"], "left_semi").select(*raw.columns), batches)
     first_versions, rerun = bronze.latest(), [name for name, late in batches.items() if late]

@@ -160,7 +160,8 @@ def test_any_classifier_can_win_score_and_be_audited(spark, lake):
     ]
     gold, candidates = table(spark, "gold_features", *rows), [Logistic()]
     candidates.append(SparkEstimator(DecisionTreeClassifier(), "one_tree"))
-    report = train(lake, {Run("b1", "training"): gold}, ["customer_id"], MODEL, candidates=candidates)
+    inputs = {Run("b1", "training"): gold}
+    report = train(lake, inputs, ["customer_id"], MODEL, candidates=candidates)
     assert report["b1"].facts["winner_no"] == 2
     assert list(lake.registry.load_candidates(MODEL, "b1")) == ["logreg_baseline", "one_tree"]
     logged = lake.registry.run_log.read().where("entry_name = 'candidate_name'")
@@ -175,7 +176,8 @@ def test_any_classifier_can_win_score_and_be_audited(spark, lake):
 
 def test_reloaded_candidates_give_the_scores_that_picked_the_winner(spark, medium_snapshot):
     found = training.train_named_candidates(spark, medium_snapshot).toPandas()
-    assert (found.churn_probability.isna() == (~found.is_winner & (found.split_name == "test"))).all()
+    hidden = ~found.is_winner & (found.split_name == "test")
+    assert (found.churn_probability.isna() == hidden).all()
     assert (found.is_winner == (found.validation_roc_auc == found.validation_roc_auc.max())).all()
     candidates = found[found.split_name == "validation"].groupby("candidate_name")
     assert set(candidates.groups) == {"logreg_baseline", "gradient_boosting", "random_forest"}

@@ -111,7 +111,8 @@ def test_extreme_values_stay_within_their_own_group(spark):
         for name, last in lasts.items()
         for x, y in [(0.0, 0), (0.0, 0), (0.0, 1), (last, 1)]
     ]
-    ratios = odds_ratios(local_frame(spark, records, "g string, x double, y int"), ["x"], "y", ["g"])
+    rows = local_frame(spark, records, "g string, x double, y int")
+    ratios = odds_ratios(rows, ["x"], "y", ["g"])
     expected = np.exp(minimiser(np.array([-1, -1, -1, 3]) / 3**0.5, [0, 0, 1, 1])[1])
     found = dict(values(ratios, "g", "odds_ratio"))
     assert found == pytest.approx({"plain": expected, "huge": expected})

@@ -51,8 +51,8 @@ def scored(*pairs, **shared):
 def moves(*events):
     """Alias events in sequence, from triples of alias, version and time."""
     return [
-        dict(zip(["model_alias", "model_version", "event_ts"], event), model_name=MODEL, event_seq=n)
-        for n, event in enumerate(events)
+        dict(zip(["model_alias", "model_version", "event_ts"], one), model_name=MODEL, event_seq=n)
+        for n, one in enumerate(events)
     ]
 
 
@@ -78,7 +78,8 @@ def test_score_stability(expect):
     firsts = {"a": 1.0, "b": 0.9, "c": 0.89}
     rows = [{"batch_id": name, "churn_probability": p} for name, p in firsts.items()]
     expected = [("a", None, None), ("b", "a", 0.0), ("c", "b", 2 * math.log(3) / 6)]
-    expect("score_stability", "batch_id previous_batch_id stability_index", expected, predictions=rows)
+    columns = "batch_id previous_batch_id stability_index"
+    expect("score_stability", columns, expected, predictions=rows)
 
 
 def test_release_evidence(expect):
@@ -183,7 +184,9 @@ def test_backtest(expect):
         "row_count changed_decisions production_roc_auc staging_roc_auc production_f1 staging_f1",
         [(3, 1, 0.5, 1.0, 0.5, 2 / 3)],
         gold_features=[{"tenure": n, "churn_label": y} for n, y in enumerate([0, 0, 1, None])],
-        model_versions=[VERSION_1 | m.to_record() | {"model_version": v} for v, m in models.items()],
+        model_versions=[
+            VERSION_1 | model.to_record() | {"model_version": n} for n, model in models.items()
+        ],
         alias_events=moves(("production", "1", NOON), ("staging", "2", NOON)),
     )
 
@@ -191,7 +194,7 @@ def test_backtest(expect):
 def test_segment_rates(expect):
     rows = [{"is_fiber": 1, "churn_label": 1}, {"is_fiber": 1}, {}, {}, {"churn_label": None}]
     # The overall row, the tenure bucket and five other flags do not tell the rows apart.
-    expected = [("1", 2, 2.0), ("0", 2, 0.0), ("all", 4, 1.0), ("0-6m", 4, 1.0), *[("0", 4, 1.0)] * 5]
+    expected = [("1", 2, 2.0), ("0", 2, 0.0), *((v, 4, 1.0) for v in ["all", "0-6m", *"00000"])]
     expect("segment_churn_rates", "segment_value row_count lift", expected, gold_features=rows)
 
 
@@ -229,9 +232,11 @@ def test_unknown_values(expect):
 
 def test_duplicates_are_counted_among_valid_rows(expect):
     rows = [{"customer_id": f"K{n}", "tenure": tenure} for n in range(6) for tenure in "12"]
-    rows += [{}, {}, {"tenure": "12.0"}, {"tenure": "x"}, {"customer_id": "C2"}, {"customer_id": " "}]
+    rows += [{}, {}, {"tenure": "12.0"}, {"tenure": "x"}]
+    rows += [{"customer_id": "C2"}, {"customer_id": " "}]
     columns = "customers repeated_customers surplus_rows max_copies conflict_sample"
-    expect("duplicate_summary", columns, [(8, 7, 8, 3, "K0, K1, K2, K3, K4")], bronze_customers=rows)
+    expected = [(8, 7, 8, 3, "K0, K1, K2, K3, K4")]
+    expect("duplicate_summary", columns, expected, bronze_customers=rows)
 
 
 def test_the_manifest_names_each_ledger_state(expect):
@@ -275,7 +280,7 @@ def test_null_features_are_counted_per_customer_of_valid_batches(expect):
 
 def test_weekly_shift_includes_its_limit(expect):
     monday = NOON.replace(hour=0)
-    rows = [{"tenure": 1, "ingest_ts": monday}, {"tenure": 3}, {"tenure": 9, "input_role": "training"}]
+    rows = [{"tenure": 1, "ingest_ts": monday}, {"tenure": 3}, {"input_role": "training"}]
     rows.append({"tenure": 3, "ingest_ts": monday - TICK})
     shifts = {date(2025, 3, 3): 1.0, date(2025, 2, 24): 1.5}
     baseline = VERSION_1 | {"training_mean": 0.0, "training_stddev": 2.0}

@@ -82,7 +82,8 @@ def test_a_backlog_is_drained_in_bounded_increments_and_refined(lake, tmp_path):
     write_file(watched / "b2/a.csv", header, csv_line("C1"), "\t")
     StreamingIngest(lake, str(tmp_path / "job"), renames=TELCO_HEADERS).catch_up(str(watched), 1)
     assert len({write.increment for write in lake.bronze.latest()}) == 3
-    assert statuses(refine_batches(lake, ["b1", "b2"])) == {"b1": "featured", "b2": "silver_rejected"}
+    refined = refine_batches(lake, ["b1", "b2"])
+    assert statuses(refined) == {"b1": "featured", "b2": "silver_rejected"}
     assert values(lake.gold.read(), "customer_id") == ["C1", "C2"]
 
 
