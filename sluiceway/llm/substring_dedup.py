@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.arrays import (
@@ -32,7 +32,7 @@ from sluiceway.llm.arrays import (
     whole_groups,
 )
 from sluiceway.llm.bwt import repeated_starts
-from sluiceway.llm.frames import digest_of, digested_texts, stored
+from sluiceway.llm.frames import digest_of, digested_texts, side_table, stored
 from sluiceway.llm.spans import gaps_between, merged, with_value
 from sluiceway.runtime import stack
 
@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     copied = texts.where(F.col("copies") > 1).select(
         "text_no", F.lit(0).alias("start"), (last["start"] + last["length"]).alias("end")
     )
-    removals = stored(
+    removals = side_table(
         found.unionByName(copied)
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -98,12 +98,13 @@ def _gram_lengths(window: int) -> list[int]:
 def _shared_segments(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The segments, with their bytes, whose anchor occurs twice among the distinct texts."""
     outline = texts.select("text_no", F.inline("segments"))
-    shared = (
+    # Storing the aggregate lets Spark split the join of a hot anchor.
+    shared = stored(
         outline.groupBy("anchor")
         .agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    wanted = stored(
+    wanted = side_table(
         outline.join(shared, "anchor", "left_semi")
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("anchor", "start", "length")).alias("segments"))
@@ -160,44 +161,64 @@ def _outlined(rows: DataFrame, window: int, gram: int, keep: list[str]) -> DataF
 
 def _extracted(outlined: DataFrame) -> DataFrame:
     """One row per segment, with its bytes and its ``offset`` in the whole text."""
-    return outlined.select("text_no", "offset", "content", F.inline("segments")).select(
-        "anchor",
-        "text_no",
-        (F.col("offset") + F.col("start")).alias("offset"),
-        "length",
-        F.col("content").substr(F.col("start") + 1, F.col("length")).alias("content"),
-    )
 
+    def extract(content: Column, segment: Column) -> Column:
+        return F.struct(
+            segment["anchor"].alias("anchor"),
+            (F.col("offset") + segment["start"]).alias("offset"),
+            segment["length"].alias("length"),
+            content.substr(segment["start"] + 1, segment["length"]).alias("content"),
+        )
 
-def _segments_of(contents: pa.Array, window: int, gram: int) -> pa.Array:
-    """Cut the windows of each string into runs with one anchor.
+    def pieces(content: Column) -> Column:
+        return F.transform("segments", lambda segment: extract(content, segment))
 
-    A segment ``recurs`` if its anchor drops out of a window and the next window still has it,
-    which is so whenever two of its own windows are equal.
-    """
+    return outlined.select("text_no", F.inline(with_value(F.col("content"), pieces)))
+
+
+def _segments_of(contents: pa.Array, window: int, gram: int) -> pa.Array:
+    """The segments of each string. A long one is hashed a stretch at a time."""
     data, offsets = flat_bytes(contents)
-    reach = window - gram + 1
-    grams = _gram_hashes(np.append(data, np.zeros(window, np.uint8)), gram)
-    anchors = _sliding(np.minimum, grams, 1, reach)[: len(data)]
+    stretches = [
+        _segments_from(first, data, offsets, window, gram)
+        for first in range(0, len(data) + 1, _HASHING_BYTES)
+    ]
+    text, *fields = map(np.concatenate, zip(*stretches))
+    segments = pa.StructArray.from_arrays(fields, ["anchor", "start", "length", "recurs"])
+    return as_lists(segments, offsets_of(np.bincount(text, minlength=len(contents))))
+
+
+def _segments_from(
+    first: int, data: np.ndarray, offsets: np.ndarray, window: int, gram: int
+) -> tuple[np.ndarray, ...]:
+    """Cut the windows that start in one stretch into runs with one anchor.
+
+    Returns each segment's string and fields. A segment ``recurs`` if its anchor drops out of a
+    window and the next window still has it, which is so whenever two of its own windows are equal.
+    """
+    size, reach = min(_HASHING_BYTES, len(data) - first), window - gram + 1
+    grams = _gram_hashes(np.pad(data[first : first + size + window], (0, window)), gram)
+    anchors = _sliding(np.minimum, grams, 1, reach)[:size]
 
+    offsets = offsets - first
     window_ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    bounds = np.sort(np.concatenate([np.flatnonzero(run_starts(anchors)), offsets, window_ends]))
-    bounds = bounds[run_starts(bounds)]
+    borders = np.concatenate([np.flatnonzero(run_starts(anchors)), offsets, window_ends])
+    borders = np.sort(borders.clip(0, size))
+    bounds = borders[run_starts(borders)]
     text = np.searchsorted(offsets, bounds[:-1], "right") - 1
     pieces = np.where(bounds[:-1] < window_ends[text], -(-np.diff(bounds) // reach), 0)
     run = owners(pieces)
     starts = bounds[run] + reach * ranges(np.zeros_like(pieces), pieces)
     lasts = np.minimum(starts + reach, bounds[run + 1]) - 1
 
-    exits = np.flatnonzero(grams[: len(data)] == anchors)
-    fields = {
-        "anchor": anchors[starts].view(np.int64),
-        "start": (starts - offsets[text[run]]).astype(np.int32),
-        "length": (lasts - starts + window).astype(np.int32),
-        "recurs": np.searchsorted(exits, lasts) > np.searchsorted(exits, starts),
-    }
-    segments = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return as_lists(segments, offsets_of(np.bincount(text[run], minlength=len(contents))))
+    exits = np.flatnonzero(grams[:size] == anchors)
+    return (
+        text[run],
+        anchors[starts].view(np.int64),
+        (starts - offsets[text[run]]).astype(np.int32),
+        (lasts - starts + window).astype(np.int32),
+        np.searchsorted(exits, lasts) > np.searchsorted(exits, starts),
+    )
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -255,7 +276,7 @@ def _cut(rows: DataFrame) -> DataFrame:
     size = F.length("content")
     spans = F.coalesce("spans", F.array())
 
-    def remainder(content):
+    def remainder(content: Column) -> Column:
         pieces = gaps_between(spans, size, lambda at, n: content.substr(at + 1, n).cast("string"))
         return F.array_join(pieces, "").cast("binary")
 

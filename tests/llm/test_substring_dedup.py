@@ -6,9 +6,10 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +23,7 @@ from tests.llm.corpora import bag, documents, odd_rows, prose
 def by_every_window(rows, length):
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(
-        content[at : at + length] for _, content in contents for at in range(len(content) - length + 1)
+        own[at : at + length] for _, own in contents for at in range(len(own) - length + 1)
     )
     for doc_id, content in contents:
         removed = bytearray(len(content))
@@ -87,3 +88,23 @@ def test_the_report_digests_what_counting_leaves(spark, small_snapshot):
         for doc_id, size, spans, kept in by_every_window(rows, 200)
     ]
     assert bag(queries.repeated_passage_report(spark, small_snapshot)) == bag(expected)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=4), st.integers(1, 12), st.data())
+def test_every_repeated_window_is_routed_to_a_shared_anchor(texts, window, data):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(substring_dedup, "_HASHING_BYTES", data.draw(st.integers(1, 100)))
+        gram = data.draw(st.integers(1, window))
+        outlines = substring_dedup._segments_of(pa.array(texts), window, gram).to_pylist()
+    anchors, occurrences = defaultdict(list), Counter()
+    for text, segments in zip(texts, outlines):
+        starts = []
+        for anchor, start, length, recurs in map(dict.values, segments):
+            occurrences[anchor] += 1 + recurs
+            for at in range(start, start + length - window + 1):
+                anchors[text[at : at + window]].append(anchor)
+                starts.append(at)
+        assert starts == list(range(len(text) - window + 1))
+    for first, *others in anchors.values():
+        assert not others or (set(others) == {first} and occurrences[first] > 1)
