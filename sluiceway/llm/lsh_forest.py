@@ -23,6 +23,8 @@ from sluiceway.llm.frames import stored
 PATH_DIGITS = 8
 # Texts on each side of a tile, the unit in which an unsettled root is searched.
 TILE_SIDE = 512
+# The tree of roots that are not prefixes of paths.
+NO_TREE = -1
 _PAIRS_PER_STEP = 1 << 13
 # Standard deviations by which the signatures of a true link may fall short of the threshold.
 _AGREEMENT_MARGIN = 5
@@ -97,7 +99,7 @@ class Forest:
     def open_pairs(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
         """Every plausible pair (``left``, ``right``) of an outsider and a member of its root."""
         tiles = _tiles(members, nodes, _seats_in_all_tiles())
-        return tiles.mapInArrow(self._list_pairs, "left long, right long")
+        return tiles.mapInArrow(self._list_pairs, "left long, right long").distinct()
 
     def _pick_partners(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in self._compare(batches):
@@ -140,17 +142,18 @@ class Forest:
                 allowed = (100 - self.min_percent) * (size[a] + size[b]) // (100 + self.min_percent)
                 a, b = a[unshared <= allowed], b[unshared <= allowed]
                 differences = paths[a] ^ paths[b]
+                first_tree = (self.root_of(differences) == 0).argmax(axis=1)
                 pairs = {
                     "left": node[a],
                     "right": node[b],
                     "agreement": (differences.view(np.uint8) == 0).sum(axis=1),
-                    "first_meeting": (self.root_of(differences) == 0).argmax(axis=1) == tree[a],
+                    "first_meeting": (tree[a] == first_tree) | (tree[a] == NO_TREE),
                 }
                 yield pa.record_batch(pairs).filter(pairs["agreement"] >= least_agreement)
 
 
-def unsettled_members(leaves: DataFrame) -> DataFrame:
-    """The leaves of the roots that hold more than one ``component``.
+def unsettled_roots(leaves: DataFrame) -> DataFrame:
+    """The roots whose leaves have more than one ``component``, stored.
 
     A root's largest component, its *main* one, needs no search within itself, however large it is.
     The other texts are *outsiders*. Each row says into how many blocks the two kinds are cut.
@@ -166,7 +169,12 @@ def unsettled_members(leaves: DataFrame) -> DataFrame:
             F.ceil(largest["count"] / TILE_SIDE).alias("main_blocks"),
         )
     )
-    members = leaves.join(stored(roots.where(F.col("outer_blocks") > 0)), ["tree", "root"])
+    return stored(roots.where(F.col("outer_blocks") > 0))
+
+
+def members_of(roots: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves of some unsettled roots, and whether each ``is_main``."""
+    members = leaves.select("tree", "root", "node", "component").join(roots, ["tree", "root"])
     return members.withColumn("is_main", F.col("component") == F.col("main"))
 
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.arrays import as_lists, chunks
@@ -27,11 +27,13 @@ from sluiceway.llm.frames import (
     stored,
     without,
 )
-from sluiceway.llm.lsh_forest import Forest, unsettled_members
+from sluiceway.llm.lsh_forest import NO_TREE, Forest, members_of, unsettled_roots
 from sluiceway.llm.shingles import ShingleSets
 
 # Neighbours that a node is compared with in each search but the last, which takes all.
 FIRST_NEIGHBOURS = 3
+# A root with more blocks of outsiders than this is searched through its rare shingles.
+CROWDED_BLOCKS = 1
 PARITY_BITS = 2048
 _SIGNING_BYTES = 1 << 19
 
@@ -102,12 +104,8 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     texts = stored(_candidate_texts(rows, involved, forest))
     links = stored(_confirmed(_closest_neighbours(leaves), texts, forest))
     components = connected_components(links)
-    searches = (
-        lambda members: _closest_neighbours(forest.best_partners(members, texts)),
-        lambda members: forest.open_pairs(members, texts),
-    )
-    for search in searches:
-        pairs = search(unsettled_members(_with_component(leaves, components)))
+    for search in (_best_partners, _all_remaining):
+        pairs = search(leaves, components, texts, forest)
         new_links = stored(_confirmed(pairs, texts, forest))
         if not new_links.isEmpty():
             links = links.union(new_links)
@@ -115,6 +113,56 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     return components
 
 
+def _best_partners(
+    leaves: DataFrame, components: DataFrame, texts: DataFrame, forest: Forest
+) -> DataFrame:
+    leaves = _with_component(leaves, components)
+    members = members_of(unsettled_roots(leaves), leaves)
+    return _closest_neighbours(forest.best_partners(members, texts))
+
+
+def _all_remaining(
+    leaves: DataFrame, components: DataFrame, texts: DataFrame, forest: Forest
+) -> DataFrame:
+    """Every pair that shares a root and could still join two components.
+
+    Texts that have only a template in common crowd the same roots. Comparing them all would be
+    quadratic, so such roots give way to the rare shingles of their members.
+    """
+    leaves = _with_component(leaves, components)
+    roots, crowded = unsettled_roots(leaves), F.col("outer_blocks") > CROWDED_BLOCKS
+    members = members_of(roots.where(~crowded), leaves)
+    if not roots.where(crowded).isEmpty():
+        crowd = texts.join(members_of(roots.where(crowded), leaves), "node", "left_semi")
+        rare = _with_component(_rare_shingles(crowd, forest), components)
+        members = members.unionByName(members_of(unsettled_roots(rare), rare))
+    return forest.open_pairs(members, texts)
+
+
+def _rare_shingles(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Leaves with a rare shingle as their root, such that any two linked texts share one.
+
+    Rank each text's shingles from the most to the least common. The last one that two linked texts
+    share has at least the rank of their overlap, which is ``t`` of either text and
+    ``2t / (1 + t)`` of the smaller, for a threshold ``t``.
+    """
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            text, hashes = ShingleSets(batch["text"], forest.shingle_words).hashed_members()
+            yield batch.drop_columns("text").take(text).append_column("root", pa.array(hashes))
+
+    sized = texts.select("node", "n_shingles", "text")
+    shingles = sized.mapInArrow(list_shingles, "node long, n_shingles long, root long")
+    shared = stored(shingles.groupBy("root").count().where(F.col("count") > 1))
+    by_use = Window.partitionBy("node").orderBy(F.desc("count"), "root")
+    ranked = shingles.join(shared, "root").withColumn("rank", F.row_number().over(by_use))
+    rank, size, percent = F.col("rank").cast("long"), F.col("n_shingles"), forest.min_percent
+    rare = stored(ranked.where(100 * rank >= percent * size))
+    rarest = stored(rare.where((100 + percent) * rank >= 2 * percent * size)[["root"]].distinct())
+    return rare.join(rarest, "root").select(F.lit(NO_TREE).alias("tree"), "root", "node")
+
+
 def _candidate_texts(rows: DataFrame, involved: DataFrame, forest: Forest) -> DataFrame:
     """The nodes that share a root, with their ``text`` and ``parities``."""
 

@@ -66,22 +66,26 @@ class ShingleSets:
         hashes = np.zeros(len(self.text_of_run), np.uint64)
         for column in self._word_columns():
             hashes = chain_hashes(hashes, word_hashes[column])
-        return (hashes >> np.uint64(32)).astype(np.uint32)
+        return hashes
+
+    def hashed_members(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and a 64-bit hash of every member of every set."""
+        _, distinct = np.unique(self.run_keys, return_index=True)
+        return self.text_of_run[distinct], self._run_hashes()[distinct].view(np.int64)
 
     def parities(self, bits: int) -> np.ndarray:
         """One row of packed bits per text; each shingle of its set flips one of them.
 
         Shared shingles cancel, so two rows differ in no more bits than their sets do in shingles.
         """
-        _, distinct = np.unique(self.run_keys, return_index=True)
-        flips = self.text_of_run[distinct] * bits + self._run_hashes()[distinct] % bits
+        text, hashes = self.hashed_members()
         rows = np.zeros(len(self.sizes) * bits, np.uint8)
-        np.bitwise_xor.at(rows, flips, np.uint8(1))
+        np.bitwise_xor.at(rows, text * bits + (hashes >> 32) % bits, np.uint8(1))
         return np.packbits(rows.reshape(-1, bits), axis=1)
 
     def signatures(self, digits: int) -> np.ndarray:
         """One row of bytes per text. Two rows agree in a digit about as often as their sets do."""
-        values = self._run_hashes()
+        values = (self._run_hashes() >> np.uint64(32)).astype(np.uint32)
         seeds = hash_strings(pa.array(np.arange(digits)).cast(pa.string()))
         filled = np.flatnonzero(self.run_counts)
         starts = offsets_of(self.run_counts)[filled]

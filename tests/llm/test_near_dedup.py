@@ -62,9 +62,10 @@ def test_pairs_at_the_threshold_share_roots_as_often_as_theory_says():
     assert agree[:, :, 3:].all(axis=2).mean() == pytest.approx(0.8**5, abs=0.015)
 
 
-@pytest.mark.parametrize("first_neighbours", [3, 0])
-def test_no_link_is_lost_in_crowds_near_the_threshold(spark, monkeypatch, first_neighbours):
-    monkeypatch.setattr(near_dedup, "FIRST_NEIGHBOURS", first_neighbours)
+@pytest.mark.parametrize("neighbours, crowded", [(3, 1), (0, 1), (0, 1000)])
+def test_no_link_is_lost_in_crowds_near_the_threshold(spark, monkeypatch, neighbours, crowded):
+    monkeypatch.setattr(near_dedup, "FIRST_NEIGHBOURS", neighbours)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", crowded)
     monkeypatch.setattr(lsh_forest, "TILE_SIDE", 16)
     draw, texts = random.Random(1), []
     for copy in range(300):
