@@ -61,7 +61,9 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     """
     members = _grouped(docs, forest).where(F.col("n_shingles") > 0)
     wins = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("leader"))
-    verdicts = stored(members.groupBy("doc_id", "digest", wins.alias("wins")).count())
+    # Grouping by a struct starts a new shuffle, which leaves Spark free to split a skewed join.
+    verdict = F.struct("doc_id", "digest", wins.alias("wins")).alias("verdict")
+    verdicts = stored(members.groupBy(verdict).count().select("verdict.*", "count"))
     tied = stored(verdicts.where(F.col("wins") & (F.col("count") > 1)))
     one_of_each_tie = (
         docs.join(tied, same_document(docs, tied), "left_semi")
