@@ -82,12 +82,18 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
 
     Returns a row per record and per quarantined gap, with its ``file`` and its ``start`` and
     ``end`` there. A record has its ``fields``, by lower-case name, and its ``payload``; a gap has
-    the ``damage`` found. Records behind a gap are recovered. A record or gzip member beyond
-    ``max_record_bytes`` is logged as a gap, and an empty file gives no rows.
+    the ``damage`` found. Records behind a gap are recovered. A record beyond ``max_record_bytes``
+    is logged as a gap, and an empty file gives no rows.
+
+    Large files are streamed. In a store that only Spark can open they are loaded whole, which it
+    does for up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
     small = F.col("length") <= WHOLE_FILE_BYTES
     file = F.col("_metadata.file_path").alias("file")
+    [large] = files.where(~small).select(file).agg(F.min("file")).first()
+    if large and not _can_stream(large):
+        small = F.lit(True)
     loaded = files.where(small).select(file, "content")
     listed = files.where(~small).select(file, F.lit(None).cast("binary"))
     read = partial(_entries, max_record_bytes=max_record_bytes)
@@ -169,7 +175,8 @@ def _entries(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterat
     rows, held = [], 0
     for batch in batches:
         for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-            with io.BufferedReader(_opened(name, content), CHUNK_BYTES) as file:
+            source = pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(name)
+            with io.BufferedReader(source, CHUNK_BYTES) as file:
                 for entry in salvage(file, max_record_bytes):
                     rows.append({"file": name, **entry._asdict()})
                     if (held := held + _weight(entry)) > CHUNK_BYTES:
@@ -178,13 +185,19 @@ def _entries(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterat
     yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
 
-def _opened(uri: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
+def _opened(uri: str) -> pa.NativeFile:
     store, path = FileSystem.from_uri(uri)
     return store.open_input_file(path)
 
 
+def _can_stream(uri: str) -> bool:
+    try:
+        _opened(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _weight(entry: Record | Gap) -> int:
     """Roughly the memory that an entry takes."""
     return 1024 + (len(entry.payload) if isinstance(entry, Record) else 0)

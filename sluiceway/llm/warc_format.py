@@ -6,12 +6,16 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 1 << 20
+# A gzip member with more content is not held, but inflated twice: to check it and to read it.
+HELD_MEMBER_BYTES = 8 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -20,6 +24,7 @@ _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
+_NO_VERSION_LINE = "no version line"
 
 
 class Record(NamedTuple):
@@ -43,6 +48,64 @@ class _Damaged(Exception):
     """A check failed at the position being read."""
 
 
+class _File:
+    """A seekable file, read by position."""
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.size = file, file.seek(0, io.SEEK_END)
+
+    def read(self, position: int, count: int) -> bytes:
+        self.file.seek(min(position, self.size))
+        return self.file.read(count)
+
+    def advance(self, position: int) -> None:
+        """Nothing is held, so there is nothing to let go."""
+
+
+class _Member:
+    """The content of a gzip member, inflated only as far as it is read. Damage ends it early.
+
+    ``end`` is the position in the file that inflating has reached.
+    """
+
+    def __init__(self, file: _File, start: int):
+        self.file, self.end, self.damage = file, start, None
+        self.inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self.held, self.passed, self.step = bytearray(), 0, HELD_MEMBER_BYTES
+
+    def read(self, position: int, count: int) -> bytes:
+        first = position - self.passed
+        while (lacking := first + count - len(self.held)) > 0 and self._goes_on():
+            self._inflate(lacking)
+        return bytes(memoryview(self.held)[first : first + count])
+
+    def advance(self, position: int) -> None:
+        """Let go of the content before ``position``, which cannot be read after that."""
+        while self.passed + len(self.held) < position and self._goes_on():
+            self.passed, self.held = self.passed + len(self.held), bytearray()
+            self._inflate(position - self.passed)
+        del self.held[: position - self.passed]
+        self.passed = position
+
+    def _goes_on(self) -> bool:
+        return not (self.inflater.eof or self.damage)
+
+    def _inflate(self, most: int) -> None:
+        inflater, compressed = self.inflater, self.file.read(self.end, _READ_BYTES)
+        before, most = inflater.copy(), min(most, self.step)
+        try:
+            content = inflater.decompress(compressed, most)
+        except zlib.error:
+            # A failed step yields nothing, so ever shorter ones approach the damage.
+            self.inflater, self.step = before, most // 2
+            self.damage = None if self.step else "corrupt gzip member"
+            return
+        self.held += content
+        self.end += len(compressed) - len(inflater.unused_data or inflater.unconsumed_tail)
+        if not (compressed or content or inflater.eof):
+            self.damage = "truncated gzip member"
+
+
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Null fields are left out; the block's length and digest are added."""
     checks = {
@@ -54,88 +117,103 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(file: BinaryIO, max_record_bytes: int, gzip: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Read the plain or gzipped records of a seekable file, one at a time.
 
     After a failed check, the reader searches for the next gzip member or version line that passes
-    all checks, and reports the bytes in between as one gap. Records and gaps inside a gzip member
-    have the member's position.
+    all checks, and reports the bytes in between as one gap. A gzip member may be of any size, and
+    the records and gaps inside it have its position.
+
+    A damaged member is a gap as a whole. Each of its records that matches its own digest and is
+    followed by another is still recovered, with an empty range at the member's start.
     """
-    size, position, gap = file.seek(0, io.SEEK_END), 0, None
-    while position < size:
+    return _entries(_File(file), max_record_bytes)
+
+
+def _entries(source: _File | _Member, limit: int) -> Iterator[Record | Gap]:
+    position, gap = 0, None
+    while lead := source.read(position, len(_GZIP_MAGIC)):
+        source.advance(position)
+        is_member = lead == _GZIP_MAGIC and isinstance(source, _File)
         try:
-            if gzip and _read(file, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, end = _inflate(file, position, max_record_bytes)
-                inside = salvage(io.BytesIO(content), max_record_bytes, gzip=False)
-                entries = [entry._replace(start=position, end=end) for entry in inside]
+            if is_member:
+                content, end = _checked_member(source, position)
+                entries = (e._replace(start=position, end=end) for e in _entries(content, limit))
             else:
-                entries = [_parse(file, position, min(max_record_bytes, size - position))]
+                entries = [_parse(source, position, limit)]
                 end = entries[0].end
         except _Damaged as damage:
-            gap = gap or Gap(position, size, str(damage))
-            position = _next_restart_point(file, position + 1, size)
+            gap = gap or Gap(position, position, str(damage))
+            if is_member:
+                position = yield from _rescued(source, position, limit)
+            position = _next_restart_point(source, position + 1)
             continue
         if gap:
             yield gap._replace(end=position)
         yield from entries
         position, gap = end, None
     if gap:
-        yield gap
+        yield gap._replace(end=position)
 
 
-def _read(file: BinaryIO, position: int, count: int) -> bytes:
-    file.seek(position)
-    return file.read(count)
+def _next_restart_point(source: _File | _Member, position: int) -> int:
+    """Where the next gzip member or version line starts, or else where the source ends."""
+    while stretch := source.read(position, _READ_BYTES + len("WARC/1.1\r\n")):
+        if found := _RESTART_POINT.search(stretch):
+            return position + found.start()
+        position += min(len(stretch), _READ_BYTES)
+        source.advance(position)
+    return position
 
 
-def _next_restart_point(file: BinaryIO, position: int, size: int) -> int:
-    for start in range(position, size, _READ_BYTES):
-        if found := _RESTART_POINT.search(_read(file, start, _READ_BYTES + len("WARC/1.1\r\n"))):
-            return start + found.start()
-    return size
+def _checked_member(file: _File, start: int) -> tuple[_Member, int]:
+    """The content of the gzip member at ``start`` if its checksum holds, and where it ends."""
+    member = content = _Member(file, start)
+    if member.read(HELD_MEMBER_BYTES, 1):
+        member.advance(sys.maxsize)
+        content = _Member(file, start)
+    if member.damage:
+        raise _Damaged(member.damage)
+    return content, member.end
 
 
-def _inflate(file: BinaryIO, position: int, limit: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``position``, and where the member ends."""
-    inflater, pieces, room = zlib.decompressobj(16 + zlib.MAX_WBITS), [], limit + 1
-    file.seek(position)
-    while not inflater.eof:
-        if not (compressed := file.read(_READ_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            pieces.append(inflater.decompress(compressed, room))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if not (room := room - len(pieces[-1])):
-            raise _Damaged("gzip member too large")
-    return b"".join(pieces), file.tell() - len(inflater.unused_data)
-
-
-def _parse(file: BinaryIO, position: int, limit: int) -> Record:
-    fields, block_start = _parse_header(file, position)
-    length = fields["content-length"]
-    if not re.fullmatch("[0-9]{1,18}", length) or int(length) > limit:
+def _rescued(file: _File, start: int, limit: int) -> Generator[Record, None, int]:
+    """Yield the sound records of a damaged member, and return their last position in the file.
+
+    The search goes on from there, or it would find them again where they are not compressed.
+    """
+    used = _Member(file, start)
+    for entry, following in pairwise(_entries(_Member(file, start), limit)):
+        is_last = isinstance(following, Gap) and following.damage == _NO_VERSION_LINE
+        if isinstance(entry, Record) and _own_digest(entry.fields) and not is_last:
+            used.advance(entry.end)
+            yield entry._replace(start=start, end=start)
+    return max(start, used.end - 1)
+
+
+def _parse(source: _File | _Member, position: int, limit: int) -> Record:
+    fields, block_start = _parse_header(source, position)
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("impossible content length")
-    end = block_start + int(length) + len(BLANK_LINE)
-    if _read(file, end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
+    if (length := int(fields["content-length"])) > limit:
+        raise _Damaged("record too large")
+    if source.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("wrong content length")
-    payload = block = _read(file, block_start, int(length))
+    payload = block = source.read(block_start, length)
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(BLANK_LINE)[2]
-    if "warc-block-digest" in fields:
-        _check_digest(block, fields["warc-block-digest"])
-    elif fields["warc-type"] != "revisit" and "warc-truncated" not in fields:
-        _check_digest(payload, fields.get("warc-payload-digest", ""))
-    return Record(position, end, fields, payload)
+    if digest := _own_digest(fields):
+        _check_digest(block if "warc-block-digest" in fields else payload, *digest)
+    return Record(position, block_start + length + len(BLANK_LINE), fields, payload)
 
 
-def _parse_header(file: BinaryIO, position: int) -> tuple[dict[str, str], int]:
+def _parse_header(source: _File | _Member, position: int) -> tuple[dict[str, str], int]:
     """The fields of the record at ``position``, and where its block starts."""
-    head = _read(file, position, _READ_BYTES)
+    head = source.read(position, _READ_BYTES)
     if not _VERSION_LINE.match(head):
-        raise _Damaged("no version line")
+        raise _Damaged(_NO_VERSION_LINE)
     if BLANK_LINE not in head:
-        head = _read(file, position, MAX_HEADER_BYTES)
+        head = source.read(position, MAX_HEADER_BYTES)
     head, ending, _ = head.partition(BLANK_LINE)
     unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
     lines = [_FIELD.fullmatch(line) for line in unfolded.split("\r\n")[1:]]
@@ -148,11 +226,17 @@ def _parse_header(file: BinaryIO, position: int) -> tuple[dict[str, str], int]:
     return fields, position + len(head) + len(BLANK_LINE)
 
 
-def _check_digest(content: bytes, labelled: str) -> None:
-    """Accept a digest in base 16 or base 32, and any of an unknown algorithm."""
-    algorithm, _, expected = labelled.lower().partition(":")
-    if algorithm in _DIGEST_ALGORITHMS:
-        digest = hashlib.new(algorithm, content).digest()
-        if expected != digest.hex():
-            if expected.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-                raise _Damaged("wrong digest")
+def _own_digest(fields: Mapping[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value that vouch for what a record holds, if the algorithm is known."""
+    has_payload = fields["warc-type"] != "revisit" and "warc-truncated" not in fields
+    of_payload = fields.get("warc-payload-digest", "") if has_payload else ""
+    algorithm, _, value = fields.get("warc-block-digest", of_payload).lower().partition(":")
+    return (algorithm, value) if algorithm in _DIGEST_ALGORITHMS else None
+
+
+def _check_digest(content: bytes, algorithm: str, expected: str) -> None:
+    """Accept a digest in base 16 or base 32."""
+    digest = hashlib.new(algorithm, content).digest()
+    if expected != digest.hex():
+        if expected.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+            raise _Damaged("wrong digest")

@@ -7,11 +7,13 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
+import zlib
 from itertools import accumulate
 
 import pytest
 
-from sluiceway.llm import warc
+from sluiceway.llm import warc, warc_format
 from sluiceway.llm.warc_format import Gap, Record, record_bytes, salvage
 from sluiceway.runtime import local_frame
 from tests.llm.corpora import bag, prose, with_clashes
@@ -58,12 +60,53 @@ def test_each_check_names_its_damage():
         "wrong digest": good.replace(b"payload", b"paylord"),
         "corrupt gzip member": packed[:-8] + bytes(8),
         "truncated gzip member": packed[:-3],
-        "gzip member too large": gzip.compress(bytes(2000)),
+        "record too large": gzip.compress(record(1, bytes(2000))),
     }
     for damage, content in damaged.items():
         assert read(content, limit=1000) == [Gap(0, len(content), damage)]
 
 
+def test_an_archive_gzipped_as_one_member_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(warc_format, "HELD_MEMBER_BYTES", 50_000)
+    records = [record(number, b"%05d" % number * 4000) for number in range(1000)]
+    member = gzip.compress(b"".join([*records[:500], bytes(5 << 20), *records[500:]]), 1)
+    file = io.BytesIO(member + record(1000, b"01000"))
+    tracemalloc.start()
+    found = [(*entry[:2], entry[-1][:5]) for entry in salvage(file, 20_000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.pop() == (len(member), len(file.getvalue()), b"01000")
+    assert found.pop(500) == (0, len(member), "no version line"[:5])
+    assert found == [(0, len(member), b"%05d" % number) for number in range(1000)]
+    assert peak < 1 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_member_gives_up_its_earlier_records_once(level):
+    payloads = [prose(30, number).encode() for number in range(60)]
+    records = [record(number, payload) for number, payload in enumerate(payloads)]
+    member, later = gzip.compress(b"".join(records), level), gzip.compress(record(60, b"later"))
+    for cut in range(20, len(member) - 20, 397):
+        content = zlib.decompressobj(31).decompress(member[:cut])
+        whole = payloads[: max(0, content.count(b"WARC/1.1\r\n") - 1)]
+        *found, gap = read(member[:cut])
+        assert [entry.payload for entry in found[: len(whole)]] == whole
+        entries = read(member[:cut] + later)
+        kept = [entry.payload for entry in entries if isinstance(entry, Record)]
+        assert kept == [*payloads[: len(kept) - 1], b"later"]
+        assert entries[-1].start == gap.end == cut
+
+
+def test_a_damaged_member_gives_up_only_records_with_a_matching_digest():
+    unvouched = record(2, b"two").replace(b"sha256:", b"unknown:")
+    records = [record(1, b"one"), unvouched, *(record(n, b"text %d" % n) for n in (3, 4, 5))]
+    sound, altered = b"".join(records), b"".join(records).replace(b"text 3", b"text 9")
+    member = gzip.compress(altered)[:-8] + gzip.compress(sound)[-8:]
+    *found, gap = read(member)
+    assert [entry.payload for entry in found] == [b"one", b"text 4"]
+    assert gap == Gap(0, len(member), "corrupt gzip member")
+
+
 def test_other_writers_forms_are_read():
     inner = record(2, b"a record inside a payload")
     digest = base64.b32encode(hashlib.sha1(inner).digest())
@@ -96,6 +139,15 @@ def test_gaps_are_logged_and_later_records_read(spark, tmp_path, monkeypatch, wh
     assert bag(recovered) == bag([(2, None, "revisit", None), (3, 5, "response", None)])
 
 
+def test_large_files_are_read_from_a_store_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 0)
+    (tmp_path / "a.warc").write_bytes(record(1, b"payload"))
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.crawl.link./archives", tmp_path.as_uri())
+    entries = warc.read_archives(session, "viewfs://crawl/archives")
+    assert bag(entries.select("payload")) == bag([(b"payload",)])
+
+
 def test_odd_pages_come_back_whole(spark, tmp_path):
     large, huge = "é" * 50, "\r\n\r\nWARC/1.1\r\n\x00" + "x" * (17 << 20)
     originals = {
