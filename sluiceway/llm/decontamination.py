@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.llm.arrays import CHUNK_BYTES, as_lists, chunks, flat_bytes, portions
 from sluiceway.llm.benchmark_index import BenchmarkIndex, LeakRules, hashed_words, word_pairs
-from sluiceway.llm.frames import digested_texts, stored
+from sluiceway.llm.frames import digested_texts, stored, without
 from sluiceway.runtime import local_frame, stack
 
 # Most words in one index, beside its longest item. Such an index takes about 50 MB in each task.
@@ -50,19 +50,37 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     carried along; repeated items count once. Long texts just have more passages. Other columns are
     ignored, and if either table is empty there are no rows.
     """
-    schema = StructType.fromDDL(
+    schema = _leak_schema(items)
+    passes = _search_in_turn(docs, _indexes(items, rules), schema)
+    return stack(passes) if passes else local_frame(docs.sparkSession, [], schema)
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing.
+
+    The first index is a filter, which needs no shuffle. What any others find is joined instead, so
+    that no task holds more than one.
+    """
+    indexes = _indexes(items, rules)
+    if (first := next(indexes, None)) is None:
+        return docs
+    if further := _search_in_turn(docs, indexes, _leak_schema(items)):
+        docs = without(docs, stack(further))
+    return docs.where(_is_clean(F.coalesce("text", F.lit("")), first))
+
+
+def _leak_schema(items: DataFrame) -> StructType:
+    return StructType.fromDDL(
         f"doc_id long, digest binary, {items.select('item_id').schema.toDDL()}, score double,"
         " leaked string, matched_words long, question_overlap double, answer_overlap double"
     )
-    passes = [_search(docs, index, schema) for index in _indexes(items, rules)]
-    return stack(passes) if passes else local_frame(docs.sparkSession, [], schema)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing. It is a filter."""
-    for index in _indexes(items, rules):
-        docs = docs.where(_is_clean(F.coalesce("text", F.lit("")), index))
-    return docs
+def _search_in_turn(
+    docs: DataFrame, indexes: Iterable[BenchmarkIndex], schema: StructType
+) -> list[DataFrame]:
+    """Store what each index finds, so that it can be let go before the next is searched."""
+    return [stored(_search(docs, index, schema)) for index in indexes]
 
 
 def _is_clean(text: Column, index: BenchmarkIndex) -> Column:

@@ -53,6 +53,17 @@ def test_leaks_are_told_from_chance_overlap(spark, monkeypatch, index_words):
     assert bag(found) == bag((n, 1, leaked) for n, (_, leaked, _) in enumerate(cases) if leaked)
 
 
+def test_a_test_set_of_many_indexes_is_dropped_with_one_in_the_plan(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", 30)
+    items = [(number, prose(30, number), None) for number in range(1, 4)]
+    docs = documents(spark, [*(item[:2] for item in items), (4, prose(30, 4)), *odd_rows(QUESTION)])
+    kept = drop_leaks(docs, items_of(spark, *items))
+    kept.explain()
+    assert capsys.readouterr().out.count("flags(") == 1
+    assert kept.columns == docs.columns
+    assert bag(kept.select("doc_id")) == bag(zip([4, 1000, 1001, 1002, 1003, 1004, None]))
+
+
 def test_odd_rows_and_items_have_their_stated_results(spark):
     docs = documents(spark, odd_rows(f"{prose(200_000, 5)} {QUESTION}"))
     items = items_of(spark, *[(None, QUESTION, None)] * 2, (2, None, None), (3, "same", "id"))
