@@ -36,6 +36,7 @@ from sluiceway.llm.frames import digest_of, digested_texts, side_table, stored
 from sluiceway.llm.spans import gaps_between, merged, with_value
 from sluiceway.runtime import stack
 
+MIN_BYTES = 200
 # A transform covers this much text, or the segments of one anchor if they are more.
 BLOCK_BYTES = 65_000
 # The segments of an anchor are dealt out anew if they hold more bytes than this.
@@ -46,7 +47,7 @@ _HASHING_BYTES = 1 << 16
 _SEGMENTS = "array<struct<anchor: long, start: int, length: int, recurs: boolean>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes of UTF-8 that also start anywhere else.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as
