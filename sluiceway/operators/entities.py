@@ -71,7 +71,9 @@ def sound_rows(
     carried = [name for name in raw.columns if name not in {*by, *values, *contract.raw_columns}]
     carried.sort(key=lambda name: RECENCY.index(name) if name in RECENCY else len(RECENCY))
     row = F.struct(*[value.alias(name) for name, value in values.items()], *by, *carried)
-    named, repeated = raw.dropna(subset=keys), tallies.where(F.isnotnull(contract.key))
+    # Spark would add these tests to the semi join alone. With them, both joins share one shuffle.
+    named = raw.where(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
+    repeated = tallies.where(F.isnotnull(contract.key))
 
     def cleaned_rows(listed: DataFrame, how: str) -> DataFrame:
         checked = check_rows(named.join(listed.select(*keys), keys, how), contract)

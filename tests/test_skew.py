@@ -54,6 +54,15 @@ def test_the_quarantine_of_a_hot_key_is_spread_over_tasks(raw_with_a_hot_key):
     assert len(rows_after_a_split_join(faults)) == ROWS // 3
 
 
+def test_silver_shuffles_its_raw_rows_once_and_spreads_a_hot_key(spark):
+    key, lineage = "if(id % 3 = 0, 'hot', string(id))", "md5(string(id))"
+    raw = repeated(spark, "bronze_customers", customer_id=key, source_file=lineage)
+    silver = entities.sound_rows(raw, entities.tally_copies(raw, CHURN), CHURN)
+    assert len(rows_after_a_split_join(silver)) == ROWS * 2 // 3 + 1
+    plan, _ = silver._jdf.queryExecution().executedPlan().toString().split("Initial Plan")
+    assert sum("FileScan" in line and "tenure#" in line for line in plan.splitlines()) == 1
+
+
 def test_feedback_on_a_hot_key_is_spread_over_tasks(spark):
     key = "string(if(id % 3 = 0, 0, id))"
     outcomes = repeated(spark, "churn_outcomes", outcome_id="id", customer_id=key)
