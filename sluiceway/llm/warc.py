@@ -12,16 +12,19 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sluiceway.llm.arrays import CHUNK_BYTES, chunks
 from sluiceway.llm.frames import stored
-from sluiceway.llm.warc_format import Gap, Record, record_bytes, salvage
+from sluiceway.llm.warc_format import Gap, Record, extent, record_bytes, salvage
+from sluiceway.runtime import stack
 
 # Spark hands smaller files to a task in one piece. Larger ones are streamed through Arrow.
 WHOLE_FILE_BYTES = 64 << 20
+# Archives usually have about 1 GB, so that this splits only unusual ones.
+TASK_BYTES = 2 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -37,6 +40,9 @@ _ENTRY = pa.schema(
         "payload": pa.binary(),
     }
 )
+_TRIAL = pa.schema(
+    {"file": pa.string()} | dict.fromkeys(["start", "stop", "first_record", "end"], pa.int64())
+)
 
 
 def write_archives(
@@ -77,7 +83,9 @@ def write_archives(
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Read the plain or gzipped WARC files under a folder or pattern.
 
     Returns a row per record and per quarantined gap, with its ``file`` and its ``start`` and
@@ -85,19 +93,27 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
     the ``damage`` found. Records behind a gap are recovered. A record beyond ``max_record_bytes``
     is logged as a gap, and an empty file gives no rows.
 
-    Large files are streamed. In a store that only Spark can open they are loaded whole, which it
-    does for up to 2 GB.
+    Large files are streamed, and beyond ``task_bytes`` they are split among tasks, at the price of
+    a second pass. A gap that crosses a split is logged in pieces, and a gzip member is never split.
+    In a store that only Spark can open, files are loaded whole, which it does for up to 2 GB.
     """
+    if task_bytes < 1:
+        raise ValueError("task_bytes must be positive")
     files = spark.read.format("binaryFile").load(path)
-    small = F.col("length") <= WHOLE_FILE_BYTES
-    file = F.col("_metadata.file_path").alias("file")
-    [large] = files.where(~small).select(file).agg(F.min("file")).first()
-    if large and not _can_stream(large):
-        small = F.lit(True)
-    loaded = files.where(small).select(file, "content")
-    listed = files.where(~small).select(file, F.lit(None).cast("binary"))
+    files = files.withColumns({"file": F.col("_metadata.file_path"), "start": F.lit(0)})
+    large = F.col("length") > WHOLE_FILE_BYTES
+    splits = F.sum(F.expr(f"(length - 1) DIV {task_bytes:d}"))
+    example, split_count = files.where(large).agg(F.min("file"), splits).first()
+    if example and not _can_stream(example):
+        large, split_count = F.lit(False), 0
+    ranges = [
+        files.where(~large).select("file", "start", F.col("length").alias("stop"), "content"),
+        files.where(large).select("file", "start", F.lit(task_bytes).alias("stop")),
+    ]
+    if split_count:
+        ranges.append(_later_ranges(files.where(large), split_count, task_bytes, max_record_bytes))
     read = partial(_entries, max_record_bytes=max_record_bytes)
-    return loaded.union(listed).mapInArrow(read, from_arrow_schema(_ENTRY))
+    return stack(ranges).mapInArrow(read, from_arrow_schema(_ENTRY))
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -171,13 +187,52 @@ def _member(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
+def _later_ranges(files: DataFrame, count: int, size: int, max_record_bytes: int) -> DataFrame:
+    """The ``start`` and ``stop`` of all ``count`` ranges but each ``file``'s first, one to a task.
+
+    A payload may itself hold records, so a range has to start where the one before it leaves off.
+    All are read on trial to find that out. A trial holds if the earlier ones lead to its start or
+    its first record, or past its end; the few others are repeated from where those do lead.
+    """
+
+    def tried(ranges: DataFrame, tasks: int) -> DataFrame:
+        spread = ranges.select("file", "start", "stop").repartitionByRange(tasks, "file", "stop")
+        measure = partial(_extents, max_record_bytes=max_record_bytes)
+        return spread.mapInArrow(measure, from_arrow_schema(_TRIAL))
+
+    stops = F.explode(F.sequence(F.lit(size), F.col("length") - 1, F.lit(size)))
+    ranges = files.where(F.col("length") > size).withColumn("stop", stops)
+    trials = tried(ranges.withColumn("start", F.col("stop") - size), count)
+    earlier = Window.partitionBy("file").orderBy("stop").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    holds = F.expr("reached = start OR reached <=> first_record OR reached >= end")
+    while True:
+        trials = stored(trials.withColumn("reached", reached))
+        astray = trials.where(~holds).withColumn("start", F.col("reached"))
+        if not (tasks := astray.count()):
+            break
+        trials = stack([trials.where(holds), tried(astray, tasks)])
+    following = {"start": F.greatest("reached", "end"), "stop": F.col("stop") + size}
+    ranges = trials.withColumns(following).select("file", *following)
+    return ranges.repartitionByRange(count, "file", "stop")
+
+
+def _extents(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for trial in batch.to_pylist():
+            with io.BufferedReader(_opened(trial["file"]), CHUNK_BYTES) as file:
+                first, end = extent(file, max_record_bytes, trial["start"], trial["stop"])
+            yield pa.RecordBatch.from_pylist([trial | {"first_record": first, "end": end}], _TRIAL)
+
+
 def _entries(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
-        for name, content in zip(batch["file"].to_pylist(), batch["content"]):
+        places = batch.select(["file", "start", "stop"]).to_pydict().values()
+        for name, start, stop, content in zip(*places, batch["content"]):
             source = pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(name)
             with io.BufferedReader(source, CHUNK_BYTES) as file:
-                for entry in salvage(file, max_record_bytes):
+                for entry in salvage(file, max_record_bytes, start, stop):
                     rows.append({"file": name, **entry._asdict()})
                     if (held := held + _weight(entry)) > CHUNK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRY)

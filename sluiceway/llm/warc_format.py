@@ -117,8 +117,10 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
-    """Read the plain or gzipped records of a seekable file, one at a time.
+def salvage(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int = sys.maxsize
+) -> Iterator[Record | Gap]:
+    """Read the plain or gzipped records that begin from ``start`` and before ``stop``, one by one.
 
     After a failed check, the reader searches for the next gzip member or version line that passes
     all checks, and reports the bytes in between as one gap. A gzip member may be of any size, and
@@ -127,12 +129,28 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     A damaged member is a gap as a whole. Each of its records that matches its own digest and is
     followed by another is still recovered, with an empty range at the member's start.
     """
-    return _entries(_File(file), max_record_bytes)
+    return _entries(_File(file), max_record_bytes, start, stop)
 
 
-def _entries(source: _File | _Member, limit: int) -> Iterator[Record | Gap]:
-    position, gap = 0, None
-    while lead := source.read(position, len(_GZIP_MAGIC)):
+def extent(file: BinaryIO, max_record_bytes: int, start: int, stop: int) -> tuple[int | None, int]:
+    """Where ``salvage`` finds its first record, if any, and where it leaves off.
+
+    That is at ``stop``, or behind the record or member that crosses it.
+    """
+    entries, first = _entries(_File(file), max_record_bytes, start, stop), None
+    try:
+        while True:
+            if isinstance(entry := next(entries), Record) and first is None:
+                first = entry.start
+    except StopIteration as finished:
+        return first, finished.value
+
+
+def _entries(
+    source: _File | _Member, limit: int, position: int = 0, stop: int = sys.maxsize
+) -> Generator[Record | Gap, None, int]:
+    gap = None
+    while position < stop and (lead := source.read(position, len(_GZIP_MAGIC))):
         source.advance(position)
         is_member = lead == _GZIP_MAGIC and isinstance(source, _File)
         try:
@@ -146,7 +164,7 @@ def _entries(source: _File | _Member, limit: int) -> Iterator[Record | Gap]:
             gap = gap or Gap(position, position, str(damage))
             if is_member:
                 position = yield from _rescued(source, position, limit)
-            position = _next_restart_point(source, position + 1)
+            position = _next_restart_point(source, position + 1, max(stop, position + 1))
             continue
         if gap:
             yield gap._replace(end=position)
@@ -154,16 +172,17 @@ def _entries(source: _File | _Member, limit: int) -> Iterator[Record | Gap]:
         position, gap = end, None
     if gap:
         yield gap._replace(end=position)
+    return position
 
 
-def _next_restart_point(source: _File | _Member, position: int) -> int:
-    """Where the next gzip member or version line starts, or else where the source ends."""
-    while stretch := source.read(position, _READ_BYTES + len("WARC/1.1\r\n")):
+def _next_restart_point(source: _File | _Member, position: int, stop: int) -> int:
+    """The next gzip member or version line, or ``stop`` or the source's end if that comes first."""
+    while position < stop and (stretch := source.read(position, _READ_BYTES + len("WARC/1.1\r\n"))):
         if found := _RESTART_POINT.search(stretch):
-            return position + found.start()
+            return min(position + found.start(), stop)
         position += min(len(stretch), _READ_BYTES)
         source.advance(position)
-    return position
+    return min(position, stop)
 
 
 def _checked_member(file: _File, start: int) -> tuple[_Member, int]:

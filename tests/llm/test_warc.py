@@ -12,9 +12,10 @@ import zlib
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.llm import warc, warc_format
-from sluiceway.llm.warc_format import Gap, Record, record_bytes, salvage
+from sluiceway.llm.warc_format import Gap, Record, extent, record_bytes, salvage
 from sluiceway.runtime import local_frame
 from tests.llm.corpora import bag, prose, with_clashes
 
@@ -28,6 +29,23 @@ def read(content, limit=10**6):
     return list(salvage(io.BytesIO(content), limit))
 
 
+def tangled_archive(draw):
+    """Plain and gzipped records, some with records as their payload, between junk and cut ones."""
+    packs = [bytes, gzip.compress, lambda content: gzip.compress(content, 0)]
+    pieces = []
+    for number in range(25):
+        inner = b"".join(draw.choice(packs)(record(-n, b"inner")) for n in range(draw.randrange(6)))
+        sound = draw.choice(packs)(record(number, inner + prose(20, number).encode()))
+        cut = sound[: draw.randrange(len(sound))]
+        pieces.append(draw.choice([sound, sound, sound, cut, bytes(900), gzip.compress(b"")]))
+    return b"".join(pieces)
+
+
+def records_and_lost_bytes(entries):
+    lost = [at for gap in entries if isinstance(gap, Gap) for at in range(gap.start, gap.end)]
+    return [entry for entry in entries if isinstance(entry, Record)], lost
+
+
 def pages_of(spark, *pages):
     records = [dict(zip(["page_id", "url", "html"], page)) for page in pages]
     return with_clashes(local_frame(spark, records, "page_id long, url string, html string"))
@@ -139,6 +157,38 @@ def test_gaps_are_logged_and_later_records_read(spark, tmp_path, monkeypatch, wh
     assert bag(recovered) == bag([(2, None, "revisit", None), (3, 5, "response", None)])
 
 
+@pytest.mark.parametrize("size", [37, 500, 4000])
+def test_ranges_give_what_one_reader_gives(size):
+    for seed in range(40):
+        content = tangled_archive(random.Random(seed))
+        file, entries, start = io.BytesIO(content), [], 0
+        for split in range(0, len(content), size):
+            entries += salvage(file, 10**6, start, split + size)
+            _, following = extent(file, 10**6, start, split + size)
+            first, end = extent(file, 10**6, split, split + size)
+            if start == first or start >= end:
+                assert max(start, end) == following
+            start = following
+        assert records_and_lost_bytes(entries) == records_and_lost_bytes(read(content))
+
+
+def test_a_huge_archive_is_split_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 200)
+    # In this archive a first trial leaves off at the wrong place.
+    contents = [tangled_archive(random.Random(21)), record(1, b"small"), record(2, bytes(300))]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.warc").write_bytes(content)
+    entries = warc.read_archives(spark, str(tmp_path), task_bytes=1000)
+    rows = entries.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) > 8
+    for number, content in enumerate(contents):
+        own = [row for row in rows if row.file.endswith(f"/{number}.warc")]
+        records, lost = records_and_lost_bytes(read(content))
+        found = sorted((row.start, row.payload) for row in own if not row.damage)
+        assert found == sorted((entry.start, entry.payload) for entry in records)
+        assert sorted(at for row in own if row.damage for at in range(row.start, row.end)) == lost
+
+
 def test_large_files_are_read_from_a_store_that_only_spark_opens(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 0)
     (tmp_path / "a.warc").write_bytes(record(1, b"payload"))
