@@ -8,7 +8,7 @@ from sluiceway.model import ModelVersion
 from sluiceway.plans.score import prediction_rows
 from sluiceway.settings import DECISION_THRESHOLD, Run, check_model_name, check_scoring_alias
 from sluiceway.sources import schemas
-from sluiceway.sources.batches import batch_sizes
+from sluiceway.sources.batches import batch_sizes, regrouped
 from sluiceway.sources.history import History
 from sluiceway.sources.lake import Lake
 from sluiceway.streaming.running import for_each_increment
@@ -63,7 +63,7 @@ class ScoringDeployment:
             lake, batches = self.lake, batch_sizes(rows)
             read = {write.batch_id: write.batch_version for write in lake.gold.latest(batches)}
             scored = prediction_rows(lake, rows, version, threshold, list(map(Run, batches)), read)
-            lake.predictions.extend(scored, batches, increment)
+            lake.predictions.extend(regrouped(scored, batches), batches, increment)
 
         inputs = schemas.conform(features, self.lake.gold.schema)
         for_each_increment(inputs, store, self.checkpoint)

@@ -102,6 +102,18 @@ def test_streamed_scores_are_monitored_once_their_labels_are_in(spark, lake, tmp
     assert (outcome.status, facts) == ("passed", [2, 1, 1.0])
 
 
+def test_an_increment_of_mixed_files_adds_one_file_to_each_batch(spark, lake, tmp_path):
+    rows = [{"batch_id": f"b{n % 20}", "customer_id": f"C{n}"} for n in range(200)]
+    features, inbox = table(spark, "gold_features", *rows), str(tmp_path / "mixed")
+    features.repartition(4).write.parquet(inbox)
+    publish(lake.registry, "1", tenure_model(1.0, 0.0))
+    deployment = ScoringDeployment(lake, str(tmp_path / "serving"))
+    deployment.pin(MODEL, "production")
+    deployment.catch_up(spark.readStream.schema(features.schema).parquet(inbox))
+    stored = lake.predictions.read()
+    assert (stored.count(), len(stored.inputFiles())) == (200, 20)
+
+
 def test_a_deployment_keeps_its_version_when_the_alias_moves(lake, tmp_path, arrive):
     root = str(tmp_path / "serving")
     assert ScoringDeployment(lake, root).pin(MODEL, "production") is None
