@@ -30,23 +30,27 @@ CONFLICT_SAMPLE = 5
 
 
 def count_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,)) -> DataFrame:
-    """One narrow row per group and key, which is all that verdicts and reports need.
+    """One narrow row per group, key and set of broken rules: all that verdicts and reports need.
 
     The columns are ``row_count``, a ``<rule>_rows`` count per rule, ``copies`` (the valid rows),
-    ``keys`` (1 if there are any) and ``conflicting`` (whether their values differ).
+    ``keys`` (1 if there are any) and ``conflicting`` (whether their values differ). A single count
+    goes through the shuffles, and the others are derived from it afterwards.
     """
-    keys = [*by, contract.key]
-    breaches = {f"{rule}_rows": F.count_if(breaks(rule, contract)) for rule in contract.rules}
-    counts = {"row_count": F.count("*"), **breaches, "copies": F.count_if(VALID)}
+    keys, rows, faults = [*by, contract.key], F.col("row_count"), F.col("_faults")
+    flags = F.struct(*[breaks(rule, contract).alias(rule) for rule in contract.rules])
+    counts = {f"{rule}_rows": faults[rule] for rule in contract.rules} | {"copies": faults.isNull()}
     return (
         check_rows(raw, contract)
-        .groupBy(*keys, content(contract).alias("_content"))
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .groupBy(*keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.expr("least(count_if(copies > 0), 1) AS keys"),
-            F.expr("count_if(copies > 0) > 1 AS conflicting"),
+        .groupBy(*keys, F.when(~F.col(VALID), flags).alias("_faults"), content(contract))
+        .agg(F.count("*").alias("row_count"))
+        .groupBy(*keys, faults)
+        .agg(F.sum(rows).alias("row_count"), F.count("*").alias("_variants"))
+        .select(
+            *keys,
+            rows,
+            *[F.when(applies, rows).otherwise(0).alias(name) for name, applies in counts.items()],
+            faults.isNull().cast("long").alias("keys"),
+            (faults.isNull() & (F.col("_variants") > 1)).alias("conflicting"),
         )
     )
 
