@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from sluiceway.llm import bpe, sharding, warc
 from sluiceway.llm.decontamination import drop_leaks, questions_and_answers
-from sluiceway.llm.line_dedup import MIN_LINES, drop_repeated_lines
+from sluiceway.llm.line_dedup import MIN_DOCUMENTS, MIN_LINES, MIN_WORDS, drop_repeated_lines
 from sluiceway.llm.lsh_forest import Forest
 from sluiceway.llm.near_dedup import drop_near_duplicates
 from sluiceway.llm.personal_data import find_personal_data
@@ -39,7 +39,9 @@ def filter_quality(spark: SparkSession, args: Namespace) -> None:
 
 def dedup_lines(spark: SparkSession, args: Namespace) -> None:
     """Delete runs of lines that appeared earlier."""
-    drop_repeated_lines(spark.read.parquet(args.input), args.min_lines).write.parquet(args.output)
+    docs = spark.read.parquet(args.input)
+    kept = drop_repeated_lines(docs, args.min_lines, args.min_words, args.min_documents)
+    kept.write.parquet(args.output)
 
 
 def dedup_documents(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +100,7 @@ def reshard(spark: SparkSession, args: Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], dict[str, int | type]] = {
     redact: {},
     filter_quality: {"labels": str, "min-words": QualityRules.min_words},
-    dedup_lines: {"min-lines": MIN_LINES},
+    dedup_lines: {"min-lines": MIN_LINES, "min-words": MIN_WORDS, "min-documents": MIN_DOCUMENTS},
     dedup_documents: {"shingle-words": Forest.shingle_words, "min-percent": Forest.min_percent},
     dedup_substrings: {"min-bytes": MIN_BYTES},
     decontaminate: {"benchmark": str},

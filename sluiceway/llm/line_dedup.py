@@ -5,6 +5,9 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the smallest line hash
 are extended to the left and to the right until they span a window. Each extension is joined to the
 earliest equal one, not to every other, so a line that a third of all documents share costs no
 more than any other. Matches that overlap unite into the whole repeated run.
+
+Runs that are shorter than a window are all fingerprinted, and judged by their words and by the
+number of documents that hold them.
 """
 
 from __future__ import annotations
@@ -14,12 +17,23 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.frames import side_table, stored
 from sluiceway.llm.spans import covered, gaps_between, merged, with_value
+from sluiceway.runtime import stack
 
 MIN_LINES = 3
+MIN_WORDS = 50
+MIN_DOCUMENTS = 10
+
 
+def dedup_lines(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
+    """Delete each long or common run of lines that also starts at an earlier position.
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete each run of at least ``min_lines`` lines that also starts at an earlier position.
+    A run is long if it has at least ``min_lines`` lines or ``min_words`` words, which white space
+    separates. It is common if at least ``min_documents`` documents hold it.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``
     and the deleted ``runs`` (0-based ``start`` line and exclusive ``end``). Lines end at ``\\n``
@@ -33,7 +47,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     ignored, and an empty table gives no rows.
     """
     text, runs = F.col("row.text"), F.col("runs")
-    return _with_runs(docs.select("doc_id", "text"), min_lines).select(
+    return _with_runs(docs.select("doc_id", "text"), min_lines, min_words, min_documents).select(
         "row.doc_id",
         _remainder(text, runs).alias("text"),
         F.when(text.isNull(), 0).otherwise(F.size(_lines(text))).cast("long").alias("n_lines"),
@@ -42,29 +56,38 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
     """The documents with all their columns, and ``text`` as ``dedup_lines`` leaves it.
 
     A document is dropped if the deletions leave nothing but white space.
     """
     text = _remainder(F.col("row.text"), F.col("runs"))
-    edited = _with_runs(docs, min_lines).withColumn("row", F.col("row").withField("text", text))
+    rows = _with_runs(docs, min_lines, min_words, min_documents)
+    edited = rows.withColumn("row", F.col("row").withField("text", text))
     return edited.where((F.size("runs") == 0) | _has_content(F.col("row.text"))).select("row.*")
 
 
-def _with_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def _with_runs(docs: DataFrame, min_lines: int, min_words: int, min_documents: int) -> DataFrame:
     """Each input ``row`` as a struct, beside the ``runs`` to delete from it."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+    if min(min_lines, min_words, min_documents) < 1:
+        raise ValueError("min_lines, min_words and min_documents must be positive")
     document = F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.coalesce("doc_id", F.lit(0)).alias("id"),
         F.xxhash64("text").alias("text_hash"),
     ).alias("document")
-    fingerprints = stored(_winnow(docs.select(document, "text"), min_lines))
+    documents = docs.select(document, "text")
+    repeats = _later_matches(stored(_winnow(documents, min_lines)), min_lines)
+    if min_lines > 1:
+        short_runs = stored(_short_runs(documents, min_lines - 1))
+        repeats = stack([repeats, _later_short_runs(short_runs, min_words, min_documents)])
     runs = side_table(
-        _later_matches(fingerprints, min_lines)
-        .groupBy("document")
+        repeats.groupBy("document")
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
         .withColumn("runs", merged(F.col("runs")))
     )
@@ -128,6 +151,55 @@ def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
     return matches.join(earliest, "hashes").where(position > F.col("earliest"))
 
 
+def _short_runs(documents: DataFrame, longest: int) -> DataFrame:
+    """Every run of up to ``longest`` lines: ``fingerprint``, ``words``, ``start`` and ``end``."""
+
+    def measured(line: Column, number: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\S+")).alias("words")
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words)
+
+    def describe(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            F.aggregate(run["words"], F.lit(0), lambda total, words: total + words).alias("words"),
+            run[0]["number"].alias("start"),
+            (F.element_at(run, -1)["number"] + 1).alias("end"),
+        )
+
+    def runs(lines: Column) -> Column:
+        def starting(_: Column, at: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(lines) - at))
+            return F.transform(lengths, lambda length: describe(F.slice(lines, at + 1, length)))
+
+        return F.flatten(F.transform(lines, starting))
+
+    filled = F.filter(F.transform(_lines(F.col("text")), measured), lambda line: line["words"] > 0)
+    return documents.select("document", F.inline(with_value(filled, runs)))
+
+
+def _later_short_runs(runs: DataFrame, min_words: int, min_documents: int) -> DataFrame:
+    """The long or common runs (``document``, ``start``, ``end``) that repeat an earlier one.
+
+    The join stands between stored tables, which lets Spark split a hot key.
+    """
+    content, position = ["fingerprint", "words"], F.struct("document", "start")
+    long_or_common = (F.col("words") >= min_words) | (F.col("documents") >= min_documents)
+    earliest = stored(
+        runs.groupBy(*content, "document")
+        .agg(F.min("start").alias("start"), F.count("*").alias("copies"))
+        .groupBy(*content)
+        .agg(
+            F.min(position).alias("earliest"),
+            F.count("*").alias("documents"),
+            F.sum("copies").alias("copies"),
+        )
+        .where((F.col("copies") > 1) & long_or_common)
+        .select(*content, "earliest")
+    )
+    later = runs.join(earliest.hint("shuffle_hash"), content).where(position > F.col("earliest"))
+    return stored(later.select("document", "start", "end"))
+
+
 def _remainder(text: Column, runs: Column) -> Column:
     def kept_lines(lines: Column) -> Column:
         return F.flatten(gaps_between(runs, F.size(lines), lambda at, n: F.slice(lines, at + 1, n)))

@@ -62,7 +62,7 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that appeared earlier."""
+    """Each document without the long or common runs of lines that appeared earlier."""
     return dedup_lines(read_table(spark, folder, "documents")).drop("runs")
 
 

@@ -4,15 +4,20 @@ DEDUPLICATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER along AS last_no,
-        [line, lead(line) OVER along, lead(line, 2) OVER along] AS content
+), windows AS (
+    SELECT doc_id, list(line_no) OVER ahead AS numbers, list(line) OVER ahead AS contents,
+        list(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+'))) OVER ahead AS words
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW along AS (PARTITION BY doc_id ORDER BY line_no)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, numbers[1] AS first_no, numbers[width] AS last_no, width,
+        contents[1:width] AS content, list_sum(words[1:width]) AS n_words
+    FROM windows JOIN (VALUES (1), (2), (3)) AS widths (width) ON width <= len(numbers)
 ), later_runs AS (
-    FROM runs WHERE last_no IS NOT NULL
+    FROM runs
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first_no) > 1
+        AND (width = 3 OR n_words >= 50 OR count(DISTINCT doc_id) OVER (PARTITION BY content) >= 10)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_no, last_no)) AS line_no, true AS gone
     FROM later_runs

@@ -3,35 +3,71 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from sluiceway.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.corpora import bag, documents, odd_rows
+from sluiceway.llm.statements import DEDUPLICATED_LINES
+from tests.llm.corpora import bag, documents, odd_rows, prose
 
 
-def by_every_window(rows, window):
-    seen = set()
+def runs_of(lines, window):
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    for length in range(1, window + 1):
+        for run in zip(*(filled[step:] for step in range(length))):
+            yield run, tuple(lines[number] for number in run)
+
+
+def by_every_window(rows, window, min_words=50, min_documents=10):
+    seen, holders = set(), defaultdict(set)
+    for doc_id, text in rows:
+        for _, content in runs_of(text.split("\n"), window):
+            holders[content].add(doc_id)
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
-        filled = [number for number, line in enumerate(lines) if line.strip()]
-        for run in zip(*(filled[step:] for step in range(window))):
-            content = tuple(lines[number] for number in run)
-            if content in seen:
+        for run, content in runs_of(lines, window):
+            is_long = len(run) == window or len(" ".join(content).split()) >= min_words
+            if content in seen and (is_long or len(holders[content]) >= min_documents):
                 removed.update(range(run[0], run[-1] + 1))
             seen.add(content)
         kept = [line for number, line in enumerate(lines) if number not in removed]
         yield doc_id, "\n".join(kept), len(lines), len(removed)
 
 
-@pytest.mark.parametrize("window", [1, 3, 5])
-def test_every_later_run_is_deleted_and_nothing_else(spark, window):
+# No line is in 1,000 documents, so those cases rest on winnowing alone.
+@pytest.mark.parametrize("window, common", [(1, 1000), (3, 1000), (5, 1000), (3, 10), (5, 120)])
+def test_every_later_run_is_deleted_and_nothing_else(spark, window, common):
     draw = random.Random(window)
     lines = ["", " ", *"abcdé"]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(1, 30)))) for n in range(150)]
     rows.append((150, "\n".join(str(n % 20_000) for n in range(50_000))))
-    found = dedup_lines(documents(spark, rows), window).drop("runs")
-    assert bag(found) == bag(by_every_window(rows, window))
+    found = dedup_lines(documents(spark, rows), window, min_documents=common).drop("runs")
+    assert bag(found) == bag(by_every_window(rows, window, min_documents=common))
+
+
+def test_one_or_two_lines_are_deleted_if_long_or_common(spark):
+    # These texts are made up for the test. Each stands beside what should remain of it.
+    long, pair = prose(50, 1), f"{prose(25, 2)}\n\n{prose(25, 3)}"
+    short, short_pair = f" {prose(49, 4)} ", f"{prose(25, 5)}\n{prose(24, 6)}"
+    unchanged = [long, pair, "footer", *[short, short_pair] * 2, *["rare"] * 8, "rare\nx\nrare"]
+    cases = [
+        *zip(unchanged, unchanged),
+        (long, ""),
+        (pair, ""),
+        (f"a\n{long}\nb\n{pair}\nc", "a\nb\nc"),
+        (f"{prose(60, 7)}\n{prose(60, 7)}", prose(60, 7)),
+        *((f"page {n}\nfooter", f"page {n}") for n in range(9)),
+    ]
+    texts, remainders = zip(*cases)
+    found = dedup_lines(documents(spark, enumerate(texts))).drop("runs").collect()
+    assert bag(row[:2] for row in found) == bag(enumerate(remainders))
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    with duckdb.connect() as connection:
+        stated = connection.register("documents", table).sql(DEDUPLICATED_LINES).fetchall()
+    assert bag(stated) == bag(found)
 
 
 def test_odd_rows_have_their_stated_results(spark):

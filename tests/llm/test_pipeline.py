@@ -39,7 +39,7 @@ def test_each_stage_removes_its_fault_although_executors_are_lost(spark, corpus,
     lose_executors_before(spark, monkeypatch, frames, "materialize")
     docs = documents(spark, [*CLEAN, *PLANTED, *odd_rows(prose(50_000, 600))])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    dropped = [[20, 21, 1000, 1001, 1002, 1003, 1004, None], [24], [25, 1003, None], [26]]
+    dropped = [[20, 21, 1000, 1001, 1002, 1003, 1004, None], [24, None], [25, 1003], [26]]
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     for (_, stage), ids in zip(filters, dropped, strict=True):
         kept = frames.stored(stage(spark, docs, corpus))
