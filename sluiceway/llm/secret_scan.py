@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,12 +32,16 @@ _CONTEXT_CHARS = 32
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``characters`` is a secret if some ``window`` of it has ``min_bits`` of entropy."""
+    """A run of ``characters`` is a secret if some ``window`` of it has ``min_bits`` of entropy.
+
+    Runs beyond ``max_length`` are left to a class with a longer window.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    max_length: int = sys.maxsize
 
 
 # Each threshold lies about two deviations below the entropy of one random window.
@@ -44,6 +49,11 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 3.95),
     CharacterClass("entropy_base32", "A-Z2-7", 24, 3.6),
     CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.1),
+    CharacterClass("entropy_base36", "a-z0-9", 24, 3.65),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 16, 3.45, max_length=23),
+    CharacterClass("entropy_base32", "A-Z2-7", 16, 3.15, max_length=23),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 16, 2.75, max_length=23),
+    CharacterClass("entropy_base36", "a-z0-9", 16, 3.2, max_length=23),
 )
 
 
@@ -63,6 +73,9 @@ class AllowList:
         r"[A-Z_-]+",
         r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
         r"(?i).*(?:example|placeholder|abcdefgh|01234567).*",
+        # Camel case around an acronym or a number, which a short window cannot tell from a key.
+        r"(?=.{,23}\Z)(?=.*[A-Z][a-z]{3})(?:[a-z]{3,})?(?:[A-Z][a-z]+)*"
+        r"(?:[A-Z]{2,5}|[0-9]{1,4})(?:[A-Z][a-z]{2,})*",
     )
     # Inline media, integrity attributes and named checksums.
     contexts: tuple[str, ...] = (
@@ -117,7 +130,8 @@ def secret_spans(
                 spans[row].append(Span(kind, *match.span()))
                 flags(row, match).fill(True)
     for group in classes:
-        candidates = list(_matches(texts, f"[{group.characters}]{{{group.window},}}"))
+        runs = _matches(texts, f"[{group.characters}]{{{group.window},}}")
+        candidates = [(row, match) for row, match in runs if len(match[0]) <= group.max_length]
         peaks = peak_entropies([match[0] for _, match in candidates], group.window)
         for (row, match), peak in zip(candidates, peaks):
             if peak >= group.min_bits and not flags(row, match).all():

@@ -65,6 +65,7 @@ def test_the_allow_list_suppresses_only_added_spans():
         f"data:image/png;base64,{RANDOM}",
         f'integrity="sha384-{RANDOM}"',
         "usr/local/QuickBrownFox_jumps-over",
+        "XMLHttpRequestUpload Base64EncodedString getElementsByTagNameNS",
         string.ascii_letters,
     ]
     assert not any(map(spans, harmless))
@@ -79,6 +80,23 @@ def test_random_keys_are_found_and_prose_is_left_alone():
     assert spans(prose(5000, seed=1).replace(" k", "k").replace(" l", "l")) == []
 
 
+@pytest.mark.parametrize("length", [16, 19, 23, 24, 32])
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.digits + "ABCDEF",
+    ],
+)
+def test_short_and_lower_case_keys_are_found_without_a_cue(alphabet, length):
+    draw = random.Random(length)
+    keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(1000)]
+    found = secret_spans(pa.array(keys), CHARACTER_CLASSES, AllowList())
+    assert sum([span[1:] for span in own] == [(0, length)] for own in found) >= 900
+
+
 def test_odd_rows_are_each_scanned_and_redacted(spark):
     text = f"{prose(200_000, seed=2)} secret={'0f' * 12} end"
     rows = odd_rows(text)
