@@ -41,8 +41,9 @@ class LeakRules:
 
     An item's word is *matched* if it lies in a run of ``match_words`` that the text also has. A
     leak is a verbatim run of ``evidence_words``, or ``min_overlap`` of the question or the answer
-    with ``evidence_words`` matched in all (for a short item, ``min_overlap`` of its words). Items
-    below ``min_item_words`` cannot be told from chance. Passages overlap by half.
+    with ``evidence_words`` matched in all (for a short item, ``min_overlap`` of its words). The
+    question and the answer are also each judged as an item by itself. Items below
+    ``min_item_words`` cannot be told from chance. Passages overlap by half.
     """
 
     passage_words: int = 128
@@ -84,8 +85,8 @@ def word_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 class BenchmarkIndex:
     """Some items (``item_id``, ``words``, ``question_words``) with the ``idf`` of each ``term``.
 
-    An item's threshold is the score of its cheapest terms that could amount to a leak. So a
-    passage that holds enough evidence is always retrieved.
+    An item's threshold is the score of its cheapest terms that could amount to a leak of the whole,
+    the question or the answer. So a passage that holds enough evidence is always retrieved.
     """
 
     def __init__(self, items: pa.Table, rarities: pa.Table, mean_terms: float, rules: LeakRules):
@@ -106,11 +107,10 @@ class BenchmarkIndex:
         idf = rarities["idf"].to_numpy()[term[postings]]
         weights = idf * counts * (K1 + 1) / (counts + damping)
 
-        evidence = rules.evidence_needed(lengths + 1)
-        needed = np.ceil(evidence * (rules.match_words - 1) / rules.match_words).astype(np.int64)
         shares = (weights / counts)[posting_of]
-        cheapest = shares[np.lexsort((shares, item))][ranges(offsets[:-1], needed)]
-        self.thresholds = np.bincount(owners(needed), cheapest)
+        firsts, sizes, split = offsets[:-1], lengths + 1, self.question_words
+        parts = [(firsts, sizes), (firsts, split), (firsts + split, sizes - split)]
+        self.thresholds = np.min([_least_scores(shares, *part, rules) for part in parts], axis=0)
         scaled = np.ceil(weights / self.thresholds[item[postings]] * _THRESHOLD).astype(np.int64)
         self.index = InvertedIndex(term[postings], item[postings], scaled)
 
@@ -149,7 +149,8 @@ class BenchmarkIndex:
         rules, split = self.rules, self.question_words[item]
         words = self.words[self.offsets[item] : self.offsets[item + 1]]
         matched = _matched(words, passages, rules.match_words)
-        if matched.sum() < rules.evidence_needed(len(words)):
+        judged = (words, words[:split], words[split:])
+        if not matched.any() or not any(_has_evidence(part, passages, rules) for part in judged):
             return None
         parts = {"question": matched[:split], "answer": matched[split:]}
         overlaps = {name: part.mean() for name, part in parts.items() if len(part)}
@@ -163,6 +164,29 @@ class BenchmarkIndex:
         }
 
 
+def _least_scores(
+    shares: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, rules: LeakRules
+) -> np.ndarray:
+    """The least that a leak scores for each stretch of ``sizes`` words; infinite if too short.
+
+    ``shares`` has the score of every term, and ``firsts`` the place of each stretch's first.
+    """
+    scores, searched = np.full(len(sizes), np.inf), sizes >= rules.min_item_words
+    lengths, evidence = sizes[searched] - 1, rules.evidence_needed(sizes[searched])
+    needed = np.ceil(evidence * (rules.match_words - 1) / rules.match_words).astype(np.int64)
+    own = shares[ranges(firsts[searched], lengths)]
+    cheapest = own[np.lexsort((own, owners(lengths)))][ranges(offsets_of(lengths)[:-1], needed)]
+    scores[searched] = np.bincount(owners(needed), cheapest)
+    return scores
+
+
+def _has_evidence(words: np.ndarray, passages: list[np.ndarray], rules: LeakRules) -> bool:
+    """Whether enough of ``words`` are matched, were they an item by themselves."""
+    if len(words) < rules.min_item_words:
+        return False
+    return _matched(words, passages, rules.match_words).sum() >= rules.evidence_needed(len(words))
+
+
 def _matched(words: np.ndarray, passages: list[np.ndarray], length: int) -> np.ndarray:
     """Flag the words that lie in a run of ``length`` which some passage also has."""
     seen = np.concatenate([_runs(passage, length) for passage in passages])

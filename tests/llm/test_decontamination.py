@@ -53,6 +53,16 @@ def test_leaks_are_told_from_chance_overlap(spark, monkeypatch, index_words):
     assert bag(found) == bag((n, 1, leaked) for n, (_, leaked, _) in enumerate(cases) if leaked)
 
 
+def test_a_short_question_or_answer_leaks_without_the_rest_of_its_item(spark):
+    questions = [(size, prose(size, 100 + size), prose(30, 200 + size)) for size in range(7, 13)]
+    answers = [(-size, prose(30, 300 + size), prose(size, 400 + size)) for size in range(7, 13)]
+    quotes = [(n, text, "question") for n, text, _ in questions]
+    quotes += [(n, text, "answer") for n, _, text in answers]
+    docs = documents(spark, [(n, f"{prose(124, 7)} {text} {prose(9, 8)}") for n, text, _ in quotes])
+    found = find_leaks(docs, items_of(spark, *questions, *answers))["doc_id", "item_id", "leaked"]
+    assert bag(found) == bag((n, n, part) for n, _, part in quotes if abs(n) >= 8)
+
+
 def test_a_test_set_of_many_indexes_is_dropped_with_one_in_the_plan(spark, monkeypatch, capsys):
     monkeypatch.setattr(decontamination, "INDEX_WORDS", 30)
     items = [(number, prose(30, number), None) for number in range(1, 4)]
