@@ -38,6 +38,8 @@ _ENTRY = pa.schema(
         "damage": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "streamed_bytes": pa.int64(),
+        "streamed_digest": pa.string(),
     }
 )
 _TRIAL = pa.schema(
@@ -91,7 +93,8 @@ def read_archives(
     Returns a row per record and per quarantined gap, with its ``file`` and its ``start`` and
     ``end`` there. A record has its ``fields``, by lower-case name, and its ``payload``; a gap has
     the ``damage`` found. Records behind a gap are recovered. A record beyond ``max_record_bytes``
-    is logged as a gap, and an empty file gives no rows.
+    is checked without being held: its ``payload`` is null, and ``streamed_bytes`` and
+    ``streamed_digest`` are that payload's size and SHA-256. An empty file gives no rows.
 
     Large files are streamed, and beyond ``task_bytes`` they are split among tasks, at the price of
     a second pass. A gap that crosses a split is logged in pieces, and a gzip member is never split.
@@ -133,8 +136,8 @@ def page_catalogue(entries: DataFrame) -> DataFrame:
             fields["warc-page-id"].try_cast("long").alias("page_id"),
             fields["warc-type"].alias("record_type"),
             F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("holder"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
+            F.coalesce("streamed_bytes", F.length("payload")).alias("payload_bytes"),
+            F.coalesce("streamed_digest", F.sha2("payload", 256)).alias("payload_digest"),
         )
     )
     responses = captures.where(F.col("record_type") == "response")
@@ -255,4 +258,4 @@ def _can_stream(uri: str) -> bool:
 
 def _weight(entry: Record | Gap) -> int:
     """Roughly the memory that an entry takes."""
-    return 1024 + (len(entry.payload) if isinstance(entry, Record) else 0)
+    return 1024 + (len(entry.payload or b"") if isinstance(entry, Record) else 0)

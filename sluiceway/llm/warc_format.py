@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
+import copy
 import hashlib
 import io
 import re
 import sys
 import zlib
-from collections.abc import Generator, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
@@ -24,16 +25,22 @@ _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
+_PIECE_BYTES = 1 << 20
 _NO_VERSION_LINE = "no version line"
 
 
 class Record(NamedTuple):
-    """An intact record: the bytes of the file that hold it, and its fields by lower-case name."""
+    """An intact record: the bytes of the file that hold it, and its fields by lower-case name.
+
+    A payload that is too large to hold is ``None``, and its size and SHA-256 stand in for it.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    payload: bytes
+    streamed_bytes: int | None
+    streamed_digest: str | None
+    payload: bytes | None
 
 
 class Gap(NamedTuple):
@@ -61,6 +68,9 @@ class _File:
     def advance(self, position: int) -> None:
         """Nothing is held, so there is nothing to let go."""
 
+    def fork(self) -> _File:
+        return self
+
 
 class _Member:
     """The content of a gzip member, inflated only as far as it is read. Damage ends it early.
@@ -87,6 +97,12 @@ class _Member:
         del self.held[: position - self.passed]
         self.passed = position
 
+    def fork(self) -> _Member:
+        """A second reader at the same place, which can advance while this one stays."""
+        other = copy.copy(self)
+        other.inflater, other.held = self.inflater.copy(), self.held.copy()
+        return other
+
     def _goes_on(self) -> bool:
         return not (self.inflater.eof or self.damage)
 
@@ -124,7 +140,8 @@ def salvage(
 
     After a failed check, the reader searches for the next gzip member or version line that passes
     all checks, and reports the bytes in between as one gap. A gzip member may be of any size, and
-    the records and gaps inside it have its position.
+    the records and gaps inside it have its position. A record beyond ``max_record_bytes`` passes
+    the same checks piece by piece, and its payload is measured instead of held.
 
     A damaged member is a gap as a whole. Each of its records that matches its own digest and is
     followed by another is still recovered, with an empty range at the member's start.
@@ -215,15 +232,60 @@ def _parse(source: _File | _Member, position: int, limit: int) -> Record:
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("impossible content length")
     if (length := int(fields["content-length"])) > limit:
-        raise _Damaged("record too large")
+        measures = _measure(source, fields, block_start, block_start + length)
+        return Record(position, block_start + length + len(BLANK_LINE), fields, *measures, None)
     if source.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("wrong content length")
     payload = block = source.read(block_start, length)
-    if fields.get("content-type", "").startswith("application/http"):
+    if _is_http(fields):
         payload = block.partition(BLANK_LINE)[2]
     if digest := _own_digest(fields):
-        _check_digest(block if "warc-block-digest" in fields else payload, *digest)
-    return Record(position, block_start + length + len(BLANK_LINE), fields, payload)
+        _check_digest([block if "warc-block-digest" in fields else payload], *digest)
+    return Record(position, block_start + length + len(BLANK_LINE), fields, None, None, payload)
+
+
+def _measure(
+    source: _File | _Member, fields: Mapping[str, str], start: int, end: int
+) -> tuple[int, str]:
+    """Check a block without holding it, and return the size and SHA-256 of its payload.
+
+    ``source`` advances only if the block is sound, so that a damaged one can still be searched.
+    """
+
+    def block() -> Iterator[bytes]:
+        reader = source.fork()
+        for position in range(start, end, _PIECE_BYTES):
+            reader.advance(position)
+            yield reader.read(position, min(_PIECE_BYTES, end - position))
+
+    def payload() -> Iterator[bytes]:
+        return _after_blank_line(block()) if _is_http(fields) else block()
+
+    ahead = source.fork()
+    ahead.advance(end)
+    if ahead.read(end, len(BLANK_LINE)) != BLANK_LINE:
+        raise _Damaged("wrong content length")
+    if digest := _own_digest(fields):
+        _check_digest(block() if "warc-block-digest" in fields else payload(), *digest)
+    size, hashed = 0, hashlib.sha256()
+    for piece in payload():
+        size += len(piece)
+        hashed.update(piece)
+    source.advance(end)
+    return size, hashed.hexdigest()
+
+
+def _after_blank_line(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    head = b""
+    for piece in pieces:
+        head, ending, rest = (head[-len(BLANK_LINE) :] + piece).partition(BLANK_LINE)
+        if ending:
+            yield rest
+            yield from pieces
+
+
+def _is_http(fields: Mapping[str, str]) -> bool:
+    return fields.get("content-type", "").startswith("application/http")
 
 
 def _parse_header(source: _File | _Member, position: int) -> tuple[dict[str, str], int]:
@@ -253,9 +315,12 @@ def _own_digest(fields: Mapping[str, str]) -> tuple[str, str] | None:
     return (algorithm, value) if algorithm in _DIGEST_ALGORITHMS else None
 
 
-def _check_digest(content: bytes, algorithm: str, expected: str) -> None:
+def _check_digest(pieces: Iterable[bytes], algorithm: str, expected: str) -> None:
     """Accept a digest in base 16 or base 32."""
-    digest = hashlib.new(algorithm, content).digest()
+    hashed = hashlib.new(algorithm)
+    for piece in pieces:
+        hashed.update(piece)
+    digest = hashed.digest()
     if expected != digest.hex():
         if expected.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
             raise _Damaged("wrong digest")

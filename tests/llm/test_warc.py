@@ -78,10 +78,50 @@ def test_each_check_names_its_damage():
         "wrong digest": good.replace(b"payload", b"paylord"),
         "corrupt gzip member": packed[:-8] + bytes(8),
         "truncated gzip member": packed[:-3],
-        "record too large": gzip.compress(record(1, bytes(2000))),
     }
     for damage, content in damaged.items():
         assert read(content, limit=1000) == [Gap(0, len(content), damage)]
+        assert read(content, limit=3) == [Gap(0, len(content), damage)]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_record_too_large_to_hold_is_measured_in_little_memory(monkeypatch, pack):
+    monkeypatch.setattr(warc_format, "HELD_MEMBER_BYTES", 50_000)
+    payload = b"0123456789" * 3_000_000
+    content = pack(record(1, payload) + record(2, b"next"))
+    tracemalloc.start()
+    large, following = read(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert large[3:] == (len(payload), hashlib.sha256(payload).hexdigest(), None)
+    assert following.payload == b"next"
+    assert peak < len(payload) / 4
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_huge_false_length_costs_no_later_record(pack):
+    false = record(1, b"payload").replace(b"Length: 7", b"Length: 7000000000")
+    gap, following = read(pack(false + record(2, b"next")))
+    assert (gap.damage, following.payload) == ("wrong content length", b"next")
+
+
+@pytest.mark.parametrize("piece", [1, 3, 7])
+def test_a_streamed_payload_starts_behind_the_http_head(monkeypatch, piece):
+    monkeypatch.setattr(warc_format, "_PIECE_BYTES", piece)
+    body = b"one\r\n\r\ntwo"
+    content = record(1, b"HTTP/1.1 200 OK\r\n\r\n" + body)
+    [entry] = read(content.replace(b"\r\n", b"\r\nContent-Type: application/http\r\n", 1), limit=5)
+    assert entry[3:] == (len(body), hashlib.sha256(body).hexdigest(), None)
+
+
+def test_a_page_too_large_to_hold_and_its_revisit_are_catalogued(spark, tmp_path):
+    html, folder = "<p>large</p>" * 500, f"{tmp_path}/archives"
+    warc.write_archives(pages_of(spark, (1, "a", html), (2, "b", html)), folder)
+    entries = warc.read_archives(spark, folder, max_record_bytes=1000)
+    measures = len(html), hashlib.sha256(html.encode()).hexdigest()
+    expected = [(1, *measures, "response", None), (2, *measures, "revisit", 1)]
+    assert bag(warc.page_catalogue(entries)) == bag(expected)
+    assert warc.quarantine_log(entries).isEmpty()
 
 
 def test_an_archive_gzipped_as_one_member_is_read_in_little_memory(monkeypatch):
