@@ -8,7 +8,6 @@ A tree is given by its splits: node ``n`` leads to ``2n`` when ``columns[feature
 from __future__ import annotations
 
 import io
-import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -106,16 +105,6 @@ def sum_blocks(
     yield pa.record_batch({"entry": filled, "amount": total[filled]})
 
 
-def solve_blocks(
-    prepare: Callable[..., tuple[np.ndarray, ...]],
-    solve: Callable[[Iterable], object],
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Emit, pickled, what ``solve`` makes of all the prepared blocks of a task."""
-    result = solve(prepare(*_columns(batch)) for batch in batches)
-    yield pa.record_batch({"result": [pickle.dumps(result)]})
-
-
 def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [column.to_numpy(zero_copy_only=False) for column in batch.columns]
 

@@ -1,8 +1,7 @@
 """Gradient-boosted trees for a 0/1 label, grown one after another from histograms of all rows.
 
 Each level of a tree takes one pass, in which Spark sums the tasks' histograms. The sums are exact,
-so the same rows give the same model in any layout. If one task can hold the binned rows, it makes
-the passes itself, which saves the scheduling and changes nothing in the model.
+so the same rows give the same model in any layout.
 """
 
 from __future__ import annotations
@@ -76,11 +75,8 @@ class BoostedTrees:
             narrow = np.array(bins, np.min_scalar_type(grower.bin_count - 1))
             return labels.astype(np.uint8), narrow, np.full(len(labels), intercept)
 
-        if count <= summing.MAX_TASK_ROWS:
-            forest = summing.in_one_task(labelled, to_block, partial(grower.forest, self.trees))
-        else:
-            with summing.packed(labelled, count, to_block) as blocks:
-                forest = _grow_across_tasks(grower, self.trees, blocks)
+        with summing.packed(labelled, count, to_block) as blocks:
+            forest = _grow_across_tasks(grower, self.trees, blocks)
         return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
 
 

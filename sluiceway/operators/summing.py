@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.kernels import pack_blocks, solve_blocks, sum_blocks, update_blocks
-from sluiceway.runtime import Result, materialize
+from sluiceway.functions.kernels import pack_blocks, sum_blocks, update_blocks
+from sluiceway.runtime import materialize
 
 # A task is worth starting for this many rows, and holds at most the larger number.
 MIN_TASK_ROWS = 20_000
@@ -64,14 +63,3 @@ def packed(
         yield blocks
     finally:
         blocks.frame.unpersist()
-
-
-def in_one_task(
-    rows: DataFrame,
-    prepare: Callable[..., tuple[np.ndarray, ...]],
-    solve: Callable[[Iterable], Result],
-) -> Result:
-    """What ``solve`` makes of the prepared blocks, for no more than ``MAX_TASK_ROWS`` rows."""
-    solved = rows.repartition(1).mapInArrow(partial(solve_blocks, prepare, solve), "result binary")
-    [(result,)] = solved.collect()
-    return pickle.loads(result)

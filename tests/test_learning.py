@@ -211,10 +211,23 @@ def test_boosting_gives_the_same_model_in_any_layout(spark, medium_snapshot, mon
         return BoostedTrees(trees=8).fit(layout, FEATURES, TARGET.label)
 
     rows = Snapshot(spark, medium_snapshot).labelled_training()
-    in_one_task = fit(rows)
+    as_given = fit(rows)
     monkeypatch.setattr(summing, "MAX_TASK_ROWS", 1000)
     monkeypatch.setattr(boosting, "CARRIED_TREES", 3)
-    assert fit(rows.repartition(5, "tenure").sortWithinPartitions("spend_delta")) == in_one_task
+    assert fit(rows.repartition(5, "tenure").sortWithinPartitions("spend_delta")) == as_given
+
+
+def test_boosting_sums_histograms_across_tasks_for_a_small_table_too(spark, monkeypatch):
+    tasks, summed = [], summing.Blocks.sum
+
+    def counted(blocks, *arguments):
+        tasks.append(blocks.frame.select(F.spark_partition_id()).distinct().count())
+        return summed(blocks, *arguments)
+
+    monkeypatch.setattr(summing.Blocks, "sum", counted)
+    rows = spark.range(80_000).selectExpr("id % 10 AS x", "int(id % 10 > 6) AS y")
+    BoostedTrees(trees=2, depth=1).fit(rows, ["x"], "y")
+    assert len(tasks) == 2 and min(tasks) > 1
 
 
 @pytest.mark.parametrize("kind", [LogisticRegression, GBTClassifier])
