@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,12 +10,16 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.model import CLASS_PROBABILITIES, AnyModel, Model, SparkModel, TreeNode
 from sluiceway.operators.profiles import Statistics, training_statistics
 from sluiceway.runtime import collect_summary, scratch_folder
 
 VECTOR = "_features"
+# Spark sizes tasks by bytes on disk, but a classifier caches far more: a forest keeps a count per
+# row and tree, so with 100 trees a row takes about 550 bytes.
+MAX_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,8 @@ class SparkEstimator:
         vectors = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="keep")
         columns = {"featuresCol": VECTOR, "labelCol": label, "probabilityCol": CLASS_PROBABILITIES}
         settings = {self.estimator.getParam(name): value for name, value in columns.items()}
-        fitted = self.estimator.fit(vectors.transform(rows.dropna(subset=[label])), settings)
+        labelled = _in_bounded_tasks(rows.dropna(subset=[label]))
+        fitted = self.estimator.fit(vectors.transform(labelled), settings)
         if isinstance(fitted, GBTClassificationModel):
             nodes = _ensemble_nodes(rows.sparkSession, fitted, features)
             return Model(tuple(features), 0.0, tree_nodes=tuple(nodes))
@@ -57,6 +63,20 @@ class SparkEstimator:
         return SparkModel(tuple(features), PipelineModel([vectors, fitted]))
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """All rows, dealt out evenly if a task would otherwise hold more than ``MAX_TASK_ROWS``.
+
+    Any other layout is kept, since Spark's classifiers seed their random draws by partition.
+    """
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= MAX_TASK_ROWS:
+        return rows
+    needed = math.ceil(total / MAX_TASK_ROWS)
+    cores = min(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(cores * math.ceil(needed / cores))
+
+
 def _ensemble_nodes(
     spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]
 ) -> Iterator[TreeNode]:
