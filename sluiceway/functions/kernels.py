@@ -8,6 +8,7 @@ A tree is given by its splits: node ``n`` leads to ``2n`` when ``columns[feature
 from __future__ import annotations
 
 import io
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -20,6 +21,9 @@ Forest = Sequence[tuple[Splits, np.ndarray]]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Features share a histogram while their bins have at most this many combinations, which fit a byte.
+JOINT_BINS = 255
+
 
 def leaf_nodes(splits: Splits, node: int = 1) -> list[int]:
     """The node numbers of a tree's leaves, from left to right."""
@@ -66,19 +70,24 @@ def newton_terms(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarra
     return np.concatenate([[loss], slope @ design, ((design.T * curvature) @ design).ravel()])
 
 
-def leaf_histograms(
-    splits: Splits, bins: np.ndarray, weights: Sequence[np.ndarray], bin_count: int
+def bin_sums(
+    bins: np.ndarray, bin_counts: Sequence[int], slope: np.ndarray, curvature: np.ndarray
 ) -> np.ndarray:
-    """Sums of each weight, indexed by leaf, feature, bin and weight."""
-    leaf_count = len(splits) + 1
-    first_cell = leaf_positions(splits, bins).astype(np.intp) * bin_count
-    sums = np.empty((leaf_count, len(bins), bin_count, len(weights)))
-    for feature, feature_bins in enumerate(bins):
-        cells = first_cell + feature_bins
-        for which, weight in enumerate(weights):
-            flat = np.bincount(cells, weight, leaf_count * bin_count)
-            sums[:, feature, :, which] = flat.reshape(leaf_count, bin_count)
-    return sums
+    """The summed slope and curvature of the rows, indexed by feature, bin and those two."""
+    # As the parts of a complex number, both are added up in one sweep over the rows.
+    weights = np.empty(len(slope), complex)
+    weights.real, weights.imag = slope, curvature
+    sums = np.zeros((len(bins), max(bin_counts)), complex)
+    for first, *others in _joint_features(bin_counts):
+        cells = bins[first]
+        for feature in others:
+            cells = cells * bin_counts[feature] + bins[feature]
+        joint = np.zeros(math.prod(bin_counts[feature] for feature in (first, *others)), complex)
+        np.add.at(joint, cells.astype(np.intp), weights)
+        for feature in (first, *others):
+            by_bin = joint.reshape(bin_counts[feature], -1)
+            sums[feature, : len(by_bin)], joint = by_bin.sum(axis=1), by_bin.sum(axis=0)
+    return np.stack([sums.real, sums.imag], axis=-1)
 
 
 def pack_blocks(
@@ -89,6 +98,17 @@ def pack_blocks(
         yield _packed(prepare(*_columns(batch)))
 
 
+def join_blocks(row_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a task's packed blocks, along their arrays' last axis, to about ``row_count`` rows."""
+    blocks = _unpacked(batches)
+    for first in blocks:
+        group, size = [first], first[0].shape[-1]
+        while size < row_count and (block := next(blocks, None)):
+            group.append(block)
+            size += block[0].shape[-1]
+        yield _packed(np.concatenate(parts, axis=-1) for parts in zip(*group))
+
+
 def update_blocks(
     change: Callable[..., tuple[np.ndarray, ...]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -105,6 +125,18 @@ def sum_blocks(
     yield pa.record_batch({"entry": filled, "amount": total[filled]})
 
 
+def _joint_features(bin_counts: Sequence[int]) -> list[list[int]]:
+    """The features in groups, of which each takes one sweep over the rows."""
+    groups, cells = [], math.inf
+    for feature in sorted(range(len(bin_counts)), key=bin_counts.__getitem__):
+        cells *= bin_counts[feature]
+        if cells > JOINT_BINS:
+            groups.append([])
+            cells = bin_counts[feature]
+        groups[-1].append(feature)
+    return groups
+
+
 def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [column.to_numpy(zero_copy_only=False) for column in batch.columns]
 

@@ -7,7 +7,7 @@ routines travel with the task, like those of :mod:`sluiceway.functions.kernels`.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +16,9 @@ from pyspark import cloudpickle
 from sluiceway.functions.kernels import (
     Forest,
     Splits,
-    leaf_histograms,
+    bin_sums,
     leaf_nodes,
-    leaf_sum,
+    leaf_positions,
     loss_derivatives,
 )
 
@@ -40,15 +40,22 @@ class Grower:
 
     depth: int
     learning_rate: float
-    bin_count: int
+    bin_counts: tuple[int, ...]
     preference: np.ndarray
 
-    def tree(self, histogram_of: Callable[[Splits], np.ndarray]) -> tuple[Splits, np.ndarray]:
-        """Split each leaf where the loss falls most, level by level, and take a Newton step."""
-        splits, sums = {}, {}
+    def tree(
+        self, histogram_of: Callable[[Splits, Sequence[int]], np.ndarray]
+    ) -> tuple[Splits, np.ndarray]:
+        """Split each leaf where the loss falls most, level by level, and take a Newton step.
+
+        Only the lighter side of a split is summed. The other is exactly the rest of its parent.
+        """
+        splits, sums, level, lighter = {}, {}, {}, [1]
         for _ in range(self.depth):
-            leaves = leaf_nodes(splits)
-            for node, by_bin in zip(leaves, histogram_of(splits)):
+            summed = dict(zip(lighter, histogram_of(splits, lighter)))
+            rest = {node ^ 1: level[node // 2] - summed[node] for node in lighter if node > 1}
+            level, lighter = summed | rest, []
+            for node, by_bin in sorted(level.items()):
                 left = by_bin[self.preference].cumsum(axis=1)
                 whole = left[:, -1:]
                 right = whole - left
@@ -58,25 +65,42 @@ class Grower:
                 if gain[best] > (MIN_GAIN if splits else 0):
                     splits[node] = (int(self.preference[best[0]]), int(best[1]))
                     sums[2 * node], sums[2 * node + 1] = left[best], right[best]
-            if leaf_nodes(splits) == leaves:
+                    lighter.append(2 * node + int(right[best][1] < left[best][1]))
+            if not lighter:
                 break
         slope, curvature = np.array([sums[node] for node in leaf_nodes(splits)]).T
         step = np.clip(-slope / (curvature + LEAF_PENALTY), -MAX_STEP, MAX_STEP)
         return splits, self.learning_rate * step
 
-    def histogram(self, newer: Forest, splits: Splits, *block: np.ndarray) -> np.ndarray:
-        """A block's slope and curvature by leaf, feature and bin, after the ``newer`` trees."""
-        labels, bins, log_odds = advanced(newer, *block)
-        return leaf_histograms(splits, bins, _derivatives(log_odds, labels), self.bin_count)
+    def histogram(
+        self, newer: Forest, splits: Splits, leaves: Sequence[int], *block: np.ndarray
+    ) -> np.ndarray:
+        """The slope and curvature in ``leaves`` by feature and bin, after the ``newer`` trees."""
+        sums = []
+        for rows in _rows_in(splits, leaves, *block):
+            labels, bins, log_odds = advanced(newer, *rows)
+            sums.append(bin_sums(bins, self.bin_counts, *_derivatives(log_odds, labels)))
+        return np.array(sums)
 
 
 def advanced(trees: Forest, labels: np.ndarray, bins: np.ndarray, log_odds: np.ndarray) -> tuple:
     """The block with more trees in its log odds, added one by one so that rounding never varies."""
-    for tree in trees:
-        log_odds = log_odds + leaf_sum([tree], bins)
+    log_odds = log_odds.copy()
+    for splits, values in trees:
+        # Every position is valid, and clipping takes half as long as checking that.
+        log_odds += values.take(leaf_positions(splits, bins), mode="clip")
     return labels, bins, log_odds
 
 
+def _rows_in(splits: Splits, leaves: Sequence[int], *block: np.ndarray) -> list[tuple]:
+    """For each of ``leaves``, the part of the block that reaches it."""
+    if not splits:
+        return [block]
+    nodes, positions = leaf_nodes(splits), leaf_positions(splits, block[1])
+    reached = (np.flatnonzero(positions == nodes.index(leaf)) for leaf in leaves)
+    return [tuple(array.take(rows, axis=-1) for array in block) for rows in reached]
+
+
 def _derivatives(log_odds: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     return [np.rint(each / QUANTUM) * QUANTUM for each in loss_derivatives(log_odds, labels)]
 

@@ -27,6 +27,8 @@ from sluiceway.settings import SEED
 BINS = 256
 # The rows' log odds are stored anew after this many trees; a pass adds only the trees since.
 CARRIED_TREES = 20
+# Enough rows to make the cost of each NumPy call negligible, yet few enough for the CPU's cache.
+BLOCK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,15 @@ class BoostedTrees:
         labelled = rows.dropna(subset=[label]).select(label, *values)
         cuts, intercept = bin_edges(labelled, features, self.bins), math.log(rate / (1 - rate))
         preference = np.random.default_rng(self.seed).permutation(len(features))
-        grower = Grower(self.depth, self.learning_rate, max(map(len, cuts)) + 1, preference)
+        bin_counts = tuple(len(edges) + 1 for edges in cuts)
+        grower = Grower(self.depth, self.learning_rate, bin_counts, preference)
 
         def to_block(labels: np.ndarray, *columns: np.ndarray) -> tuple:
             bins = [np.searchsorted(*pair) for pair in zip(cuts, columns)]
-            narrow = np.array(bins, np.min_scalar_type(grower.bin_count - 1))
+            narrow = np.array(bins, np.min_scalar_type(max(bin_counts) - 1))
             return labels.astype(np.uint8), narrow, np.full(len(labels), intercept)
 
-        with summing.packed(labelled, count, to_block) as blocks:
+        with summing.packed(labelled, count, to_block, BLOCK_ROWS) as blocks:
             forest = _grow_across_tasks(grower, self.trees, blocks)
         return Model(tuple(features), intercept, tree_nodes=tuple(_nodes(forest, features, cuts)))
 
@@ -106,9 +109,9 @@ def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.nd
 def _grow_across_tasks(grower: Grower, trees: int, blocks: summing.Blocks) -> Forest:
     forest, carried = [], 0
 
-    def summed(splits: Splits) -> np.ndarray:
-        shape = (len(splits) + 1, len(grower.preference), grower.bin_count, 2)
-        return blocks.sum(partial(grower.histogram, forest[carried:], splits), shape)
+    def summed(splits: Splits, leaves: Sequence[int]) -> np.ndarray:
+        shape = (len(leaves), len(grower.bin_counts), max(grower.bin_counts), 2)
+        return blocks.sum(partial(grower.histogram, forest[carried:], splits, leaves), shape)
 
     while len(forest) < trees:
         if len(forest) - carried == CARRIED_TREES:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.kernels import pack_blocks, sum_blocks, update_blocks
+from sluiceway.functions.kernels import join_blocks, pack_blocks, sum_blocks, update_blocks
 from sluiceway.runtime import materialize
 
 # A task is worth starting for this many rows, and holds at most the larger number.
@@ -49,16 +49,23 @@ class Blocks:
 
 @contextmanager
 def packed(
-    rows: DataFrame, row_count: int, prepare: Callable[..., tuple[np.ndarray, ...]]
+    rows: DataFrame,
+    row_count: int,
+    prepare: Callable[..., tuple[np.ndarray, ...]],
+    block_rows: int | None = None,
 ) -> Iterator[Blocks]:
     """Convert the rows to arrays once, so that no pass has to do it again.
 
-    ``prepare`` is given the columns of one Arrow batch and returns the arrays to keep.
+    ``prepare`` is given the columns of one Arrow batch and returns the arrays to keep. If their
+    last axis runs over the rows, each task can join its blocks into ones of about ``block_rows``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
     frame = rows.mapInArrow(partial(pack_blocks, prepare), "arrays array<binary>")
-    blocks = Blocks(frame.repartition(tasks).persist())
+    frame = frame.repartition(tasks)
+    if block_rows:
+        frame = frame.mapInArrow(partial(join_blocks, block_rows), frame.schema)
+    blocks = Blocks(frame.persist())
     try:
         yield blocks
     finally:
