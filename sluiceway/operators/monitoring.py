@@ -90,12 +90,8 @@ def measure_batches(
     ``worst`` is the most shifted feature, the first by name on a tie, and null without a profile.
     """
     target, features = contract.target, contract.feature_names
-    totals = matched.groupBy(BATCH).agg(
-        F.count("*").alias("matched_rows"),
-        F.count_if(F.isnull(target.label)).alias("unlabelled_rows"),
-        *confusion_counts(target),
-        F.map_from_arrays(text_array(features), F.array(*map(F.avg, features))).alias("means"),
-    )
+    lineages = check_lineage(predictions).select(BATCH, "row_count", "mixed_columns", "lineage.*")
+    means = F.map_from_arrays(text_array(features), F.array(*map(F.avg, features))).alias("means")
     baseline = F.collect_list(F.struct("feature", "training_mean", "training_stddev"))
     by_version = complete_profiles(profiles, features).groupBy(*VERSION)
     baselines = by_version.agg(baseline.alias("baseline"))
@@ -105,16 +101,22 @@ def measure_batches(
         return F.struct(-shift, each.feature.alias("feature"), shift.alias("mean_shift"))
 
     return (
-        check_lineage(predictions)
-        .select(BATCH, "row_count", "mixed_columns", "lineage.*")
-        .join(with_decision_rates(totals), BATCH, "left")
-        .join(ranking_quality(matched, [BATCH], target), BATCH, "left")
+        _with_quality(lineages, matched, target, means)
         .join(baselines, VERSION, "left")
         .withColumn("worst", F.array_min(F.transform("baseline", severity)))
         .drop("means", "baseline")
     )
 
 
+def remeasure_batches(measures: DataFrame, matched: DataFrame, target: Target) -> DataFrame:
+    """Bring rows of :func:`measure_batches` up to date after nothing but labels has changed.
+
+    Lineage and drift do not depend on labels and are kept, so ``matched`` needs no features.
+    """
+    lineage = ["row_count", "mixed_columns", *SCORE_LINEAGE, "scored_ts", "environment"]
+    return _with_quality(measures.select(BATCH, *lineage, "worst"), matched, target)
+
+
 def verdicts(limits: MonitorLimits) -> Column:
     """The six verdicts on a row of :func:`measure_batches`, as an array.
 
@@ -160,6 +162,20 @@ def breach_episodes(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_quality(
+    batches: DataFrame, matched: DataFrame, target: Target, *extra: Column
+) -> DataFrame:
+    """Add to each batch all that depends on its labels, and the ``extra`` aggregates."""
+    totals = matched.groupBy(BATCH).agg(
+        F.count("*").alias("matched_rows"),
+        F.count_if(F.isnull(target.label)).alias("unlabelled_rows"),
+        *confusion_counts(target),
+        *extra,
+    )
+    counted = batches.join(with_decision_rates(totals), BATCH, "left")
+    return counted.join(ranking_quality(matched, [BATCH], target), BATCH, "left")
+
+
 def _reading(metric: Column | str, source: str, kind: str, threshold: float) -> Column:
     value = F.col(source)
     within = {"minimum": value >= threshold, "maximum": value <= threshold, "observed": F.lit(True)}

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sluiceway.plans.ingest import ingest
-from sluiceway.plans.monitor import monitor_batches
+from sluiceway.plans.monitor import Check, monitor_batches
 from sluiceway.plans.refine import build_gold, build_silver
 from sluiceway.plans.register import CANDIDATES, Learner
 from sluiceway.plans.report import Report
@@ -72,15 +72,22 @@ def score_and_monitor(
 
 
 def monitor_late_labels(
-    lake: Lake, outcomes: DataFrame, limits: MonitorLimits = MonitorLimits()
-) -> Report:
+    lake: Lake,
+    outcomes: DataFrame,
+    limits: MonitorLimits = MonitorLimits(),
+    earlier: Check | None = None,
+) -> Check:
     """Merge late outcomes into Gold, and judge again the scored batches whose labels changed.
 
-    No score is computed or written again.
+    No score is computed or written again. Sizes, lineage and drift are taken from the ``earlier``
+    check, if it covers the batches and none that it covers has been written since.
     """
-    relabelled = batch_sizes(backfill_labels(lake, outcomes))
+    if earlier is None or not earlier.is_current(lake):
+        earlier = Check()
+    relabelled = batch_sizes(backfill_labels(lake, outcomes, earlier.sizes))
     scored = {write.batch_id for write in lake.predictions.latest(relabelled)}
-    return monitor_batches(lake, scored, limits)
+    measured = earlier.measures if scored.issubset(earlier.sizes) else None
+    return monitor_batches(lake, scored, limits, measured)
 
 
 def refine_batches(lake: Lake, batch_ids: Iterable[str], allow_unlabelled: bool = False) -> Report:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +16,22 @@ from sluiceway.sources.keyed import KeyedTable
 from sluiceway.sources.lake import Lake
 
 
-def backfill_labels(lake: Lake, outcomes: DataFrame) -> DataFrame:
+def backfill_labels(
+    lake: Lake, outcomes: DataFrame, known_sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """Merge late and corrected outcomes into Gold, and return the labels that changed.
 
     The changes are found from keys and labels alone. Only batches that have some are rewritten,
     each as a new version. An outcome without a Gold row is never inserted.
+
+    Batches with a rough row count in ``known_sizes`` are not counted again to balance the write.
     """
     reported = narrowed(lake.gold.read(), outcomes, BATCH)
     changes = materialize(label_changes(reported, outcomes, lake.contract))
-    stale = reported.where(among(batch_sizes(changes)))
-    sizes = batch_sizes(stale)
+    changed = set(batch_sizes(changes))
+    stale = reported.where(among(changed))
+    sizes = {batch: size for batch, size in (known_sizes or {}).items() if batch in changed}
+    sizes |= batch_sizes(stale.where(among(changed - sizes.keys())))
     merged = apply_label_changes(stale, changes, lake.contract.target)
     lake.gold.write(regrouped(merged, sizes), sizes)
     return changes

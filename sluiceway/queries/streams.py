@@ -55,8 +55,9 @@ def deferred_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
     checks, batches = local_frame(spark, [], columns), batch_sizes(rows)
     lake.gold.write(rows, batches)
     if _score_arrivals(replay, lake, rows):
-        on_arrival = monitor_batches(lake, batches).to_frame(spark, columns, check_no=1)
-        later = monitor_late_labels(lake, replay.table("churn_outcomes"))
+        first = monitor_batches(lake, batches)
+        on_arrival = first.to_frame(spark, columns, check_no=1)
+        later = monitor_late_labels(lake, replay.table("churn_outcomes"), earlier=first)
         checks = on_arrival.union(later.to_frame(spark, columns, check_no=2))
     names = {"prediction_positive_rate": "positive_rate", "max_feature_mean_shift": "max_shift"}
     return checks.replace("unlabelled", "waiting", "status").withColumnsRenamed(names)
