gate_feature_nulls: shuffle category values as one letter each

Symptom: Comparing the copies of each customer shuffled 171 MB for 0.03 GB of input.
Evidence: The first shuffle wrote 149 MB of that. Few rows combine before it (2.40 million in, 2.31 million out), and each carried six category texts in full.
Fix: The compared content spells each listed value as a letter and any other text in hex, so copies are still compared exactly and nothing is broadcast. Silver's copy count uses the same content, and now derives conflicts from it alone, so that a filter on them cannot repeat the parsing.
Effect: at 1 GB of input CPU 382 -> 426 s, shuffle 1.81 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 872 MB; at 6 GB of input CPU 2590 -> 2507 s, shuffle 11.12 -> 6.83 GB, spill 8.25 -> 4.96 GB, read 1.71 -> 1.71 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 1678 -> 919 MB; with hot keys, at 1 GB of input CPU 390 -> 399 s, shuffle 1.81 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 705 -> 906 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import is_decimal_text, is_finite, is_int
-from sluiceway.functions.text import canonical_category, is_blank
+from sluiceway.functions.text import abbreviated, canonical_category, is_blank
 
 BATCH = "batch_id"
 LINEAGE_SCHEMA = "batch_id string, job_run_id string, source_file string, ingest_ts timestamp_ntz"
@@ -48,6 +48,10 @@ class Field:
         """Whether a value lies outside the field's list of values; ``None`` without a list."""
         return None
 
+    def short_form(self, value: Column) -> Column | None:
+        """A cleaned value, :func:`abbreviated` by the field's list; ``None`` without a list."""
+        return None
+
 
 @dataclass(frozen=True)
 class Text(Field):
@@ -58,6 +62,9 @@ class Text(Field):
     def is_unknown(self, raw: Column) -> Column | None:
         return ~raw.isin(*self.known) if self.known else None
 
+    def short_form(self, value: Column) -> Column | None:
+        return abbreviated(value.cast("string"), self.known) if self.known else None
+
 
 @dataclass(frozen=True)
 class Identifier(Field):
@@ -92,6 +99,9 @@ class Category(Field):
     def is_unknown(self, raw: Column) -> Column | None:
         return canonical_category(raw, self.values).isNull()
 
+    def short_form(self, value: Column) -> Column | None:
+        return abbreviated(value.cast("string"), self.values) if self.values else None
+
 
 @dataclass(frozen=True)
 class BlankAsZero:

@@ -25,6 +25,18 @@ def canonical_category(text: Column, values: Sequence[str]) -> Column:
     return spelling
 
 
+def abbreviated(text: Column, values: Sequence[str]) -> Column:
+    """``a`` for the first of ``values``, ``b`` for the next, and so on; null for null.
+
+    Any other text is spelt out in upper-case hex, so different texts never share an abbreviation
+    and none holds a comma or a dash.
+    """
+    letter = F.when(text == values[0], "a")
+    for code, value in enumerate(values[1:], start=ord("b")):
+        letter = letter.when(text == value, chr(code))
+    return letter.otherwise(F.hex(text))
+
+
 def strip_white_space(text: Column | str) -> Column:
     """Hand-typed text without surrounding Unicode white space. Null becomes empty text."""
     edges = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"

@@ -41,16 +41,18 @@ def count_copies(raw: DataFrame, contract: Contract, by: Sequence[str] = (BATCH,
     counts = {f"{rule}_rows": faults[rule] for rule in contract.rules} | {"copies": faults.isNull()}
     return (
         check_rows(raw, contract)
-        .groupBy(*keys, F.when(~F.col(VALID), flags).alias("_faults"), content(contract))
+        .withColumns({"_faults": F.when(~F.col(VALID), flags), "_content": content(contract)})
+        .groupBy(*keys, faults, "_content")
         .agg(F.count("*").alias("row_count"))
         .groupBy(*keys, faults)
-        .agg(F.sum(rows).alias("row_count"), F.count("*").alias("_variants"))
+        .agg(F.sum(rows).alias("row_count"), F.count("_content").alias("_variants"))
         .select(
             *keys,
             rows,
             *[F.when(applies, rows).otherwise(0).alias(name) for name, applies in counts.items()],
             faults.isNull().cast("long").alias("keys"),
-            (faults.isNull() & (F.col("_variants") > 1)).alias("conflicting"),
+            # Invalid rows have no content. A filter on faults would be pushed below the parsing.
+            (F.col("_variants") > 1).alias("conflicting"),
         )
     )
 

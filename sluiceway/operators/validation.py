@@ -71,8 +71,22 @@ def cleaned_values(contract: Contract) -> dict[str, Column]:
 
 
 def content(contract: Contract) -> Column:
-    """A checked row's cleaned business values, in which copies must agree; null if invalid."""
-    return F.when(F.col(VALID), F.struct(*map(cleaned, contract.business_columns)))
+    """A checked row's cleaned business values, in which copies must agree; null if invalid.
+
+    To keep shuffles narrow, the values that have a short form share one line of text. Nothing is
+    hashed or cut, so contents are equal exactly when all their values are.
+    """
+    forms, others = [], []
+    for field in contract.fields:
+        value = F.col(cleaned(field.name))
+        if field.name not in contract.business_columns:
+            continue
+        if (form := field.short_form(value)) is None:
+            others.append(value)
+        else:
+            forms.append(form)
+    line = F.array_join(F.array(*forms).cast("array<string>"), ",", null_replacement="-")
+    return F.when(F.col(VALID), F.struct(line, *others))
 
 
 def violations(raw: DataFrame, contract: Contract, keep: Sequence[str]) -> DataFrame:
