conflict_columns: fetch copies only from batches that have conflicts

Symptom: The query shuffled 162 MB for 0.03 GB of input and read every row twice.
Evidence: Counting copies wrote 161 MB of that. The join that then fetches conflicting copies took in all 48 batches, though 4 have conflicts, and it shuffles all those rows once the keys are too many to broadcast.
Fix: Filter that second scan to the batches with conflicts before the join. With more than 1,000 such batches the join takes all rows, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 429 s, shuffle 1.71 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.40 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 537 -> 638 MB; at 6 GB of input CPU 4510 -> 1879 s, shuffle 10.21 -> 6.42 GB, spill 7.52 -> 3.68 GB, read 3.42 -> 2.42 GB, longest task 136 -> 54 s, peak JVM execution memory of a task 919 -> 940 MB; with hot keys, at 1 GB of input CPU 867 -> 430 s, shuffle 1.86 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 537 -> 638 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contract import BATCH, Contract
-from sluiceway.operators.picking import first_per_group, latest_per_key
+from sluiceway.operators.picking import first_per_group, latest_per_key, narrowed
 from sluiceway.operators.validation import (
     FIRST_RULE,
     VALID,
@@ -129,7 +129,10 @@ def duplicate_summary(raw: DataFrame, contract: Contract) -> DataFrame:
 
 
 def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
-    """For each conflicting key, the columns with several values. Null counts as a value."""
+    """For each conflicting key, the columns with several values. Null counts as a value.
+
+    Batches without a conflict are left out of the join that fetches the copies.
+    """
     keys = [BATCH, contract.key]
     conflicts = _conflicting_keys(count_copies(raw, contract), contract)
     cells = [
@@ -138,7 +141,7 @@ def conflict_columns(raw: DataFrame, contract: Contract) -> DataFrame:
     ]
     # Grouping by a struct starts a new shuffle, which leaves Spark free to split a skewed join.
     return (
-        check_rows(raw.join(conflicts, keys, "left_semi"), contract)
+        check_rows(narrowed(raw, conflicts, BATCH).join(conflicts, keys, "left_semi"), contract)
         .select(F.struct(*keys).alias("entity"), F.inline(F.when(F.col(VALID), F.array(*cells))))
         .groupBy("entity", "column_name", "cell")
         .count()

@@ -45,6 +45,20 @@ def test_picking_the_conflicts_does_not_parse_rows_again(spark):
     assert not any("Filter" in step and "RLIKE" in step for step in steps)
 
 
+def test_only_batches_with_conflicts_are_read_again(spark, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    rows = raw(spark, {}, {}, {"tech_support": None}, {"batch_id": "b2"}, {"batch_id": "b2"})
+    conflicts = entities.conflict_columns(materialize(rows), CHURN)
+    assert "EqualTo(batch_id,b1)" in plan(conflicts)
+    assert conflicts.collect() == [("b1", "C1", "tech_support", 2, 3)]
+
+
+def test_copies_without_a_batch_are_not_listed(spark):
+    copies = [{"batch_id": batch, "tenure": tenure} for batch in ("a b", None) for tenure in "12"]
+    conflicts = entities.conflict_columns(materialize(raw(spark, *copies)), CHURN)
+    assert conflicts.collect() == [("a b", "C1", "tenure", 2, 2)]
+
+
 def test_odd_rows_are_counted_and_never_conflict(spark):
     nameless = [{"customer_id": None}, {"customer_id": None, "tenure": "3"}]
     invalid = [{"tenure": "oops"}, {"tenure": "", "churn": "Yes"}]
